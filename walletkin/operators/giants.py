@@ -1,0 +1,50 @@
+"""Wallets that use so many contracts that no job can afford to combine those with each other.
+
+Only a few wallets can be that large. Each contract carries one bit per giant instead, so what the
+giants add to a count or a score is computed from the bits, exactly and without any pairing.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from walletkin.operators.vectors import NumberedVectors, is_wide
+from walletkin.workspace import materialize
+
+MAX_GIANTS = 4
+
+
+@dataclass(frozen=True)
+class Giants:
+    """The giants' ``degrees`` by wallet, in bit order, and the ``giants`` bits of each of their contracts."""
+
+    degrees: dict[int, int]
+    contracts: DataFrame | None
+
+    def __bool__(self) -> bool:
+        return bool(self.degrees)
+
+    def left_out_of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("wallet").isin(list(self.degrees))) if self else rows
+
+    def with_bits(self, rows: DataFrame) -> DataFrame:
+        """Add the ``giants`` bits of each row's ``contract``."""
+        if not self:
+            return rows.withColumn("giants", F.lit(0))
+        return rows.join(self.contracts, "contract", "left").fillna(0, ["giants"])
+
+    def bits(self) -> list[Column]:
+        """For each giant, 1 if the row's ``giants`` column names it and 0 otherwise."""
+        return [F.getbit("giants", F.lit(place)).cast("int") for place in range(len(self.degrees))]
+
+
+def find_giants(vectors: NumberedVectors, at_most: int = MAX_GIANTS) -> Giants:
+    """The widest of the wide wallets. Any others are paired like the rest, in tiles."""
+    if not vectors.has_wide_wallets or at_most < 1:
+        return Giants({}, None)
+    widest = vectors.wallets().where(is_wide()).orderBy(F.desc("degree"), "wallet").take(min(at_most, MAX_GIANTS))
+    degrees = {row.wallet: row.degree for row in widest}
+    bit = F.coalesce(*[F.when(F.col("wallet") == wallet, 1 << place) for place, wallet in enumerate(degrees)])
+    theirs = vectors.rows.where(F.col("wallet").isin(list(degrees)))
+    return Giants(degrees, materialize(theirs.groupBy("contract").agg(F.bit_or(bit).alias("giants"))))
