@@ -51,8 +51,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    return repr([value for value in row if type(value) is not float]), [value for value in row if type(value) is float]
 
 
 def _close(got, wanted) -> bool:

@@ -10,11 +10,11 @@ RANKING_DECIMALS = 9
 
 def cosine() -> Column:
     """The cosine of two binary vectors. It is not clamped, so 1 can be off in its last bit."""
-    return F.col("n_common") / (F.sqrt("degree_1") * F.sqrt("degree_2"))
+    return F.expr("n_common / (sqrt(degree_1) * sqrt(degree_2))")
 
 
-def reaches(threshold: float, n_common: Column | None = None) -> Column:
-    """Whether sharing ``n_common`` contracts gives a cosine of at least ``threshold``.
+def reaches(threshold: float, n_common: str = "n_common") -> Column:
+    """Whether sharing ``n_common`` contracts, a SQL expression, gives a cosine of at least ``threshold``.
 
     Both sides are squared into whole numbers, so a score that equals the threshold always passes.
     They are held as doubles, which are exact up to 2**53 and cannot overflow.
@@ -22,9 +22,7 @@ def reaches(threshold: float, n_common: Column | None = None) -> Column:
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(str(threshold))
-    common = (F.col("n_common") if n_common is None else n_common).cast("double")
-    degrees = F.col("degree_1").cast("double") * F.col("degree_2")
-    return common * common * float(ratio.denominator**2) >= degrees * float(ratio.numerator**2)
+    return F.expr(f"{ratio.denominator**2}D * {n_common} * {n_common} >= {ratio.numerator**2}D * degree_1 * degree_2")
 
 
 def cosine_bucket(n_buckets: int) -> Column:
@@ -33,10 +31,9 @@ def cosine_bucket(n_buckets: int) -> Column:
     A score can lie on a boundary only if the product of the degrees is a square. Taking a single
     root and dividing last is exact in that case.
     """
-    length = F.sqrt(F.col("degree_1").cast("double") * F.col("degree_2"))
-    return F.ceil(F.col("n_common") * n_buckets / length).cast("int")
+    return F.expr(f"int(ceil(n_common * {n_buckets} / sqrt(double(degree_1) * degree_2)))")
 
 
 def best_first(score: str, tie_break: str) -> list[Column]:
     """An ordering by descending score that ignores floating-point noise, then by ``tie_break``."""
-    return [F.floor(F.col(score) * 10.0**RANKING_DECIMALS + 0.5).desc(), F.col(tie_break).asc()]
+    return [F.expr(f"floor({score} * 1e{RANKING_DECIMALS} + 0.5D)").desc(), F.asc(tie_break)]

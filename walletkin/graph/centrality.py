@@ -1,12 +1,18 @@
 """PageRank on the similarity graph, without building that graph."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletkin.operators import joins
+from walletkin.operators.groups import with_group_values
+from walletkin.operators.joins import fits_one_task
 from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, materialize_measured
 
+_PASSES_PER_JOB = 3
+_FIXED = ["wallet", "contract", "degree", "strength"]
+
 
 def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """The ``centrality`` of each wallet with a neighbour, within ``tolerance`` of its true value.
@@ -20,25 +26,27 @@ def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float
     """
     if not (0 <= damping < 1 and tolerance > 1e-9):
         raise ValueError("damping must be from 0 to below 1, and the tolerance above 1e-9")
-    shared = vectors.rows.where(F.col("popularity") > 1)
-    strengths = _times_similarity(shared, F.lit(1.0), vectors.max_popularity)
-    state = materialize(strengths.selectExpr("wallet", "received AS strength", "1D AS value", "1D AS previous"))
-    for momentum in _chebyshev_weights(damping):
-        passed = _times_similarity(shared.join(state, "wallet"), F.col("value") / F.col("strength"), vectors.max_popularity)
-        target = 1 - damping + damping * F.col("received")
-        stepped = passed.join(state, "wallet").select(
-            "wallet",
-            "strength",
-            (momentum * target + (1 - momentum) * F.col("previous")).alias("value"),
-            F.col("value").alias("previous"),
-            target.alias("centrality"),
+    shared = vectors.rows.where("popularity > 1").drop("popularity")
+    rows = _times_similarity(shared, "1", vectors).withColumnRenamed("received", "strength")
+    rows = materialize(rows.selectExpr(*_FIXED, "1D AS value", "1D AS previous"))
+    # Passes are chained in one job only if each reads its input once.
+    passes_per_job = _PASSES_PER_JOB if fits_one_task(max(vectors.max_degree, vectors.max_popularity)) else 1
+    for done, momentum in enumerate(_chebyshev_weights(damping), start=1):
+        target = f"(1 - {damping}D + {damping}D * received)"
+        rows = _times_similarity(rows, "value / strength", vectors).selectExpr(
+            *_FIXED,
+            f"{momentum}D * {target} + (1 - {momentum}D) * previous AS value",
+            "value AS previous",
+            f"{target} AS centrality",
         )
-        state, measured = materialize_measured(stepped, residual=F.max(F.abs(F.col("centrality") - F.col("previous"))))
-        if (measured["residual"] or 0) <= tolerance * (1 - damping):
-            return vectors.with_addresses(state.select("wallet", "centrality"), "wallet")
+        if done % passes_per_job == 0:
+            rows, measured = materialize_measured(rows, residual="coalesce(max(abs(centrality - previous)), 0)")
+            if measured["residual"] <= tolerance * (1 - damping):
+                values = rows.groupBy("wallet").agg(F.max("centrality").alias("centrality"))
+                return vectors.with_addresses(values, "wallet")
 
 
-def _chebyshev_weights(radius: float):
+def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
     while True:
@@ -46,14 +54,12 @@ def _chebyshev_weights(radius: float):
         yield weight
 
 
-def _times_similarity(rows: DataFrame, value: Column, max_popularity: float) -> DataFrame:
-    """For each wallet, the sum of ``similarity * value`` over the others, as ``received``.
+def _times_similarity(rows: DataFrame, value: str, vectors: NumberedVectors) -> DataFrame:
+    """Add to each wallet's rows what it ``received``: the sum of ``similarity * value`` over the others.
 
     The sum passes through the contracts, so it costs one row per edge instead of one per pair.
     """
-    sent = rows.select("wallet", "contract", "degree", (value / F.sqrt("degree")).alias("sent"))
-    if max_popularity <= joins.TILE_ROWS:
-        pooled = sent.withColumn("pool", F.sum("sent").over(Window.partitionBy("contract")))
-    else:
-        pooled = sent.join(materialize(sent.groupBy("contract").agg(F.sum("sent").alias("pool"))), "contract")
-    return pooled.groupBy("wallet").agg(F.sum((F.col("pool") - F.col("sent")) / F.sqrt("degree")).alias("received"))
+    sent = rows.selectExpr("*", f"{value} / sqrt(degree) AS sent")
+    pooled = with_group_values(sent, ["contract"], vectors.max_popularity, pool=F.sum("sent"))
+    received = F.expr("sum((pool - sent) / sqrt(degree))")
+    return with_group_values(pooled, ["wallet"], vectors.max_degree, received=received)

@@ -56,7 +56,7 @@ def scripted_groups(
 
 def _counted_vectors(screening: Screening) -> Vectors:
     counted = screening.kept().withColumn("uses", F.greatest("interactions_num", F.lit(1)))
-    return build_vectors(incidence(counted, ["uses"]), screening.popularity_threshold)
+    return screening.vectors_of(incidence(counted, ["uses"])).stored()
 
 
 def _candidates(vectors: Vectors) -> DataFrame:
@@ -71,4 +71,4 @@ def _day_vectors(transactions: DataFrame, suspects: Vectors) -> Vectors:
     dated = incidence(transactions.where(F.col("date_").isNotNull()), ["date_"])
     theirs = dated.join(suspects.rows, ["wallet", "contract"], "left_semi")
     days = theirs.select("wallet", F.concat_ws(" ", "date_", "contract").alias("contract"))
-    return build_vectors(materialize(days.distinct()))
+    return build_vectors(days.distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from walletkin.functions.aggregates import total
 from walletkin.operators.edges import with_both_addresses
 from walletkin.sinks.versioned import VersionedTable
-from walletkin.workspace import local_table, materialize, materialize_measured
+from walletkin.workspace import local_table, materialize, materialize_measured, row_count
 
 FEATURES = ["n_contracts", "total_weight", "n_days"]
 _CONSTANT_BELOW = 1e-12
@@ -37,11 +37,8 @@ def segment_wallets(transactions: DataFrame, root: str, n_segments: int = 8, see
     scales = list(zip(FEATURES, overall["means"], overall["deviations"]))
     point = [(F.col(name) - mean) / spread if spread > _CONSTANT_BELOW else F.lit(0.0) for name, mean, spread in scales]
 
-    distinct = materialize(wallets.groupBy(*FEATURES).count())
-    points = distinct.select(array_to_vector(F.array(*point)).alias("features"), "count")
-    model = KMeans(k=n_segments, weightCol="count", seed=seed, maxIter=60, tol=0.005).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-
+    points = wallets.groupBy(F.array(*point).alias("point")).count()
+    centres = sorted(_cluster_centres(materialize(points), n_segments, seed), key=sum)
     rows = [
         (segment, centre, *[math.expm1(mean + value * spread) for value, (_, mean, spread) in zip(centre, scales)])
         for segment, centre in enumerate(centres)
@@ -52,3 +49,11 @@ def segment_wallets(transactions: DataFrame, root: str, n_segments: int = 8, see
     distances = F.array(*[sum((own - value) ** 2 for own, value in zip(point, centre)) for centre in centres])
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return wallets.withColumn("distances", distances).select("wallet", nearest.cast("int").alias("segment"))
+
+
+def _cluster_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    if row_count(points) <= k:
+        return [row.point for row in points.take(k)]
+    k_means = KMeans(k=k, weightCol="count", seed=seed, maxIter=60, tol=0.005)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    return [centre.tolist() for centre in model.clusterCenters()]

@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletkin.operators.edges import contract_popularity, wallet_activity, with_both_addresses
-from walletkin.operators.percentiles import check_percentile, percentile, quantiles, quantiles_by_group
+from walletkin.operators.percentiles import check_percentile, materialize_with_percentile, quantiles
 from walletkin.operators.vectors import NumberedVectors, Vectors, build_numbered_vectors, build_vectors, incidence
-from walletkin.workspace import local_table, materialize, materialize_measured
+from walletkin.workspace import local_table, materialize, row_count
 
-# Up to this many contracts, their whole table is small enough to stand in for the size of its hubs.
-_FEW_CONTRACTS = 100_000
+SMALL_TABLE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class CleaningRules:
 
     def block_list(self, spark: SparkSession) -> DataFrame:
         if isinstance(self.blocked, DataFrame):
-            return self.blocked.select("to_address").where(F.col("to_address").isNotNull())
+            return self.blocked.select("to_address").dropna()
         entries = [(address,) for address in self.blocked or () if address is not None]
         return local_table(spark, entries, "to_address string")
 
@@ -51,8 +50,18 @@ def exceeds(value: str, threshold: float | Column | None) -> Column:
     return F.lit(False) if threshold is None else F.coalesce(F.col(value) > threshold, F.lit(False))
 
 
+def outliers(stored: DataFrame, column: str, threshold: float | None) -> DataFrame:
+    """The few rows of a stored table that exceed a threshold, for use in a join.
+
+    Spark takes a filtered table to be as large as the whole. So the outliers of a large table are
+    stored by themselves, and their own size decides whether they are broadcast.
+    """
+    rows = stored.where(exceeds(column, threshold))
+    return rows if threshold is None or row_count(stored) <= SMALL_TABLE_ROWS else materialize(rows)
+
+
 def drop_self_edges(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("from_address") != F.col("to_address"))
+    return edges.where("from_address <> to_address")
 
 
 def drop_heavy_edges(edges: DataFrame, threshold: float | None) -> DataFrame:
@@ -73,7 +82,6 @@ class Screening:
 
     edges: DataFrame
     popularity: DataFrame
-    n_contracts: int
     block_list: DataFrame
     weight_threshold: float | None
     popularity_threshold: float | None
@@ -85,8 +93,7 @@ class Screening:
         Removing these few beats keeping the many allowed ones: while their list fits a broadcast,
         the hubs' edges are dropped in the scan and never shuffled.
         """
-        hubs = self.popularity.where(exceeds("n_wallets", self.popularity_threshold)).select("to_address")
-        return hubs if self.n_contracts <= _FEW_CONTRACTS else materialize(hubs)
+        return outliers(self.popularity, "n_wallets", self.popularity_threshold).select("to_address")
 
     def allowed_contracts(self) -> DataFrame:
         """The contracts within the popularity cut that are not blocked, with their popularity."""
@@ -115,7 +122,11 @@ class Screening:
 
     def vectors(self) -> Vectors:
         """The kept edges as binary vectors. Address pairs must be distinct, as after a roll-up."""
-        return build_vectors(incidence(self.kept()), self.popularity_threshold)
+        return self.vectors_of(incidence(self.kept()))
+
+    def vectors_of(self, cells: DataFrame) -> Vectors:
+        """Vectors from some of the kept edges, which have the same bounds as all of them."""
+        return build_vectors(cells, row_count(self.edges), self.popularity_threshold)
 
     def numbered_vectors(self) -> NumberedVectors:
         return build_numbered_vectors(incidence(self.kept()))
@@ -123,13 +134,13 @@ class Screening:
 
 def screen(edges: DataFrame, rules: CleaningRules) -> Screening:
     """Store ``edges`` (``from_address``, ``to_address``, ``interactions_num``) and find both thresholds."""
-    edges = materialize(with_both_addresses(edges))
-    popularity, measured = materialize_measured(contract_popularity(edges))
-    found = quantiles_by_group(_measures(edges, popularity, rules), ["measure"])
-    block_list = rules.block_list(edges.sparkSession)
-    return Screening(
-        edges, popularity, measured["rows"], block_list, found.get(("weight",)), found.get(("popularity",))
+    edges, weight_threshold = materialize_with_percentile(
+        with_both_addresses(edges), "interactions_num", rules.weight_percentile or None
+    )
+    popularity, popularity_threshold = materialize_with_percentile(
+        contract_popularity(edges), "n_wallets", rules.popularity_percentile or None
     )
+    return Screening(edges, popularity, rules.block_list(edges.sparkSession), weight_threshold, popularity_threshold)
 
 
 def clean(edges: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -154,11 +165,11 @@ def clean_separately(edges: DataFrame, by: Sequence[str], rules: CleaningRules)
 
 def overactive_wallets(edges: DataFrame, percent: float) -> DataFrame:
     """The wallets whose summed weight is above its percentile over all wallets."""
-    activity = materialize(wallet_activity(edges))
-    return materialize(activity.where(exceeds("total_weight", percentile(activity, "total_weight", percent))))
+    activity, threshold = materialize_with_percentile(wallet_activity(edges), "total_weight", percent)
+    return outliers(activity, "total_weight", threshold)
 
 
-def _measures(edges: DataFrame, popularity: DataFrame, rules: CleaningRules, by: Sequence[str] = ()) -> DataFrame:
+def _measures(edges: DataFrame, popularity: DataFrame, rules: CleaningRules, by: Sequence[str]) -> DataFrame:
     """Weights and popularities in one table, so that one pass finds both thresholds."""
 
     def measure(rows: DataFrame, name: str, value: str, percent: float | None) -> DataFrame:

@@ -13,11 +13,11 @@ EDGE_KEY = ["from_address", "to_address"]
 
 
 def with_both_addresses(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
+    return rows.where("from_address IS NOT NULL AND to_address IS NOT NULL")
 
 
 def lacking_an_address(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("from_address").isNull() | F.col("to_address").isNull())
+    return rows.where("from_address IS NULL OR to_address IS NULL")
 
 
 def in_period(transactions: DataFrame, period: Period | None) -> DataFrame:

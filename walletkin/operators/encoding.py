@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from walletkin.operators.ranking import number_rows
 from walletkin.operators.vectors import Vectors
-from walletkin.workspace import materialize
 
 
 def distinct_addresses(edges: DataFrame, column: str) -> DataFrame:
@@ -33,5 +32,6 @@ def decode(rows: DataFrame, dictionary: DataFrame, **addresses: str) -> DataFram
 
 def with_wallet_index(vectors: Vectors) -> Vectors:
     """Add each wallet's dense id to its rows as ``index``, so that pairs have both it and the address."""
+    vectors = vectors.stored()
     ids = dense_ids(vectors.rows, "wallet").toDF("wallet", "index")
-    return vectors.with_rows(materialize(vectors.rows.join(ids, "wallet")))
+    return vectors.with_rows(vectors.rows.join(ids, "wallet"))

@@ -10,13 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from walletkin.workspace import materialize_measured
+from walletkin.workspace import materialize, row_count
 
 TILE_ROWS = 1024
 ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 200_000
 
 
+def fits_one_task(n_rows: float | None) -> bool:
+    """Whether a known bound on a number of rows makes it safe to leave them all to one task."""
+    return n_rows is not None and n_rows <= ROWS_PER_TASK
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], joined_rows: float) -> DataFrame:
     """An inner join without hot keys, in enough tasks for an output of up to ``joined_rows``."""
     least = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -24,25 +29,26 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], joined_row
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), list(on))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_rows: float | None = None) -> DataFrame:
     """An inner join in which no key, however hot on either side, is left to a single task.
 
     The rows of a hot key are hashed into blocks of about ``TILE_ROWS`` on each side, and each
-    combination of a left and a right block becomes a join key of its own. Both inputs are scanned
-    twice, so they should be stored tables or cheap views of them.
+    combination of a left and a right block becomes a join key of its own. Finding the hot keys
+    scans both inputs once more, so they should be stored tables or cheap views of them. That scan
+    is skipped if ``max_rows``, a known bound on the output, is too small for any key to matter.
     """
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    sizes = sides.groupBy(*on).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
+    if fits_one_task(max_rows):
+        return spread_join(left, right, on, max_rows)
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    sizes = sides.groupBy(*on).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     output = Observation()
-    hot_keys, found = materialize_measured(
-        sizes.observe(output, F.sum(F.col("n_left").cast("double") * F.col("n_right")).alias("rows"))
-        .where(F.greatest("n_left", "n_right") > TILE_ROWS)
+    hot_keys = materialize(
+        sizes.observe(output, F.expr("sum(double(n_left) * n_right) AS rows"))
+        .where(f"greatest(n_left, n_right) > {TILE_ROWS}")
         .select(*on, _blocks("n_left").alias("_left_blocks"), _blocks("n_right").alias("_right_blocks"))
     )
     joined_rows = output.get["rows"] or 0
-    if not found["rows"]:
+    if not row_count(hot_keys):
         return spread_join(left, right, on, joined_rows)
     tile = ["_left_block", "_right_block"]
     left = _copy_to_tiles(left, hot_keys, on, own="_left", other="_right")
@@ -50,20 +56,20 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     return spread_join(left, right, [*on, *tile], joined_rows).drop(*tile)
 
 
-def self_join(rows: DataFrame, on: Sequence[str], n_rows: int, max_group: float | None) -> DataFrame:
+def self_join(rows: DataFrame, on: Sequence[str], n_rows: int | None = None, max_group: float | None = None) -> DataFrame:
     """Join ``rows`` to themselves, as sides 1 and 2.
 
-    A known ``max_group``, the most rows that one key has, can rule out hot keys and save the pass
-    that looks for them.
+    Known bounds on all rows and on the rows of one key can rule out hot keys. Then ``rows`` is not
+    even stored, because both sides read the same shuffle.
     """
-    left, right = as_side(rows, 1, on), as_side(rows, 2, on)
-    if max_group is not None and max_group <= TILE_ROWS:
-        return spread_join(left, right, on, n_rows * max_group)
-    return tiled_join(left, right, on)
+    if n_rows is not None and max_group is not None and max_group <= TILE_ROWS:
+        return spread_join(as_side(rows, 1, on), as_side(rows, 2, on), on, n_rows * max_group)
+    rows = materialize(rows)
+    return tiled_join(as_side(rows, 1, on), as_side(rows, 2, on), on, row_count(rows) ** 2)
 
 
 def _blocks(size: str) -> Column:
-    return F.greatest(F.ceil(F.col(size) / TILE_ROWS), F.lit(1)).cast("int")
+    return F.expr(f"int(greatest(ceil({size} / {TILE_ROWS}), 1))")
 
 
 def _copy_to_tiles(rows: DataFrame, hot_keys: DataFrame, on: Sequence[str], own: str, other: str) -> DataFrame:

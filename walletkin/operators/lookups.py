@@ -10,7 +10,7 @@ from walletkin.operators.joins import as_side, self_join, tiled_join
 from walletkin.operators.ranking import top_per_group
 from walletkin.operators.similarity import PAIR_KEY
 from walletkin.operators.vectors import Vectors, build_vectors, incidence, is_wide
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize, materialize_measured, row_count
 
 DEFAULT_ANSWERS = 10
 
@@ -20,12 +20,12 @@ def score_given_pairs(pairs: DataFrame, vectors: Vectors) -> DataFrame:
 
     It is 0 for wallets that share nothing and null if one of them has no vector.
     """
-    sets = materialize(vectors.sets())
+    sets, found = materialize_measured(vectors.sets(), wide=F.count_if(is_wide()))
     both = pairs.join(as_side(sets, 1), "wallet_1", "left").join(as_side(sets, 2), "wallet_2", "left")
     n_common = F.array_size(F.array_intersect("contracts_1", "contracts_2")).cast("bigint")
     counted = both.select(*pairs.columns, "degree_1", "degree_2", n_common.alias("n_common"))
-    if vectors.has_wide_wallets:
-        counted = _recount_wide_pairs(materialize(counted), vectors)
+    if found["wide"]:
+        counted = _recount_wide_pairs(materialize(counted), vectors.stored())
     return counted.select(*pairs.columns, cosine().alias("similarity"))
 
 
@@ -54,8 +54,8 @@ def request_members(requests: DataFrame, *carried: str) -> DataFrame:
 
 def score_requested_pairs(requests: DataFrame, vectors: Vectors) -> DataFrame:
     """The similarity of each two wallets that a request lists."""
-    members, measured = materialize_measured(request_members(requests))
-    pairs = self_join(members, ["request_id"], measured["rows"], None).where(F.col("wallet_1") < F.col("wallet_2"))
+    members = materialize(request_members(requests))
+    pairs = self_join(members, ["request_id"]).where("wallet_1 < wallet_2")
     return score_given_pairs(pairs, vectors.restricted_to(members))
 
 
@@ -67,10 +67,11 @@ def lookalikes(requests: DataFrame, vectors: Vectors) -> DataFrame:
     """
     wanted = requests.fillna(DEFAULT_ANSWERS, ["top_k"]).where(F.col("top_k") >= 1)
     members = materialize(request_members(wanted, "top_k"))
-    unit = vectors.rows.select("wallet", "contract", (1 / F.sqrt("degree")).alias("value"))
-    profiles = members.join(unit, "wallet").groupBy("request_id", "top_k", "contract").agg(F.sum("value").alias("pull"))
+    unit = vectors.stored().rows.selectExpr("wallet", "contract", "1 / sqrt(degree) AS value")
+    profiles = members.join(unit, "wallet").groupBy("request_id", "top_k", "contract")
+    profiles = materialize(profiles.agg(F.sum("value").alias("pull")))
     scores = (
-        tiled_join(materialize(profiles), unit, ["contract"])
+        tiled_join(profiles, unit, ["contract"], vectors.reach_of(row_count(profiles)))
         .groupBy("request_id", "top_k", "wallet")
         .agg(F.sum(F.col("pull") * F.col("value")).alias("score"))
         .join(members, ["request_id", "wallet"], "left_anti")
@@ -86,12 +87,13 @@ def match_new_wallets(feed: DataFrame, screening: Screening, k: int) -> DataFram
     """
     known = screening.vectors()
     used = materialize(incidence(with_both_addresses(feed)).distinct())
-    # The history is first cut down to what the feed touches, so a small feed never shuffles it.
+    # The history is first cut down to what the feed touches, which lets a small feed be broadcast.
     old_wallets = incidence(screening.edges).join(used, "wallet", "left_semi").select("wallet").distinct()
     reached = materialize(known.rows.join(used, "contract", "left_semi"))
     cells = used.join(old_wallets, "wallet", "left_anti").join(reached.select("contract").distinct(), "contract")
-    new = build_vectors(materialize(cells))
-    meetings = tiled_join(as_side(new.rows, 1, ["contract"]), as_side(reached, 2, ["contract"]), ["contract"])
+    new = build_vectors(cells)
+    sides = as_side(new.rows, 1, ["contract"]), as_side(reached, 2, ["contract"])
+    meetings = tiled_join(*sides, ["contract"], known.reach_of(new.n_rows))
     pairs = meetings.groupBy(*PAIR_KEY, "degree_1", "degree_2").agg(F.count("*").alias("n_common"))
     scores = pairs.select(*PAIR_KEY, cosine()).toDF("new_wallet", "known_wallet", "similarity")
     best = top_per_group(scores, ["new_wallet"], best_first("similarity", "known_wallet"), k)

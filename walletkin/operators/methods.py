@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from walletkin.functions.evaluation import evaluated_once
 from walletkin.functions.parsing import json_string_field
-from walletkin.operators.cleaning import exceeds
-from walletkin.operators.percentiles import percentile
+from walletkin.operators.cleaning import outliers
+from walletkin.operators.percentiles import materialize_with_percentile
 from walletkin.operators.vectors import Vectors, build_vectors
-from walletkin.workspace import materialize
+from walletkin.workspace import materialize, row_count
 
 
 def method_vectors(actions: DataFrame, popularity_percentile: float) -> Vectors:
@@ -25,7 +25,6 @@ def method_vectors(actions: DataFrame, popularity_percentile: float) -> Vectors:
         F.concat_ws(":", F.length("receiver_account"), "receiver_account", "method").alias("contract"),
     )
     cells = materialize(cells.distinct())
-    callers = materialize(cells.groupBy("contract").count())
-    threshold = percentile(callers, "count", popularity_percentile)
-    hubs = materialize(callers.where(exceeds("count", threshold)))
-    return build_vectors(cells.join(hubs, "contract", "left_anti"), threshold)
+    callers, threshold = materialize_with_percentile(cells.groupBy("contract").count(), "count", popularity_percentile)
+    kept = cells.join(outliers(callers, "count", threshold), "contract", "left_anti")
+    return build_vectors(kept, row_count(cells), threshold)

@@ -5,16 +5,20 @@ into a bounded number of ordered buckets, and only a bucket that holds a wanted
 than one value is split again. Small whole numbers get a bucket each, so counts take one pass.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from walletkin.workspace import local_table
+from walletkin.workspace import local_table, materialize, materialize_measured
 
 # Buckets per power of e in the first pass, which makes at most 90,000 for all 64-bit integers,
 # and per split bucket in later passes.
 BUCKETS = 1024
+# Whole numbers up to this size can be counted one by one while a table is being written.
+SMALL_VALUES = 4096
 
 
 def quantiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -25,7 +29,7 @@ def quantiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     (measures, weeks, runs); ``values`` may be scanned more than once.
     """
     schema = values.select(*by, F.lit(None).cast("double").alias("threshold")).schema
-    rows = [(*group, threshold) for group, threshold in quantiles_by_group(values, by).items()]
+    rows = [(*group, threshold) for group, threshold in _quantiles_by_group(values, by).items()]
     return local_table(values.sparkSession, rows, schema)
 
 
@@ -33,7 +37,33 @@ def percentile(frame: DataFrame, column: str, percent: float) -> float | None:
     """The linearly interpolated percentile (0 to 100) of a column; ``None`` without values."""
     check_percentile(percent)
     values = frame.select(F.col(column).alias("value"), F.lit(percent / 100).alias("quantile"))
-    return quantiles_by_group(values, []).get(())
+    return _quantiles_by_group(values, []).get(())
+
+
+def materialize_with_percentile(frame: DataFrame, column: str, percent: float | None) -> tuple[DataFrame, float | None]:
+    """Store ``frame`` and find a column's ``percentile``, usually in the same pass; none for ``None``.
+
+    The write observes the percentile of the values clamped to ``SMALL_VALUES``, which bounds its
+    state. That is the true one unless a clamped value sits at the wanted position.
+    """
+    check_percentile(percent)
+    if percent is None:
+        return materialize(frame), None
+    if isinstance(frame.schema[column].dataType, IntegralType):
+        below, above = f"{column} < -{SMALL_VALUES}", f"{column} > {SMALL_VALUES}"
+        clamped = f"CASE WHEN {below} THEN -{SMALL_VALUES} WHEN {above} THEN {SMALL_VALUES} ELSE {column} END"
+        frame, seen = materialize_measured(
+            frame,
+            n=f"count({column})",
+            below=f"count_if({below})",
+            above=f"count_if({above})",
+            found=f"percentile({clamped}, {percent / 100}D)",
+        )
+        position = (seen["n"] - 1) * (percent / 100)
+        if not seen["n"] or (seen["below"] <= position and math.ceil(position) < seen["n"] - seen["above"]):
+            return frame, seen["found"]
+    frame = materialize(frame)
+    return frame, percentile(frame, column, percent)
 
 
 def check_percentile(percent: float | None) -> None:
@@ -41,16 +71,15 @@ def check_percentile(percent: float | None) -> None:
         raise ValueError(f"a percentile must be from 0 to 100, not {percent}")
 
 
-def quantiles_by_group(values: DataFrame, by: Sequence[str]) -> dict[tuple, float]:
+def _quantiles_by_group(values: DataFrame, by: Sequence[str]) -> dict[tuple, float]:
     """As ``quantiles``, keyed by the tuple of a group's values."""
     values = values.dropna(subset=["value", "quantile"])
     keys = list(dict.fromkeys([*by, "quantile"]))
-    magnitude = F.signum("value") * F.ceil(F.log1p(F.abs(F.col("value").cast("double"))) * BUCKETS)
-    position = (F.sum("size").over(Window.partitionBy(*keys)) - 1) * F.col("quantile")
+    magnitude = F.expr(f"signum(value) * ceil(log1p(abs(double(value))) * {BUCKETS})")
     around_position = (
         _buckets(values, keys, magnitude)
-        .withColumn("position", position)
-        .where(_holds(F.floor("position")) | _holds(F.ceil("position")))
+        .withColumn("position", (F.sum("size").over(Window.partitionBy(*keys)) - 1) * F.col("quantile"))
+        .where("start <= ceil(position) AND floor(position) < start + size")
     )
     groups: dict[tuple, list[Row]] = {}
     for bucket in sorted(around_position.collect(), key=lambda row: row.start):
@@ -67,10 +96,6 @@ def _buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFram
     return counted.withColumn("start", through - F.col("size"))
 
 
-def _holds(position: Column) -> Column:
-    return (position - F.col("start")).between(0, F.col("size") - 1)
-
-
 def _interpolate(values: DataFrame, keys: Sequence[str], lower: Row, upper: Row) -> float:
     below, share = int(lower.position), lower.position % 1
     low = float(_value_at(values, keys, lower, below - lower.start))
@@ -87,6 +112,6 @@ def _value_at(values: DataFrame, keys: Sequence[str], bucket: Row, offset: int):
         for key in keys:
             inside = inside.where(F.col(key).eqNullSafe(bucket[key]))
         part = F.floor((F.col("value") - bucket.low) / (bucket.high - bucket.low) * BUCKETS)
-        bucket = _buckets(inside, keys, part).where(_holds(F.lit(offset))).first()
+        bucket = _buckets(inside, keys, part).where(f"{offset} - start BETWEEN 0 AND size - 1").first()
         offset -= bucket.start
     return bucket.low if offset == 0 else bucket.high

@@ -34,7 +34,7 @@ def most_popular(popularity: DataFrame, k: int = 10) -> DataFrame:
 
 def summarise_run(screening: Screening) -> DataFrame:
     """One row with both thresholds and the numbers of wallets, contracts and ordered pairs."""
-    vectors = screening.vectors()
+    vectors = screening.vectors().stored()
     pairs = vectors.meetings().where(F.col("wallet_1") < F.col("wallet_2")).select(*PAIR_KEY).distinct()
     counted = {"wallet": vectors.rows.select("wallet").distinct(), "contract": vectors.popularity(), "pair": pairs}
     wallets, contracts, pairs = (rows.select(F.lit(kind).alias("kind")) for kind, rows in counted.items())
@@ -56,17 +56,13 @@ def neighbour_counts(vectors: Vectors) -> DataFrame:
 
 def score_histogram(vectors: Vectors, n_buckets: int = 20) -> DataFrame:
     """The unordered pairs in each of ``n_buckets`` equal score ranges, and in it or any higher one."""
-    buckets = range(1, n_buckets + 1)
     found = overlaps(vectors).groupBy(cosine_bucket(n_buckets).alias("bucket")).count()
-    rows = [
-        F.struct(
-            F.lit(bucket).alias("bucket"),
-            total("count", F.col("bucket") == bucket).alias("n_pairs"),
-            total("count", F.col("bucket") >= bucket).alias("n_from_here"),
-        )
-        for bucket in buckets
-    ]
-    return found.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    counts = found.agg(F.expr("map_from_entries(collect_list(struct(bucket, count))) AS counts"))
+    return counts.selectExpr("counts", f"explode(sequence(1, {n_buckets})) AS bucket").selectExpr(
+        "bucket",
+        "coalesce(counts[bucket], 0) AS n_pairs",
+        "aggregate(map_values(map_filter(counts, (b, n) -> b >= bucket)), 0L, (sum, n) -> sum + n) AS n_from_here",
+    )
 
 
 def removed_edges(screening: Screening) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.scores import cosine, reaches
-from walletkin.operators.cleaning import CleaningRules, screen
+from walletkin.operators.cleaning import CleaningRules, Screening, screen
 from walletkin.operators.edges import roll_up
+from walletkin.operators.groups import with_group_values
+from walletkin.operators.joins import self_join
 from walletkin.operators.vectors import Vectors, build_vectors, incidence
 from walletkin.period import Period
-from walletkin.workspace import materialize_measured
+from walletkin.workspace import materialize, row_count
 
 PAIR_KEY = ["wallet_1", "wallet_2"]
 
@@ -20,8 +22,7 @@ def wallet_similarity(interactions: DataFrame, rules: CleaningRules = CleaningRu
     repeated address pair counts each time towards the thresholds, but once in a wallet's vector.
     """
     screening = screen(interactions, rules)
-    cells = incidence(screening.kept()).distinct()
-    return similarity_matrix(build_vectors(cells, screening.popularity_threshold))
+    return similarity_matrix(screening.vectors_of(incidence(screening.kept()).distinct()))
 
 
 def overlaps(vectors: Vectors, *, diagonal: bool = False, at_least: float | None = None, **extra: Column) -> DataFrame:
@@ -30,11 +31,10 @@ def overlaps(vectors: Vectors, *, diagonal: bool = False, at_least: float | None
     ``diagonal`` adds each wallet paired with itself, ``at_least`` keeps only pairs with that
     cosine, and ``extra`` adds aggregates over a pair's shared contracts.
     """
-    first, second = F.col("wallet_1"), F.col("wallet_2")
-    meetings = vectors.meetings().where(first <= second if diagonal else first < second)
+    meetings = vectors.meetings().where("wallet_1 <= wallet_2" if diagonal else "wallet_1 < wallet_2")
     if at_least is not None:
         # Wallets of very different degree cannot reach the threshold, so they are not shuffled.
-        meetings = meetings.where(reaches(at_least, F.least("degree_1", "degree_2")))
+        meetings = meetings.where(reaches(at_least, "least(degree_1, degree_2)"))
     aggregates = [aggregate.alias(name) for name, aggregate in {"n_common": F.count("*"), **extra}.items()]
     pairs = meetings.groupBy(*vectors.scope, *PAIR_KEY, "degree_1", "degree_2").agg(*aggregates)
     return pairs if at_least is None else pairs.where(reaches(at_least))
@@ -45,15 +45,13 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
     Scores are symmetric, so only half of them are shuffled and the rest are made here.
     """
-    directions = F.when(F.col("wallet_1") == F.col("wallet_2"), F.lit([False])).otherwise(F.lit([False, True]))
 
-    def oriented(name: str) -> Column:
+    def oriented(name: str) -> str:
         opposite = {"_1": "_2", "_2": "_1"}.get(name[-2:])
-        if opposite is None:
-            return F.col(name)
-        return F.when(F.col("_mirrored"), F.col(name[:-2] + opposite)).otherwise(F.col(name)).alias(name)
+        return f"if(_mirrored, {name[:-2]}{opposite}, {name}) AS {name}" if opposite else name
 
-    return pairs.withColumn("_mirrored", F.explode(directions)).select(*map(oriented, pairs.columns))
+    directions = "explode(if(wallet_1 = wallet_2, array(false), array(false, true))) AS _mirrored"
+    return pairs.selectExpr("*", directions).selectExpr(*map(oriented, pairs.columns))
 
 
 def cosine_pairs(vectors: Vectors, *, diagonal: bool = False, at_least: float | None = None) -> DataFrame:
@@ -84,28 +82,26 @@ def jaccard_pairs(vectors: Vectors) -> DataFrame:
     )
 
 
-def weighted_pairs(edges: DataFrame) -> DataFrame:
+def weighted_pairs(screening: Screening) -> DataFrame:
     """The cosine of TF-IDF vectors, in which heavy use and rare contracts count more.
 
-    An edge with a positive weight has the value ``weight * ln(1 + wallets / contract's wallets)``.
+    A kept edge with a positive weight has the value ``weight * ln(1 + wallets / contract's wallets)``.
     """
-    cells = edges.where(F.col("interactions_num") > 0).withColumnsRenamed(
-        {"from_address": "wallet", "to_address": "contract"}
-    )
+    positive = incidence(screening.kept().where("interactions_num > 0"), ["interactions_num"])
+    cells = materialize(with_group_values(positive, ["contract"], screening.popularity_threshold, users=F.count("*")))
     n_wallets = cells.select("wallet").distinct().count()
-    popularity, contracts = materialize_measured(cells.groupBy("contract").count(), most=F.max("count"))
-    value = F.col("interactions_num") * F.log1p(n_wallets / F.col("count"))
-    valued = cells.join(popularity, "contract").select("wallet", "contract", value.alias("value"))
-    vectors = build_vectors(valued, contracts["most"], length=F.sqrt(F.sum(F.col("value") ** 2)))
-    unit = vectors.rows.select("wallet", "contract", (F.col("value") / F.col("length")).alias("value"))
-    meetings = vectors.with_rows(unit).meetings().where(F.col("wallet_1") < F.col("wallet_2"))
-    return meetings.groupBy(*PAIR_KEY).agg(F.sum(F.col("value_1") * F.col("value_2")).alias("similarity"))
+    valued = cells.selectExpr("wallet", "contract", f"interactions_num * log1p({n_wallets} / users) AS value")
+    scaled = with_group_values(valued, ["wallet"], row_count(cells), squares=F.expr("sum(value * value)"))
+    unit = scaled.selectExpr("wallet", "contract", "value / sqrt(squares) AS value")
+    meetings = self_join(unit, ["contract"], row_count(cells), screening.popularity_threshold)
+    return meetings.where("wallet_1 < wallet_2").groupBy(*PAIR_KEY).agg(F.expr("sum(value_1 * value_2) AS similarity"))
 
 
-def contract_pairs(edges: DataFrame) -> DataFrame:
+def contract_pairs(screening: Screening) -> DataFrame:
     """The cosine of each pair of contracts by the wallets they share."""
-    transposed = edges.select(F.col("to_address").alias("wallet"), F.col("from_address").alias("contract"))
-    pairs = overlaps(build_vectors(transposed)).select(*PAIR_KEY, "n_common", cosine().alias("similarity"))
+    transposed = screening.kept().selectExpr("to_address AS wallet", "from_address AS contract")
+    pairs = overlaps(build_vectors(transposed, row_count(screening.edges)))
+    pairs = pairs.select(*PAIR_KEY, "n_common", cosine().alias("similarity"))
     return pairs.withColumnsRenamed({"wallet_1": "contract_1", "wallet_2": "contract_2"})
 
 

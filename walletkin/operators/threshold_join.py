@@ -42,7 +42,7 @@ def probable_close_pairs(vectors: Vectors, threshold: float, miss_rate: float =
     if not (0 < miss_rate < 1 and 0 < threshold <= 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
     depth = next(n for n in count(1) if (1 - threshold**2) ** n + (1 - threshold) ** n <= miss_rate)
-    return _prefix_join(vectors, threshold, F.xxhash64("contract"), depth)
+    return _prefix_join(vectors.stored(), threshold, F.xxhash64("contract"), depth)
 
 
 def _prefix_join(vectors: Vectors, threshold: float, order: Column, depth: int | None) -> DataFrame:
@@ -55,7 +55,7 @@ def _prefix_join(vectors: Vectors, threshold: float, order: Column, depth: int |
     )
     pairs = (
         tiled_join(smaller, larger, ["contract"])
-        .where(in_size_order & reaches(threshold, F.least("remaining_1", "remaining_2")))
+        .where(in_size_order & reaches(threshold, "least(remaining_1, remaining_2)"))
         .withColumn("shared", evaluated_once(F.array_intersect("contracts_1", "contracts_2")))
         .where(F.col("shared")[0] == F.col("contract"))
         .withColumn("n_common", F.size("shared").cast("bigint"))

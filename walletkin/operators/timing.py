@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.times import epoch_micros, time_slot, to_micros
-from walletkin.operators.cleaning import drop_contracts, drop_self_edges, exceeds
+from walletkin.operators.cleaning import drop_contracts, drop_self_edges, outliers
 from walletkin.operators.edges import EDGE_KEY, with_both_addresses
 from walletkin.operators.joins import as_side, tiled_join
-from walletkin.operators.percentiles import percentile
+from walletkin.operators.percentiles import materialize_with_percentile
 from walletkin.operators.similarity import PAIR_KEY
-from walletkin.workspace import materialize
+from walletkin.workspace import materialize, row_count
 
 
 def coinciding_pairs(feed: DataFrame, within: timedelta, popularity_percentile: float) -> DataFrame:
@@ -25,15 +25,16 @@ def coinciding_pairs(feed: DataFrame, within: timedelta, popularity_percentile:
     moment = F.col("block_time")
     visits = with_both_addresses(feed).groupBy(*EDGE_KEY, time_slot(moment, within).alias("slot"))
     visits = materialize(visits.agg(epoch_micros(F.min(moment)).alias("first"), epoch_micros(F.max(moment)).alias("last")))
-    popularity = materialize(visits.groupBy("to_address").agg(F.count_distinct("from_address").alias("n_wallets")))
-    hubs = popularity.where(exceeds("n_wallets", percentile(popularity, "n_wallets", popularity_percentile)))
+    popularity = visits.groupBy("to_address").agg(F.count_distinct("from_address").alias("n_wallets"))
+    popularity, threshold = materialize_with_percentile(popularity, "n_wallets", popularity_percentile)
+    hubs = outliers(popularity, "n_wallets", threshold)
     visits = materialize(drop_contracts(drop_self_edges(visits), hubs).withColumnRenamed("from_address", "wallet"))
 
     key = ["to_address", "slot"]
     earlier = visits.withColumn("step", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + F.col("step"))
     same_slot = (F.col("step_1") == 0) & (F.col("wallet_1") < F.col("wallet_2"))
     next_slot = (F.col("step_1") == 1) & (F.col("first_2") - F.col("last_1") <= to_micros(within))
-    met = tiled_join(as_side(earlier, 1, key), as_side(visits, 2, key), key)
+    met = tiled_join(as_side(earlier, 1, key), as_side(visits, 2, key), key, 2 * row_count(visits) * (threshold or 0))
     met = met.where((F.col("wallet_1") != F.col("wallet_2")) & (same_slot | next_slot))
     pairs = met.groupBy(F.least(*PAIR_KEY).alias("wallet_1"), F.greatest(*PAIR_KEY).alias("wallet_2"))
     return pairs.agg(F.count_distinct("to_address").alias("n_contracts"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators import joins
-from walletkin.workspace import materialize_measured
+from walletkin.operators.groups import with_group_values
+from walletkin.workspace import materialize, materialize_measured, row_count
 
 # The most contracts that are ever gathered into one array. Wider wallets stay as rows.
 MAX_SET_SIZE = 512
@@ -20,25 +21,36 @@ def is_wide(degree: Column | str = "degree") -> Column:
 
 @dataclass(frozen=True, kw_only=True)
 class Vectors:
-    """A stored table with one row per ``wallet`` and ``contract``, and the wallet's ``degree``.
+    """One row per ``wallet`` and ``contract``, with the wallet's ``degree``.
 
     Rows that differ in the ``scope`` columns, such as a week, belong to separate sets of vectors.
-    ``max_popularity`` is a known bound on the wallets of one contract, if there is one.
+    The numbers are upper bounds, where known, on all rows and on those of one contract and one
+    wallet. They let operators skip the guards against hot keys that cannot occur.
     """
 
     rows: DataFrame
-    n_rows: int
-    n_wallets: int
-    max_degree: int
+    n_rows: int | None = None
     max_popularity: float | None = None
+    max_degree: int | None = None
     scope: tuple[str, ...] = ()
 
     @property
     def has_wide_wallets(self) -> bool:
-        return self.max_degree > MAX_SET_SIZE
+        return self.max_degree is None or self.max_degree > MAX_SET_SIZE
+
+    def stored(self) -> Self:
+        """The vectors computed once and measured, for operators that read them several times."""
+        if self.max_degree is not None:
+            return self
+        rows, measured = materialize_measured(self.rows, max_degree="coalesce(max(degree), 0)")
+        return replace(self, rows=rows, n_rows=measured["rows"], max_degree=measured["max_degree"])
+
+    def reach_of(self, n_contracts: int) -> float | None:
+        """A bound on the rows that joining so many contracts to their wallets gives."""
+        return None if self.max_popularity is None else n_contracts * self.max_popularity
 
     def with_rows(self, rows: DataFrame) -> Self:
-        """The same vectors with fewer rows or other columns. The counts stay, as upper bounds."""
+        """The same vectors with fewer rows or other columns."""
         return replace(self, rows=rows)
 
     def restricted_to(self, wallets: DataFrame) -> Self:
@@ -72,7 +84,7 @@ class Vectors:
 
 @dataclass(frozen=True, kw_only=True)
 class NumberedVectors(Vectors):
-    """Vectors whose wallets and contracts are integers that order like their addresses.
+    """Stored vectors whose wallets and contracts are integers that order like their addresses.
 
     Jobs that shuffle them many times move 8 bytes instead of a whole address. The rows also carry
     the contract's ``popularity``. ``nodes`` has each ``address``, its ``is_wallet`` side, its
@@ -80,6 +92,7 @@ class NumberedVectors(Vectors):
     """
 
     nodes: DataFrame
+    n_wallets: int
 
     def wallets(self) -> DataFrame:
         return self.nodes.where("is_wallet").selectExpr("node AS wallet", "size AS degree", "address")
@@ -91,7 +104,7 @@ class NumberedVectors(Vectors):
         """Turn columns of wallet or contract numbers back into addresses."""
         order = rows.columns
         for column in columns:
-            names = self.nodes.select(F.col("node").alias(column), F.col("address").alias("_address"))
+            names = self.nodes.selectExpr(f"node AS {column}", "address AS _address")
             rows = rows.join(names, column).drop(column).withColumnRenamed("_address", column)
         return rows.select(*order)
 
@@ -100,66 +113,57 @@ class NumberedVectors(Vectors):
         return _number_cells(cells, self.nodes).select(*cells.columns)
 
 
-def incidence(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Edges without their weights, as ``wallet`` and ``contract``."""
-    return edges.select(*scope, F.col("from_address").alias("wallet"), F.col("to_address").alias("contract"))
-
-
-def wallet_degrees(cells: DataFrame, scope: Sequence[str] = (), **extra: Column) -> DataFrame:
-    aggregates = [aggregate.alias(name) for name, aggregate in {"degree": F.count("*"), **extra}.items()]
-    return cells.groupBy(*scope, "wallet").agg(*aggregates)
+def incidence(edges: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Edges as ``wallet`` and ``contract``, with no other columns than the ``carried`` ones."""
+    return edges.selectExpr(*carried, "from_address AS wallet", "to_address AS contract")
 
 
 def wallet_norms(cells: DataFrame) -> DataFrame:
     """Each wallet's ``degree`` and the length of its binary vector, ``norm``."""
-    return wallet_degrees(cells).withColumn("norm", F.sqrt("degree"))
+    return cells.groupBy("wallet").agg(F.count("*").alias("degree")).withColumn("norm", F.sqrt("degree"))
 
 
 def build_vectors(
-    cells: DataFrame, max_popularity: float | None = None, scope: Sequence[str] = (), **extra: Column
+    cells: DataFrame, n_rows: int | None = None, max_popularity: float | None = None, scope: Sequence[str] = ()
 ) -> Vectors:
-    """Vectors from distinct ``wallet`` and ``contract`` rows; ``extra`` adds aggregates per wallet.
+    """Vectors from distinct ``wallet`` and ``contract`` rows; further columns are carried along.
 
-    Degrees are stored and joined back rather than taken from a window, which would put all rows of
-    a wallet in one task.
+    Without ``n_rows``, a bound on their number, the cells are stored and counted first.
     """
-    degrees, wallets = materialize_measured(wallet_degrees(cells, scope, **extra), max_degree=F.max("degree"))
-    rows, stored = materialize_measured(cells.join(degrees, [*scope, "wallet"]))
-    return Vectors(
-        rows=rows,
-        n_rows=stored["rows"],
-        n_wallets=wallets["rows"],
-        max_degree=wallets["max_degree"] or 0,
-        max_popularity=max_popularity,
-        scope=tuple(scope),
-    )
+    if n_rows is None:
+        cells = materialize(cells)
+        n_rows = row_count(cells)
+    rows = with_group_values(cells, [*scope, "wallet"], n_rows, degree=F.count("*"))
+    return Vectors(rows=rows, n_rows=n_rows, max_popularity=max_popularity, scope=tuple(scope))
 
 
 def build_numbered_vectors(cells: DataFrame) -> NumberedVectors:
     """Numbered vectors from distinct ``wallet`` and ``contract`` rows. One sort numbers both sides."""
-    ends = cells.select(F.posexplode(F.array("contract", "wallet")).alias("side", "address"))
-    sizes = ends.groupBy(F.col("side").cast("boolean").alias("is_wallet"), "address").agg(F.count("*").alias("size"))
-    is_wallet, size = F.col("is_wallet"), F.col("size")
     nodes, measured = materialize_measured(
-        sizes.orderBy("is_wallet", "address").withColumn("node", F.monotonically_increasing_id()),
-        n_wallets=F.count_if(is_wallet),
-        max_degree=F.max(F.when(is_wallet, size)),
-        max_popularity=F.max(F.when(~is_wallet, size)),
+        node_sizes(cells, "address").orderBy("is_wallet", "address").withColumn("node", F.monotonically_increasing_id()),
+        n_wallets="count_if(is_wallet)",
+        max_degree="coalesce(max(if(is_wallet, size, 0)), 0)",
+        max_popularity="coalesce(max(if(is_wallet, 0, size)), 0)",
     )
-    rows, stored = materialize_measured(_number_cells(cells, nodes))
+    rows = materialize(_number_cells(cells, nodes))
     return NumberedVectors(
         rows=rows,
-        n_rows=stored["rows"],
-        n_wallets=measured["n_wallets"],
-        max_degree=measured["max_degree"] or 0,
-        max_popularity=measured["max_popularity"] or 0,
+        n_rows=row_count(rows),
+        max_popularity=measured["max_popularity"],
+        max_degree=measured["max_degree"],
         nodes=nodes,
+        n_wallets=measured["n_wallets"],
     )
 
 
+def node_sizes(cells: DataFrame, name: str) -> DataFrame:
+    """Each wallet and each contract, as ``is_wallet`` and ``name``, with its number of cells as ``size``."""
+    ends = cells.selectExpr(f"stack(2, true, wallet, false, contract) AS (is_wallet, {name})")
+    return ends.groupBy("is_wallet", name).agg(F.expr("count(*) AS size"))
+
+
 def _number_cells(cells: DataFrame, nodes: DataFrame) -> DataFrame:
-    for side, is_wallet, size in (("wallet", True, "degree"), ("contract", False, "popularity")):
-        numbers = nodes.where(F.col("is_wallet") == is_wallet)
-        numbers = numbers.select(F.col("address").alias(side), "node", F.col("size").alias(size))
+    for side, is_side, size in (("wallet", "is_wallet", "degree"), ("contract", "NOT is_wallet", "popularity")):
+        numbers = nodes.where(is_side).selectExpr(f"address AS {side}", "node", f"size AS {size}")
         cells = cells.join(numbers, side).drop(side).withColumnRenamed("node", side)
     return cells

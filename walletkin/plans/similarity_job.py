@@ -39,15 +39,15 @@ def run_similarity_job(
     """
     with scratch_scope(transactions.sparkSession):
         screening = screen(roll_up(in_period(transactions, period)), rules)
-        vectors = screening.vectors()
         published = Observation()
-        target.replace(similarity_matrix(vectors).observe(published, F.count("*").alias("pairs")))
+        counts = F.expr("count(*) AS pairs"), F.expr("count_if(wallet_1 = wallet_2) AS wallets")
+        target.replace(similarity_matrix(screening.vectors()).observe(published, *counts))
         report = RunReport(
             weight_threshold=screening.weight_threshold,
             popularity_threshold=screening.popularity_threshold,
             top_contracts=[(row.to_address, row.n_wallets) for row in most_popular(screening.popularity).collect()],
-            n_wallets=vectors.n_wallets,
-            n_contracts=vectors.popularity().count(),
+            n_wallets=published.get["wallets"],
+            n_contracts=screening.kept().select("to_address").distinct().count(),
             n_pairs=published.get["pairs"],
         )
     logger.info("published %s", report)

@@ -22,7 +22,7 @@ def backfill_weeks(transactions: DataFrame, rules: CleaningRules, root: str) ->
     with scratch_scope(transactions.sparkSession):
         edges, covered = materialize_measured(roll_up(weekly, ["week"]), weeks=F.collect_set("week"))
         kept = clean_separately(edges, ["week"], rules)
-        vectors = build_vectors(incidence(kept, ["week"]), scope=["week"])
+        vectors = build_vectors(incidence(kept, ["week"]), covered["rows"], scope=["week"])
         history.replace_partitions(cosine_pairs(vectors), emptied=covered["weeks"])
     return history
 

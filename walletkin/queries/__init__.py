@@ -4,3 +4,34 @@ Each is a function of ``(spark, data_dir)`` that applies the library with the st
 Where SQL can state the answer, a DuckDB statement of it follows the function, and the tests hold
 the two to the same rows.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "similarity",
+    "jobs",
+    "edges",
+    "matrix",
+    "reports",
+    "serving",
+    "files",
+    "maintenance",
+    "graph",
+    "estimates",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

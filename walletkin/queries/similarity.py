@@ -13,7 +13,7 @@ from walletkin.operators.identical import identical_groups
 from walletkin.operators.methods import method_vectors
 from walletkin.operators.threshold_join import close_pairs
 from walletkin.operators.timing import coinciding_pairs
-from walletkin.operators.vectors import build_vectors, incidence
+from walletkin.operators.vectors import incidence
 from walletkin.period import Period
 from walletkin.queries.edges import HEAVY_WALLETS_SQL, RAW_INTERACTIONS_SQL, raw_interactions
 from walletkin.queries.standard import (
@@ -56,7 +56,7 @@ def whole_wallet_cut_similarity(spark: SparkSession, data_dir: str) -> DataFrame
     """Scores after dropping the most active wallets entirely instead of single heavy edges."""
     screening = screen(all_edges(spark, data_dir), replace(standard_rules(spark, data_dir), weight_percentile=None))
     kept = screening.kept().join(overactive_wallets(screening.edges, PERCENTILE), "from_address", "left_anti")
-    return similarity.similarity_matrix(build_vectors(incidence(kept), screening.popularity_threshold))
+    return similarity.similarity_matrix(screening.vectors_of(incidence(kept)))
 
 
 WHOLE_WALLET_CUT_SIMILARITY_SQL = f"""
@@ -85,7 +85,7 @@ NORMALISED_ADDRESS_SIMILARITY_SQL = f"WITH {_NORMALISED_RUN} {SCORES}"
 
 def weighted_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores in which heavy use and rare contracts count more."""
-    return similarity.weighted_pairs(standard_screening(spark, data_dir).kept())
+    return similarity.weighted_pairs(standard_screening(spark, data_dir))
 
 
 WEIGHTED_SIMILARITY_SQL = f"""
@@ -113,7 +113,7 @@ FROM pairs WHERE wallet_1 < wallet_2"""
 
 def contract_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of contract pairs by the wallets they share."""
-    return similarity.contract_pairs(standard_screening(spark, data_dir).kept())
+    return similarity.contract_pairs(standard_screening(spark, data_dir))
 
 
 CONTRACT_SIMILARITY_SQL = f"""

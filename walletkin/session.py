@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The iterative jobs repeat more generated code than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording Python call sites costs a dozen calls into the JVM for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

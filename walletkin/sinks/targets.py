@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletkin.sinks.versioned import JSON, TEXT, VersionedTable
+from walletkin.workspace import materialize, scratch_scope
 
 SCORE_COLUMNS = ["wallet_1", "wallet_2", "similarity"]
 
@@ -96,7 +97,8 @@ class CatalogTable:
 class Connector:
     """A store that Spark has a connector for, such as ``mongodb`` or ``jdbc``.
 
-    It is replaced by the connector's own overwrite, which is as atomic as that store makes it.
+    It is replaced by the connector's own overwrite, which is as atomic as that store makes it. All
+    rows are computed first, so the old content goes only when the new one is ready to be sent.
     """
 
     def __init__(self, spark: SparkSession, store_format: str, options: Mapping[str, str]):
@@ -107,7 +109,8 @@ class Connector:
         self._options = dict(options)
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.format(self._format).options(**self._options).mode("overwrite").save()
+        with scratch_scope(self._spark):
+            materialize(rows).write.format(self._format).options(**self._options).mode("overwrite").save()
 
     def read(self) -> DataFrame:
         return self._spark.read.format(self._format).options(**self._options).load()

@@ -23,9 +23,15 @@ from walletkin.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WRITE_OPTIONS = {
+    # Keeps the file size, by which Spark decides on a broadcast, close to the size in memory.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
-_materialized: weakref.WeakSet = weakref.WeakSet()
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,24 +80,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and return a scan of the stored rows."""
-    if frame in _materialized:
-        return frame
-    spark = frame.sparkSession
+    """Compute ``frame`` now and return a scan of the stored rows, unless it already is one."""
+    return frame if frame in _row_counts else materialize_measured(frame)[0]
+
+
+def materialize_measured(frame: DataFrame, **measures: Column | str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``frame`` and take aggregates of it, given as columns or SQL, in the same pass."""
+    spark, observation = frame.sparkSession, Observation()
+    named = [
+        (F.expr(measure) if isinstance(measure, str) else measure).alias(name)
+        for name, measure in {"rows": "count(*)", **measures}.items()
+    ]
     path = scratch_path(spark, "table")
-    # Without dictionary pages the file size, by which Spark decides on a broadcast, stays close to
-    # the size in memory.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    _materialized.add(stored)
-    return stored
-
-
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and take its number of ``rows`` and other aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(path)
+    stored, measured = spark.read.schema(frame.schema).parquet(path), observation.get
+    _row_counts[stored] = measured["rows"]
+    return stored, measured
+
+
+def row_count(stored: DataFrame) -> int:
+    """The number of rows of a materialized table, which costs no job."""
+    return _row_counts[stored]
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
