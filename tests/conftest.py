@@ -17,7 +17,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

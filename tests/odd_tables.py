@@ -78,6 +78,7 @@ def _actions():
         '{"method_name": ""}',
         '{"method_name": "go"} trailing',
         '{"method_name": "go"}, {"method_name": "go"}',
+        '{"method_name": "go"}, {"_hash": 0}]',
         '{"method_name": "go", "gas": 1',
         "{'method_name': 'go'}",
         '[{"method_name": "go"}]',
@@ -119,7 +120,8 @@ def _export_lines():
         '2022-12-10,"' + 'long ""text"",' * 3000 + '",c,1',
         "1999-01-01,,c,1",
     ]
-    headers = [_HEADER, '"date_","from_address",to_address,tx_count', _HEADER + ",date_", _HEADER.upper(), '"broken', ""]
+    quoted = '"date_","from_address",to_address,tx_count'
+    headers = [_HEADER, quoted, _HEADER + ",date_", _HEADER.upper(), '"broken', ""]
     for place, header in enumerate(headers):
         for number, line in enumerate([header, *lines], start=1):
             yield f"{_DAY_FOLDER}/odd-{place}.csv", number, line

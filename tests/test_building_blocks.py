@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
@@ -16,13 +17,14 @@ from tests.odd_tables import ODD_ADDRESSES
 from walletkin.operators import joins
 from walletkin.operators.percentiles import SMALL_VALUES, materialize_with_percentile, percentile, quantiles
 from walletkin.operators.ranking import number_rows, top_per_group
-from walletkin.workspace import materialize, scratch_scope, shared_folder
+from walletkin.workspace import materialize, row_count, scratch_scope, shared_folder
 
 
 @given(values=st.lists(st.integers(-(10**12), 10**12), min_size=1), percent=st.floats(0, 100))
 def test_percentile_interpolates_linearly(table, values, percent):
     frame = table([(value,) for value in [*values, None]], "v bigint")
-    assert materialize_with_percentile(frame, "v", percent)[1] == pytest.approx(np.percentile(values, percent), abs=1e-3)
+    _, found = materialize_with_percentile(frame, "v", percent)
+    assert found == pytest.approx(np.percentile(values, percent), abs=1e-3)
 
 
 @pytest.mark.parametrize("percent", [10, 25, 50, 75, 90])
@@ -36,7 +38,8 @@ def test_clamped_values_never_reach_the_result(table, percent):
 def test_close_values_are_told_apart_by_splitting_their_bucket(table, kind):
     values = [10**12 + offset for offset in [*range(3000), 10**8]]
     random.Random(0).shuffle(values)
-    assert percentile(table(zip(values), f"v {kind}"), "v", 37.31) == pytest.approx(np.percentile(values, 37.31), abs=1e-3)
+    found = percentile(table(zip(values), f"v {kind}"), "v", 37.31)
+    assert found == pytest.approx(np.percentile(values, 37.31), abs=1e-3)
 
 
 def test_each_group_has_its_own_quantile(table):
@@ -74,6 +77,17 @@ def test_groups_are_trimmed_before_the_shuffle(spark, capsys):
     assert "Partial" in capsys.readouterr().out
 
 
+def test_rows_of_a_failed_attempt_are_neither_stored_nor_measured(spark):
+    def die_after_the_first_attempts_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+            raise OSError("lost the executor")
+
+    flaky = spark.range(0, 101, 1, 2).mapInArrow(die_after_the_first_attempts_rows, "id bigint")
+    stored, median = materialize_with_percentile(flaky, "id", 50)
+    assert (stored.count(), row_count(stored), median) == (101, 101, 50)
+
+
 def test_a_scope_discards_only_its_own_tables(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -115,7 +115,9 @@ def test_period_ends_on_its_last_day(transactions):
     assert in_period(transactions, Period.ending("03012024", 2)).count() == 15
 
 
-@pytest.mark.parametrize(("last_day", "n_days"), [("2022-12-12", 30), ("31112022", 30), ("1122022", 30), ("12122022", 0)])
+@pytest.mark.parametrize(
+    ("last_day", "n_days"), [("2022-12-12", 30), ("31112022", 30), ("1122022", 30), ("12122022", 0)]
+)
 def test_malformed_periods_are_rejected(last_day, n_days):
     with pytest.raises(ValueError):
         Period.ending(last_day, n_days)

@@ -42,8 +42,8 @@ def test_popularity_from_daily_sketches(spark, folder):
 
 
 def test_pair_count(spark, folder):
-    [(n_wallets, pair_work, n_pairs)] = exact(folder, "SELECT count(DISTINCT wallet_1), sum(n_common), count(*) FROM pairs")
-    assert rows_of(estimates.approx_pair_count(spark, folder)) == [(n_wallets, pair_work, pytest.approx(n_pairs, rel=0.02))]
+    [(wallets, work, pairs)] = exact(folder, "SELECT count(DISTINCT wallet_1), sum(n_common), count(*) FROM pairs")
+    assert rows_of(estimates.approx_pair_count(spark, folder)) == [(wallets, work, pytest.approx(pairs, rel=0.02))]
 
 
 def test_similar_pairs_are_true_and_nearly_complete(spark, folder):
@@ -57,7 +57,8 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, folder):
 
 
 def test_neighbours_with_hubs_are_nearly_the_best(spark, folder):
-    sets = brute_force.group(exact(folder, "SELECT from_address, to_address FROM flagged WHERE NOT (blocked OR self_edge)"))
+    uncut = exact(folder, "SELECT from_address, to_address FROM flagged WHERE NOT (blocked OR self_edge)")
+    sets = brute_force.group(uncut)
     users, ratios = brute_force.transpose(sets), []
     found = brute_force.group((u, (v, s)) for u, v, s in rows_of(estimates.approx_neighbours_with_hubs(spark, folder)))
     for wallet, used in sets.items():

@@ -28,7 +28,8 @@ def test_bots_among_held_out_wallets_rank_first(spark, data_dir):
     scores = {wallet: score for wallet, split, score in rows if split == "test"}
     assert scores.keys() == held_out.keys()
     assert all(0 <= score <= 1 for _, _, score in rows)
-    bots, others = (np.array([scores[wallet] for wallet in scores if held_out[wallet] == kind]) for kind in (True, False))
+    bots = np.array([score for wallet, score in scores.items() if held_out[wallet]])
+    others = np.array([score for wallet, score in scores.items() if not held_out[wallet]])
     assert np.mean(np.sign(bots[:, None] - others) + 1) / 2 >= 0.85
 
 
@@ -45,7 +46,8 @@ def test_held_out_verdicts_do_not_move_the_saved_model(spark, data_dir, root):
 
 def test_without_both_kinds_of_label_no_wallet_stands_out(table, root):
     transactions = table([(None, "a", None, None, LOADED), (DAY, "b", "x", -3, LOADED)], SCHEMAS["tx_daily"])
-    scores, quality = classify_bots(transactions, table([("a", True, LOADED)], SCHEMAS["wallet_labels"]), FIRST_TEST_DAY, root)
+    labels = table([("a", True, LOADED)], SCHEMAS["wallet_labels"])
+    scores, quality = classify_bots(transactions, labels, FIRST_TEST_DAY, root)
     assert_same_rows(scores, [("a", "train", 0.5), ("b", "unlabelled", 0.5)])
     assert quality.auc is None
 
@@ -107,6 +109,7 @@ def test_dot_products_of_embeddings_follow_similarity(spark, data_dir):
     dots, scores = vectors @ vectors.T, np.zeros((len(sets), len(sets)))
     for (u, v), score in brute_force.scores(sets).items():
         scores[place[u], place[v]] = score if u != v else np.nan
-    strong, weak, unrelated = (dots[kind].mean() for kind in (scores >= 0.5, (scores > 0) & (scores < 0.5), scores == 0))
+    kinds = scores >= 0.5, (scores > 0) & (scores < 0.5), scores == 0
+    strong, weak, unrelated = (dots[kind].mean() for kind in kinds)
     assert strong >= 0.7
     assert strong > weak > 0.1 > unrelated

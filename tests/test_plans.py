@@ -75,7 +75,8 @@ def test_a_backfill_leaves_untouched_days_alone_and_can_be_repeated(spark, trans
 
 def test_compacting_a_day_again_replaces_it(spark, table, root):
     def feed(*calls):
-        return table([(name, night(number), sender, "x", night(9)) for name, number, sender in calls], SCHEMAS["tx_feed"])
+        rows = [(name, night(number), sender, "x", night(9)) for name, number, sender in calls]
+        return table(rows, SCHEMAS["tx_feed"])
 
     store = DailyStore(spark, root)
     store.compact(feed(("t1", 1, "a"), ("t2", 2, "a"), ("t3", 2, None), ("t4", 1, None), ("t4", 1, None)))
@@ -125,7 +126,8 @@ def test_only_the_periods_objects_are_parsed_and_bad_lines_are_kept(spark, table
 
 
 def test_each_valid_run_gets_its_own_edges_and_the_others_are_reported(spark, table, transactions, root):
-    settings = [(1, "02012024", "2", "y", "0", "0", "one"), (2, "02012024", "1", "", "off", "0", "two"), (3, *[None] * 6)]
+    valid = [(1, "02012024", "2", "y", "0", "0", "one"), (2, "02012024", "1", "", "off", "0", "two")]
+    settings = [*valid, (3, *[None] * 6)]
     rows = transactions((1, "a", "x", 1, 2), (2, "a", "y", 2, 3))
     run_configured_cleaning(table(settings, SCHEMAS["run_settings"]), rows, root)
     kept = VersionedTable(spark, f"{root}/kept_edges", partition_by="run_id")

@@ -81,7 +81,7 @@ def test_a_file_that_does_not_fit_stops_the_read(spark, bucket, other):
 
 
 @pytest.mark.parametrize(("address", "is_split"), [("a,b", True), ("a\nb", False)])
-def test_a_large_csv_is_split_unless_it_has_quoted_line_breaks(spark, bucket, configure, monkeypatch, address, is_split):
+def test_a_large_csv_is_split_unless_a_field_spans_lines(spark, bucket, configure, monkeypatch, address, is_split):
     monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 100)
     configure("spark.sql.files.maxPartitionBytes", "400")
     rows = read_transactions_csv(spark, bucket({"a.csv": f"{HEADER}\n" + f'2024-01-02,"{address}",c,1\n' * 50}))

@@ -38,6 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--wallet-column", default=ColumnMapping.wallet)
     score.add_argument("--contract-column", default=ColumnMapping.contract)
     score.add_argument("--count-column", default=ColumnMapping.count, help="empty if each row counts as one")
+    score.add_argument("--count-type", default="bigint", choices=["bigint", "double"], help="for a CSV source")
     score.add_argument("--day-column", default=ColumnMapping.day, help="needed only with a period")
     score.add_argument("--last-day", metavar="DDMMYYYY", help="score only the period that ends on this day")
     score.add_argument("--days", type=int, default=30, help="the length of that period (default 30)")
@@ -60,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--target", help="a folder to publish the result to, instead of showing its first rows")
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
+
+    folders = commands.add_parser("folders", help="print the folders that hold a target's current files")
+    folders.set_defaults(command=_folders)
+    folders.add_argument("target")
+    folders.add_argument("--unused", action="store_true", help="print those of replaced and failed writes instead")
     return parser
 
 
@@ -82,9 +88,10 @@ def _score(options: argparse.Namespace) -> None:
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     day = None if options.last_day is None else options.day_column
     mapping = ColumnMapping(options.wallet_column, options.contract_column, options.count_column or None, day)
-    readers = {"csv": read_transactions_csv, "table": read_table}
-    if options.source_format in readers:
-        return readers[options.source_format](spark, _required(options, "source"), mapping)
+    if options.source_format == "csv":
+        return read_transactions_csv(spark, _required(options, "source"), mapping, options.count_type)
+    if options.source_format == "table":
+        return read_table(spark, _required(options, "source"), mapping)
     location = {"path": options.source} if options.source else {}
     return read_connector(spark, options.source_format, location | dict(options.source_option), mapping)
 
@@ -122,3 +129,9 @@ def _query(options: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {query.__doc__}")
+
+
+def _folders(options: argparse.Namespace) -> None:
+    table = VersionedTable(build_session(), options.target)
+    for folder in table.unused_folders() if options.unused else table.paths():
+        print(folder)

@@ -1,4 +1,6 @@
-"""Aggregates that give 0 where SQL gives null."""
+"""Helpers for aggregations."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +10,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum over the rows that meet ``where``; nulls add 0, and so do no rows."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

@@ -44,15 +44,16 @@ def decimal_number(text: Column) -> Column:
 def json_string_field(document: Column, name: str) -> Column:
     """A top-level string field of text that is one valid JSON object and nothing more.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an
-    envelope, which is well formed only if nothing follows.
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+    first of two array elements. The second holds the text's hash, and is in its place only if
+    nothing came between.
     """
-    envelope = F.concat(F.lit('{"body":['), document, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"body array<struct<`{name}`: variant>>, closed boolean", _STRICT_JSON)
+    envelope = F.concat(F.lit("["), document, F.lit(',{"_hash":'), F.xxhash64(document).cast("string"), F.lit("}]"))
+    parsed = F.from_json(envelope, f"array<struct<`{name}`: variant, _hash: string>>", _STRICT_JSON)
 
-    def text_of(opened: Column) -> Column:
-        value = F.get(opened["body"], 0)[name]
-        is_whole = opened["closed"] & (F.size(opened["body"]) == 1)
+    def text_of(elements: Column) -> Column:
+        value = F.get(elements, 0)[name]
+        is_whole = F.get(elements, 1)["_hash"] == F.xxhash64(document).cast("string")
         return F.when(is_whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
     # Binding the parsed envelope to a lambda variable has it parsed once per row.

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.graph.components import name_groups
+from walletkin.operators.joins import as_lookup
 from walletkin.operators.similarity import both_ways, cosine_pairs
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize, materialize_measured, row_count
 
 logger = logging.getLogger(__name__)
 
@@ -33,24 +34,28 @@ def find_communities(vectors: NumberedVectors, min_gain: float = 0.02, max_passe
             best, best_modularity = members, before["modularity"]
         if gain < min_gain:
             break
-        members = moved.drop("old_share")
+        members = moved
     logger.info("the communities have a modularity of %.3f", best_modularity)
     return vectors.with_addresses(name_groups(best, "community"), "wallet", "community_id")
 
 
 def _move(links: DataFrame, members: DataFrame, total_weight: float) -> DataFrame:
     """Each wallet's best ``label``, and its ``old_share`` of the modularity before the move."""
-    volumes = materialize(members.groupBy("label").agg(F.sum("strength").alias("volume")))
-    offers = links.join(members.withColumnRenamed("wallet", "wallet_2"), "wallet_2").select("wallet_1", "label", "similarity")
-    staying = members.select("wallet", "label", F.lit(0.0).alias("similarity"))
-    pulls = staying.union(offers).groupBy("wallet", "label").agg(F.sum("similarity").alias("pull"))
-    options = pulls.join(volumes, "label").join(members.withColumnRenamed("label", "old_label"), "wallet")
-
-    stays, strength = F.col("label") == F.col("old_label"), F.col("strength")
-    excess = F.col("pull") - strength * F.col("volume") / total_weight
-    gain = F.when(stays, excess + strength * strength / total_weight).otherwise(excess)
+    volumes = as_lookup(members.groupBy("label").agg(F.sum("strength").alias("volume")), row_count(members))
+    neighbours = members.selectExpr("wallet AS wallet_2", "label")
+    offers = links.join(neighbours, "wallet_2").selectExpr("wallet_1 AS wallet", "label", "similarity")
+    offers = offers.union(members.selectExpr("wallet", "label", "0D"))
+    options = (
+        offers.groupBy("wallet", "label")
+        .agg(F.sum("similarity").alias("pull"))
+        .join(volumes, "label")
+        .join(members.withColumnRenamed("label", "old_label"), "wallet")
+        .selectExpr("*", "label = old_label AS stays", f"pull - strength * volume / {total_weight}D AS excess")
+        # A wallet's own strength is part of its present community's volume, but does not repel it.
+        .selectExpr("*", f"excess + if(stays, strength * strength / {total_weight}D, 0) AS gain")
+    )
     return options.groupBy("wallet").agg(
-        F.max("strength").alias("strength"),
-        F.max_by("label", F.struct(F.floor(gain * 1e9), stays, "label")).alias("label"),
-        F.sum(F.when(stays, excess / total_weight)).alias("old_share"),
+        F.expr("max(strength) AS strength"),
+        F.expr("max_by(label, (floor(gain * 1e9), stays, label)) AS label"),
+        F.expr(f"sum(if(stays, excess / {total_weight}D, 0)) AS old_share"),
     )

@@ -1,12 +1,13 @@
 """Clusters of wallets that are connected by chains of strong similarity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.operators.groups import with_group_values
 from walletkin.operators.joins import as_side
 from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize, row_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,16 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     are rewritten between those leaders. The graph shrinks by a constant factor each time, so even
     a long chain takes only logarithmically many passes (Bögeholz et al., ICDE 2020).
     """
-    links, left = materialize_measured(links.select(*PAIR_KEY))
+    links = materialize(links.select(*PAIR_KEY))
     labels = links.toDF("wallet", "label").limit(0)
     contractions: list[DataFrame] = []
-    while left["rows"]:
+    while row_count(links):
         leaders = materialize(_choose_leaders(links, seed=len(contractions)))
         contractions.append(leaders)
         ends = links.join(as_side(leaders, 1), "wallet_1").join(as_side(leaders, 2), "wallet_2")
-        between = ends.where(F.col("leader_1") != F.col("leader_2"))
-        between = between.select(F.least("leader_1", "leader_2"), F.greatest("leader_1", "leader_2"))
-        links, left = materialize_measured(between.toDF(*PAIR_KEY).distinct())
+        between = ends.where("leader_1 <> leader_2").selectExpr(
+            "least(leader_1, leader_2) AS wallet_1", "greatest(leader_1, leader_2) AS wallet_2"
+        )
+        links = materialize(between.distinct())
     for leaders in reversed(contractions):
         followed = leaders.join(labels.withColumnRenamed("wallet", "leader"), "leader", "left")
         labels = followed.select("wallet", F.coalesce("label", "leader").alias("label"))
@@ -33,23 +35,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(wallet: Column) -> Column:
-        return F.xxhash64(F.lit(seed), wallet)
-
-    own, other = F.col("wallet_1"), F.col("wallet_2")
-    better = F.when(priority(own) < priority(other), own).otherwise(other)
-    return both_ways(links).groupBy(own.alias("wallet")).agg(F.min_by(better, priority(better)).alias("leader"))
+    better = f"if(xxhash64({seed}, wallet_1) < xxhash64({seed}, wallet_2), wallet_1, wallet_2) AS better"
+    choices = both_ways(links).selectExpr("wallet_1 AS wallet", better)
+    return choices.groupBy("wallet").agg(F.expr(f"min_by(better, xxhash64({seed}, better)) AS leader"))
 
 
 def name_groups(labels: DataFrame, kind: str) -> DataFrame:
     """Replace each wallet's ``label`` by ``<kind>_id``, its group's smallest wallet, and ``<kind>_size``."""
-    labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.min("wallet").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
-    return labels.join(materialize(groups), "label").select("wallet", f"{kind}_id", f"{kind}_size")
+    labels = materialize(labels.select("wallet", "label"))
+    names = {f"{kind}_id": F.min("wallet"), f"{kind}_size": F.count("*")}
+    return with_group_values(labels, ["label"], row_count(labels), **names).select("wallet", *names)
 
 
 def similarity_clusters(vectors: NumberedVectors, threshold: float) -> DataFrame:
     """Every wallet with its ``cluster_id`` and ``cluster_size``; one without a link is a cluster of one."""
     linked = connected_components(overlaps(vectors, at_least=threshold))
-    labels = vectors.wallets().join(linked, "wallet", "left").select("wallet", F.coalesce("label", "wallet").alias("label"))
+    labels = vectors.wallets().join(linked, "wallet", "left").withColumn("label", F.coalesce("label", "wallet"))
     return vectors.with_addresses(name_groups(labels, "cluster"), "wallet", "cluster_id")

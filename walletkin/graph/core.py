@@ -1,11 +1,11 @@
 """The dense core of the wallet-contract graph."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from walletkin.operators.edges import EDGE_KEY
-from walletkin.operators.vectors import build_numbered_vectors
-from walletkin.workspace import materialize_measured
+from walletkin.operators.vectors import build_numbered_vectors, node_sizes
+from walletkin.workspace import materialize, row_count
+
+_SIDES = {"from_address": "wallet", "to_address": "contract"}
 
 
 def dense_core(edges: DataFrame, min_contracts: int, min_wallets: int) -> DataFrame:
@@ -14,17 +14,15 @@ def dense_core(edges: DataFrame, min_contracts: int, min_wallets: int) -> DataFr
     Removing a weak node can weaken its neighbours, so passes repeat until none is found. The edges
     are stored once, as pairs of integers; a pass writes only the list of removed nodes.
     """
-    vectors = build_numbered_vectors(edges.withColumnsRenamed({"from_address": "wallet", "to_address": "contract"}))
-    needed = F.when(F.col("is_wallet"), min_contracts).otherwise(min_wallets)
-    removed, n_removed = vectors.nodes.where(F.col("size") < needed).select("node"), None
+    vectors = build_numbered_vectors(edges.withColumnsRenamed(_SIDES))
+    is_weak = f"size < if(is_wallet, {min_contracts:d}, {min_wallets:d})"
+    removed, n_removed = vectors.nodes.where(is_weak).select("node"), None
     while True:
         remaining = vectors.rows
-        for side in ("wallet", "contract"):
-            remaining = remaining.join(removed, F.col(side) == F.col("node"), "left_anti")
-        ends = remaining.select(F.posexplode(F.array("contract", "wallet")).alias("side", "node"))
-        sizes = ends.groupBy(F.col("side").cast("boolean").alias("is_wallet"), "node").count()
-        removed, measured = materialize_measured(sizes.where(F.col("count") < needed).select("node").union(removed))
-        if measured["rows"] == n_removed:
-            core = vectors.with_addresses(remaining, "wallet", "contract")
-            return core.withColumnsRenamed(dict(zip(["wallet", "contract"], EDGE_KEY))).select(*edges.columns)
-        n_removed = measured["rows"]
+        for side in _SIDES.values():
+            remaining = remaining.join(removed.toDF(side), side, "left_anti")
+        removed = materialize(node_sizes(remaining, "node").where(is_weak).select("node").union(removed))
+        if row_count(removed) == n_removed:
+            core = vectors.with_addresses(remaining, *_SIDES.values())
+            return core.select(*[_SIDES.get(name, name) for name in edges.columns]).toDF(*edges.columns)
+        n_removed = row_count(removed)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize, row_count
 
 _MAX_UNIONS = 32
 
@@ -18,10 +18,10 @@ def hops_from(sources: DataFrame, vectors: NumberedVectors, threshold: float) ->
     undirected, so a new level need only be checked against the two before it.
     """
     links = materialize(both_ways(overlaps(vectors, at_least=threshold).select(*PAIR_KEY)))
-    starts = vectors.wallets().join(sources, "address", "left_semi")
-    level, found = materialize_measured(starts.select("wallet", F.lit(0).alias("hops"), F.col("wallet").alias("nearest")))
+    starts = vectors.wallets().join(sources.select("address").distinct(), "address", "left_semi")
+    level = materialize(starts.selectExpr("wallet", "0 AS hops", "wallet AS nearest"))
     reached, previous, hops = level, level.limit(0), 0
-    while found["rows"]:
+    while row_count(level):
         hops += 1
         beyond = (
             links.join(level.withColumnRenamed("wallet", "wallet_1"), "wallet_1")
@@ -29,6 +29,6 @@ def hops_from(sources: DataFrame, vectors: NumberedVectors, threshold: float) ->
             .agg(F.lit(hops).alias("hops"), F.min("nearest").alias("nearest"))
             .join(level.union(previous), "wallet", "left_anti")
         )
-        previous, (level, found) = level, materialize_measured(beyond)
+        previous, level = level, materialize(beyond)
         reached = reached.union(level) if hops % _MAX_UNIONS else materialize(reached.union(level))
     return vectors.with_addresses(reached, "wallet", "nearest")

@@ -9,6 +9,7 @@ from walletkin.functions.scores import cosine
 from walletkin.graph.components import connected_components, name_groups
 from walletkin.operators.cleaning import CleaningRules, Screening, drop_contracts, screen
 from walletkin.operators.edges import roll_up
+from walletkin.operators.joins import distinct_keys
 from walletkin.operators.lookups import score_given_pairs
 from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
 from walletkin.operators.timing import coinciding_pairs
@@ -39,8 +40,9 @@ def scripted_groups(
     """
     vectors = _counted_vectors(screen(roll_up(transactions), rules))
     candidates = materialize(_candidates(vectors))
-    suspects = vectors.restricted_to(both_ways(candidates).select(F.col("wallet_1").alias("wallet")).distinct())
-    dated = score_given_pairs(candidates, _day_vectors(transactions, suspects)).withColumnRenamed("similarity", "same_days")
+    suspects = vectors.restricted_to(distinct_keys(both_ways(candidates), "wallet_1").toDF("wallet"))
+    dated = score_given_pairs(candidates, _day_vectors(transactions, suspects))
+    dated = dated.withColumnRenamed("similarity", "same_days")
 
     live = drop_contracts(feed, rules.block_list(feed.sparkSession))
     together = coinciding_pairs(live, SAME_MOMENT, rules.popularity_percentile or 100)

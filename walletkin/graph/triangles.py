@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from walletkin.operators.joins import as_side, self_join
 from walletkin.operators.similarity import PAIR_KEY, overlaps
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize, materialize_measured, row_count
 
 
 def triangle_counts(vectors: NumberedVectors, threshold: float) -> DataFrame:
@@ -16,21 +16,20 @@ def triangle_counts(vectors: NumberedVectors, threshold: float) -> DataFrame:
     combined. So each triangle is found once, and a wallet with very many links causes next to no
     work (Suri and Vassilvitskii, WWW 2011).
     """
-    links, graph = materialize_measured(overlaps(vectors, at_least=threshold).select(*PAIR_KEY))
+    links = materialize(overlaps(vectors, at_least=threshold).select(*PAIR_KEY))
     ends = links.select(F.explode(F.array(*PAIR_KEY)).alias("wallet"))
-    degrees, most = materialize_measured(ends.groupBy("wallet").agg(F.count("*").alias("n_links")), links=F.max("n_links"))
+    degrees = ends.groupBy("wallet").agg(F.count("*").alias("n_links"))
+    degrees, found = materialize_measured(degrees, most="max(n_links)")
 
     ranked = links.join(as_side(degrees, 1), "wallet_1").join(as_side(degrees, 2), "wallet_2")
-    first_is_lower = F.col("n_links_1") <= F.col("n_links_2")
-    upward = ranked.select(
-        F.when(first_is_lower, F.col("wallet_1")).otherwise(F.col("wallet_2")).alias("corner"),
-        F.when(first_is_lower, F.col("wallet_2")).otherwise(F.col("wallet_1")).alias("wallet"),
+    upward = ranked.selectExpr(
+        "if(n_links_1 <= n_links_2, wallet_1, wallet_2) AS corner",
+        "if(n_links_1 <= n_links_2, wallet_2, wallet_1) AS wallet",
     )
-    wedges = self_join(materialize(upward), ["corner"], graph["rows"], most["links"])
-    triangles = wedges.where(F.col("wallet_1") < F.col("wallet_2")).join(links, PAIR_KEY, "left_semi")
-    corners = triangles.select(F.explode(F.array("corner", *PAIR_KEY)).alias("wallet"))
+    wedges = self_join(upward, ["corner"], row_count(links), found["most"]).where("wallet_1 < wallet_2")
+    corners = wedges.join(links, PAIR_KEY, "left_semi").select(F.explode(F.array("corner", *PAIR_KEY)).alias("wallet"))
     counts = corners.groupBy("wallet").agg(F.count("*").alias("n_triangles"))
 
-    possible = F.col("n_links").cast("double") * (F.col("n_links") - 1) / 2
-    result = degrees.join(counts, "wallet", "left").withColumn("clustering", F.try_divide("n_triangles", possible))
+    clustering = F.expr("try_divide(n_triangles, n_links / 2 * (n_links - 1))")
+    result = degrees.join(counts, "wallet", "left").withColumn("clustering", clustering)
     return vectors.with_addresses(result.fillna(0), "wallet")

@@ -31,7 +31,8 @@ class BotModel:
         return 1 / (1 + F.exp(-margin))
 
     def save(self, spark: SparkSession, root: str) -> None:
-        VersionedTable(spark, root).replace(local_table(spark, list(self.weights.items()), "term string, weight double"))
+        terms = local_table(spark, list(self.weights.items()), "term string, weight double")
+        VersionedTable(spark, root).replace(terms)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "BotModel":
@@ -79,8 +80,9 @@ def classify_bots(
     """
     spark = transactions.sparkSession
     in_train, in_test, is_bot = F.col("split") == "train", F.col("split") == "test", F.col("is_bot")
+    labelled = activity_features(transactions).join(verdicts(labels, test_from), "wallet", "left")
     wallets, sizes = materialize_measured(
-        activity_features(transactions).join(verdicts(labels, test_from), "wallet", "left").fillna("unlabelled", "split"),
+        labelled.fillna("unlabelled", "split"),
         train=F.count_if(in_train),
         train_bots=F.count_if(in_train & is_bot),
         test=F.count_if(in_test),

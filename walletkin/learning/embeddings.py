@@ -35,7 +35,8 @@ def _random_sign(key: str, place: int) -> Column:
 
 def _unit_sums(rows: DataFrame, key: str, axes: list[str]) -> DataFrame:
     """Per key, its number of rows as ``size`` and the direction of their sum; any direction if that is 0."""
-    sums = rows.groupBy(key).agg(F.count("*").alias("size"), *[F.expr(f"double(sum({axis})) AS {axis}") for axis in axes])
+    totals = [F.expr(f"double(sum({axis})) AS {axis}") for axis in axes]
+    sums = rows.groupBy(key).agg(F.count("*").alias("size"), *totals)
     length = F.expr("nullif(sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + "), 0)")
     directions = [f"float(coalesce({axis} / length, sqrt(1 / {len(axes)}))) AS {axis}" for axis in axes]
     return sums.withColumn("length", length).selectExpr(key, "size", *directions)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletkin.functions.aggregates import total
+from walletkin.functions.aggregates import named, total
 from walletkin.operators.edges import EDGE_KEY, in_period, with_both_addresses
 from walletkin.operators.percentiles import check_percentile, quantiles
 from walletkin.period import Period
@@ -49,8 +49,7 @@ def _apply_cuts(popularity: DataFrame, scenario: str, scenarios: Sequence[int],
         "max_popularity": F.max(F.when(stays, size)),
         "pair_work": total(size * size, stays),
     }
-    costs = popularity.join(thresholds, scenario).groupBy(scenario, "threshold")
-    costs = costs.agg(*[measure.alias(name) for name, measure in measures.items()])
+    costs = popularity.join(thresholds, scenario).groupBy(scenario, "threshold").agg(*named(measures))
     wanted = local_table(popularity.sparkSession, [(value,) for value in scenarios], f"{scenario} int")
     return wanted.join(costs, scenario, "left").fillna(0, list(measures))
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.addresses import canonical
-from walletkin.functions.aggregates import total
+from walletkin.functions.aggregates import named, total
+from walletkin.functions.evaluation import evaluated_once
 from walletkin.period import Period
 
 EDGE_KEY = ["from_address", "to_address"]
@@ -36,9 +37,8 @@ def roll_up(transactions: DataFrame, by: Sequence[str] = (), **extra: Column) ->
 
     ``by`` names columns to roll up separately, and ``extra`` adds aggregates to each edge.
     """
-    aggregates = {"interactions_num": total("tx_count"), **extra}
     grouped = with_both_addresses(transactions).groupBy(*by, *EDGE_KEY)
-    return grouped.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return grouped.agg(total("tx_count").alias("interactions_num"), *named(extra))
 
 
 def contract_popularity(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,5 +55,7 @@ def wallet_activity(edges: DataFrame) -> DataFrame:
 
 def normalise_addresses(rows: DataFrame) -> DataFrame:
     """Rewrite the address columns in canonical form; an address that ends up empty becomes null."""
-    present = [name for name in EDGE_KEY if name in rows.columns]
-    return rows.withColumns({name: F.when(F.trim(name) != "", canonical(F.col(name))) for name in present})
+    for name in EDGE_KEY:
+        if name in rows.columns:
+            rows = rows.withColumn(name, evaluated_once(F.when(F.trim(name) != "", canonical(F.col(name)))))
+    return rows

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 
+from walletkin.functions.aggregates import named
 from walletkin.operators import joins
-from walletkin.workspace import materialize
 
 
 def with_group_values(rows: DataFrame, by: Sequence[str], max_group: float | None, **values: Column) -> DataFrame:
@@ -13,10 +13,10 @@ def with_group_values(rows: DataFrame, by: Sequence[str], max_group: float | Non
 
     A window takes one shuffle but gives each group to one task, so it is used only if ``max_group``
     proves that all groups are small enough. Otherwise the groups are aggregated with map-side
-    combining, stored and joined back; AQE can split that join, but only against a stored table.
+    combining and joined back, in a join that AQE can split.
     """
     if joins.fits_one_task(max_group):
         group = Window.partitionBy(*by)
         return rows.withColumns({name: value.over(group) for name, value in values.items()})
-    groups = materialize(rows.groupBy(*by).agg(*[value.alias(name) for name, value in values.items()]))
-    return rows.join(groups, list(by)).select(*rows.columns, *values)
+    groups = rows.groupBy(*by).agg(*named(values))
+    return rows.join(joins.as_lookup(groups, max_group), list(by)).select(*rows.columns, *values)

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletkin.workspace import materialize
+from walletkin.operators.joins import as_lookup
+from walletkin.workspace import materialize, row_count
 
 
 def identical_groups(cells: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def identical_groups(cells: DataFrame) -> DataFrame:
             cells.groupBy("wallet").agg(F.count("*").alias("n_contracts"), _fingerprint(attempt).alias("fingerprint"))
         )
         groups = prints.groupBy(*key).agg(F.min("wallet").alias("group_id"), F.count("*").alias("group_size"))
-        members = prints.join(materialize(groups.where(F.col("group_size") > 1)), key)
+        members = prints.join(as_lookup(groups.where("group_size > 1"), row_count(prints)), key)
         members = materialize(members.select("wallet", "group_id", "group_size", "n_contracts"))
         if _all_match(members, cells):
             return members

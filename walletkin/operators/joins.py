@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from walletkin.workspace import materialize, row_count
 
+# The rows of one key that may meet in a task from each side, which makes a million joined rows.
 TILE_ROWS = 1024
+# The most rows that a task should get, and the fewest for which one is worth starting.
 ROWS_PER_TASK = 4_000_000
+MIN_ROWS_PER_TASK = 100_000
 MAX_TASKS = 200_000
 
 
@@ -22,10 +25,27 @@ def fits_one_task(n_rows: float | None) -> bool:
     return n_rows is not None and n_rows <= ROWS_PER_TASK
 
 
+def as_lookup(table: DataFrame, probing_rows: float | None) -> DataFrame:
+    """Ready an aggregate with one row per key for a join with up to ``probing_rows`` rows.
+
+    AQE splits a hot key on the probing side only if the other side comes straight from a shuffle,
+    not from an aggregation on the same key. So the table is stored, unless no key can be too hot.
+    """
+    return table if fits_one_task(probing_rows) else materialize(table)
+
+
+def distinct_keys(rows: DataFrame, *key: str) -> DataFrame:
+    """The keys of ``rows`` as a stored table, for a semi or anti join of any size.
+
+    Such a join cannot split a hot key on its right side, so that side must hold each key once.
+    """
+    return materialize(rows.select(*key).distinct())
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], joined_rows: float) -> DataFrame:
-    """An inner join without hot keys, in enough tasks for an output of up to ``joined_rows``."""
-    least = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(least, min(math.ceil(joined_rows / ROWS_PER_TASK), MAX_TASKS))
+    """An inner join without hot keys, in enough tasks to read or write ``joined_rows`` rows."""
+    busy_cores = min(left.sparkSession.sparkContext.defaultParallelism, joined_rows / MIN_ROWS_PER_TASK)
+    tasks = min(math.ceil(max(1, busy_cores, joined_rows / ROWS_PER_TASK)), MAX_TASKS)
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), list(on))
 
 
@@ -35,7 +55,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_rows: f
     The rows of a hot key are hashed into blocks of about ``TILE_ROWS`` on each side, and each
     combination of a left and a right block becomes a join key of its own. Finding the hot keys
     scans both inputs once more, so they should be stored tables or cheap views of them. That scan
-    is skipped if ``max_rows``, a known bound on the output, is too small for any key to matter.
+    is skipped if ``max_rows``, a known bound on inputs and output, is too small for any key to matter.
     """
     if fits_one_task(max_rows):
         return spread_join(left, right, on, max_rows)
@@ -43,7 +63,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_rows: f
     sizes = sides.groupBy(*on).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     output = Observation()
     hot_keys = materialize(
-        sizes.observe(output, F.expr("sum(double(n_left) * n_right) AS rows"))
+        sizes.observe(output, F.expr("sum(greatest(double(n_left) * n_right, n_left + n_right)) AS rows"))
         .where(f"greatest(n_left, n_right) > {TILE_ROWS}")
         .select(*on, _blocks("n_left").alias("_left_blocks"), _blocks("n_right").alias("_right_blocks"))
     )
@@ -56,7 +76,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_rows: f
     return spread_join(left, right, [*on, *tile], joined_rows).drop(*tile)
 
 
-def self_join(rows: DataFrame, on: Sequence[str], n_rows: int | None = None, max_group: float | None = None) -> DataFrame:
+def self_join(
+    rows: DataFrame, on: Sequence[str], n_rows: int | None = None, max_group: float | None = None
+) -> DataFrame:
     """Join ``rows`` to themselves, as sides 1 and 2.
 
     Known bounds on all rows and on the rows of one key can rule out hot keys. Then ``rows`` is not

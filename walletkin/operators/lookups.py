@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from walletkin.functions.scores import best_first, cosine
 from walletkin.operators.cleaning import Screening
 from walletkin.operators.edges import with_both_addresses
-from walletkin.operators.joins import as_side, self_join, tiled_join
+from walletkin.operators.joins import as_lookup, as_side, distinct_keys, self_join, tiled_join
 from walletkin.operators.ranking import top_per_group
 from walletkin.operators.similarity import PAIR_KEY
 from walletkin.operators.vectors import Vectors, build_vectors, incidence, is_wide
@@ -56,7 +56,7 @@ def score_requested_pairs(requests: DataFrame, vectors: Vectors) -> DataFrame:
     """The similarity of each two wallets that a request lists."""
     members = materialize(request_members(requests))
     pairs = self_join(members, ["request_id"]).where("wallet_1 < wallet_2")
-    return score_given_pairs(pairs, vectors.restricted_to(members))
+    return score_given_pairs(pairs, vectors.restricted_to(distinct_keys(members, "wallet")))
 
 
 def lookalikes(requests: DataFrame, vectors: Vectors) -> DataFrame:
@@ -67,11 +67,12 @@ def lookalikes(requests: DataFrame, vectors: Vectors) -> DataFrame:
     """
     wanted = requests.fillna(DEFAULT_ANSWERS, ["top_k"]).where(F.col("top_k") >= 1)
     members = materialize(request_members(wanted, "top_k"))
-    unit = vectors.stored().rows.selectExpr("wallet", "contract", "1 / sqrt(degree) AS value")
-    profiles = members.join(unit, "wallet").groupBy("request_id", "top_k", "contract")
-    profiles = materialize(profiles.agg(F.sum("value").alias("pull")))
+    vectors = vectors.stored()
+    unit = vectors.rows.selectExpr("wallet", "contract", "1 / sqrt(degree) AS value")
+    used = tiled_join(members, unit, ["wallet"], vectors.join_bound(row_count(members), vectors.max_degree))
+    profiles = materialize(used.groupBy("request_id", "top_k", "contract").agg(F.sum("value").alias("pull")))
     scores = (
-        tiled_join(profiles, unit, ["contract"], vectors.reach_of(row_count(profiles)))
+        tiled_join(profiles, unit, ["contract"], vectors.join_bound(row_count(profiles), vectors.max_popularity))
         .groupBy("request_id", "top_k", "wallet")
         .agg(F.sum(F.col("pull") * F.col("value")).alias("score"))
         .join(members, ["request_id", "wallet"], "left_anti")
@@ -88,12 +89,14 @@ def match_new_wallets(feed: DataFrame, screening: Screening, k: int) -> DataFram
     known = screening.vectors()
     used = materialize(incidence(with_both_addresses(feed)).distinct())
     # The history is first cut down to what the feed touches, which lets a small feed be broadcast.
-    old_wallets = incidence(screening.edges).join(used, "wallet", "left_semi").select("wallet").distinct()
-    reached = materialize(known.rows.join(used, "contract", "left_semi"))
-    cells = used.join(old_wallets, "wallet", "left_anti").join(reached.select("contract").distinct(), "contract")
-    new = build_vectors(cells)
+    old_wallets = incidence(screening.edges).join(distinct_keys(used, "wallet"), "wallet", "left_semi")
+    reached = materialize(known.rows.join(distinct_keys(used, "contract"), "contract", "left_semi"))
+    new = build_vectors(
+        used.join(as_lookup(old_wallets.select("wallet").distinct(), row_count(used)), "wallet", "left_anti")
+        .join(as_lookup(reached.select("contract").distinct(), row_count(used)), "contract", "left_semi")
+    )
     sides = as_side(new.rows, 1, ["contract"]), as_side(reached, 2, ["contract"])
-    meetings = tiled_join(*sides, ["contract"], known.reach_of(new.n_rows))
+    meetings = tiled_join(*sides, ["contract"], known.join_bound(new.n_rows, known.max_popularity))
     pairs = meetings.groupBy(*PAIR_KEY, "degree_1", "degree_2").agg(F.count("*").alias("n_common"))
     scores = pairs.select(*PAIR_KEY, cosine()).toDF("new_wallet", "known_wallet", "similarity")
     best = top_per_group(scores, ["new_wallet"], best_first("similarity", "known_wallet"), k)

@@ -17,7 +17,7 @@ def method_vectors(actions: DataFrame, popularity_percentile: float) -> Vectors:
     Only function calls to another account with a readable ``method_name`` count, and methods above
     the percentile of distinct callers are dropped.
     """
-    calls = actions.where((F.col("action_kind") == "FUNCTION_CALL") & (F.col("sender_account") != F.col("receiver_account")))
+    calls = actions.where("action_kind = 'FUNCTION_CALL' AND sender_account <> receiver_account")
     named = calls.withColumn("method", evaluated_once(json_string_field(F.col("args"), "method_name")))
     cells = named.where(F.col("method").isNotNull()).select(
         F.col("sender_account").alias("wallet"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from walletkin.functions.addresses import canonical, is_malformed
 from walletkin.functions.aggregates import total
 from walletkin.operators.edges import EDGE_KEY
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.operators.joins import as_lookup, distinct_keys
+from walletkin.workspace import materialize, row_count
 
 
 def faults_per_load(transactions: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def spelling_variants(transactions: DataFrame) -> DataFrame:
     )
     spellings = materialize(spellings)
     forms = spellings.groupBy("canonical").agg(F.count("*").alias("n_spellings"))
-    ambiguous = materialize(forms.where(F.col("n_spellings") > 1))
+    ambiguous = as_lookup(forms.where("n_spellings > 1"), row_count(spellings))
     return spellings.join(ambiguous, "canonical").select(*spellings.columns, "n_spellings")
 
 
@@ -49,8 +50,8 @@ def reconcile(file_rows: DataFrame, table_rows: DataFrame) -> DataFrame:
     because CSV cannot tell an empty address from a missing one.
     """
     key = ["date_", *EDGE_KEY]
-    exported, span = materialize_measured(file_rows.select(*key, "tx_count"), days=F.collect_set("date_"))
-    stored = table_rows.where(F.col("date_").isin(span["days"])).select(*key, "tx_count")
+    exported = materialize(file_rows.select(*key, "tx_count"))
+    stored = table_rows.select(*key, "tx_count").join(distinct_keys(exported, "date_"), "date_", "left_semi")
     rows = exported.withColumn("in_file", F.lit(True)).union(stored.withColumn("in_file", F.lit(False)))
     comparable = F.col("date_").isNotNull() & (F.col("from_address") != "") & (F.col("to_address") != "")
     in_file = F.col("in_file")

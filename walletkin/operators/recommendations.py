@@ -70,7 +70,8 @@ def _reached_through_giants(closeness: DataFrame, giants: Giants, known: DataFra
     """
     numbered = number_rows(giants.contracts, ["giants", "contract"], "place")
     starts = numbered.groupBy("giants").agg(F.min("place").alias("start"))
-    queue = numbered.join(F.broadcast(starts), "giants").select("contract", (F.col("place") - F.col("start")).alias("place"))
+    # There is one start per combination of giants, so at most 2 ** MAX_GIANTS.
+    queue = numbered.join(F.broadcast(starts), "giants").selectExpr("contract", "place - start AS place")
     depths = known.join(closeness, "wallet", "left_semi").groupBy("wallet").agg((F.count("*") + k).alias("depth"))
     return fronts_of_queue(depths, queue)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.functions.aggregates import named
 from walletkin.functions.scores import cosine, reaches
 from walletkin.operators.cleaning import CleaningRules, Screening, screen
 from walletkin.operators.edges import roll_up
@@ -35,8 +36,8 @@ def overlaps(vectors: Vectors, *, diagonal: bool = False, at_least: float | None
     if at_least is not None:
         # Wallets of very different degree cannot reach the threshold, so they are not shuffled.
         meetings = meetings.where(reaches(at_least, "least(degree_1, degree_2)"))
-    aggregates = [aggregate.alias(name) for name, aggregate in {"n_common": F.count("*"), **extra}.items()]
-    pairs = meetings.groupBy(*vectors.scope, *PAIR_KEY, "degree_1", "degree_2").agg(*aggregates)
+    pairs = meetings.groupBy(*vectors.scope, *PAIR_KEY, "degree_1", "degree_2")
+    pairs = pairs.agg(F.count("*").alias("n_common"), *named(extra))
     return pairs if at_least is None else pairs.where(reaches(at_least))
 
 

@@ -39,7 +39,8 @@ def _wallet_sketch(wallet: str, bits: int) -> Column:
 def daily_wallet_sketches(transactions: DataFrame) -> DataFrame:
     """A ``sketch`` of the wallets of each ``date_`` and ``to_address``."""
     dated = with_both_addresses(transactions).where(F.col("date_").isNotNull())
-    return dated.groupBy("date_", "to_address").agg(_wallet_sketch("from_address", POPULARITY_SKETCH_BITS).alias("sketch"))
+    sketch = _wallet_sketch("from_address", POPULARITY_SKETCH_BITS)
+    return dated.groupBy("date_", "to_address").agg(sketch.alias("sketch"))
 
 
 def estimate_popularity(daily_sketches: DataFrame, period: Period) -> DataFrame:

@@ -23,18 +23,22 @@ def coinciding_pairs(feed: DataFrame, within: timedelta, popularity_percentile:
     if the earlier one's last call is close enough to the later one's first.
     """
     moment = F.col("block_time")
-    visits = with_both_addresses(feed).groupBy(*EDGE_KEY, time_slot(moment, within).alias("slot"))
-    visits = materialize(visits.agg(epoch_micros(F.min(moment)).alias("first"), epoch_micros(F.max(moment)).alias("last")))
+    visits = materialize(
+        with_both_addresses(feed)
+        .groupBy(*EDGE_KEY, time_slot(moment, within).alias("slot"))
+        .agg(epoch_micros(F.min(moment)).alias("first"), epoch_micros(F.max(moment)).alias("last"))
+    )
     popularity = visits.groupBy("to_address").agg(F.count_distinct("from_address").alias("n_wallets"))
     popularity, threshold = materialize_with_percentile(popularity, "n_wallets", popularity_percentile)
-    hubs = outliers(popularity, "n_wallets", threshold)
-    visits = materialize(drop_contracts(drop_self_edges(visits), hubs).withColumnRenamed("from_address", "wallet"))
+    kept = drop_contracts(drop_self_edges(visits), outliers(popularity, "n_wallets", threshold))
+    kept = kept.withColumnRenamed("from_address", "wallet")
 
     key = ["to_address", "slot"]
-    earlier = visits.withColumn("step", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + F.col("step"))
-    same_slot = (F.col("step_1") == 0) & (F.col("wallet_1") < F.col("wallet_2"))
-    next_slot = (F.col("step_1") == 1) & (F.col("first_2") - F.col("last_1") <= to_micros(within))
-    met = tiled_join(as_side(earlier, 1, key), as_side(visits, 2, key), key, 2 * row_count(visits) * (threshold or 0))
-    met = met.where((F.col("wallet_1") != F.col("wallet_2")) & (same_slot | next_slot))
-    pairs = met.groupBy(F.least(*PAIR_KEY).alias("wallet_1"), F.greatest(*PAIR_KEY).alias("wallet_2"))
-    return pairs.agg(F.count_distinct("to_address").alias("n_contracts"))
+    earlier = kept.selectExpr("*", "explode(array(0, 1)) AS step").withColumn("slot", F.expr("slot + step"))
+    most_rows = 2 * row_count(visits) * (threshold or 0)
+    return (
+        tiled_join(as_side(earlier, 1, key), as_side(kept, 2, key), key, most_rows)
+        .where(f"if(step_1 = 0, wallet_1 < wallet_2, wallet_1 <> wallet_2 AND first_2 - last_1 <= {to_micros(within)})")
+        .groupBy(F.least(*PAIR_KEY).alias("wallet_1"), F.greatest(*PAIR_KEY).alias("wallet_2"))
+        .agg(F.count_distinct("to_address").alias("n_contracts"))
+    )

@@ -45,9 +45,11 @@ class Vectors:
         rows, measured = materialize_measured(self.rows, max_degree="coalesce(max(degree), 0)")
         return replace(self, rows=rows, n_rows=measured["rows"], max_degree=measured["max_degree"])
 
-    def reach_of(self, n_contracts: int) -> float | None:
-        """A bound on the rows that joining so many contracts to their wallets gives."""
-        return None if self.max_popularity is None else n_contracts * self.max_popularity
+    def join_bound(self, other_rows: int, max_matches: float | None) -> float | None:
+        """A bound on what a join with ``other_rows`` rows handles, if each matches ``max_matches`` of these."""
+        if self.n_rows is None or max_matches is None:
+            return None
+        return max(self.n_rows + other_rows, other_rows * max_matches)
 
     def with_rows(self, rows: DataFrame) -> Self:
         """The same vectors with fewer rows or other columns."""
@@ -139,8 +141,9 @@ def build_vectors(
 
 def build_numbered_vectors(cells: DataFrame) -> NumberedVectors:
     """Numbered vectors from distinct ``wallet`` and ``contract`` rows. One sort numbers both sides."""
+    in_order = node_sizes(cells, "address").orderBy("is_wallet", "address")
     nodes, measured = materialize_measured(
-        node_sizes(cells, "address").orderBy("is_wallet", "address").withColumn("node", F.monotonically_increasing_id()),
+        in_order.withColumn("node", F.monotonically_increasing_id()),
         n_wallets="count_if(is_wallet)",
         max_degree="coalesce(max(if(is_wallet, size, 0)), 0)",
         max_popularity="coalesce(max(if(is_wallet, 0, size)), 0)",

@@ -97,7 +97,7 @@ def _thresholds(runs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         for name, column in _MEASURES.items()
     )
     found = quantiles(weights.union(popularities).join(cuts.select(*key).distinct(), [*_PERIOD, "measure"]), key)
-    columns = [F.max(F.when(F.col("measure") == name, F.col("threshold"))).alias(f"{name}_threshold") for name in _MEASURES]
+    columns = [F.expr(f"max(threshold) FILTER (WHERE measure = '{name}') AS {name}_threshold") for name in _MEASURES]
     return materialize(cuts.join(found, key, "left").groupBy("run_id", *_PERIOD).agg(*columns))
 
 

@@ -61,7 +61,8 @@ def light_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_heavy_edges(edges, percentile(edges, "interactions_num", PERCENTILE))
 
 
-LIGHT_EDGES_SQL = f"WITH {STANDARD_RUN} SELECT from_address, to_address, interactions_num FROM flagged WHERE NOT too_heavy"
+LIGHT_EDGES_SQL = f"""
+WITH {STANDARD_RUN} SELECT from_address, to_address, interactions_num FROM flagged WHERE NOT too_heavy"""
 
 
 def edges_between_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,8 @@ def cleaning_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLEANING_BRANCH_COUNTS_SQL = f"""
 WITH {STANDARD_RUN},
-switches AS (SELECT n, n & 4 > 0 AS weight_cut, n & 2 > 0 AS popularity_cut, n & 1 > 0 AS block_list FROM range(8) t(n)),
+switches AS (
+    SELECT n, n & 4 > 0 AS weight_cut, n & 2 > 0 AS popularity_cut, n & 1 > 0 AS block_list FROM range(8) t(n)),
 remaining AS (
     SELECT n, from_address, to_address, count(*) OVER (PARTITION BY n, to_address) AS size
     FROM switches JOIN flagged ON NOT (

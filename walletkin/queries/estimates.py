@@ -23,7 +23,8 @@ def approx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_contract_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and contract, and estimate the standard period's wallets from those."""
     summaries = VersionedTable(spark, scratch_path(spark, "sketches"), partition_by="date_")
-    summaries.replace_partitions(clustered_by(sketches.daily_wallet_sketches(load(spark, data_dir, "tx_daily")), "date_"))
+    daily = sketches.daily_wallet_sketches(load(spark, data_dir, "tx_daily"))
+    summaries.replace_partitions(clustered_by(daily, "date_"))
     return sketches.estimate_popularity(summaries.read(PERIOD.days()), PERIOD)
 
 

@@ -98,7 +98,8 @@ def filter_objects_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.with_path_containing(objects, "daily_data/transactions").select("path", "size_bytes")
 
 
-FILTER_OBJECTS_BY_PATH_SQL = "SELECT path, size_bytes FROM bucket_objects WHERE contains(path, 'daily_data/transactions')"
+FILTER_OBJECTS_BY_PATH_SQL = """
+SELECT path, size_bytes FROM bucket_objects WHERE contains(path, 'daily_data/transactions')"""
 
 _DATED_FILES = f"""
 SELECT path, arg_min(file_date, place) AS file_date

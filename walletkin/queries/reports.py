@@ -53,7 +53,8 @@ PAIR_COST_FORECAST_SQL = f"""
 WITH {STANDARD_RUN},
 cuts AS (
     SELECT unnest([900, 950, 990, 999, 1000]) AS per_mille,
-           unnest((SELECT quantile_cont(n_wallets, [0.9, 0.95, 0.99, 0.999, 1]::DOUBLE[]) FROM popularity)) AS threshold)
+           unnest(quantile_cont(n_wallets, [0.9, 0.95, 0.99, 0.999, 1]::DOUBLE[])) AS threshold
+    FROM popularity)
 SELECT per_mille, threshold, count(n_wallets) AS n_contracts, coalesce(sum(n_wallets), 0)::BIGINT AS n_edges,
        coalesce(max(n_wallets), 0) AS max_popularity, coalesce(sum(n_wallets * n_wallets), 0)::BIGINT AS pair_work
 FROM cuts LEFT JOIN popularity ON n_wallets <= threshold GROUP BY ALL"""

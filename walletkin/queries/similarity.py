@@ -144,7 +144,8 @@ kept AS (
 def wallet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's similarity in the standard period to itself in the 30 days before."""
     before = Period.ending(PERIOD.first_day - timedelta(days=1), 30)
-    return similarity.self_similarity(load(spark, data_dir, "tx_daily"), standard_rules(spark, data_dir), before, PERIOD)
+    transactions = load(spark, data_dir, "tx_daily")
+    return similarity.self_similarity(transactions, standard_rules(spark, data_dir), before, PERIOD)
 
 
 WALLET_DRIFT_SQL = f"""

@@ -71,7 +71,8 @@ SCORES = "SELECT wallet_1, wallet_2, similarity FROM pairs"
 
 def run_over(transactions: str = "FROM tx_daily", block_list: str = "FROM blocked_contracts") -> str:
     """All steps of a run over the rows of two SQL queries."""
-    return f"transactions AS ({transactions}), block_list AS ({block_list}), {ROLL_UP_STEP}, {CLEANING_STEP}, {SCORING_STEP}"
+    inputs = f"transactions AS ({transactions}), block_list AS ({block_list})"
+    return f"{inputs}, {ROLL_UP_STEP}, {CLEANING_STEP}, {SCORING_STEP}"
 
 
 STANDARD_INPUT = "transactions AS (FROM tx_daily), block_list AS (FROM blocked_contracts)"

@@ -31,27 +31,26 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], fields: S
     missing = [name for name in dict.fromkeys([*types, *fields]) if name not in header]
     if missing:
         raise ValueError(f"the CSV header {header} does not name {missing} exactly once")
-    schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in header])
-    # An unnamed column, such as a row index, gets a made-up name that no header check could match.
-    unnamed = any(name == f"_c{place}" for place, name in enumerate(header))
-    reader = spark.read.schema(_as_written(schema) if unnamed else schema).options(**CSV_DIALECT, **CSV_CHECKS)
+    # Spark makes up a name for an unnamed column, such as a row index; the check needs it as written.
+    written = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
+    schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in written])
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, **CSV_CHECKS)
     rows = reader.option("multiLine", _must_read_whole_files(spark, path)).csv(path).toDF(*header)
     return rows.select(*fields) if fields else rows
 
 
-def read_transactions_csv(spark: SparkSession, path: str, mapping: ColumnMapping = ColumnMapping()) -> DataFrame:
-    """Daily transaction counts from CSV files. An empty address is null; ``NA`` and the like are text."""
-    types = {mapping.day: "date", mapping.wallet: "string", mapping.contract: "string", mapping.count: "bigint"}
+def read_transactions_csv(
+    spark: SparkSession, path: str, mapping: ColumnMapping = ColumnMapping(), count_type: str = "bigint"
+) -> DataFrame:
+    """Daily transaction counts from CSV files. An empty address is null; ``NA`` and the like are text.
+
+    Counts that are written with a decimal point need the ``count_type`` ``double``.
+    """
+    types = {mapping.day: "date", mapping.wallet: "string", mapping.contract: "string", mapping.count: count_type}
     types.pop(None, None)
     return as_transactions(read_csv(spark, path, types), mapping)
 
 
-def _as_written(schema: StructType) -> StructType:
-    return StructType(
-        [StructField("" if field.name == f"_c{place}" else field.name, field.dataType) for place, field in enumerate(schema)]
-    )
-
-
 def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
     """Whether to give each file to one task, which quoted line breaks require.
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from walletkin.functions.aggregates import named
+
 _ADDRESS_TYPES = (T.StringType, T.IntegralType)
 _DAY_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -41,7 +43,7 @@ def as_transactions(source: DataFrame, mapping: ColumnMapping = ColumnMapping())
     if mapping.day is not None:
         columns = {"date_": _checked(source, mapping.day, _DAY_TYPES).cast("date"), **columns}
     identity = {f"_id_{place}": _checked(source, name, T.DataType) for place, name in enumerate(mapping.identity)}
-    rows = source.select(*[column.alias(name) for name, column in (columns | identity).items()])
+    rows = source.select(*named(columns | identity))
     return rows.distinct().drop(*identity) if identity else rows
 
 

@@ -1,7 +1,7 @@
 """Live activity over event time: contracts' users in sliding windows, and wallets' sessions."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from walletkin.functions.aggregates import total
 from walletkin.functions.times import epoch_micros, time_slot, to_micros
 from walletkin.operators.edges import EDGE_KEY, with_both_addresses
+from walletkin.operators.groups import with_group_values
+from walletkin.operators.joins import as_lookup, distinct_keys
 from walletkin.sinks.merged import MergedTable
 from walletkin.sinks.versioned import VersionedTable
 from walletkin.streaming.job import FeedJob
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize_measured
 
 _DAY = timedelta(days=1)
 _SESSION = ["wallet", "session_start", "session_end"]
@@ -37,10 +39,11 @@ class ContractPopularity(FeedJob):
         new = with_both_addresses(transactions).select(*EDGE_KEY, "block_time")
         reach = math.ceil(self._length / _DAY)
         days = {day + shift * _DAY for day in self.ledger.days_of(token) for shift in range(-reach, reach + 1)}
-        recorded = self.ledger.read(days).select(*new.columns).join(new.select(*EDGE_KEY).distinct(), EDGE_KEY, "left_semi")
+        recorded = self.ledger.read(days).select(*new.columns)
+        recorded = recorded.join(distinct_keys(new, *EDGE_KEY), EDGE_KEY, "left_semi")
         calls = new.withColumn("is_new", F.lit(True)).union(recorded.withColumn("is_new", F.lit(False)))
 
-        window = F.window("block_time", *[f"{to_micros(length)} microseconds" for length in (self._length, self._step)])
+        window = F.window("block_time", *[f"{to_micros(span)} microseconds" for span in (self._length, self._step)])
         users = calls.groupBy(window["start"].alias("window_start"), *EDGE_KEY).agg(
             F.count_if("is_new").alias("n_transactions"),
             (F.count_if("is_new") == F.count_if(~F.col("is_new"))).cast("int").alias("n_wallets"),
@@ -66,27 +69,35 @@ class WalletSessions(FeedJob):
     def apply_new(self, transactions: DataFrame, token: str) -> None:
         if self.visits.has(token):
             return
-        first_day = F.to_date(F.min("session_start") - F.lit(self._gap))
-        pieces, reach = materialize_measured(self._slot_visits(transactions), first_day=first_day)
+        pieces, n_pieces, first_day = self._slot_visits(transactions)
         reopened = []
-        if self.visits.exists() and reach["rows"]:
-            reopened = [day for day in self.visits.partitions() if day >= reach["first_day"].isoformat()]
-            pieces = pieces.unionByName(self.visits.read(reopened).drop("end_day"))
-        visits = pieces.join(materialize(self._chain(pieces.select(*_SESSION).distinct())), _SESSION)
-        visits = visits.groupBy("wallet", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "to_address")
-        visits = visits.agg(total("n_transactions").alias("n_transactions"))
+        if self.visits.exists() and n_pieces:
+            reopened = [day for day in self.visits.partitions() if day >= first_day.isoformat()]
+            stored = self.visits.read(reopened).drop("end_day")
+            pieces, n_pieces = pieces.unionByName(stored), n_pieces + stored.count()
+        visits = (
+            pieces.join(as_lookup(self._chain(pieces.select(*_SESSION).distinct()), n_pieces), _SESSION)
+            .groupBy("wallet", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "to_address")
+            .agg(total("n_transactions").alias("n_transactions"))
+        )
         self.visits.replace_partitions(visits.withColumn("end_day", F.to_date("session_end")), token, emptied=reopened)
 
-    def _slot_visits(self, transactions: DataFrame) -> DataFrame:
-        """Calls in one slot of length ``gap`` are always in one session, so each slot becomes one span.
+    def _slot_visits(self, transactions: DataFrame) -> tuple[DataFrame, int, date | None]:
+        """The batch as visits, their number, and the first day on which a session that they extend can end.
 
+        Calls in one slot of length ``gap`` are always in one session, so each slot becomes one span.
         However busy a wallet is, that leaves it a few dozen spans a day to sort.
         """
-        slot = time_slot(F.col("block_time"), self._gap).alias("slot")
-        calls = transactions.dropna(subset="from_address").groupBy(F.col("from_address").alias("wallet"), slot, "to_address")
-        calls = calls.agg(F.min("block_time").alias("first"), F.max("block_time").alias("last"), F.count("*").alias("n_transactions"))
-        spans = calls.groupBy("wallet", "slot").agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"))
-        return calls.join(materialize(spans), ["wallet", "slot"]).select(*_SESSION, "to_address", "n_transactions")
+        moment = F.col("block_time")
+        calls, found = materialize_measured(
+            transactions.dropna(subset="from_address")
+            .groupBy(F.col("from_address").alias("wallet"), time_slot(moment, self._gap).alias("slot"), "to_address")
+            .agg(F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("n_transactions")),
+            first_day=F.to_date(F.min("first") - F.lit(self._gap)),
+        )
+        span = {"session_start": F.min("first"), "session_end": F.max("last")}
+        visits = with_group_values(calls, ["wallet", "slot"], found["rows"], **span)
+        return visits.select(*_SESSION, "to_address", "n_transactions"), found["rows"], found["first_day"]
 
     def _chain(self, spans: DataFrame) -> DataFrame:
         """Add the ``start`` and ``end`` of the session that each span belongs to."""

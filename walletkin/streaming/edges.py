@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from walletkin.functions.aggregates import total
 from walletkin.operators.cleaning import drop_self_edges, exceeds
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, roll_up, with_both_addresses
+from walletkin.operators.joins import as_lookup, distinct_keys
 from walletkin.operators.percentiles import percentile
 from walletkin.operators.ranking import top_per_group
 from walletkin.sinks.merged import MergedTable
 from walletkin.sinks.versioned import VersionedTable
 from walletkin.sources.dataset import SCHEMAS
 from walletkin.streaming.job import FeedJob, StreamJob
-from walletkin.workspace import materialize
+from walletkin.workspace import materialize, row_count
 
 
 class EdgeRollup(FeedJob):
@@ -65,8 +66,9 @@ class NewEdges(StreamJob):
     def apply(self, batch: DataFrame, token: str) -> None:
         uses = drop_self_edges(batch).select(*EDGE_KEY, F.col("block_time").alias("first_seen"), "tx_hash")
         uses = materialize(self._earliest(uses))
-        theirs = self._known.read().join(uses, "from_address", "left_semi")
-        old_wallets = theirs.select("from_address", F.lit(False).alias("new_wallet")).distinct()
+        wallets = distinct_keys(uses, "from_address")
+        theirs = self._known.read().join(wallets, "from_address", "left_semi")
+        old_wallets = as_lookup(theirs.selectExpr("from_address", "false AS new_wallet").distinct(), row_count(uses))
         new = uses.join(theirs, EDGE_KEY, "left_anti").join(old_wallets, "from_address", "left")
         self.first_uses.merge(new.fillna(True, "new_wallet"), token)
 
@@ -75,7 +77,11 @@ class NewEdges(StreamJob):
 
 
 class HeavyEdgeAlerts(FeedJob):
-    """Flags address pairs whose weight, history plus feed, is above the history's weight percentile."""
+    """Flags address pairs whose weight, history plus feed, is above the history's weight percentile.
+
+    The job covers the feed since one batch run. Give it a new ``root`` when the next run has moved
+    that feed into the history.
+    """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, weight_percentile: float):
         super().__init__(spark, root)
