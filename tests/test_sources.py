@@ -92,7 +92,8 @@ def test_a_large_csv_is_split_unless_a_field_spans_lines(spark, bucket, configur
 def test_lines_keep_their_numbers_across_splits(spark, bucket, configure):
     configure("spark.sql.files.maxPartitionBytes", "200")
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 100)]
-    folder = bucket({"day 1/100%+.csv": "\n".join(texts), "day 1/b.csv": "only", "day 2/c.csv": "skipped"})
+    unreadable = {"day 2/c.csv.gz": "opening this file would fail"}
+    folder = bucket({"day 1/100%+.csv": "\n".join(texts), "day 1/b.csv": "only", **unreadable})
     expected = [("day 1/100%+.csv", number, text) for number, text in enumerate(texts, start=1)]
     lines = export_lines.read_lines(spark, folder, F.col("path").startswith("day 1/"))
     assert_same_rows(lines, [*expected, ("day 1/b.csv", 1, "only")])

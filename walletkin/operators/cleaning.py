@@ -6,7 +6,6 @@ equal to its threshold stays, and a heavy edge goes without taking its wallet's
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,27 +77,33 @@ def keep_contracts(edges: DataFrame, contracts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Screening:
-    """Stored edges with everything that was measured on them to apply a set of rules."""
+    """Stored edges with everything that was measured on them to apply a set of rules.
+
+    ``hubs`` lists the contracts above the popularity cut. Removing those few beats keeping the many
+    allowed ones: while the list fits a broadcast, the hubs' edges go in the scan and are never shuffled.
+    """
 
     edges: DataFrame
-    popularity: DataFrame
+    contracts: DataFrame
+    hubs: DataFrame
     block_list: DataFrame
     weight_threshold: float | None
     popularity_threshold: float | None
 
-    @cached_property
-    def hubs(self) -> DataFrame:
-        """The contracts above the popularity cut.
-
-        Removing these few beats keeping the many allowed ones: while their list fits a broadcast,
-        the hubs' edges are dropped in the scan and never shuffled.
-        """
-        return outliers(self.popularity, "n_wallets", self.popularity_threshold).select("to_address")
+    @property
+    def popularity(self) -> DataFrame:
+        return self.contracts.select("to_address", "n_wallets")
 
     def allowed_contracts(self) -> DataFrame:
         """The contracts within the popularity cut that are not blocked, with their popularity."""
-        within_cut = self.popularity.where(~exceeds("n_wallets", self.popularity_threshold))
-        return drop_contracts(within_cut, self.block_list)
+        return self._allowed(self.popularity)
+
+    def kept_contracts(self) -> DataFrame:
+        """The contracts of the kept edges, found without another pass over the edges."""
+        return self._allowed(self.contracts.where("has_passing_edge")).select("to_address")
+
+    def _allowed(self, contracts: DataFrame) -> DataFrame:
+        return drop_contracts(contracts.where(~exceeds("n_wallets", self.popularity_threshold)), self.block_list)
 
     def kept(self) -> DataFrame:
         """The edges that pass every rule, with all their columns."""
@@ -107,11 +112,9 @@ class Screening:
 
     def flagged(self) -> DataFrame:
         """All edges with the flags ``too_heavy``, ``too_popular``, ``blocked`` and ``self_edge``."""
-        marks = [
-            self.hubs.withColumn("too_popular", F.lit(True)),
-            self.block_list.distinct().withColumn("blocked", F.lit(True)),
-        ]
-        marked = reduce(lambda edges, mark: edges.join(mark, "to_address", "left"), marks, self.edges)
+        hubs = self.hubs.withColumn("too_popular", F.lit(True))
+        blocked = self.block_list.distinct().withColumn("blocked", F.lit(True))
+        marked = self.edges.join(hubs, "to_address", "left").join(blocked, "to_address", "left")
         return marked.select(
             *self.edges.columns,
             exceeds("interactions_num", self.weight_threshold).alias("too_heavy"),
@@ -137,10 +140,13 @@ def screen(edges: DataFrame, rules: CleaningRules) -> Screening:
     edges, weight_threshold = materialize_with_percentile(
         with_both_addresses(edges), "interactions_num", rules.weight_percentile or None
     )
-    popularity, popularity_threshold = materialize_with_percentile(
-        contract_popularity(edges), "n_wallets", rules.popularity_percentile or None
+    passes = F.expr("from_address <> to_address") & ~exceeds("interactions_num", weight_threshold)
+    contracts, popularity_threshold = materialize_with_percentile(
+        contract_popularity(edges, has_passing_edge=F.bool_or(passes)), "n_wallets", rules.popularity_percentile or None
     )
-    return Screening(edges, popularity, rules.block_list(edges.sparkSession), weight_threshold, popularity_threshold)
+    hubs = outliers(contracts, "n_wallets", popularity_threshold).select("to_address")
+    block_list = rules.block_list(edges.sparkSession)
+    return Screening(edges, contracts, hubs, block_list, weight_threshold, popularity_threshold)
 
 
 def clean(edges: DataFrame, rules: CleaningRules) -> DataFrame:

@@ -41,9 +41,9 @@ def roll_up(transactions: DataFrame, by: Sequence[str] = (), **extra: Column) ->
     return grouped.agg(total("tx_count").alias("interactions_num"), *named(extra))
 
 
-def contract_popularity(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of edges into each contract, as ``n_wallets``."""
-    return edges.groupBy(*by, "to_address").agg(F.count("*").alias("n_wallets"))
+def contract_popularity(edges: DataFrame, by: Sequence[str] = (), **extra: Column) -> DataFrame:
+    """The number of edges into each contract, as ``n_wallets``, and any ``extra`` aggregates."""
+    return edges.groupBy(*by, "to_address").agg(F.count("*").alias("n_wallets"), *named(extra))
 
 
 def wallet_activity(edges: DataFrame) -> DataFrame:

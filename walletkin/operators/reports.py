@@ -32,25 +32,25 @@ def most_popular(popularity: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank_no", F.row_number().over(Window.orderBy(*_by_popularity())).cast("bigint"))
 
 
+def _scored_pairs(vectors: Vectors) -> DataFrame:
+    return vectors.meetings().where("wallet_1 <= wallet_2").select(*PAIR_KEY).distinct()
+
+
 def summarise_run(screening: Screening) -> DataFrame:
     """One row with both thresholds and the numbers of wallets, contracts and ordered pairs."""
-    vectors = screening.vectors().stored()
-    pairs = vectors.meetings().where(F.col("wallet_1") < F.col("wallet_2")).select(*PAIR_KEY).distinct()
-    counted = {"wallet": vectors.rows.select("wallet").distinct(), "contract": vectors.popularity(), "pair": pairs}
-    wallets, contracts, pairs = (rows.select(F.lit(kind).alias("kind")) for kind, rows in counted.items())
-    number = {kind: F.count_if(F.col("kind") == kind) for kind in counted}
-    return wallets.union(contracts).union(pairs).agg(
+    things = _scored_pairs(screening.vectors()).selectExpr("if(wallet_1 = wallet_2, 'wallet', 'pair') AS kind")
+    return things.union(screening.kept_contracts().selectExpr("'contract'")).agg(
         F.lit(screening.weight_threshold).cast("double").alias("weight_threshold"),
         F.lit(screening.popularity_threshold).cast("double").alias("popularity_threshold"),
-        number["wallet"].alias("n_wallets"),
-        number["contract"].alias("n_contracts"),
-        (number["wallet"] + 2 * number["pair"]).alias("n_pairs"),
+        F.expr("count_if(kind = 'wallet') AS n_wallets"),
+        F.expr("count_if(kind = 'contract') AS n_contracts"),
+        F.expr("count_if(kind = 'wallet') + 2 * count_if(kind = 'pair') AS n_pairs"),
     )
 
 
 def neighbour_counts(vectors: Vectors) -> DataFrame:
     """Each scored ``wallet`` with the number of other wallets it is paired with."""
-    pairs = both_ways(overlaps(vectors, diagonal=True).select(*PAIR_KEY))
+    pairs = both_ways(_scored_pairs(vectors))
     return pairs.groupBy(F.col("wallet_1").alias("wallet")).agg((F.count("*") - 1).alias("n_neighbours"))
 
 

@@ -16,7 +16,7 @@ from walletkin.functions.scores import cosine, reaches
 from walletkin.operators.joins import as_side, tiled_join
 from walletkin.operators.similarity import PAIR_KEY, overlaps
 from walletkin.operators.vectors import NumberedVectors, Vectors, is_wide
-from walletkin.workspace import materialize
+from walletkin.workspace import materialize_measured
 
 # Added before rounding a length down, so that floating-point error can only lengthen a prefix.
 _SLACK = 1e-6
@@ -42,20 +42,18 @@ def probable_close_pairs(vectors: Vectors, threshold: float, miss_rate: float =
     if not (0 < miss_rate < 1 and 0 < threshold <= 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
     depth = next(n for n in count(1) if (1 - threshold**2) ** n + (1 - threshold) ** n <= miss_rate)
-    return _prefix_join(vectors.stored(), threshold, F.xxhash64("contract"), depth)
+    return _prefix_join(vectors, threshold, F.xxhash64("contract"), depth)
 
 
 def _prefix_join(vectors: Vectors, threshold: float, order: Column, depth: int | None) -> DataFrame:
-    sets = materialize(vectors.sets(order).where(~is_wide()))
+    sets, found = materialize_measured(vectors.sets(order), wide=F.count_if(is_wide()))
     # A pair shares at least `threshold` of its smaller wallet, and the square of that of its larger.
     smaller = as_side(_prefixes(sets, threshold, depth), 1, ["contract"])
     larger = as_side(_prefixes(sets, threshold**2, depth), 2, ["contract"])
-    in_size_order = (F.col("degree_1") < F.col("degree_2")) | (
-        (F.col("degree_1") == F.col("degree_2")) & (F.col("wallet_1") < F.col("wallet_2"))
-    )
     pairs = (
         tiled_join(smaller, larger, ["contract"])
-        .where(in_size_order & reaches(threshold, "least(remaining_1, remaining_2)"))
+        .where("degree_1 < degree_2 OR (degree_1 = degree_2 AND wallet_1 < wallet_2)")
+        .where(reaches(threshold, "least(remaining_1, remaining_2)"))
         .withColumn("shared", evaluated_once(F.array_intersect("contracts_1", "contracts_2")))
         .where(F.col("shared")[0] == F.col("contract"))
         .withColumn("n_common", F.size("shared").cast("bigint"))
@@ -63,7 +61,7 @@ def _prefix_join(vectors: Vectors, threshold: float, order: Column, depth: int |
     )
     result = [F.least(*PAIR_KEY).alias("wallet_1"), F.greatest(*PAIR_KEY).alias("wallet_2")]
     result += [F.col("n_common"), cosine().alias("similarity")]
-    if not vectors.has_wide_wallets:
+    if not found["wide"]:
         return pairs.select(*result)
     return pairs.select(*result).union(_wide_pairs(vectors, threshold).select(*result))
 

@@ -58,9 +58,6 @@ class Vectors:
     def restricted_to(self, wallets: DataFrame) -> Self:
         return self.with_rows(self.rows.join(wallets, "wallet", "left_semi"))
 
-    def popularity(self) -> DataFrame:
-        return self.rows.groupBy(*self.scope, "contract").agg(F.count("*").alias("popularity"))
-
     def sets(self, order: Column | None = None) -> DataFrame:
         """One row per wallet with its ``degree`` and ``contracts``; a wide wallet's list is empty.
 

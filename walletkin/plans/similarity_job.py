@@ -47,7 +47,7 @@ def run_similarity_job(
             popularity_threshold=screening.popularity_threshold,
             top_contracts=[(row.to_address, row.n_wallets) for row in most_popular(screening.popularity).collect()],
             n_wallets=published.get["wallets"],
-            n_contracts=screening.kept().select("to_address").distinct().count(),
+            n_contracts=screening.kept_contracts().count(),
             n_pairs=published.get["pairs"],
         )
     logger.info("published %s", report)

@@ -9,7 +9,7 @@ from walletkin.functions.aggregates import total
 from walletkin.operators.cleaning import drop_self_edges, exceeds
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, roll_up, with_both_addresses
 from walletkin.operators.joins import as_lookup, distinct_keys
-from walletkin.operators.percentiles import percentile
+from walletkin.operators.percentiles import check_percentile, materialize_with_percentile
 from walletkin.operators.ranking import top_per_group
 from walletkin.sinks.merged import MergedTable
 from walletkin.sinks.versioned import VersionedTable
@@ -54,10 +54,14 @@ class NewEdges(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         super().__init__(spark, root)
+        self._history = history
         self._known = VersionedTable(spark, f"{root}/known_pairs")
-        self._known.replace(history.select(*EDGE_KEY).dropna(subset="from_address").distinct(), token="history")
         self.first_uses = MergedTable(spark, f"{root}/first_uses", self._earliest)
 
+    def prepare(self) -> None:
+        if not self._known.exists():
+            self._known.replace(self._history.select(*EDGE_KEY).dropna(subset="from_address").distinct())
+
     @staticmethod
     def _earliest(uses: DataFrame) -> DataFrame:
         details = [name for name in uses.columns if name not in EDGE_KEY]
@@ -85,11 +89,17 @@ class HeavyEdgeAlerts(FeedJob):
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, weight_percentile: float):
         super().__init__(spark, root)
-        self._history = VersionedTable(spark, f"{root}/history")
-        self._history.replace(roll_up(history), token="history")
-        self.threshold = percentile(self._history.read(), "interactions_num", weight_percentile)
+        check_percentile(weight_percentile)
+        self._history = history
+        self._percentile = weight_percentile
+        self._old_edges = VersionedTable(spark, f"{root}/history")
         self.alerts = MergedTable(spark, f"{root}/alerts", self._combine)
 
+    def prepare(self) -> None:
+        if not self._old_edges.exists():
+            edges, threshold = materialize_with_percentile(roll_up(self._history), "interactions_num", self._percentile)
+            self._old_edges.replace(edges, threshold=threshold)
+
     @staticmethod
     def _combine(alerts: DataFrame) -> DataFrame:
         """More transactions can only raise a weight and, if they come late, move its alert earlier."""
@@ -98,16 +108,18 @@ class HeavyEdgeAlerts(FeedJob):
         )
 
     def apply_new(self, transactions: DataFrame, token: str) -> None:
-        touched = materialize(with_both_addresses(transactions).select(*EDGE_KEY).distinct())
+        threshold = self._old_edges.notes()["threshold"]
         calls = self.ledger.read().select(*EDGE_KEY, "block_time")
-        weights = self._history.read().select(*EDGE_KEY, F.col("interactions_num").alias("old"), F.lit(0).alias("live"))
-        weights = weights.union(calls.select(*EDGE_KEY, F.lit(0), F.lit(1))).join(touched, EDGE_KEY, "left_semi")
-        weights = weights.groupBy(*EDGE_KEY).agg(
-            total("old").alias("history_weight"), total(F.col("old") + F.col("live")).alias("final_weight")
+        heavy = materialize(
+            self._old_edges.read()
+            .selectExpr(*EDGE_KEY, "interactions_num AS old", "0 AS live")
+            .union(calls.selectExpr(*EDGE_KEY, "0", "1"))
+            .join(distinct_keys(transactions, *EDGE_KEY), EDGE_KEY, "left_semi")
+            .groupBy(*EDGE_KEY)
+            .agg(F.expr("sum(old) AS history_weight"), F.expr("sum(old + live) AS final_weight"))
+            .where(exceeds("final_weight", threshold))
         )
-        heavy = materialize(weights.where(exceeds("final_weight", self.threshold)))
-
-        calls_needed = F.greatest(math.floor(self.threshold or 0) + 1 - F.col("history_weight"), F.lit(1))
+        calls_needed = F.greatest(math.floor(threshold or 0) + 1 - F.col("history_weight"), F.lit(1))
         earliest = top_per_group(calls.join(heavy, EDGE_KEY), EDGE_KEY, ["block_time"], calls_needed)
         crossing = earliest.where(F.col("rank_no") == calls_needed)
         self.alerts.merge(crossing.select(*heavy.columns, F.col("block_time").alias("alert_time")), token)
