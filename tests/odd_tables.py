@@ -126,7 +126,7 @@ def _export_lines():
         for number, line in enumerate([header, *lines], start=1):
             yield f"{_DAY_FOLDER}/odd-{place}.csv", number, line
     yield f"{_DAY_FOLDER}/no-header.csv", 2, "2022-12-10,a,c,1"
-    for path in ("top.csv", "_hidden/a.csv", "résumé 100%/a+b=c/[x]/a.csv", f"{_DAY_FOLDER}x/a.csv"):
+    for path in ("top.csv", "_hidden/a.csv", "12:30/a.csv", "résumé 100%/a+b=c/[x]/a.csv", f"{_DAY_FOLDER}x/a.csv"):
         yield path, 1, _HEADER
 
 

@@ -43,6 +43,7 @@ def test_each_load_is_merged_exactly_once(spark, transactions, root):
     store = EdgeStore(spark, root)
     store.build(rows, until=day(3))
     store.merge_load(rows, day(4))
+    store.merge_load(transactions(), day(5))
     assert store.catch_up(rows) == [day(3), day(5)]
     for repeated in (2, 5):
         store.merge_load(rows, day(repeated))
@@ -73,7 +74,7 @@ def test_a_backfill_leaves_untouched_days_alone_and_can_be_repeated(spark, trans
     assert (store.days.read().count(), store.without_date.read().count()) == (3, 1)
 
 
-def test_compacting_a_day_again_replaces_it(spark, table, root):
+def test_compacting_a_day_again_replaces_it(spark, table, transactions, root):
     def feed(*calls):
         rows = [(name, night(number), sender, "x", night(9)) for name, number, sender in calls]
         return table(rows, SCHEMAS["tx_feed"])
@@ -81,7 +82,9 @@ def test_compacting_a_day_again_replaces_it(spark, table, root):
     store = DailyStore(spark, root)
     store.compact(feed(("t1", 1, "a"), ("t2", 2, "a"), ("t3", 2, None), ("t4", 1, None), ("t4", 1, None)))
     store.compact(feed(("t2", 2, "a"), ("t2", 2, "a"), ("t5", 2, "a")))
-    assert_same_rows(store.days.read(), [(day(1), "a", "x", 1), (day(2), "a", "x", 2)])
+    store.add(transactions((1, "late", "x", 5, 9)), "backfill")
+    expected = [(day(1), "a", "x", 1, night(9)), (day(1), "late", "x", 5, night(9)), (day(2), "a", "x", 2, night(9))]
+    assert_same_rows(store.days.read(), expected)
     assert rows_of(store.without_address.read().select("tx_hash")) == [("t4",)]
 
 

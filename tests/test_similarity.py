@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from walletkin import CleaningRules, screen, similarity_matrix
-from walletkin.operators import identical, neighbours
+from walletkin.operators import identical, joins, neighbours
 from walletkin.operators.association import association_rules
 from walletkin.operators.incremental import score_changes
 from walletkin.operators.lookups import lookalikes, score_given_pairs
@@ -50,6 +50,26 @@ def test_both_sides_of_the_product_share_one_shuffle(cells, capsys):
     assert "ReusedExchange" in capsys.readouterr().out
 
 
+def test_joins_on_a_hot_wallet_and_a_hot_contract_are_split(spark, as_if_huge, configure, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "TILE_ROWS", 100)
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    edges = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'hot', concat('w', id)) AS from_address",
+        "if(id % 3 = 1, 'hub', concat('c', id)) AS to_address",
+        "1 AS interactions_num",
+    )
+    scores = similarity_matrix(screen(edges, CleaningRules(popularity_percentile=99)).vectors())
+    assert len(scores.collect()) == 10_001
+    scores.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin(skew=true) [wallet" in plan
+    assert "SortMergeJoin(skew=true) [to_address" in plan
+
+
 @pytest.mark.parametrize(("threshold", "min_degree"), [(0.5, 1), (0.8, 3), (1, 1)])
 def test_prefix_filter_misses_no_pair(screening, threshold, min_degree):
     expected = [

@@ -87,6 +87,15 @@ def test_a_token_is_applied_once(spark, root):
     assert numbers.read_added("batch-1").count() == 2
 
 
+def test_only_a_full_replacement_may_change_the_columns(spark, root):
+    numbers = VersionedTable(spark, root)
+    numbers.replace(spark.range(2))
+    with pytest.raises(ValueError, match="other columns"):
+        numbers.append(spark.range(2).toDF("renamed"))
+    numbers.replace(spark.range(2).toDF("renamed"))
+    assert numbers.read().columns == ["renamed"]
+
+
 def test_replaced_files_stay_readable_and_are_listed_as_unused(spark, root):
     numbers = VersionedTable(spark, root)
     with pytest.raises(FileNotFoundError):

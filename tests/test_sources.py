@@ -113,7 +113,7 @@ def test_skipped_objects_are_reported(table):
 
 def test_listing_finds_files_at_every_depth_and_selects_them_by_date(spark, bucket):
     dated = [f"my_net/{layout}/2024-01-0{day}/part.csv" for layout in listing.LAYOUTS for day in (1, 2)]
-    names = [*dated, "top.csv", "a/_hidden/.deeper/file"]
+    names = [*dated, "top.csv", "a/_hidden/.deeper[1]/file", "a/_key=1/file"]
     objects = listing.list_files(spark, bucket(dict.fromkeys([*names, "a/_SUCCESS"], "four")), hidden_folders=True)
     assert_same_rows(objects.select("path", "size_bytes"), [(name, 4) for name in names])
     selected = listing.select_by_date(objects, "transactions", Period.ending("03012024", 2))

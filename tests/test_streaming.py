@@ -123,11 +123,14 @@ def test_scores_follow_the_feed_and_drop_pairs_of_a_new_hub(spark, table, root,
 
 def test_each_request_is_answered_once(spark, table, root, deliver, deliver_and_crash):
     scores = [("a", "a", 1.0), ("a", "c", 0.5), ("a", "b", 0.4999999999999999)]
-    LookupAnswers(spark, root).serve(table(scores, "wallet_1 string, wallet_2 string, similarity double"))
+
+    def job():
+        return LookupAnswers(spark, root, table(scores, "wallet_1 string, wallet_2 string, similarity double"))
+
     first, second = (1, at(0), ["a", "a", None], 0), (2, at(1), ["unknown"], None)
-    deliver(LookupAnswers(spark, root), first, first, (3, at(2), None, 1))
-    deliver_and_crash(LookupAnswers(spark, root), "/answers", first, second)
-    assert_same_rows(deliver(LookupAnswers(spark, root)), [(1, "a", "b", 0.5), (2, "unknown", None, None)])
+    deliver(job(), first, first, (3, at(2), None, 1))
+    deliver_and_crash(job(), "/answers", first, second)
+    assert_same_rows(deliver(job()), [(1, "a", "b", 0.5), (2, "unknown", None, None)])
 
 
 def test_each_object_is_ingested_once(spark, root, deliver, deliver_and_crash):

@@ -1,4 +1,4 @@
-"""The command line: run the similarity job, or one of the ready-made queries."""
+"""The command line: run the similarity job, a stream, or one of the ready-made queries."""
 
 import argparse
 import json
@@ -7,16 +7,39 @@ from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletkin.operators.cleaning import CleaningRules
 from walletkin.period import Period
+from walletkin.plans.ingest import IngestedExports
 from walletkin.plans.similarity_job import run_similarity_job
 from walletkin.queries import all_queries
+from walletkin.queries.similarity import wallet_similarity
+from walletkin.queries.standard import PERCENTILE, standard_rules
 from walletkin.session import build_session
 from walletkin.sinks.targets import CatalogTable, Connector, DocumentCollection, ScoreLines, Target
 from walletkin.sinks.versioned import CSV, VersionedTable
 from walletkin.sources.csv_files import read_transactions_csv
+from walletkin.sources.dataset import load
+from walletkin.sources.export_lines import read_lines
+from walletkin.sources.listing import folder_day
 from walletkin.sources.tables import ColumnMapping, read_connector, read_table
+from walletkin.streaming.activity import ContractPopularity, WalletSessions
+from walletkin.streaming.edges import EdgeRollup, HeavyEdgeAlerts, NewEdges
+from walletkin.streaming.exports import ExportIngest
+from walletkin.streaming.job import StreamJob
+from walletkin.streaming.scores import LookupAnswers, SimilarityRefresh
+
+STREAM_JOBS = {
+    "edge-rollup": EdgeRollup,
+    "new-edges": NewEdges,
+    "heavy-edge-alerts": HeavyEdgeAlerts,
+    "contract-popularity": ContractPopularity,
+    "wallet-sessions": WalletSessions,
+    "similarity-refresh": SimilarityRefresh,
+    "lookup-answers": LookupAnswers,
+    "export-ingest": ExportIngest,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,7 +53,38 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="walletkin", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True)
 
-    score = commands.add_parser("score", help="score all wallet pairs and replace a target with them")
+    _add_score_arguments(commands.add_parser("score", help="score all wallet pairs and replace a target with them"))
+
+    ingest = commands.add_parser("ingest", help="validate raw CSV files into a typed table and a quarantine")
+    ingest.set_defaults(command=_ingest)
+    ingest.add_argument("source", help="a folder of CSV files, at any depth")
+    ingest.add_argument("target")
+    ingest.add_argument("--last-day", metavar="DDMMYYYY", help="take only SOURCE/transactions/<day>/ of a period")
+    ingest.add_argument("--days", type=int, default=30, help="the length of that period (default 30)")
+
+    stream = commands.add_parser("stream", help="let a stream job catch up with the Parquet files in a folder")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing")
+    stream.add_argument("root", help="the job's own folder, for its checkpoint and tables")
+    stream.add_argument("--data-dir", help="the standard tables, for jobs that start from the history")
+
+    query = commands.add_parser("query", help="run a ready-made query on a folder of the standard tables")
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("data_dir")
+    query.add_argument("--target", help="a folder to publish the result to, instead of showing its first rows")
+
+    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
+
+    folders = commands.add_parser("folders", help="print the folders that hold a target's current files")
+    folders.set_defaults(command=_folders)
+    folders.add_argument("target")
+    folders.add_argument("--unused", action="store_true", help="print those of replaced and failed writes instead")
+    return parser
+
+
+def _add_score_arguments(score: argparse.ArgumentParser) -> None:
     score.set_defaults(command=_score)
     score.add_argument("--source", help="a path, or a table name")
     score.add_argument("--source-format", default="csv", help="csv (default), table, or any Spark data source")
@@ -54,20 +108,6 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--target-table", help="a table name to point at the target, which is then Parquet")
     score.add_argument("--target-option", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
 
-    query = commands.add_parser("query", help="run a ready-made query on a folder of the standard tables")
-    query.set_defaults(command=_query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("data_dir")
-    query.add_argument("--target", help="a folder to publish the result to, instead of showing its first rows")
-
-    commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
-
-    folders = commands.add_parser("folders", help="print the folders that hold a target's current files")
-    folders.set_defaults(command=_folders)
-    folders.add_argument("target")
-    folders.add_argument("--unused", action="store_true", help="print those of replaced and failed writes instead")
-    return parser
-
 
 def _key_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
@@ -113,10 +153,34 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
 
 def _required(options: argparse.Namespace, name: str) -> str:
     if not getattr(options, name):
-        raise SystemExit(f"--{name} is required with this format")
+        raise SystemExit(f"--{name.replace('_', '-')} is required here")
     return getattr(options, name)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    period = None if options.last_day is None else Period.ending(options.last_day, options.days)
+    spark = build_session()
+    wanted = None if period is None else period.holds(folder_day(F.col("path"), "", "transactions"))
+    ingested = IngestedExports(spark, options.target)
+    ingested.replace(read_lines(spark, options.source, wanted))
+    print(json.dumps(dict(ingested.line_statuses().groupBy("status").count().collect())))
+
+
+def _stream(options: argparse.Namespace) -> None:
+    _stream_job(build_session(), options).catch_up(options.landing)
+
+
+def _stream_job(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
+    job = STREAM_JOBS[options.job]
+    if job in (EdgeRollup, ContractPopularity, WalletSessions, ExportIngest):
+        return job(spark, options.root)
+    data_dir = _required(options, "data_dir")
+    if job is LookupAnswers:
+        return job(spark, options.root, wallet_similarity(spark, data_dir))
+    settings = {NewEdges: [], HeavyEdgeAlerts: [PERCENTILE], SimilarityRefresh: [standard_rules(spark, data_dir)]}
+    return job(spark, options.root, load(spark, data_dir, "tx_daily"), *settings[job])
+
+
 def _query(options: argparse.Namespace) -> None:
     spark = build_session()
     result = all_queries()[options.name](spark, options.data_dir)

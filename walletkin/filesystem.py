@@ -31,10 +31,14 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def folders(self, pattern: str) -> list[str]:
-        """The folders that match a glob pattern."""
-        found = self._hadoop.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found if status.isDirectory()]
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders directly inside ``path``."""
+        entries = self._hadoop.listStatus(self._path(path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def has_subfolders(self, path: str) -> bool:
+        """Answers without fetching the entries, which in a leaf folder may be very many."""
+        return self._hadoop.getContentSummary(self._path(path)).getDirectoryCount() > 1
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -15,6 +15,7 @@ from walletkin.operators.percentiles import check_percentile, materialize_with_p
 from walletkin.operators.vectors import NumberedVectors, Vectors, build_numbered_vectors, build_vectors, incidence
 from walletkin.workspace import local_table, materialize, row_count
 
+# A table of addresses with up to this many rows is within Spark's default broadcast size as a whole.
 SMALL_TABLE_ROWS = 100_000
 
 
@@ -45,7 +46,7 @@ class CleaningRules:
 
 
 def exceeds(value: str, threshold: float | Column | None) -> Column:
-    """Whether a column is above a threshold. Nothing exceeds a missing threshold."""
+    """Whether a column is above a threshold. It is not if either is missing."""
     return F.lit(False) if threshold is None else F.coalesce(F.col(value) > threshold, F.lit(False))
 
 
@@ -64,7 +65,7 @@ def drop_self_edges(edges: DataFrame) -> DataFrame:
 
 
 def drop_heavy_edges(edges: DataFrame, threshold: float | None) -> DataFrame:
-    return edges if threshold is None else edges.where(F.col("interactions_num") <= threshold)
+    return edges.where(~exceeds("interactions_num", threshold))
 
 
 def drop_contracts(edges: DataFrame, contracts: DataFrame) -> DataFrame:

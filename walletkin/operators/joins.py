@@ -1,7 +1,8 @@
-"""Many-to-many equi-joins whose output is much larger than their input.
+"""Equi-joins that stay balanced when one key holds much of the data.
 
-AQE sizes tasks by the bytes they read, so it cannot see that a few thousand rows with one key are
-about to become millions. These joins size their tasks by the rows they will produce instead.
+A lookup, in which one side has a row per key, is left to AQE. But AQE sizes tasks by the bytes they
+read, so it cannot see that a many-to-many join is about to turn a few thousand rows with one key
+into millions. Such joins size their tasks by the rows they will produce instead.
 """
 
 import math
@@ -45,7 +46,8 @@ def distinct_keys(rows: DataFrame, *key: str) -> DataFrame:
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], joined_rows: float) -> DataFrame:
     """An inner join without hot keys, in enough tasks to read or write ``joined_rows`` rows."""
     busy_cores = min(left.sparkSession.sparkContext.defaultParallelism, joined_rows / MIN_ROWS_PER_TASK)
-    tasks = min(math.ceil(max(1, busy_cores, joined_rows / ROWS_PER_TASK)), MAX_TASKS)
+    # After a single partition Spark would skip every later shuffle and stay in that one task.
+    tasks = min(math.ceil(max(2, busy_cores, joined_rows / ROWS_PER_TASK)), MAX_TASKS)
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), list(on))
 
 

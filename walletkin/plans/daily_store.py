@@ -21,7 +21,7 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
 
 
 class DailyStore:
-    """Daily transaction counts in ``days``, and in ``quarantine`` the rows that have no place there."""
+    """Daily transaction counts in ``days``, and a quarantine each for rows without an address or a date."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.days = VersionedTable(spark, f"{root}/days", partition_by="date_")
@@ -33,9 +33,10 @@ class DailyStore:
 
         Every day that occurs in ``feed`` is replaced, so it must hold all batches of those days.
         """
-        dated = feed.select("tx_hash", *EDGE_KEY, F.to_date("block_time").alias("date_"))
+        dated = feed.withColumn("date_", F.to_date("block_time"))
         days = distinct_days(dated, "date_")
-        counts = with_both_addresses(dated).distinct().groupBy("date_", *EDGE_KEY).agg(F.count("*").alias("tx_count"))
+        counts = with_both_addresses(dated).groupBy("date_", *EDGE_KEY)
+        counts = counts.agg(F.count_distinct("tx_hash").alias("tx_count"), F.max("batch_hour").alias("loaded_at"))
         self.without_address.replace_partitions(lacking_an_address(dated).distinct(), emptied=days)
         self.days.replace_partitions(counts, emptied=days)
 

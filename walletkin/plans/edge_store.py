@@ -44,8 +44,11 @@ class EdgeStore:
 
     def merge_load(self, transactions: DataFrame, day: date) -> None:
         """Merge the rows loaded on ``day``, unless that load is already in the table."""
-        if day >= self._built_until():
-            load = transactions.where(~loaded_before(day) & loaded_before(day + timedelta(days=1)))
+        if day < self._built_until() or self.table.files.has(f"load-{day}"):
+            return
+        load = transactions.where(~loaded_before(day) & loaded_before(day + timedelta(days=1)))
+        # A load that has not arrived yet must not be recorded as merged.
+        if not load.isEmpty():
             self.table.merge(self._edges(load), token=f"load-{day}")
 
     def catch_up(self, transactions: DataFrame) -> list[date]:

@@ -34,7 +34,7 @@ def compact_hourly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the feed's single transactions into a store of daily counts."""
     store = DailyStore(spark, scratch_path(spark, "daily"))
     store.compact(load(spark, data_dir, "tx_feed"))
-    return store.days.read()
+    return store.days.read().drop("loaded_at")
 
 
 COMPACT_HOURLY_BATCHES_SQL = """

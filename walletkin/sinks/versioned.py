@@ -88,7 +88,8 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes. They may be removed while no writer is running."""
         used = {folder.split("/")[0] for folder in self._required().folders}
-        return [path for path in self._files.folders(f"{self.root}/write_id=*") if path.split("/")[-1] not in used]
+        written = [name for name in self._files.subfolders(self.root) if name.startswith("write_id=")]
+        return [f"{self.root}/{name}" for name in written if name not in used]
 
     def partitions(self, added_by: str | None = None) -> list[str]:
         """The partition values of the whole table, or of the write with the token ``added_by``."""
@@ -128,6 +129,8 @@ class VersionedTable:
         write_id = f"w{uuid.uuid4().hex}"
         added = self._write_files(rows, f"write_id={write_id}")
         folders = retained(previous.folders, added) + added
+        if folders != added and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
+            raise ValueError(f"the rows in {self.root} have other columns than {rows.dtypes}")
         commit = Commit(previous.number + 1, rows.schema.jsonValue(), folders, added, previous.notes | notes)
         pending = f"{self.root}/_commits/{write_id}.pending"
         numbered = f"{self.root}/_commits/{commit.number:0{_NUMBER_DIGITS}}"
@@ -142,8 +145,8 @@ class VersionedTable:
             writer.save(f"{self.root}/{folder}")
             return [folder]
         writer.partitionBy(self._partition_by).save(f"{self.root}/{folder}")
-        written = self._files.folders(f"{self.root}/{folder}/{self._partition_by}=*")
-        return [f"{folder}/{path.split('/')[-1]}" for path in written]
+        written = self._files.subfolders(f"{self.root}/{folder}")
+        return [f"{folder}/{name}" for name in written if name.startswith(f"{self._partition_by}=")]
 
     def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -161,3 +164,7 @@ class VersionedTable:
 
 def _partition_of(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

@@ -1,7 +1,7 @@
 """Listing a bucket and picking its objects by path or by the date in their path."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def list_files(spark: SparkSession, root: str, *, hidden_folders: bool = False)
     Like every Spark scan this leaves out empty files and names that start with ``_`` or ``.``,
     such as markers and checksums. ``hidden_folders`` walks the tree to look inside such folders too.
     """
-    roots = [root, *(_hidden_folders(spark, root) if hidden_folders else [])]
+    roots = [root, *(_hidden_folders(FileSystem(spark, root), root) if hidden_folders else [])]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
     return files.select(
         relative_path(spark, root, F.col("_metadata.file_path")).alias("path"),
@@ -30,12 +30,12 @@ def list_files(spark: SparkSession, root: str, *, hidden_folders: bool = False)
     )
 
 
-def _hidden_folders(spark: SparkSession, root: str) -> list[str]:
-    files, level, found = FileSystem(spark, root), root, []
-    while files.last_match(f"{level}/*/*"):
-        found += [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in files.folders(f"{level}/[_.]*")]
-        level += "/*"
-    return found
+def _hidden_folders(files: FileSystem, folder: str) -> Iterator[str]:
+    """The folders that Spark reads only if they are named, with their glob characters escaped."""
+    for name in files.subfolders(folder) if files.has_subfolders(folder) else []:
+        if name.startswith(".") or (name.startswith("_") and "=" not in name):
+            yield re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}")
+        yield from _hidden_folders(files, f"{folder}/{name}")
 
 
 def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
