@@ -4,7 +4,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.odd_tables import write_odd_tables
-from walletkin.operators import cleaning, joins, percentiles, vectors
+from walletkin.operators import cleaning, joins, percentiles, threshold_join, vectors
 from walletkin.session import build_session
 from walletkin.workspace import local_table
 
@@ -91,6 +91,7 @@ def as_if_huge(monkeypatch, configure):
     monkeypatch.setattr(vectors, "MAX_SET_SIZE", 5)
     monkeypatch.setattr(percentiles, "SMALL_VALUES", 2)
     monkeypatch.setattr(cleaning, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(threshold_join, "SMALL_CONTRACT", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

@@ -28,7 +28,11 @@ def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float
         raise ValueError("damping must be from 0 to below 1, and the tolerance above 1e-9")
     shared = vectors.rows.where("popularity > 1").drop("popularity")
     rows = _times_similarity(shared, "1", vectors).withColumnRenamed("received", "strength")
-    rows = materialize(rows.selectExpr(*_FIXED, "1D AS value", "1D AS previous"))
+    rows = materialize(rows.select(*_FIXED))
+    # Without damping the values would be proportional to the strengths, which makes a good start.
+    [mean_strength] = rows.select("wallet", "strength").distinct().agg(F.avg("strength")).first()
+    start = f"1 - {damping}D + {damping}D * strength / {mean_strength or 1}D"
+    rows = rows.selectExpr(*_FIXED, f"{start} AS value", f"{start} AS previous")
     # Passes are chained in one job only if each reads its input once.
     passes_per_job = _PASSES_PER_JOB if fits_one_task(max(vectors.max_degree, vectors.max_popularity)) else 1
     for done, momentum in enumerate(_chebyshev_weights(damping), start=1):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from walletkin.operators.groups import with_group_values
 from walletkin.operators.joins import as_side
-from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
+from walletkin.operators.similarity import PAIR_KEY, both_ways
+from walletkin.operators.threshold_join import strong_links
 from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, row_count
 
@@ -49,6 +50,6 @@ def name_groups(labels: DataFrame, kind: str) -> DataFrame:
 
 def similarity_clusters(vectors: NumberedVectors, threshold: float) -> DataFrame:
     """Every wallet with its ``cluster_id`` and ``cluster_size``; one without a link is a cluster of one."""
-    linked = connected_components(overlaps(vectors, at_least=threshold))
+    linked = connected_components(strong_links(vectors, threshold))
     labels = vectors.wallets().join(linked, "wallet", "left").withColumn("label", F.coalesce("label", "wallet"))
     return vectors.with_addresses(name_groups(labels, "cluster"), "wallet", "cluster_id")

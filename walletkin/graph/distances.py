@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
+from walletkin.operators.similarity import both_ways
+from walletkin.operators.threshold_join import strong_links
 from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, row_count
 
@@ -17,7 +18,7 @@ def hops_from(sources: DataFrame, vectors: NumberedVectors, threshold: float) ->
     at the least distance. It is a breadth-first search from all sources at once. Links are
     undirected, so a new level need only be checked against the two before it.
     """
-    links = materialize(both_ways(overlaps(vectors, at_least=threshold).select(*PAIR_KEY)))
+    links = materialize(both_ways(strong_links(vectors, threshold)))
     starts = vectors.wallets().join(sources.select("address").distinct(), "address", "left_semi")
     level = materialize(starts.selectExpr("wallet", "0 AS hops", "wallet AS nearest"))
     reached, previous, hops = level, level.limit(0), 0

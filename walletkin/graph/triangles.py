@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators.joins import as_side, self_join
-from walletkin.operators.similarity import PAIR_KEY, overlaps
+from walletkin.operators.similarity import PAIR_KEY
+from walletkin.operators.threshold_join import strong_links
 from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, materialize_measured, row_count
 
@@ -16,7 +17,7 @@ def triangle_counts(vectors: NumberedVectors, threshold: float) -> DataFrame:
     combined. So each triangle is found once, and a wallet with very many links causes next to no
     work (Suri and Vassilvitskii, WWW 2011).
     """
-    links = materialize(overlaps(vectors, at_least=threshold).select(*PAIR_KEY))
+    links = materialize(strong_links(vectors, threshold))
     ends = links.select(F.explode(F.array(*PAIR_KEY)).alias("wallet"))
     degrees = ends.groupBy("wallet").agg(F.count("*").alias("n_links"))
     degrees, found = materialize_measured(degrees, most="max(n_links)")

@@ -9,7 +9,7 @@ from walletkin.operators.giants import Giants, find_giants
 from walletkin.operators.joins import tiled_join
 from walletkin.operators.ranking import number_rows, top_per_group
 from walletkin.operators.vectors import NumberedVectors, incidence
-from walletkin.workspace import materialize
+from walletkin.workspace import materialize, materialize_measured
 
 _CELL = ["wallet", "contract"]
 
@@ -81,10 +81,7 @@ def fronts_of_queue(depths: DataFrame, queue: DataFrame) -> DataFrame:
 
     Places are joined in bands that double in length, which turns the inequality into an equi-join.
     """
-
-    def band(place):
-        return F.length(F.bin(place))
-
-    wanted = materialize(depths.withColumn("band", F.explode(F.sequence(F.lit(1), band(F.col("depth") - 1)))))
-    offered = materialize(queue.withColumn("band", band(F.col("place"))))
-    return tiled_join(wanted, offered, ["band"]).where(F.col("place") < F.col("depth")).drop("band", "depth")
+    wanted = depths.selectExpr("*", "explode(sequence(1, length(bin(depth - 1)))) AS band")
+    wanted, found = materialize_measured(wanted, reach="coalesce(sum(shiftleft(1L, band)), 0)", deepest="max(depth)")
+    offered = queue.where(F.col("place") < found["deepest"]).selectExpr("*", "length(bin(place)) AS band")
+    return tiled_join(wanted, offered, ["band"], found["reach"]).where("place < depth").drop("band", "depth")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from walletkin.functions.aggregates import total
 from walletkin.functions.scores import cosine_bucket
 from walletkin.operators.cleaning import Screening, overactive_wallets
+from walletkin.operators.edges import contract_popularity
 from walletkin.operators.ranking import number_rows, top_per_group
 from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
 from walletkin.operators.vectors import Vectors
@@ -15,6 +16,8 @@ from walletkin.workspace import materialize
 
 # Each optional rule and the flag of the edges that it removes.
 _SWITCHES = {"weight_cut": "too_heavy", "popularity_cut": "too_popular", "block_list": "blocked"}
+_REASONS = [*_SWITCHES.values(), "self_edge"]
+_IS_REMOVED = " OR ".join(_REASONS)
 
 
 def _by_popularity() -> list[Column]:
@@ -67,7 +70,30 @@ def score_histogram(vectors: Vectors, n_buckets: int = 20) -> DataFrame:
 
 def removed_edges(screening: Screening) -> DataFrame:
     """The edges that cleaning removes, with a flag for each reason."""
-    return screening.flagged().where(F.col("too_heavy") | F.col("too_popular") | F.col("blocked") | F.col("self_edge"))
+    return screening.flagged().where(_IS_REMOVED)
+
+
+def unscored_wallets(screening: Screening) -> DataFrame:
+    """The wallets that lose every edge and so get no score, with the number that each rule removes."""
+    counts = [F.count_if(reason).alias(f"n_{reason}") for reason in _REASONS]
+    wallets = screening.flagged().groupBy(F.col("from_address").alias("wallet"))
+    wallets = wallets.agg(F.count("*").alias("n_edges"), *counts, F.expr(f"bool_and({_IS_REMOVED}) AS unscored"))
+    return wallets.where("unscored").drop("unscored")
+
+
+def bot_contracts(screening: Screening, percent: float, min_bots: int, min_share: float) -> DataFrame:
+    """Allowed contracts that are used largely by wallets above a percentile of total weight.
+
+    The popularity cut misses them, yet they make unrelated bots look alike.
+    """
+    bots = overactive_wallets(screening.edges, percent)
+    used = contract_popularity(screening.edges.join(bots, "from_address", "left_semi")).toDF("to_address", "n_bots")
+    return (
+        screening.allowed_contracts()
+        .join(used, "to_address")
+        .withColumn("bot_share", F.col("n_bots") / F.col("n_wallets"))
+        .where((F.col("n_bots") >= min_bots) & (F.col("bot_share") >= min_share))
+    )
 
 
 def block_list_effect(screening: Screening) -> DataFrame:

@@ -18,6 +18,8 @@ from walletkin.operators.similarity import PAIR_KEY, overlaps
 from walletkin.operators.vectors import NumberedVectors, Vectors, is_wide
 from walletkin.workspace import materialize_measured
 
+# The number of wallets up to which a contract counts as small.
+SMALL_CONTRACT = 100
 # Added before rounding a length down, so that floating-point error can only lengthen a prefix.
 _SLACK = 1e-6
 
@@ -31,6 +33,16 @@ def close_pairs(vectors: NumberedVectors, threshold: float, min_degree: int = 1)
     return vectors.with_addresses(_prefix_join(active, threshold, F.col("popularity"), None), *PAIR_KEY)
 
 
+def strong_links(vectors: NumberedVectors, threshold: float) -> DataFrame:
+    """Exactly the numbered pairs ``wallet_1 < wallet_2`` whose cosine reaches ``threshold``.
+
+    While all contracts are small, counting every overlap is cheaper than building prefixes.
+    """
+    if vectors.max_popularity <= SMALL_CONTRACT:
+        return overlaps(vectors, at_least=threshold).select(*PAIR_KEY)
+    return _prefix_join(vectors, threshold, F.col("popularity"), None).select(*PAIR_KEY)
+
+
 def probable_close_pairs(vectors: Vectors, threshold: float, miss_rate: float = 0.05) -> DataFrame:
     """Pairs whose cosine reaches ``threshold``, with exact scores; each is missed at ``miss_rate`` at most.
 

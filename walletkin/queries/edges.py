@@ -117,6 +117,34 @@ def edge_removal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 EDGE_REMOVAL_AUDIT_SQL = f"WITH {STANDARD_RUN} FROM flagged ANTI JOIN kept USING (from_address, to_address)"
 
 
+def unscored_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallets that cleaning leaves without any edge, and why."""
+    return reports.unscored_wallets(standard_screening(spark, data_dir))
+
+
+UNSCORED_WALLETS_SQL = f"""
+WITH {STANDARD_RUN}
+SELECT from_address AS wallet, count(*) AS n_edges, count(*) FILTER (too_heavy) AS n_too_heavy,
+       count(*) FILTER (too_popular) AS n_too_popular, count(*) FILTER (blocked) AS n_blocked,
+       count(*) FILTER (self_edge) AS n_self_edge
+FROM flagged ANTI JOIN kept USING (from_address) GROUP BY 1"""
+
+
+def block_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allowed contracts at which heavy wallets are at least two, and at least half, of the users."""
+    return reports.bot_contracts(standard_screening(spark, data_dir), PERCENTILE, min_bots=2, min_share=0.5)
+
+
+BLOCK_LIST_CANDIDATES_SQL = f"""
+WITH {STANDARD_RUN},
+bots AS (
+    SELECT from_address, sum(interactions_num) > quantile_cont(sum(interactions_num), 0.99::DOUBLE) OVER () AS is_bot
+    FROM edges GROUP BY 1)
+SELECT to_address, n_wallets, count(*) FILTER (is_bot) AS n_bots, n_bots / n_wallets AS bot_share
+FROM ({ALLOWED_CONTRACTS_SQL}) JOIN edges USING (to_address) JOIN bots USING (from_address)
+GROUP BY 1, 2 HAVING n_bots >= 2 AND 2 * n_bots >= n_wallets"""
+
+
 def block_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each block-list entry removes, which exposes misspelt, unused and redundant ones."""
     return reports.block_list_effect(standard_screening(spark, data_dir))
