@@ -91,6 +91,7 @@ def as_if_huge(monkeypatch, configure):
     monkeypatch.setattr(vectors, "MAX_SET_SIZE", 5)
     monkeypatch.setattr(percentiles, "SMALL_VALUES", 2)
     monkeypatch.setattr(cleaning, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(cleaning, "MANY_CONTRACTS", 0)
     monkeypatch.setattr(threshold_join, "SMALL_CONTRACT", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -50,7 +50,12 @@ def test_both_sides_of_the_product_share_one_shuffle(cells, capsys):
     assert "ReusedExchange" in capsys.readouterr().out
 
 
-def test_joins_on_a_hot_wallet_and_a_hot_contract_are_split(spark, as_if_huge, configure, monkeypatch, capsys):
+@pytest.mark.parametrize(
+    ("hub", "hub_join"),
+    [("hub", "BroadcastHashJoin [to_address"), ("too long to broadcast" * 20, "SortMergeJoin(skew=true) [to_address")],
+    ids=["dropped in the scan", "split"],
+)
+def test_a_hot_wallet_and_a_hub_never_go_to_one_task(spark, as_if_huge, configure, monkeypatch, capsys, hub, hub_join):
     monkeypatch.setattr(joins, "TILE_ROWS", 100)
     configure("spark.sql.shuffle.partitions", "16")
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
@@ -59,15 +64,16 @@ def test_joins_on_a_hot_wallet_and_a_hot_contract_are_split(spark, as_if_huge, c
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     edges = spark.range(30_000).selectExpr(
         "if(id % 3 = 0, 'hot', concat('w', id)) AS from_address",
-        "if(id % 3 = 1, 'hub', concat('c', id)) AS to_address",
+        f"if(id % 3 = 1, '{hub}', concat('c', id)) AS to_address",
         "1 AS interactions_num",
     )
-    scores = similarity_matrix(screen(edges, CleaningRules(popularity_percentile=99)).vectors())
-    assert len(scores.collect()) == 10_001
+    screening = screen(edges, CleaningRules(popularity_percentile=99))
+    kept, scores = screening.kept(), similarity_matrix(screening.vectors())
+    assert (len(kept.collect()), len(scores.collect())) == (20_000, 10_001)
+    kept.explain()
+    assert hub_join in capsys.readouterr().out
     scores.explain()
-    plan = capsys.readouterr().out
-    assert "SortMergeJoin(skew=true) [wallet" in plan
-    assert "SortMergeJoin(skew=true) [to_address" in plan
+    assert "SortMergeJoin(skew=true) [wallet" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("threshold", "min_degree"), [(0.5, 1), (0.8, 3), (1, 1)])

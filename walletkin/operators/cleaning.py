@@ -17,6 +17,10 @@ from walletkin.workspace import local_table, materialize, row_count
 
 # A table of addresses with up to this many rows is within Spark's default broadcast size as a whole.
 SMALL_TABLE_ROWS = 100_000
+# With more contracts than this, even the top few percent of them may not be.
+MANY_CONTRACTS = 1_000_000
+_MAX_LARGEST_HUBS = 10_000
+_MAX_HUB_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -81,7 +85,7 @@ class Screening:
     """Stored edges with everything that was measured on them to apply a set of rules.
 
     ``hubs`` lists the contracts above the popularity cut. Removing those few beats keeping the many
-    allowed ones: while the list fits a broadcast, the hubs' edges go in the scan and are never shuffled.
+    allowed ones, because a list that fits a broadcast drops edges in the scan, before any shuffle.
     """
 
     edges: DataFrame
@@ -95,6 +99,10 @@ class Screening:
     def popularity(self) -> DataFrame:
         return self.contracts.select("to_address", "n_wallets")
 
+    @property
+    def _has_many_hubs(self) -> bool:
+        return self.popularity_threshold is not None and row_count(self.contracts) > MANY_CONTRACTS
+
     def allowed_contracts(self) -> DataFrame:
         """The contracts within the popularity cut that are not blocked, with their popularity."""
         return self._allowed(self.popularity)
@@ -109,11 +117,21 @@ class Screening:
     def kept(self) -> DataFrame:
         """The edges that pass every rule, with all their columns."""
         light = drop_heavy_edges(drop_self_edges(self.edges), self.weight_threshold)
-        return drop_contracts(light, self.hubs.union(self.block_list))
+        if self._has_many_hubs:
+            light = drop_contracts(light, F.broadcast(self._largest_hubs()))
+        return drop_contracts(light, self.hubs.select("to_address").union(self.block_list))
+
+    def _largest_hubs(self) -> DataFrame:
+        """The hubs whose edges would skew a shuffle join, for when all hubs are too many to broadcast.
+
+        At most ``n`` contracts can each hold over one in ``n`` edges, so this is under 3 MB for any data.
+        """
+        is_large = F.col("n_wallets") > row_count(self.edges) / _MAX_LARGEST_HUBS
+        return self.hubs.where(is_large & (F.octet_length("to_address") <= _MAX_HUB_BYTES)).select("to_address")
 
     def flagged(self) -> DataFrame:
         """All edges with the flags ``too_heavy``, ``too_popular``, ``blocked`` and ``self_edge``."""
-        hubs = self.hubs.withColumn("too_popular", F.lit(True))
+        hubs = self.hubs.select("to_address", F.lit(True).alias("too_popular"))
         blocked = self.block_list.distinct().withColumn("blocked", F.lit(True))
         marked = self.edges.join(hubs, "to_address", "left").join(blocked, "to_address", "left")
         return marked.select(
@@ -130,10 +148,14 @@ class Screening:
 
     def vectors_of(self, cells: DataFrame) -> Vectors:
         """Vectors from some of the kept edges, which have the same bounds as all of them."""
-        return build_vectors(cells, row_count(self.edges), self.popularity_threshold)
+        return build_vectors(self._reusable(cells), row_count(self.edges), self.popularity_threshold)
 
     def numbered_vectors(self) -> NumberedVectors:
-        return build_numbered_vectors(incidence(self.kept()))
+        return build_numbered_vectors(self._reusable(incidence(self.kept())))
+
+    def _reusable(self, cells: DataFrame) -> DataFrame:
+        """Vectors read their cells twice, which is cheaper than storing them unless cleaning shuffles."""
+        return materialize(cells) if self._has_many_hubs else cells
 
 
 def screen(edges: DataFrame, rules: CleaningRules) -> Screening:
@@ -145,7 +167,7 @@ def screen(edges: DataFrame, rules: CleaningRules) -> Screening:
     contracts, popularity_threshold = materialize_with_percentile(
         contract_popularity(edges, has_passing_edge=F.bool_or(passes)), "n_wallets", rules.popularity_percentile or None
     )
-    hubs = outliers(contracts, "n_wallets", popularity_threshold).select("to_address")
+    hubs = outliers(contracts, "n_wallets", popularity_threshold)
     block_list = rules.block_list(edges.sparkSession)
     return Screening(edges, contracts, hubs, block_list, weight_threshold, popularity_threshold)
 

@@ -21,28 +21,11 @@ def recommend(screening: Screening, k: int) -> DataFrame:
     score is the sum of the ties from its own contracts. Wallet pairs are never formed.
     """
     vectors = screening.numbered_vectors()
-    giants = find_giants(vectors)
-    uses = vectors.with_rows(giants.left_out_of(vectors.rows).drop("popularity")).co_uses()
-    ties = uses.where(F.col("contract_1") != F.col("contract_2")).groupBy("contract_1", "contract_2")
-    ties = materialize(ties.agg(F.sum(1 / F.sqrt("degree")).alias("tie")))
-    own = vectors.rows.select("wallet", "degree", F.col("contract").alias("contract_1"))
-    votes = tiled_join(own, ties, ["contract_1"]).select(
-        "wallet", F.col("contract_2").alias("contract"), (F.col("tie") / F.sqrt("degree")).alias("score")
-    )
-
+    giants, known = find_giants(vectors), ruled_out(screening, vectors)
     # A veto is a vote that no others can outweigh, which saves joining the scores to the edges.
-    known = ruled_out(screening, vectors)
-    votes = votes.union(known.select(*_CELL, F.lit(float("-inf"))))
-    if giants:
-        closeness = _closeness_to_giants(vectors, giants)
-        votes = votes.union(_reached_through_giants(closeness, giants, known, k).select(*_CELL, F.lit(0.0)))
-    scores = votes.groupBy(*_CELL).agg(F.sum("score").alias("score")).where(F.col("score") >= 0)
-    if giants:
-        from_giants = sum(bit * F.col("closeness")[place] for place, bit in enumerate(giants.bits()))
-        scores = giants.with_bits(scores).join(closeness, "wallet", "left")
-        scores = scores.select(*_CELL, (F.col("score") + F.coalesce(from_giants, F.lit(0.0))).alias("score"))
-
-    best = top_per_group(scores.where(F.col("score") > 0), ["wallet"], best_first("score", "contract"), k)
+    votes = _votes(vectors, giants).union(known.select(*_CELL, F.lit(float("-inf"))))
+    scores = _tally_with_giants(votes, vectors, giants, known, k) if giants else _tally(votes)
+    best = top_per_group(scores.where("score > 0"), ["wallet"], best_first("score", "contract"), k)
     return vectors.with_addresses(best.select(*_CELL, "rank_no", "score"), *_CELL)
 
 
@@ -52,6 +35,31 @@ def ruled_out(screening: Screening, vectors: NumberedVectors) -> DataFrame:
     return vectors.with_numbers(incidence(screening.edges).union(themselves))
 
 
+def _votes(vectors: NumberedVectors, giants: Giants) -> DataFrame:
+    """The parts of the scores that come from all wallets but the giants."""
+    uses = vectors.with_rows(giants.left_out_of(vectors.rows).drop("popularity")).co_uses()
+    ties = uses.where("contract_1 <> contract_2").groupBy("contract_1", "contract_2")
+    ties = materialize(ties.agg(F.expr("sum(1 / sqrt(degree)) AS tie")))
+    own = vectors.rows.selectExpr("wallet", "degree", "contract AS contract_1")
+    reached = tiled_join(own, ties, ["contract_1"])
+    return reached.selectExpr("wallet", "contract_2 AS contract", "tie / sqrt(degree) AS score")
+
+
+def _tally(votes: DataFrame) -> DataFrame:
+    return votes.groupBy(*_CELL).agg(F.sum("score").alias("score"))
+
+
+def _tally_with_giants(
+    votes: DataFrame, vectors: NumberedVectors, giants: Giants, known: DataFrame, k: int
+) -> DataFrame:
+    """Add to each score the wallet's similarity to the giants that use the contract."""
+    closeness = _closeness_to_giants(vectors, giants)
+    unvoted = _reached_through_giants(closeness, giants, known, k).select(*_CELL, F.lit(0.0))
+    from_giants = sum(bit * F.col("closeness")[place] for place, bit in enumerate(giants.bits()))
+    scores = giants.with_bits(_tally(votes.union(unvoted))).join(closeness, "wallet", "left")
+    return scores.select(*_CELL, (F.col("score") + F.coalesce(from_giants, F.lit(0.0))).alias("score"))
+
+
 def _closeness_to_giants(vectors: NumberedVectors, giants: Giants) -> DataFrame:
     """The wallets that share a contract with a giant, with their similarity to each as an array."""
     cosines = [
