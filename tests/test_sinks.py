@@ -87,6 +87,17 @@ def test_a_token_is_applied_once(spark, root):
     assert numbers.read_added("batch-1").count() == 2
 
 
+@pytest.mark.parametrize(("partition_by", "n_files"), [(None, 1), ("side", 2)])
+def test_compaction_keeps_rows_and_tokens(spark, root, partition_by, n_files):
+    numbers = VersionedTable(spark, root, partition_by=partition_by)
+    rows = spark.range(4).selectExpr("id", "id % 2 AS side")
+    numbers.append(rows, "first")
+    numbers.append(rows, "second")
+    numbers.compact()
+    numbers.append(rows, "second")
+    assert (numbers.read().count(), len(numbers.read().inputFiles())) == (8, n_files)
+
+
 def test_only_a_full_replacement_may_change_the_columns(spark, root):
     numbers = VersionedTable(spark, root)
     numbers.replace(spark.range(2))

@@ -177,8 +177,8 @@ def clean(edges: DataFrame, rules: CleaningRules) -> DataFrame:
     return screen(edges, rules).kept()
 
 
-def clean_separately(edges: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataFrame:
-    """Clean each group of ``by``, such as a week, with thresholds of its own, all in one plan."""
+def separate_vectors(edges: DataFrame, by: Sequence[str], rules: CleaningRules) -> Vectors:
+    """The vectors of each group of ``by``, such as a week, cleaned with thresholds of its own."""
     edges = materialize(edges)
     popularity = materialize(contract_popularity(edges, by))
     thresholds = quantiles(_measures(edges, popularity, rules, by), [*by, "measure"])
@@ -189,7 +189,9 @@ def clean_separately(edges: DataFrame, by: Sequence[str], rules: CleaningRules)
     hubs = against(popularity, "popularity").where(exceeds("n_wallets", F.col("threshold")))
     light = against(drop_self_edges(edges), "weight").where(~exceeds("interactions_num", F.col("threshold")))
     kept = light.join(materialize(hubs.select(*by, "to_address")), [*by, "to_address"], "left_anti")
-    return drop_contracts(kept.select(*edges.columns), rules.block_list(edges.sparkSession))
+    cells = incidence(drop_contracts(kept, rules.block_list(edges.sparkSession)), by)
+    [max_popularity] = thresholds.where("measure = 'popularity'").agg(F.max("threshold")).first()
+    return build_vectors(cells, row_count(edges), max_popularity, scope=by)
 
 
 def overactive_wallets(edges: DataFrame, percent: float) -> DataFrame:

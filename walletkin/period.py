@@ -1,10 +1,11 @@
-"""A run of whole days."""
+"""Whole days and runs of them."""
 
 import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -34,3 +35,8 @@ class Period:
     def holds(self, day: Column) -> Column:
         """Whether a date is inside. A null date is outside; the test can be pushed into a scan."""
         return day.isNotNull() & day.between(self.first_day, self.last_day)
+
+
+def distinct_days(rows: DataFrame, column: str) -> list[date]:
+    """The days that occur in a date column, in order. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])

@@ -1,23 +1,11 @@
 """A transaction store with one folder per day, and the two jobs that fill it."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, with_both_addresses
-from walletkin.sinks.versioned import VersionedTable
-
-
-def distinct_days(rows: DataFrame, column: str) -> Sequence[date]:
-    """The days that occur in a date column, in order. The calendar bounds their number."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
-
-
-def clustered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together for few, full files; AQE splits the large ones again."""
-    return rows.hint("rebalance", F.col(column))
+from walletkin.period import distinct_days
+from walletkin.sinks.versioned import VersionedTable, clustered_by
 
 
 class DailyStore:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from walletkin.functions.aggregates import total
 from walletkin.functions.times import midnight
 from walletkin.operators.edges import EDGE_KEY, in_period, roll_up
-from walletkin.period import Period
-from walletkin.plans.daily_store import distinct_days
+from walletkin.period import Period, distinct_days
 from walletkin.sinks.merged import MergedTable
 from walletkin.workspace import materialize
 

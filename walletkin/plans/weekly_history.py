@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletkin.operators.cleaning import CleaningRules, clean_separately
+from walletkin.operators.cleaning import CleaningRules, separate_vectors
 from walletkin.operators.edges import roll_up
 from walletkin.operators.similarity import PAIR_KEY, cosine_pairs
-from walletkin.operators.vectors import build_vectors, incidence
 from walletkin.sinks.versioned import VersionedTable
 from walletkin.workspace import materialize_measured, scratch_scope
 
@@ -21,8 +20,7 @@ def backfill_weeks(transactions: DataFrame, rules: CleaningRules, root: str) ->
     history = VersionedTable(transactions.sparkSession, root, partition_by="week")
     with scratch_scope(transactions.sparkSession):
         edges, covered = materialize_measured(roll_up(weekly, ["week"]), weeks=F.collect_set("week"))
-        kept = clean_separately(edges, ["week"], rules)
-        vectors = build_vectors(incidence(kept, ["week"]), covered["rows"], scope=["week"])
+        vectors = separate_vectors(edges, ["week"], rules)
         history.replace_partitions(cosine_pairs(vectors), emptied=covered["weeks"])
     return history
 

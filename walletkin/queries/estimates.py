@@ -7,10 +7,9 @@ from walletkin.operators.cleaning import drop_self_edges
 from walletkin.operators.neighbours import neighbours_despite_hubs
 from walletkin.operators.threshold_join import probable_close_pairs
 from walletkin.operators.vectors import build_numbered_vectors, incidence
-from walletkin.plans.daily_store import clustered_by
 from walletkin.queries.edges import unblocked_edges
 from walletkin.queries.standard import PERIOD, all_edges, standard_screening
-from walletkin.sinks.versioned import VersionedTable
+from walletkin.sinks.versioned import VersionedTable, clustered_by
 from walletkin.sources.dataset import load
 from walletkin.workspace import materialize, scratch_path
 

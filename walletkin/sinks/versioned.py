@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from walletkin.filesystem import FileSystem
@@ -122,6 +123,10 @@ class VersionedTable:
 
         self._write(rows, token, {}, untouched)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small appends as few, full files. Committed tokens stay known."""
+        self.replace(clustered_by(self.read(), self._partition_by))
+
     def _write(self, rows: DataFrame, token: str | None, notes: dict, retained: Callable) -> None:
         if self.has(token):
             return
@@ -162,6 +167,11 @@ class VersionedTable:
         return commit
 
 
+def clustered_by(rows: DataFrame, column: str | None) -> DataFrame:
+    """Bring each partition's rows together for few, full files; AQE splits the large ones again."""
+    return rows.hint("rebalance", F.col(column)) if column else rows.hint("rebalance")
+
+
 def _partition_of(folder: str) -> str:
     return folder.rsplit("=", 1)[1]
 
