@@ -1,6 +1,6 @@
 """Short vectors whose dot products follow similarity, so that scores need not be stored per pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.workspace import materialize
@@ -19,8 +19,7 @@ def embed_wallets(cells: DataFrame, dimensions: int = 32, passes: int = 1) -> Da
     """
     cells = materialize(cells)
     axes = [f"x{place}" for place in range(dimensions)]
-    signs = [_random_sign("contract", place).alias(axis) for place, axis in enumerate(axes)]
-    wallets = _unit_sums(cells.select("wallet", *signs), "wallet", axes)
+    wallets = _unit_sums(_with_random_signs(cells, axes), "wallet", axes)
     for _ in range(passes):
         votes = [(F.col(axis) / F.sqrt("size")).alias(axis) for axis in axes]
         contracts = _unit_sums(cells.join(materialize(wallets), "wallet").select("contract", *votes), "contract", axes)
@@ -28,14 +27,17 @@ def embed_wallets(cells: DataFrame, dimensions: int = 32, passes: int = 1) -> Da
     return wallets.select("wallet", F.array(*axes).cast("array<double>").alias("embedding"))
 
 
-def _random_sign(key: str, place: int) -> Column:
-    word, bit = divmod(place, _HASH_BITS)
-    return F.expr(f"getbit(xxhash64({word}, {key}), {bit}) * 2 - 1")
+def _with_random_signs(cells: DataFrame, axes: list[str]) -> DataFrame:
+    """Add -1 or 1 for each axis, from one bit each of the contract's hashes."""
+    places = [divmod(place, _HASH_BITS) for place in range(len(axes))]
+    hashed = cells.withColumns({f"hash_{word}": F.xxhash64(F.lit(word), "contract") for word, bit in places if not bit})
+    signs = [f"if(getbit(hash_{word}, {bit}) = 1, 1D, -1D) AS {axis}" for axis, (word, bit) in zip(axes, places)]
+    return hashed.selectExpr("wallet", *signs)
 
 
 def _unit_sums(rows: DataFrame, key: str, axes: list[str]) -> DataFrame:
     """Per key, its number of rows as ``size`` and the direction of their sum; any direction if that is 0."""
-    totals = [F.expr(f"double(sum({axis})) AS {axis}") for axis in axes]
+    totals = [F.expr(f"sum({axis}) AS {axis}") for axis in axes]
     sums = rows.groupBy(key).agg(F.count("*").alias("size"), *totals)
     length = F.expr("nullif(sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + "), 0)")
     directions = [f"float(coalesce({axis} / length, sqrt(1 / {len(axes)}))) AS {axis}" for axis in axes]
