@@ -13,4 +13,5 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as name."""
     return [column.alias(name) for name, column in columns.items()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def midnight(day: date) -> Column:
+    """The start of ``day`` as a timestamp without a zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
@@ -15,6 +16,7 @@ def to_micros(length: timedelta) -> int:
 
 
 def epoch_micros(moment: Column) -> Column:
+    """The microseconds from the start of 1970 to ``moment``."""
     return F.timestamp_diff("MICROSECOND", midnight(date(1970, 1, 1)), moment)
 
 

@@ -27,6 +27,7 @@ class BotModel:
     weights: dict[str, float]
 
     def score(self) -> Column:
+        """The chance of being a bot, for a table of ``activity_features``."""
         margin = sum((self.weights[name] * F.log1p(name) for name in FEATURES), F.lit(self.weights[_INTERCEPT]))
         return 1 / (1 + F.exp(-margin))
 

@@ -43,6 +43,7 @@ class CleaningRules:
             raise TypeError("blocked takes a collection of addresses, not one string")
 
     def block_list(self, spark: SparkSession) -> DataFrame:
+        """The non-null blocked addresses as a table with the column ``to_address``."""
         if isinstance(self.blocked, DataFrame):
             return self.blocked.select("to_address").dropna()
         entries = [(address,) for address in self.blocked or () if address is not None]
@@ -73,10 +74,12 @@ def drop_heavy_edges(edges: DataFrame, threshold: float | None) -> DataFrame:
 
 
 def drop_contracts(edges: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The edges whose ``to_address`` is not in ``contracts``."""
     return edges.join(contracts, "to_address", "left_anti").select(*edges.columns)
 
 
 def keep_contracts(edges: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The edges whose ``to_address`` is in ``contracts``."""
     return edges.join(contracts, "to_address", "left_semi").select(*edges.columns)
 
 
@@ -97,6 +100,7 @@ class Screening:
 
     @property
     def popularity(self) -> DataFrame:
+        """Every contract's ``n_wallets`` before cleaning."""
         return self.contracts.select("to_address", "n_wallets")
 
     @property
@@ -151,6 +155,7 @@ class Screening:
         return build_vectors(self._reusable(cells), row_count(self.edges), self.popularity_threshold)
 
     def numbered_vectors(self) -> NumberedVectors:
+        """As ``vectors``, with integers for addresses, for jobs that shuffle them many times."""
         return build_numbered_vectors(self._reusable(incidence(self.kept())))
 
     def _reusable(self, cells: DataFrame) -> DataFrame:

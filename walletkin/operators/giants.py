@@ -26,6 +26,7 @@ class Giants:
         return bool(self.degrees)
 
     def left_out_of(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other wallets."""
         return rows.where(~F.col("wallet").isin(list(self.degrees))) if self else rows
 
     def with_bits(self, rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ MAX_SET_SIZE = 512
 
 
 def is_wide(degree: Column | str = "degree") -> Column:
+    """Whether a wallet has too many contracts to gather them into an array."""
     return (F.col(degree) if isinstance(degree, str) else degree) > MAX_SET_SIZE
 
 
@@ -56,6 +57,7 @@ class Vectors:
         return replace(self, rows=rows)
 
     def restricted_to(self, wallets: DataFrame) -> Self:
+        """The vectors of the wallets in a table that holds each ``wallet`` once."""
         return self.with_rows(self.rows.join(wallets, "wallet", "left_semi"))
 
     def sets(self, order: Column | None = None) -> DataFrame:

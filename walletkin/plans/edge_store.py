@@ -77,6 +77,7 @@ class EdgeWindow:
         return edges.groupBy(*EDGE_KEY).agg(*sums).where(F.col("n_rows") > 0)
 
     def build(self, transactions: DataFrame, period: Period) -> None:
+        """Start over from the edges of ``period``."""
         edges = roll_up(in_period(transactions, period), n_rows=F.count("*"))
         self.table.replace(edges, **self._position(transactions, period))
 

@@ -30,6 +30,7 @@ class IngestedExports:
             self.transactions.replace(good)
 
     def append(self, lines: DataFrame, token: str) -> None:
+        """Add the lines of further objects, once per ``token``."""
         with scratch_scope(lines.sparkSession):
             good, bad = _sort_lines(lines)
             self.quarantine.append(bad, token)

@@ -19,14 +19,17 @@ FIRST_TEST_DAY = date(2022, 12, 1)
 
 
 def standard_rules(spark: SparkSession, data_dir: str) -> CleaningRules:
+    """Both cuts at the 99th percentile, and the folder's block-list."""
     return CleaningRules(PERCENTILE, PERCENTILE, load(spark, data_dir, "blocked_contracts"))
 
 
 def all_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges of all dates, uncleaned."""
     return roll_up(load(spark, data_dir, "tx_daily"))
 
 
 def standard_screening(spark: SparkSession, data_dir: str) -> Screening:
+    """All edges, measured for the standard rules."""
     return screen(all_edges(spark, data_dir), standard_rules(spark, data_dir))
 
 

@@ -13,6 +13,8 @@ SCORE_COLUMNS = ["wallet_1", "wallet_2", "similarity"]
 
 
 class Target(Protocol):
+    """What a job needs from the place that it publishes to."""
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content; raise if that fails."""
 
@@ -33,6 +35,7 @@ class DocumentCollection:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "DocumentCollection":
+        """A collection kept as JSON files, one document per line."""
         return cls(VersionedTable(spark, root, JSON))
 
     def replace(self, rows: DataFrame) -> None:
@@ -64,6 +67,7 @@ class ScoreLines:
         return fields.select(first, second, score.cast("double")).toDF(*SCORE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
+        """The pairs that were set aside."""
         pair = F.from_json("value", "wallet_1 string, wallet_2 string, similarity double")
         return self.files.read(["quarantine"]).select(pair.alias("pair")).select("pair.*")
 

@@ -26,6 +26,8 @@ from walletkin.sources.csv_files import CSV_CHECKS, CSV_DIALECT
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark file format with the options that serve both writing and reading it."""
+
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -76,6 +78,7 @@ class VersionedTable:
         return self.commit() is not None
 
     def has(self, token: str | None) -> bool:
+        """Whether a write with ``token`` was committed."""
         return token is not None and self.commit(token) is not None
 
     def notes(self) -> dict:
