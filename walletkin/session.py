@@ -8,8 +8,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a skewed join even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The iterative jobs repeat more generated code than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs a dozen calls into the JVM for every column operation.

@@ -29,6 +29,11 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# Splits a skewed join even where the next step then needs a shuffle of its own.
+_SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Frees the shuffle files of a step as soon as its result is stored.
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
@@ -87,17 +92,38 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_measured(frame: DataFrame, **measures: Column | str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and take aggregates of it, given as columns or SQL, in the same pass."""
     spark, observation = frame.sparkSession, Observation()
+    # The plans that callers run later rely on this too, so it stays on unless the session's owner turned it off.
+    _switch_on(spark, _SPLIT_SKEW_SETTING)
     named = [
         (F.expr(measure) if isinstance(measure, str) else measure).alias(name)
         for name, measure in {"rows": "count(*)", **measures}.items()
     ]
     path = scratch_path(spark, "table")
-    frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(path)
+    with _freeing_shuffles(spark):
+        frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(path)
     stored, measured = spark.read.schema(frame.schema).parquet(path), observation.get
     _row_counts[stored] = measured["rows"]
     return stored, measured
 
 
+def _switch_on(spark: SparkSession, setting: str) -> bool:
+    """Enable a setting that has no value yet, and say whether that happened."""
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, "true")
+    return is_unset
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    switched = _switch_on(spark, _FREE_SHUFFLES_SETTING)
+    try:
+        yield
+    finally:
+        if switched:
+            spark.conf.unset(_FREE_SHUFFLES_SETTING)
+
+
 def row_count(stored: DataFrame) -> int:
     """The number of rows of a materialized table, which costs no job."""
     return _row_counts[stored]
