@@ -4,6 +4,8 @@ They go through Hadoop, so they work on every location that the session can read
 same credentials.
 """
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,12 @@ class FileSystem:
         """The path from the file system's root, without scheme or authority."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri_for_tasks(self, path: str) -> str:
+        """The URI by which Arrow's file systems, which Python code in a task uses, find ``path``."""
+        uri = self._hadoop.getUri()
+        scheme = "s3" if uri.getScheme() == "s3a" else uri.getScheme()
+        return f"{scheme}://{uri.getAuthority() or ''}{quote(self.absolute_path(path))}"
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -36,10 +44,6 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def has_subfolders(self, path: str) -> bool:
-        """Answers without fetching the entries, which in a leaf folder may be very many."""
-        return self._hadoop.getContentSummary(self._path(path)).getDirectoryCount() > 1
-
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -74,6 +78,12 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(path))
         self._created.add(path)
 
+    def discard_from_scratch(self, path: str) -> None:
+        """Remove one entry of a folder that this object made with ``create_scratch``."""
+        if path.rpartition("/")[0] not in self._created:
+            raise ValueError(f"{path} is not in a scratch folder of this run")
+        self._hadoop.delete(self._path(path), True)
+
     def discard_scratch(self) -> None:
         """Remove the folders that this object made with ``create_scratch``, and nothing else."""
         while self._created:

@@ -1,8 +1,8 @@
 """Helpers for aggregations."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def summed_by(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that leaves one row per ``key``, with the total of every other column."""
+    return lambda rows: rows.groupBy(*key).agg(*[total(name).alias(name) for name in rows.columns if name not in key])
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key as name."""
     return [column.alias(name) for name, column in columns.items()]

@@ -19,6 +19,8 @@ TILE_ROWS = 1024
 ROWS_PER_TASK = 4_000_000
 MIN_ROWS_PER_TASK = 100_000
 MAX_TASKS = 200_000
+# The most keys that are fetched in order to be pushed into a scan.
+MAX_PUSHED_KEYS = 200
 
 
 def fits_one_task(n_rows: float | None) -> bool:
@@ -43,6 +45,17 @@ def distinct_keys(rows: DataFrame, *key: str) -> DataFrame:
     return materialize(rows.select(*key).distinct())
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match a table from ``distinct_keys``.
+
+    A few keys also become a filter on their first column, with which a scan of files that are
+    sorted by that column skips nearly everything.
+    """
+    if row_count(keys) <= MAX_PUSHED_KEYS:
+        rows = rows.where(F.col(keys.columns[0]).isin(list({key[0] for key in keys.collect()} - {None})))
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], joined_rows: float) -> DataFrame:
     """An inner join without hot keys, in enough tasks to read or write ``joined_rows`` rows."""
     busy_cores = min(left.sparkSession.sparkContext.defaultParallelism, joined_rows / MIN_ROWS_PER_TASK)

@@ -40,6 +40,17 @@ def percentile(frame: DataFrame, column: str, percent: float) -> float | None:
     return _quantiles_by_group(values, []).get(())
 
 
+def percentile_of_counts(counts: DataFrame, percent: float | None) -> float | None:
+    """The ``percentile`` of few distinct values, each ``value`` occurring ``n`` times; none for ``None``."""
+    check_percentile(percent)
+    if percent is None:
+        return None
+    position = f"(sum(n) OVER () - 1) * {percent / 100}D AS position"
+    placed = counts.selectExpr("double(value) AS value", "n", "sum(n) OVER (ORDER BY value) - n AS start", position)
+    around = sorted(placed.where("start <= ceil(position) AND floor(position) < start + n").collect())
+    return _between(around[0].value, around[-1].value, around[0].position) if around else None
+
+
 def materialize_with_percentile(frame: DataFrame, column: str, percent: float | None) -> tuple[DataFrame, float | None]:
     """Store ``frame`` and find a column's ``percentile``, usually in the same pass; none for ``None``.
 
@@ -102,7 +113,12 @@ def _interpolate(values: DataFrame, keys: Sequence[str], lower: Row, upper: Row)
     if share == 0:
         return low
     high = float(_value_at(values, keys, upper, below + 1 - upper.start))
-    return low + (high - low) * share
+    return _between(low, high, lower.position)
+
+
+def _between(low: float, high: float, position: float) -> float:
+    """Interpolate with the same operations as Spark's ``percentile``, so that every path gives the same bits."""
+    return low if low == high else (math.ceil(position) - position) * low + (position - math.floor(position)) * high
 
 
 def _value_at(values: DataFrame, keys: Sequence[str], bucket: Row, offset: int):

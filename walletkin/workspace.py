@@ -34,9 +34,10 @@ _SPLIT_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 # Frees the shuffle files of a step as soon as its result is stored.
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_application_scratch: dict[str, str] = {}
-_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+_application_scratch: dict[str, tuple[FileSystem, str]] = {}
+_scoped_scratch: ContextVar[tuple[FileSystem, str] | None] = ContextVar("scoped_scratch", default=None)
 _row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+_owners: weakref.WeakKeyDictionary[DataFrame, tuple[FileSystem, str]] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,8 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="walletkin-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _new_scratch(spark: SparkSession) -> tuple[FileSystem, str]:
@@ -60,13 +60,16 @@ def _new_scratch(spark: SparkSession) -> tuple[FileSystem, str]:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = _scoped_scratch.get()
-    if folder is None:
-        application = spark.sparkContext.applicationId
-        if application not in _application_scratch:
-            _, _application_scratch[application] = _new_scratch(spark)
-        folder = _application_scratch[application]
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_current_scratch(spark)[1]}/{label}-{uuid.uuid4().hex}"
+
+
+def _current_scratch(spark: SparkSession) -> tuple[FileSystem, str]:
+    if (scoped := _scoped_scratch.get()) is not None:
+        return scoped
+    application = spark.sparkContext.applicationId
+    if application not in _application_scratch:
+        _application_scratch.setdefault(application, _new_scratch(spark))
+    return _application_scratch[application]
 
 
 @contextmanager
@@ -76,7 +79,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     For work that writes its result somewhere else, such as a job or one batch of a stream.
     """
     files, folder = _new_scratch(spark)
-    outer = _scoped_scratch.set(folder)
+    outer = _scoped_scratch.set((files, folder))
     try:
         yield
     finally:
@@ -103,9 +106,17 @@ def materialize_measured(frame: DataFrame, **measures: Column | str) -> tuple[Da
         frame.observe(observation, *named).write.options(**_WRITE_OPTIONS).parquet(path)
     stored, measured = spark.read.schema(frame.schema).parquet(path), observation.get
     _row_counts[stored] = measured["rows"]
+    _owners[stored] = _current_scratch(spark)[0], path
     return stored, measured
 
 
+def release(*stored: DataFrame) -> None:
+    """Remove materialized tables that nothing reads any more, such as the finished passes of a loop."""
+    for table in stored:
+        files, path = _owners.pop(table)
+        files.discard_from_scratch(path)
+
+
 def _switch_on(spark: SparkSession, setting: str) -> bool:
     """Enable a setting that has no value yet, and say whether that happened."""
     is_unset = spark.conf.get(setting, None) is None
