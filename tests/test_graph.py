@@ -135,19 +135,18 @@ def test_no_known_source_reaches_nothing(table, cells):
 
 
 @pytest.mark.parametrize("depth", [2, 3])
-def test_unsieved_recursion_is_exact(cells, depth):
+def test_the_recursion_is_exact(cells, depth):
     vectors = build_numbered_vectors(cells(SETS))
-    scores = vectors.with_addresses(recursive_scores(vectors, depth, 0.8, precision=0), "wallet_1", "wallet_2")
+    scores = vectors.with_addresses(recursive_scores(vectors, depth, 0.8), "wallet_1", "wallet_2")
     assert_same_rows(scores, [(u, v, float(s)) for (u, v), s in true_recursive_scores(SETS, depth).items() if u < v])
 
 
-def test_indirect_neighbours_share_nothing_and_are_nearly_the_best(spark, odd_dir):
+def test_every_wallet_gets_its_true_best_indirect_neighbours(spark, odd_dir):
     sets = brute_force.kept_sets(odd_dir)
-    exact = {(u, v): score for (u, v), score in true_recursive_scores(sets, 3).items() if not sets[u] & sets[v]}
-    found = rows_of(graph.indirect_similarity(spark, odd_dir))
-    assert all(0 < score <= exact[u, v] + 1e-12 for u, v, _, score in found)
-    ideal = sum(sum(sorted(exact[u, v] for v in others)[-10:]) for u, others in brute_force.group(exact).items())
-    assert sum(exact[u, v] for u, v, _, _ in found) >= 0.9 * ideal
+    exact = {(u, v): float(s) for (u, v), s in true_recursive_scores(sets, 3).items() if not sets[u] & sets[v]}
+    best = {u: brute_force.best({v: exact[u, v] for v in others}, 10) for u, others in brute_force.group(exact).items()}
+    expected = [(wallet, *row) for wallet, rows in best.items() for row in rows]
+    assert_same_rows(graph.indirect_similarity(spark, odd_dir), expected)
 
 
 def test_scripts_are_flagged_but_fans_of_the_same_contracts_are_not(table):

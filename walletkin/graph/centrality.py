@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from walletkin.operators.groups import with_group_values
 from walletkin.operators.joins import fits_one_task
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import materialize, materialize_measured, release
 
-_PASSES_PER_JOB = 3
+_PASSES_PER_TEST = 3
 _FIXED = ["wallet", "contract", "degree", "strength"]
 
 
@@ -34,7 +34,7 @@ def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float
     start = f"1 - {damping}D + {damping}D * strength / {mean_strength or 1}D"
     rows = rows.selectExpr(*_FIXED, f"{start} AS value", f"{start} AS previous")
     # Passes are chained in one job only if each reads its input once.
-    passes_per_job = _PASSES_PER_JOB if fits_one_task(max(vectors.max_degree, vectors.max_popularity)) else 1
+    can_chain, stored = fits_one_task(max(vectors.max_degree, vectors.max_popularity)), []
     for done, momentum in enumerate(_chebyshev_weights(damping), start=1):
         target = f"(1 - {damping}D + {damping}D * received)"
         rows = _times_similarity(rows, "value / strength", vectors).selectExpr(
@@ -43,9 +43,12 @@ def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float
             "value AS previous",
             f"{target} AS centrality",
         )
-        if done % passes_per_job == 0:
+        is_tested = done % _PASSES_PER_TEST == 0
+        if is_tested or not can_chain:
             rows, measured = materialize_measured(rows, residual="coalesce(max(abs(centrality - previous)), 0)")
-            if measured["residual"] <= tolerance * (1 - damping):
+            release(*stored)
+            stored = [rows]
+            if is_tested and measured["residual"] <= tolerance * (1 - damping):
                 values = rows.groupBy("wallet").agg(F.max("centrality").alias("centrality"))
                 return vectors.with_addresses(values, "wallet")
 

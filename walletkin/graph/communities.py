@@ -9,12 +9,12 @@ from walletkin.graph.components import name_groups
 from walletkin.operators.joins import as_lookup
 from walletkin.operators.similarity import both_ways, cosine_pairs
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured, row_count
+from walletkin.workspace import materialize, materialize_measured, release, row_count
 
 logger = logging.getLogger(__name__)
 
 
-def find_communities(vectors: NumberedVectors, min_gain: float = 0.02, max_passes: int = 20) -> DataFrame:
+def find_communities(vectors: NumberedVectors, min_gain: float = 0.001) -> DataFrame:
     """Each linked wallet with its ``community_id`` and ``community_size``.
 
     Wallets start in the community of their most popular contract. In each pass all of them move to
@@ -22,15 +22,19 @@ def find_communities(vectors: NumberedVectors, min_gain: float = 0.02, max_passe
     Louvain method (Blondel et al., 2008), until a pass gains less than ``min_gain``. Labels travel
     only along links, so no community spans disconnected wallets.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive, or the passes might never end")
     links, graph = materialize_measured(both_ways(cosine_pairs(vectors)), weight=F.sum("similarity"))
     strengths = links.groupBy(F.col("wallet_1").alias("wallet")).agg(F.sum("similarity").alias("strength"))
     seeds = vectors.rows.groupBy("wallet").agg(F.max(F.struct("popularity", "contract"))["contract"].alias("label"))
     best = members = materialize(strengths.join(seeds, "wallet"))
     best_modularity = float("-inf")
-    for _ in range(max_passes if graph["rows"] else 0):
+    while graph["rows"]:
         moved, before = materialize_measured(_move(links, members, graph["weight"]), modularity=F.sum("old_share"))
         gain = before["modularity"] - best_modularity
         if gain > 0:
+            if best is not members:
+                release(best)
             best, best_modularity = members, before["modularity"]
         if gain < min_gain:
             break

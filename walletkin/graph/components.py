@@ -8,7 +8,7 @@ from walletkin.operators.joins import as_side
 from walletkin.operators.similarity import PAIR_KEY, both_ways
 from walletkin.operators.threshold_join import strong_links
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, row_count
+from walletkin.workspace import materialize, release, row_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         between = ends.where("leader_1 <> leader_2").selectExpr(
             "least(leader_1, leader_2) AS wallet_1", "greatest(leader_1, leader_2) AS wallet_2"
         )
-        links = materialize(between.distinct())
+        earlier, links = links, materialize(between.distinct())
+        release(earlier)
     for leaders in reversed(contractions):
         followed = leaders.join(labels.withColumnRenamed("wallet", "leader"), "leader", "left")
         labels = followed.select("wallet", F.coalesce("label", "leader").alias("label"))

@@ -1,9 +1,10 @@
 """The dense core of the wallet-contract graph."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from walletkin.operators.vectors import build_numbered_vectors, node_sizes
-from walletkin.workspace import materialize, row_count
+from walletkin.operators.vectors import build_numbered_vectors
+from walletkin.workspace import materialize, release, row_count
 
 _SIDES = {"from_address": "wallet", "to_address": "contract"}
 
@@ -11,18 +12,27 @@ _SIDES = {"from_address": "wallet", "to_address": "contract"}
 def dense_core(edges: DataFrame, min_contracts: int, min_wallets: int) -> DataFrame:
     """The largest subset of edges in which all wallets and all contracts have enough of them.
 
-    Removing a weak node can weaken its neighbours, so passes repeat until none is found. The edges
-    are stored once, as pairs of integers; a pass writes only the list of removed nodes.
+    Removing a weak node can weaken its neighbours, so passes repeat until none is found. Each node
+    keeps the number of edges it can ``spare``, and a pass subtracts only those of the nodes just
+    removed. The edges are stored again whenever half the nodes have gone.
     """
     vectors = build_numbered_vectors(edges.withColumnsRenamed(_SIDES))
-    is_weak = f"size < if(is_wallet, {min_contracts:d}, {min_wallets:d})"
-    removed, n_removed = vectors.nodes.where(is_weak).select("node"), None
-    while True:
-        remaining = vectors.rows
-        for side in _SIDES.values():
-            remaining = remaining.join(removed.toDF(side), side, "left_anti")
-        removed = materialize(node_sizes(remaining, "node").where(is_weak).select("node").union(removed))
-        if row_count(removed) == n_removed:
-            core = vectors.with_addresses(remaining, *_SIDES.values())
-            return core.select(*[_SIDES.get(name, name) for name in edges.columns]).toDF(*edges.columns)
-        n_removed = row_count(removed)
+    spare = f"size - if(is_wallet, {min_contracts:d}, {min_wallets:d}) AS spare"
+    cells, nodes = vectors.rows, materialize(vectors.nodes.selectExpr("node", spare))
+    n_covered = row_count(nodes)
+    while row_count(weak := materialize(nodes.where("spare < 0").select("node"))):
+        ends = cells.selectExpr("stack(2, wallet, contract, contract, wallet) AS (node, other)")
+        losses = ends.join(weak, "node", "left_semi").groupBy(F.col("other").alias("node")).count()
+        reduced = nodes.where("spare >= 0").join(losses, "node", "left")
+        earlier, nodes = nodes, materialize(reduced.selectExpr("node", "spare - coalesce(count, 0) AS spare"))
+        release(earlier, weak)
+        if 2 * row_count(nodes) < n_covered:
+            cells, n_covered = materialize(_between(cells, nodes)), row_count(nodes)
+    core = vectors.with_addresses(_between(cells, nodes), *_SIDES.values())
+    return core.select(*[_SIDES.get(name, name) for name in edges.columns]).toDF(*edges.columns)
+
+
+def _between(cells: DataFrame, nodes: DataFrame) -> DataFrame:
+    for side in _SIDES.values():
+        cells = cells.join(nodes.select(F.col("node").alias(side)), side, "left_semi")
+    return cells

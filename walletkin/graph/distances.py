@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from walletkin.operators.similarity import both_ways
 from walletkin.operators.threshold_join import strong_links
 from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, row_count
+from walletkin.workspace import materialize, release, row_count
 
 _MAX_UNIONS = 32
 
@@ -16,14 +16,21 @@ def hops_from(sources: DataFrame, vectors: NumberedVectors, threshold: float) ->
 
     Wallets are linked if their cosine reaches ``threshold``, and ``nearest`` is the smallest source
     at the least distance. It is a breadth-first search from all sources at once. Links are
-    undirected, so a new level need only be checked against the two before it.
+    undirected, so a new level need only be checked against the two before it. Whenever a quarter of
+    the remaining wallets has been reached, the links into them are dropped, so later levels read less.
     """
     links = materialize(both_ways(strong_links(vectors, threshold)))
     starts = vectors.wallets().join(sources.select("address").distinct(), "address", "left_semi")
     level = materialize(starts.selectExpr("wallet", "0 AS hops", "wallet AS nearest"))
     reached, previous, hops = level, level.limit(0), 0
+    n_unreached = n_covered = vectors.n_wallets
     while row_count(level):
         hops += 1
+        n_unreached -= row_count(level)
+        if 4 * n_unreached < 3 * n_covered:
+            earlier, n_covered = links, n_unreached
+            links = materialize(links.join(reached.selectExpr("wallet AS wallet_2"), "wallet_2", "left_anti"))
+            release(earlier)
         beyond = (
             links.join(level.withColumnRenamed("wallet", "wallet_1"), "wallet_1")
             .groupBy(F.col("wallet_2").alias("wallet"))

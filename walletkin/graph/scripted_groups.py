@@ -16,8 +16,6 @@ from walletkin.operators.timing import coinciding_pairs
 from walletkin.operators.vectors import Vectors, build_vectors, incidence
 from walletkin.workspace import materialize
 
-MIN_SHARED_CONTRACTS = 3
-MIN_CONTRACT_SIMILARITY = 0.6
 SAME_MOMENT = timedelta(seconds=60)
 # How much each kind of evidence, from 0 to 1, adds to a pair's suspicion. Shared contracts and
 # similar counts stay below the default threshold: a common interest needs common timing as well.
@@ -25,11 +23,17 @@ EVIDENCE_WEIGHTS = {"same_contracts": 0.3, "same_counts": 0.1, "same_days": 0.4,
 
 
 def scripted_groups(
-    transactions: DataFrame, feed: DataFrame, rules: CleaningRules, min_suspicion: float = 0.5, min_size: int = 3
+    transactions: DataFrame,
+    feed: DataFrame,
+    rules: CleaningRules,
+    min_suspicion: float = 0.5,
+    min_size: int = 3,
+    min_shared: int = 3,
+    min_similarity: float = 0.6,
 ) -> DataFrame:
     """Each flagged wallet with ``group_id``, ``group_size`` and the mean evidence of its links.
 
-    Only pairs that already share most of their contracts are examined further:
+    Pairs with ``min_shared`` contracts in common and a cosine of ``min_similarity`` are examined for:
 
     * ``same_contracts``: the cosine of their kept contracts;
     * ``same_counts``: how closely their transaction counts on the shared contracts agree;
@@ -39,14 +43,14 @@ def scripted_groups(
     Pairs whose weighted evidence reaches ``min_suspicion`` are linked, and links chain into groups.
     """
     vectors = _counted_vectors(screen(roll_up(transactions), rules))
-    candidates = materialize(_candidates(vectors))
+    candidates = materialize(_candidates(vectors, min_shared, min_similarity))
     suspects = vectors.restricted_to(distinct_keys(both_ways(candidates), "wallet_1").toDF("wallet"))
     dated = score_given_pairs(candidates, _day_vectors(transactions, suspects))
     dated = dated.withColumnRenamed("similarity", "same_days")
 
     live = drop_contracts(feed, rules.block_list(feed.sparkSession))
     together = coinciding_pairs(live, SAME_MOMENT, rules.popularity_percentile or 100)
-    same_moments = F.least(F.col("n_contracts") / MIN_SHARED_CONTRACTS, F.lit(1.0)).alias("same_moments")
+    same_moments = F.least(F.col("n_contracts") / min_shared, F.lit(1.0)).alias("same_moments")
     evidence = dated.join(together.select(*PAIR_KEY, same_moments), PAIR_KEY, "left").fillna(0.0)
 
     suspicion = sum(weight * F.col(name) for name, weight in EVIDENCE_WEIGHTS.items())
@@ -61,11 +65,11 @@ def _counted_vectors(screening: Screening) -> Vectors:
     return screening.vectors_of(incidence(counted, ["uses"])).stored()
 
 
-def _candidates(vectors: Vectors) -> DataFrame:
-    active = vectors.with_rows(vectors.rows.where(F.col("degree") >= MIN_SHARED_CONTRACTS))
+def _candidates(vectors: Vectors, min_shared: int, min_similarity: float) -> DataFrame:
+    active = vectors.with_rows(vectors.rows.where(F.col("degree") >= min_shared))
     agreement = F.avg(F.least("uses_1", "uses_2") / F.greatest("uses_1", "uses_2"))
-    pairs = overlaps(active, at_least=MIN_CONTRACT_SIMILARITY, same_counts=agreement)
-    pairs = pairs.where(F.col("n_common") >= MIN_SHARED_CONTRACTS)
+    pairs = overlaps(active, at_least=min_similarity, same_counts=agreement)
+    pairs = pairs.where(F.col("n_common") >= min_shared)
     return pairs.select(*PAIR_KEY, cosine().alias("same_contracts"), "same_counts")
 
 
