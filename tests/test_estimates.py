@@ -46,17 +46,16 @@ def test_pair_count(spark, folder):
     assert rows_of(estimates.approx_pair_count(spark, folder)) == [(wallets, work, pytest.approx(pairs, rel=0.02))]
 
 
-def test_similar_pairs_are_true_and_nearly_complete(spark, folder):
+def test_similar_pairs_are_true_and_complete(spark, folder):
     strong = "wallet_1 < wallet_2 AND 4 * n_common * n_common >= degree_1 * degree_2"
     true = {(u, v): s for u, v, s in exact(folder, f"SELECT wallet_1, wallet_2, similarity FROM pairs WHERE {strong}")}
     rows = rows_of(estimates.approx_similar_pairs(spark, folder))
     found = {(u, v): score for u, v, score in rows}
-    assert len(found) == len(rows) >= 0.95 * len(true)
-    assert found == pytest.approx({pair: true[pair] for pair in found})
-    assert all(pair in found for pair, score in true.items() if score > 1 - 1e-9)
+    assert len(found) == len(rows) == len(true)
+    assert found == pytest.approx(true)
 
 
-def test_neighbours_with_hubs_are_nearly_the_best(spark, folder):
+def test_neighbours_with_hubs_are_the_best(spark, folder):
     uncut = exact(folder, "SELECT from_address, to_address FROM flagged WHERE NOT (blocked OR self_edge)")
     sets = brute_force.group(uncut)
     users, ratios = brute_force.transpose(sets), []
@@ -68,5 +67,4 @@ def test_neighbours_with_hubs_are_nearly_the_best(spark, folder):
         assert len(given) == min(10, len(others))
         assert given == pytest.approx({other: true[other] for other in given})
         ratios += [sum(given.values()) / sum(sorted(true.values())[-10:])] if others else []
-    assert np.mean(ratios) >= 0.99
-    assert np.percentile(ratios, 1) >= 0.9
+    assert np.allclose(ratios, 1)

@@ -1,5 +1,6 @@
 """The similarity operators against brute force, on the paths for small and for huge, skewed data."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -17,8 +18,8 @@ from walletkin.operators.incremental import score_changes
 from walletkin.operators.lookups import lookalikes, score_given_pairs
 from walletkin.operators.recommendations import recommend
 from walletkin.operators.reports import score_histogram
-from walletkin.operators.threshold_join import close_pairs, probable_close_pairs
-from walletkin.operators.vectors import build_vectors
+from walletkin.operators.threshold_join import close_pairs
+from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 
 USED = brute_force.skewed_sets()
 # Cleaning always removes self-edges.
@@ -86,14 +87,9 @@ def test_prefix_filter_misses_no_pair(screening, threshold, min_degree):
     assert_same_rows(close_pairs(screening.numbered_vectors(), threshold, min_degree), expected)
 
 
-def test_sampled_prefixes_find_nearly_all_pairs_of_large_wallets(cells):
-    sets = {f"w{start:04}": {f"c{n}" for n in range(start, start + 80)} for start in range(0, 2000, 10)}
-    sets["copy"] = sets["w0000"]
-    true = {(u, v): score for (u, v), score in brute_force.scores(sets).items() if u < v and score >= 0.5}
-    found = {(u, v): score for u, v, _, score in rows_of(probable_close_pairs(build_vectors(cells(sets)), 0.5))}
-    assert found == pytest.approx({pair: true[pair] for pair in found})
-    assert len(found) >= 0.95 * len(true)
-    assert ("copy", "w0000") in found
+def test_pairs_that_share_only_the_ends_of_long_lists_are_found(cells):
+    sets = {wallet: {f"{owner}{n}" for owner in (wallet, "both") for n in range(40)} for wallet in "ab"}
+    assert_same_rows(close_pairs(build_numbered_vectors(cells(sets)), 0.5), [("a", "b", 40, 0.5)])
 
 
 def test_scores_on_a_bucket_boundary_fall_in_the_lower_bucket(cells):
@@ -115,34 +111,68 @@ def test_lookalikes_sum_the_members_scores(table, screening):
     assert_same_rows(lookalikes(requests, screening.vectors()), [(1, *row) for row in brute_force.best(sums, 7)])
 
 
-def test_hub_search_reaches_the_true_best_scores(screening, monkeypatch):
-    monkeypatch.setattr(neighbours, "HUB_POPULARITY", 6)
-    found = rows_of(neighbours.neighbours_despite_hubs(screening.numbered_vectors(), k=3))
-    assert all(score == pytest.approx(SCORES[u, v]) for u, v, _, score in found)
-    for wallet, others in brute_force.links(SETS).items():
+def assert_true_best_scores(vectors, sets, k):
+    true, found = brute_force.scores(sets), rows_of(neighbours.neighbours_despite_hubs(vectors, k))
+    assert all(score == pytest.approx(true[u, v]) for u, v, _, score in found)
+    for wallet, others in brute_force.links(sets).items():
         scores = sorted(score for u, _, _, score in found if u == wallet)
-        assert len(scores) == min(3, len(others))
-        if len(SETS[wallet]) <= neighbours.COMBINED_HUBS:
-            assert scores == pytest.approx(sorted(SCORES[wallet, other] for other in others)[-3:])
+        assert scores == pytest.approx(sorted(true[wallet, other] for other in others)[-k:])
 
 
-def test_recommendations_sum_the_scores_of_a_contracts_wallets(screening):
-    users, expected = brute_force.transpose(SETS), []
-    for wallet, used in SETS.items():
-        sums = {c: sum(SCORES.get((wallet, v), 0) for v in users[c]) for c in users.keys() - used - {wallet}}
-        expected += [(wallet, *row) for row in brute_force.best({c: s for c, s in sums.items() if s}, 12)]
-    assert_same_rows(recommend(screening, k=12), expected)
+def test_hub_search_reaches_the_true_best_scores(screening):
+    assert_true_best_scores(screening.numbered_vectors(), SETS, k=3)
 
 
-def test_association_rules_count_every_wallet(screening):
-    support = Counter(subset for used in SETS.values() for n in (1, 2, 3) for subset in combinations(sorted(used), n))
-    expected = []
+def test_wallets_that_use_nothing_but_many_hubs_get_their_true_best_scores(cells):
+    chance = random.Random(0)
+    sets = {f"w{n}": set(chance.sample("abcdefghijklm", chance.choice([1, 2, 3, 9, 10]))) for n in range(300)}
+    assert_true_best_scores(build_numbered_vectors(cells(sets)), sets, k=3)
+
+
+def true_recommendations(sets, k):
+    sums = {wallet: Counter() for wallet in sets}
+    for (u, v), score in brute_force.scores(sets).items():
+        sums[u].update(dict.fromkeys(sets[v] - sets[u] - {u}, score))
+    return [(wallet, *row) for wallet, scored in sums.items() for row in brute_force.best(scored, k)]
+
+
+def true_rules(sets, min_wallets):
+    users, rules = brute_force.transpose(sets), []
+    lists = [sorted(contract for contract in used if len(users[contract]) >= min_wallets) for used in sets.values()]
+    support = Counter(subset for used in lists for n in (2, 3) for subset in combinations(used, n))
     for triple, count in support.items():
-        for implied in triple if len(triple) == 3 and count >= 4 else ():
+        for implied in triple if len(triple) == 3 and count >= min_wallets else ():
             pair = tuple(contract for contract in triple if contract != implied)
             if (confidence := count / support[pair]) >= 0.5:
-                expected.append((*pair, implied, count, confidence, confidence * len(SETS) / support[implied,]))
-    assert_same_rows(association_rules(screening.numbered_vectors(), 4, 0.5), expected)
+                rules.append((*pair, implied, count, confidence, confidence * len(sets) / len(users[implied])))
+    return rules
+
+
+def test_recommendations_sum_the_scores_of_a_contracts_wallets(screening):
+    assert_same_rows(recommend(screening, k=12), true_recommendations(SETS, 12))
+
+
+def test_association_rules_count_every_wallet(screening):
+    assert_same_rows(association_rules(screening.numbered_vectors(), 4, 0.5), true_rules(SETS, 4))
+
+
+def test_fifty_wide_wallets_cost_no_squared_degree(cells, monkeypatch):
+    chance, common = random.Random(0), sorted(brute_force.transpose(SETS))
+    sets = SETS | {f"bot {n}": {f"{n}/{c}" for c in range(1000)} | set(chance.sample(common, 3)) for n in range(50)}
+    sets |= {f"bot {n}": sets[f"bot {n}"] | {"only", "among", "bots"} for n in range(5)}
+    join_sizes, spread_join = [], joins.spread_join
+
+    def counting_join(left, right, on, expected_rows):
+        joined = spread_join(left, right, on, expected_rows)
+        join_sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(joins, "spread_join", counting_join)
+    edges = cells(sets).toDF("from_address", "to_address").withColumn("interactions_num", F.lit(1))
+    screening = screen(edges, CleaningRules())
+    assert_same_rows(recommend(screening, k=5), true_recommendations(sets, 5))
+    assert_same_rows(association_rules(screening.numbered_vectors(), 4, 0.5), true_rules(sets, 4))
+    assert max(join_sizes) < 2 * 50 * 1000
 
 
 def test_colliding_fingerprints_do_not_merge_different_sets(cells, monkeypatch):

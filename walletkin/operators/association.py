@@ -3,37 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletkin.operators.giants import find_giants
-from walletkin.operators.joins import self_join
-from walletkin.operators.vectors import NumberedVectors
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.operators.joins import distinct_keys, self_join, tiled_join
+from walletkin.operators.vectors import NumberedVectors, is_wide
+from walletkin.workspace import materialize, row_count
 
 
 def association_rules(vectors: NumberedVectors, min_wallets: int, min_confidence: float) -> DataFrame:
     """Rules ``given_1 < given_2`` and ``implied``, with ``n_wallets``, ``confidence`` and ``lift``.
 
     Triples grow only from frequent pairs, and those from frequent contracts (Agrawal and Srikant,
-    VLDB 1994). Fewer than ``min_wallets`` giants cannot make a set frequent by themselves, so sets
-    are listed from the other wallets and the giants are counted from their bits.
+    VLDB 1994).
     """
-    giants = find_giants(vectors, at_most=min_wallets - 1)
-    frequent = giants.left_out_of(vectors.rows).where((F.col("popularity") >= min_wallets) & (F.col("degree") > 1))
-    uses = vectors.with_rows(giants.with_bits(frequent.drop("popularity"))).co_uses()
-    shared_giants = F.col("giants_1").bitwiseAND(F.col("giants_2")).alias("giants")
-    used_pairs = uses.where(F.col("contract_1") < F.col("contract_2")).select(
-        "wallet", F.col("contract_1").alias("first"), F.col("contract_2").alias("other"), shared_giants
-    )
-    pairs = materialize(_frequent(used_pairs, ["first", "other"], min_wallets))
-
-    extendable, measured = materialize_measured(used_pairs.join(pairs, ["first", "other"], "left_semi"))
-    used_triples = (
-        self_join(extendable, ["wallet", "first"], measured["rows"], vectors.max_degree)
-        .where(F.col("other_1") < F.col("other_2"))
-        .select("first", "other_1", "other_2", shared_giants)
-    )
-    triples = _frequent(used_triples, ["first", "other_1", "other_2"], min_wallets)
-
-    roles = [("first", "other_1", "other_2"), ("first", "other_2", "other_1"), ("other_1", "other_2", "first")]
+    singles = vectors.rows.where((F.col("popularity") >= min_wallets) & (F.col("degree") > 1))
+    used_pairs = _grown(singles.selectExpr("wallet", "degree", "contract AS last"), [], vectors, min_wallets)
+    used_pairs = used_pairs.toDF("wallet", "degree", "first", "last")
+    pairs = materialize(_frequent(used_pairs, ["first", "last"], min_wallets))
+    used_triples = _grown(used_pairs.join(pairs, ["first", "last"], "left_semi"), ["first"], vectors, min_wallets)
+    triples = _frequent(used_triples, ["first", "last_1", "last_2"], min_wallets)
+
+    roles = [("first", "last_1", "last_2"), ("first", "last_2", "last_1"), ("last_1", "last_2", "first")]
     readings = F.stack(F.lit(len(roles)), *[name for role in roles for name in role])
     rules = (
         triples.select(readings.alias("given_1", "given_2", "implied"), "n_wallets")
@@ -47,6 +35,28 @@ def association_rules(vectors: NumberedVectors, min_wallets: int, min_confidence
     return vectors.with_addresses(rules, "given_1", "given_2", "implied")
 
 
+def _grown(used_sets: DataFrame, prefix: list[str], vectors: NumberedVectors, min_wallets: int) -> DataFrame:
+    """Each wallet's sets that differ only in ``last``, united: ``prefix`` and ``last_1 < last_2``.
+
+    A wide wallet's sets are not all combined. A frequent set either has a narrow wallet, which
+    proposes it for the wide ones to look up, or consists of sets that are frequent among wide wallets.
+    """
+    used_sets, owner, grown = materialize(used_sets), ["wallet", "degree"], [*prefix, "last_1", "last_2"]
+
+    def combined(rows: DataFrame) -> DataFrame:
+        both = self_join(rows, [*owner, *prefix], row_count(used_sets), vectors.max_degree)
+        return both.where("last_1 < last_2").select(*owner, *grown)
+
+    narrow = combined(used_sets.where(~is_wide()))
+    if not vectors.has_wide_wallets:
+        return narrow
+    wide = used_sets.where(is_wide())
+    proposed = tiled_join(distinct_keys(narrow, *grown), wide.withColumnRenamed("last", "last_1"), grown[:-1])
+    confirmed = proposed.join(wide.withColumnRenamed("last", "last_2"), ["wallet", *prefix, "last_2"], "left_semi")
+    among_wide = wide.join(materialize(_frequent(wide, [*prefix, "last"], min_wallets)), [*prefix, "last"], "left_semi")
+    return narrow.union(confirmed.select(*owner, *grown).union(combined(among_wide)).distinct())
+
+
 def _frequent(used_sets: DataFrame, contracts: list[str], min_wallets: int) -> DataFrame:
-    support = used_sets.groupBy(*contracts, "giants").agg((F.count("*") + F.bit_count("giants")).alias("n_wallets"))
-    return support.where(F.col("n_wallets") >= min_wallets).drop("giants")
+    support = used_sets.groupBy(*contracts).agg(F.count("*").alias("n_wallets"))
+    return support.where(F.col("n_wallets") >= min_wallets)

@@ -31,7 +31,7 @@ def score_given_pairs(pairs: DataFrame, vectors: Vectors) -> DataFrame:
 
 def _recount_wide_pairs(counted: DataFrame, vectors: Vectors) -> DataFrame:
     """Wide wallets have no set, so each contract of the pair's smaller wallet is looked up by a join."""
-    has_wide = F.col("n_common").isNotNull() & is_wide(F.greatest("degree_1", "degree_2"))
+    has_wide = F.expr("degree_1 + degree_2 IS NOT NULL") & is_wide(F.greatest("degree_1", "degree_2"))
     wide = counted.where(has_wide).drop("n_common")
     first_is_smaller = F.col("degree_1") <= F.col("degree_2")
     oriented = wide.select(

@@ -1,14 +1,15 @@
 """Contracts that similar wallets use and a wallet does not."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.scores import best_first
 from walletkin.operators.cleaning import Screening
-from walletkin.operators.giants import Giants, find_giants
 from walletkin.operators.joins import tiled_join
 from walletkin.operators.ranking import number_rows, top_per_group
-from walletkin.operators.vectors import NumberedVectors, incidence
+from walletkin.operators.vectors import NumberedVectors, incidence, is_wide
 from walletkin.workspace import materialize, materialize_measured
 
 _CELL = ["wallet", "contract"]
@@ -18,13 +19,14 @@ def recommend(screening: Screening, k: int) -> DataFrame:
     """Each wallet's best ``k`` new contracts, scored by its summed similarity to their wallets.
 
     The sum is regrouped by contract: the ties between contracts are added up once, and a wallet's
-    score is the sum of the ties from its own contracts. Wallet pairs are never formed.
+    score is the sum of the ties from its own contracts. Tying the contracts of a wide wallet to each
+    other would be quadratic, so such wallets are reached through their overlaps with others instead.
     """
     vectors = screening.numbered_vectors()
-    giants, known = find_giants(vectors), ruled_out(screening, vectors)
+    known = ruled_out(screening, vectors)
     # A veto is a vote that no others can outweigh, which saves joining the scores to the edges.
-    votes = _votes(vectors, giants).union(known.select(*_CELL, F.lit(float("-inf"))))
-    scores = _tally_with_giants(votes, vectors, giants, known, k) if giants else _tally(votes)
+    votes = _votes(vectors).union(known.select(*_CELL, F.lit(float("-inf"))))
+    scores = _tally_with_wide_wallets(votes, vectors, known, k) if vectors.has_wide_wallets else _tally(votes)
     best = top_per_group(scores.where("score > 0"), ["wallet"], best_first("score", "contract"), k)
     return vectors.with_addresses(best.select(*_CELL, "rank_no", "score"), *_CELL)
 
@@ -35,9 +37,9 @@ def ruled_out(screening: Screening, vectors: NumberedVectors) -> DataFrame:
     return vectors.with_numbers(incidence(screening.edges).union(themselves))
 
 
-def _votes(vectors: NumberedVectors, giants: Giants) -> DataFrame:
-    """The parts of the scores that come from all wallets but the giants."""
-    uses = vectors.with_rows(giants.left_out_of(vectors.rows).drop("popularity")).co_uses()
+def _votes(vectors: NumberedVectors) -> DataFrame:
+    """The parts of the scores that come from all wallets but the wide ones."""
+    uses = vectors.with_rows(vectors.rows.where(~is_wide()).drop("popularity")).co_uses()
     ties = uses.where("contract_1 <> contract_2").groupBy("contract_1", "contract_2")
     ties = materialize(ties.agg(F.expr("sum(1 / sqrt(degree)) AS tie")))
     own = vectors.rows.selectExpr("wallet", "degree", "contract AS contract_1")
@@ -49,39 +51,43 @@ def _tally(votes: DataFrame) -> DataFrame:
     return votes.groupBy(*_CELL).agg(F.sum("score").alias("score"))
 
 
-def _tally_with_giants(
-    votes: DataFrame, vectors: NumberedVectors, giants: Giants, known: DataFrame, k: int
-) -> DataFrame:
-    """Add to each score the wallet's similarity to the giants that use the contract."""
-    closeness = _closeness_to_giants(vectors, giants)
-    unvoted = _reached_through_giants(closeness, giants, known, k).select(*_CELL, F.lit(0.0))
-    from_giants = sum(bit * F.col("closeness")[place] for place, bit in enumerate(giants.bits()))
-    scores = giants.with_bits(_tally(votes.union(unvoted))).join(closeness, "wallet", "left")
-    return scores.select(*_CELL, (F.col("score") + F.coalesce(from_giants, F.lit(0.0))).alias("score"))
+def _tally_with_wide_wallets(votes: DataFrame, vectors: NumberedVectors, known: DataFrame, k: int) -> DataFrame:
+    """Add to each score the wallet's similarity to the wide wallets that use the contract.
 
+    Contracts with the same wide wallets form a ``group`` and get the same amount, which is summed once.
+    Without another vote they tie and rank by address, so only the front of a group can matter.
+    """
+    wide = vectors.rows.where(is_wide()).selectExpr("contract", "wallet AS other", "degree AS other_degree")
+    users = [F.bit_xor(F.xxhash64("other", F.lit(half))).alias(f"users_{half}") for half in (1, 2)]
+    signed = materialize(wide.groupBy("contract").agg(*users))
+    names = materialize(signed.groupBy("users_1", "users_2").agg(F.min("contract").alias("group")))
+    groups = materialize(signed.join(names, ["users_1", "users_2"]).select("contract", "group"))
 
-def _closeness_to_giants(vectors: NumberedVectors, giants: Giants) -> DataFrame:
-    """The wallets that share a contract with a giant, with their similarity to each as an array."""
-    cosines = [
-        F.sum(bit) / (F.sqrt("degree") * F.sqrt(F.lit(degree)))
-        for bit, degree in zip(giants.bits(), giants.degrees.values(), strict=True)
-    ]
-    shared = vectors.rows.join(giants.contracts, "contract")
-    return materialize(shared.groupBy("wallet", "degree").agg(F.array(*cosines).alias("closeness")).drop("degree"))
+    meetings = tiled_join(vectors.rows, wide, ["contract"]).where("wallet <> other").groupBy("wallet", "other")
+    closeness = materialize(meetings.agg(F.expr("sum(1 / (sqrt(degree) * sqrt(other_degree))) AS similarity")))
+    members = materialize(wide.join(groups.where("contract = group"), "contract").select("other", "group"))
+    reached = tiled_join(closeness, members, ["other"]).groupBy("wallet", "group")
+    bonuses = materialize(reached.agg(F.sum("similarity").alias("bonus")))
 
+    unvoted = fronts_of_groups(bonuses, groups, ["contract"], known, k).select(*_CELL, F.lit(0.0))
+    scores = _tally(votes.union(unvoted)).join(groups, "contract", "left").join(bonuses, ["wallet", "group"], "left")
+    return scores.selectExpr(*_CELL, "score + coalesce(bonus, 0) AS score")
 
-def _reached_through_giants(closeness: DataFrame, giants: Giants, known: DataFrame, k: int) -> DataFrame:
-    """The giants' contracts that could rank for a wallet without a vote from anyone else.
 
-    Contracts of the same giants then tie and rank by address. So of each such class only the first
-    ``k`` that are not ruled out can matter, and those are among the first ``k`` plus all that are.
+def fronts_of_groups(
+    wanted: DataFrame, groups: DataFrame, order: Sequence[Column | str], known: DataFrame, k: int
+) -> DataFrame:
+    """Pair each ``wanted`` wallet and ``group`` with enough of its contracts to hold the first ``k`` not ``known``.
+
+    ``groups`` has each ``contract`` once. The front is ``k`` longer than the number of the group's
+    contracts that the wallet knows, so nothing behind it can be among those ``k``.
     """
-    numbered = number_rows(giants.contracts, ["giants", "contract"], "place")
-    starts = numbered.groupBy("giants").agg(F.min("place").alias("start"))
-    # There is one start per combination of giants, so at most 2 ** MAX_GIANTS.
-    queue = numbered.join(F.broadcast(starts), "giants").selectExpr("contract", "place - start AS place")
-    depths = known.join(closeness, "wallet", "left_semi").groupBy("wallet").agg((F.count("*") + k).alias("depth"))
-    return fronts_of_queue(depths, queue)
+    queue = materialize(number_rows(groups, ["group", *order], "place"))
+    ends = materialize(queue.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")))
+    n_known = known.join(groups, "contract").groupBy("wallet", "group").agg(F.count("*").alias("n_known"))
+    places = f"explode(sequence(first, least(last, first + coalesce(n_known, 0) + {k - 1:d}))) AS place"
+    fronts = wanted.join(n_known, ["wallet", "group"], "left").join(ends, "group").selectExpr(*wanted.columns, places)
+    return fronts.join(queue.drop("group"), "place").drop("place")
 
 
 def fronts_of_queue(depths: DataFrame, queue: DataFrame) -> DataFrame:

@@ -6,9 +6,7 @@ those fronts are joined. Each wallet's list travels with it, so a pair is scored
 is kept at its first shared contract only; candidate pairs are never shuffled.
 """
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.evaluation import evaluated_once
@@ -30,7 +28,7 @@ def close_pairs(vectors: NumberedVectors, threshold: float, min_degree: int = 1)
     Rare contracts come first, so a hub is joined only for wallets that use little besides hubs.
     """
     active = vectors.with_rows(vectors.rows.where(F.col("degree") >= min_degree))
-    return vectors.with_addresses(_prefix_join(active, threshold, F.col("popularity"), None), *PAIR_KEY)
+    return vectors.with_addresses(_prefix_join(active, threshold), *PAIR_KEY)
 
 
 def strong_links(vectors: NumberedVectors, threshold: float) -> DataFrame:
@@ -40,28 +38,14 @@ def strong_links(vectors: NumberedVectors, threshold: float) -> DataFrame:
     """
     if vectors.max_popularity <= SMALL_CONTRACT:
         return overlaps(vectors, at_least=threshold).select(*PAIR_KEY)
-    return _prefix_join(vectors, threshold, F.col("popularity"), None).select(*PAIR_KEY)
-
-
-def probable_close_pairs(vectors: Vectors, threshold: float, miss_rate: float = 0.05) -> DataFrame:
-    """Pairs whose cosine reaches ``threshold``, with exact scores; each is missed at ``miss_rate`` at most.
-
-    Contracts are in hash order, which makes the front of a list a min-wise sample. The share of
-    either wallet's contracts that the pair has in common bounds the chance that the first shared
-    one lies deeper than the sample, so a fixed depth serves wallets of any size. Wallets with equal
-    contracts are always found.
-    """
-    if not (0 < miss_rate < 1 and 0 < threshold <= 1):
-        raise ValueError("the threshold and the miss rate must lie between 0 and 1")
-    depth = next(n for n in count(1) if (1 - threshold**2) ** n + (1 - threshold) ** n <= miss_rate)
-    return _prefix_join(vectors, threshold, F.xxhash64("contract"), depth)
+    return _prefix_join(vectors, threshold).select(*PAIR_KEY)
 
 
-def _prefix_join(vectors: Vectors, threshold: float, order: Column, depth: int | None) -> DataFrame:
-    sets, found = materialize_measured(vectors.sets(order), wide=F.count_if(is_wide()))
+def _prefix_join(vectors: Vectors, threshold: float) -> DataFrame:
+    sets, found = materialize_measured(vectors.sets(F.col("popularity")), wide=F.count_if(is_wide()))
     # A pair shares at least `threshold` of its smaller wallet, and the square of that of its larger.
-    smaller = as_side(_prefixes(sets, threshold, depth), 1, ["contract"])
-    larger = as_side(_prefixes(sets, threshold**2, depth), 2, ["contract"])
+    smaller = as_side(_prefixes(sets, threshold), 1, ["contract"])
+    larger = as_side(_prefixes(sets, threshold**2), 2, ["contract"])
     pairs = (
         tiled_join(smaller, larger, ["contract"])
         .where("degree_1 < degree_2 OR (degree_1 = degree_2 AND wallet_1 < wallet_2)")
@@ -78,10 +62,10 @@ def _prefix_join(vectors: Vectors, threshold: float, order: Column, depth: int |
     return pairs.select(*result).union(_wide_pairs(vectors, threshold).select(*result))
 
 
-def _prefixes(sets: DataFrame, shared_part: float, depth: int | None) -> DataFrame:
+def _prefixes(sets: DataFrame, shared_part: float) -> DataFrame:
     """One row per contract that can be a wallet's first shared one, with the number ``remaining`` from it."""
     length = F.floor(F.col("degree") * (1 - shared_part) + _SLACK).cast("int") + 1
-    front = F.slice("contracts", 1, length if depth is None else F.least(length, F.lit(depth)))
+    front = F.slice("contracts", 1, length)
     entries = sets.select("*", F.posexplode(front).alias("place", "contract"))
     return entries.withColumn("remaining", F.col("degree") - F.col("place")).drop("place")
 

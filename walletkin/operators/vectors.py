@@ -61,14 +61,14 @@ class Vectors:
         return self.with_rows(self.rows.join(wallets, "wallet", "left_semi"))
 
     def sets(self, order: Column | None = None) -> DataFrame:
-        """One row per wallet with its ``degree`` and ``contracts``; a wide wallet's list is empty.
+        """One row per wallet with its ``degree`` and ``contracts``; a wide wallet's list is null.
 
         With ``order`` the contracts are sorted by that expression, then by themselves.
         """
         entry = F.col("contract") if order is None else F.struct(order.alias("order"), "contract")
         entries = F.collect_list(F.when(~is_wide(), entry))
         contracts = entries if order is None else F.sort_array(entries)["contract"]
-        return self.rows.groupBy(*self.scope, "wallet", "degree").agg(contracts.alias("contracts"))
+        return self.rows.groupBy(*self.scope, "wallet", "degree").agg(F.when(~is_wide(), contracts).alias("contracts"))
 
     def meetings(self) -> DataFrame:
         """One row per contract and ordered pair of its wallets, other columns ending in ``_1``, ``_2``.
