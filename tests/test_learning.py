@@ -11,7 +11,8 @@ from tests.comparison import assert_same_rows, connect, rows_of
 from walletkin import CleaningRules, VersionedTable
 from walletkin.learning.bots import BotModel, activity_features, classify_bots
 from walletkin.learning.segments import segment_wallets
-from walletkin.learning.tastes import train_and_recommend
+from walletkin.learning.tastes import learn_tastes, train_and_recommend
+from walletkin.operators.vectors import build_numbered_vectors
 from walletkin.queries import models
 from walletkin.queries.standard import FIRST_TEST_DAY, run_over, standard_rules
 from walletkin.sources.dataset import SCHEMAS, load
@@ -85,7 +86,7 @@ def test_tastes_predict_the_next_contracts_far_better_than_popularity(spark, dat
 
     transactions, rules = load(spark, data_dir, "tx_daily"), standard_rules(spark, data_dir)
     lists, quality = train_and_recommend(transactions, rules, FIRST_TEST_DAY, root)
-    suggested = {(wallet, contract) for wallet, _, contract in rows_of(lists)}
+    suggested = {(wallet, contract) for wallet, _, contract, _ in rows_of(lists)}
     assert len(suggested) == 10 * len(sets)
     assert not suggested & known
     hits = len(targets), len(suggested & targets), len(popular & targets)
@@ -94,11 +95,26 @@ def test_tastes_predict_the_next_contracts_far_better_than_popularity(spark, dat
     assert VersionedTable(spark, f"{root}/mixtures").read().select("wallet").distinct().count() == len(sets)
 
 
+def test_the_model_keeps_every_taste_and_contract_and_serves_their_true_best(cells):
+    # Four niches of sixty contracts around a popular one, and a wallet with a foot in each.
+    sets = {f"{niche} fan {n}": {niche, f"{niche}{n}", f"{niche}{n // 2}"} for niche in "abcd" for n in range(60)}
+    sets["everywhere"] = {*"abcd", *(f"a{n}" for n in range(45))}
+    vectors = build_numbered_vectors(cells(sets))
+    model, known = learn_tastes(vectors), vectors.rows.select("wallet", "contract")
+    tastes, used = rows_of(model.tastes), brute_force.group(rows_of(known))
+    mixtures = brute_force.group((wallet, (taste, share)) for wallet, taste, share in rows_of(model.mixtures))
+    assert (len(tastes), len({row[0] for row in tastes}), max(map(len, mixtures.values()))) == (4 * 61, 4, 4)
+    served = brute_force.group((wallet, (c, score)) for wallet, c, score in rows_of(model.predict(known, 10)))
+    for wallet, shares in ((wallet, dict(mixture)) for wallet, mixture in mixtures.items()):
+        scores = {c: shares[taste] * chance for taste, c, chance in tastes if taste in shares and c not in used[wallet]}
+        assert brute_force.best(dict(served[wallet]), 10) == brute_force.best(scores, 10)
+
+
 def test_lists_are_short_only_when_candidates_run_out(table, root):
     pairs = [("a", "x"), ("a", "y"), ("b", "x"), ("y", "z")]
     transactions = table([(DAY, *pair, 1, LOADED) for pair in pairs], SCHEMAS["tx_daily"])
     lists, _ = train_and_recommend(transactions, CleaningRules(), FIRST_TEST_DAY, root)
-    assert_same_rows(lists, [("a", 1, "z"), ("b", 1, "y"), ("b", 2, "z"), ("y", 1, "x")])
+    assert_same_rows(lists, [("a", 1, "z", False), ("b", 1, "y", True), ("b", 2, "z", False), ("y", 1, "x", False)])
 
 
 def test_dot_products_of_embeddings_follow_similarity(spark, data_dir):

@@ -1,32 +1,30 @@
 """A recommender that learns tastes: sets of contracts that the same wallets use.
 
-Each wallet is a mixture of a few tastes and each taste a distribution over contracts, as in a topic
-model. Both are sparse, so training and recommending cost a fixed number of rows per edge. Dense
-factors would need every wallet to be compared with every contract.
+Training divides the contracts into tastes. A taste is a distribution over all its contracts, and a
+wallet a mixture of all the tastes that it uses, so the whole model has at most one row per edge and
+per contract and nothing needs to be cut from it. Dense factors would need every wallet to be
+compared with every contract.
 """
 
 import logging
 from dataclasses import asdict, astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.scores import best_first
 from walletkin.operators.cleaning import CleaningRules, screen
 from walletkin.operators.edges import roll_up, with_both_addresses
+from walletkin.operators.groups import with_group_values
 from walletkin.operators.ranking import number_rows, top_per_group
-from walletkin.operators.recommendations import fronts_of_queue, ruled_out
+from walletkin.operators.recommendations import fronts_of_groups, fronts_of_queue, ruled_out
 from walletkin.operators.vectors import NumberedVectors, incidence
 from walletkin.sinks.versioned import VersionedTable
 from walletkin.workspace import local_table, materialize
 
 logger = logging.getLogger(__name__)
 
-# The size of the model.
-TASTES_PER_MIXTURE = 2
-CONTRACTS_PER_TASTE = 40
-
 _CELL = ["wallet", "contract"]
 
 
@@ -37,10 +35,14 @@ class TasteModel:
     mixtures: DataFrame
     tastes: DataFrame
 
-    def predict(self) -> DataFrame:
-        """The chance, as ``score``, that a wallet's next use goes to a contract."""
-        chances = self.mixtures.join(self.tastes, "taste").groupBy(*_CELL)
-        return chances.agg(F.sum(F.col("share") * F.col("chance")).alias("score"))
+    def predict(self, known: DataFrame, k: int) -> DataFrame:
+        """The chance, as ``score``, that a wallet's next use goes to a contract that is not ``known``.
+
+        Contracts that ``k`` others of the same taste beat are left out, which cannot change the best ``k``.
+        """
+        mixtures, tastes = (table.withColumnRenamed("taste", "group") for table in (self.mixtures, self.tastes))
+        fronts = fronts_of_groups(mixtures, tastes, [F.desc("chance"), "contract"], known, k)
+        return fronts.join(known, _CELL, "left_anti").selectExpr(*_CELL, "share * chance AS score")
 
 
 @dataclass(frozen=True)
@@ -52,33 +54,26 @@ class RecommenderQuality:
     popularity_hits: int
 
 
-def learn_tastes(vectors: NumberedVectors, passes: int = 2) -> TasteModel:
-    """Fit the model by turns: wallets from the tastes of their contracts, then contracts from their wallets.
+def learn_tastes(vectors: NumberedVectors, passes: int = 3) -> TasteModel:
+    """Fit the model by turns: wallets vote for their main taste, and contracts join the one most voted for.
 
-    Each contract starts as a taste of its own. Squaring a wallet's weights favours the tastes that
-    several of its contracts agree on, so small tastes merge into larger ones.
+    Each contract starts as a taste of its own, and every pass merges small tastes into larger ones.
     """
-    cells = vectors.rows.select(*_CELL)
-    pulls = vectors.rows.select("wallet", F.col("contract").alias("taste"), F.col("popularity").alias("weight"))
+    cells = vectors.rows
+    members = vectors.contracts().selectExpr("contract", "contract AS taste")
     for _ in range(passes):
-        mixtures = materialize(_mixtures(pulls.withColumn("weight", F.col("weight") ** 2), "wallet"))
-        contracts = materialize(_mixtures(_gather(cells, mixtures, "wallet", "contract"), "contract"))
-        pulls = _gather(cells, contracts, "contract", "wallet")
-    mixtures = materialize(_mixtures(pulls.withColumn("weight", F.col("weight") ** 2), "wallet"))
-    uses = _gather(cells, mixtures, "wallet", "contract")
-    typical = top_per_group(uses, ["taste"], best_first("weight", "contract"), CONTRACTS_PER_TASTE)
-    chance = F.col("weight") / F.sum("weight").over(Window.partitionBy("taste"))
-    return TasteModel(mixtures, materialize(typical.select("taste", "contract", chance.alias("chance"))))
-
-
-def _gather(cells: DataFrame, mixtures: DataFrame, source: str, target: str) -> DataFrame:
-    return cells.join(mixtures, source).groupBy(target, "taste").agg(F.sum("share").alias("weight"))
+        main_tastes = _elected(cells.join(members, "contract"), "wallet", F.sum("popularity"))
+        members = _elected(cells.join(main_tastes, "wallet"), "contract", F.count("*"))
+    mixtures = cells.join(members, "contract").groupBy("wallet", "taste").agg(F.expr("count(*) / max(degree) AS share"))
+    contracts = vectors.contracts().join(members, "contract")
+    totals = with_group_values(contracts, ["taste"], vectors.n_rows, uses=F.sum("popularity"))
+    tastes = totals.selectExpr("taste", "contract", "popularity / uses AS chance")
+    return TasteModel(materialize(mixtures), materialize(tastes))
 
 
-def _mixtures(weights: DataFrame, owner: str) -> DataFrame:
-    strongest = top_per_group(weights, [owner], best_first("weight", "taste"), TASTES_PER_MIXTURE)
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(owner))
-    return strongest.select(owner, "taste", share.alias("share"))
+def _elected(ballots: DataFrame, owner: str, votes: Column) -> DataFrame:
+    counted = ballots.groupBy(owner, "taste").agg(votes.alias("votes"))
+    return materialize(counted.groupBy(owner).agg(F.max(F.struct("votes", "taste"))["taste"].alias("taste")))
 
 
 def train_and_recommend(
@@ -86,8 +81,8 @@ def train_and_recommend(
 ) -> tuple[DataFrame, RecommenderQuality]:
     """Learn from the days before ``test_from`` and give each wallet ``k`` new contracts by ``rank_no``.
 
-    Where a wallet's tastes run out, the most popular contracts fill its list. The model is saved
-    below ``root``, along with its hits on the later days and those of popularity alone.
+    Where a wallet's tastes run out, the most popular contracts fill its list, with ``learnt`` false.
+    The model is saved below ``root``, along with its hits on the later days and those of popularity alone.
     """
     spark = transactions.sparkSession
     screening = screen(roll_up(transactions.where(F.col("date_") < test_from)), rules)
@@ -98,7 +93,7 @@ def train_and_recommend(
 
     known = materialize(ruled_out(screening, vectors))
     popular = materialize(_most_popular_unknown(vectors, known, k))
-    scores = model.predict().join(known, _CELL, "left_anti").union(popular.select(*_CELL, -F.col("rank_no")))
+    scores = model.predict(known, k).union(popular.select(*_CELL, -F.col("rank_no")))
     scores = scores.groupBy(*_CELL).agg(F.max("score").alias("score"))
     suggested = materialize(top_per_group(scores, ["wallet"], best_first("score", "contract"), k))
 
@@ -107,7 +102,8 @@ def train_and_recommend(
     report = local_table(spark, [astuple(quality)], "n_targets bigint, model_hits bigint, popularity_hits bigint")
     VersionedTable(spark, f"{root}/quality").replace(report)
     logger.info("recommender quality: %s", asdict(quality))
-    return vectors.with_addresses(suggested.select("wallet", "rank_no", "contract"), *_CELL), quality
+    lists = suggested.selectExpr("wallet", "rank_no", "contract", "score > 0 AS learnt")
+    return vectors.with_addresses(lists, *_CELL), quality
 
 
 def _most_popular_unknown(vectors: NumberedVectors, known: DataFrame, k: int) -> DataFrame:

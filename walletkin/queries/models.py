@@ -29,7 +29,7 @@ def learned_contract_recommender(spark: SparkSession, data_dir: str) -> DataFram
     """The ten contracts that each wallet is most likely to use next."""
     transactions, rules = load(spark, data_dir, "tx_daily"), standard_rules(spark, data_dir)
     suggestions, _ = train_and_recommend(transactions, rules, FIRST_TEST_DAY, scratch_path(spark, "tastes"))
-    return suggestions
+    return suggestions.drop("learnt")
 
 
 def wallet_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
