@@ -80,13 +80,24 @@ def test_a_file_that_does_not_fit_stops_the_read(spark, bucket, other):
         read_transactions_csv(spark, folder).collect()
 
 
-@pytest.mark.parametrize(("address", "is_split"), [("a,b", True), ("a\nb", False)])
-def test_a_large_csv_is_split_unless_a_field_spans_lines(spark, bucket, configure, monkeypatch, address, is_split):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 100)
+@pytest.mark.parametrize(("address", "line_end"), [("a,b", "\n"), ("a\nb", "\n"), ('"\r\n\n,"' + "x\n" * 300, "\r\n")])
+def test_a_csv_is_split_even_if_fields_span_lines(spark, bucket, configure, address, line_end):
     configure("spark.sql.files.maxPartitionBytes", "400")
-    rows = read_transactions_csv(spark, bucket({"a.csv": f"{HEADER}\n" + f'2024-01-02,"{address}",c,1\n' * 50}))
-    assert rows_of(rows) == [(DAY, address, "c", 1)] * 50
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    quoted = address.replace('"', '""')
+    lines = [HEADER, *[f'2024-01-02,"{quoted}","{quoted}",{n}' for n in range(20)], "", '2024-01-02,"",c,']
+    folder = bucket({"a.csv": line_end.join(lines), "b.csv": f"{HEADER}\n,plain,c,1\n"})
+    rows = read_transactions_csv(spark, folder)
+    expected = [*[(DAY, address, address, n) for n in range(20)], (DAY, None, "c", None), (None, "plain", "c", 1)]
+    assert_same_rows(rows, expected)
+    assert rows.where("date_ IS NOT NULL").select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("text", ['date_,to_address,from_address,tx_count\n,"a\nb",c,1', f'{HEADER}\n,a",c,1\n,b",c,1'])
+def test_a_wrong_header_or_a_stray_quote_stops_the_joining_of_lines(spark, bucket, text):
+    folder = bucket({"a.csv": f"{HEADER}\n" + "2024-01-02,a,b,1\n" * 9, "b.csv": text})
+    with pytest.raises(Exception, match="header or the quoting"):
+        read_transactions_csv(spark, folder).collect()
 
 
 def test_lines_keep_their_numbers_across_splits(spark, bucket, configure):
@@ -113,11 +124,19 @@ def test_skipped_objects_are_reported(table):
 
 def test_listing_finds_files_at_every_depth_and_selects_them_by_date(spark, bucket):
     dated = [f"my_net/{layout}/2024-01-0{day}/part.csv" for layout in listing.LAYOUTS for day in (1, 2)]
-    names = [*dated, "top.csv", "a/_hidden/.deeper[1]/file", "a/_key=1/file"]
-    objects = listing.list_files(spark, bucket(dict.fromkeys([*names, "a/_SUCCESS"], "four")), hidden_folders=True)
+    names = [*dated, "top 100%.csv", "a/_hidden/.deeper[1]/file", "a/_key=1/file", "a/_SUCCESS"]
+    objects = listing.list_files(spark, bucket(dict.fromkeys(names, "four")))
     assert_same_rows(objects.select("path", "size_bytes"), [(name, 4) for name in names])
-    selected = listing.select_by_date(objects, "transactions", Period.ending("03012024", 2))
-    assert rows_of(selected.select("path", "file_date")) == [("my_net/transactions/2024-01-02/part.csv", DAY)]
+    for dates in (Period.ending("03012024", 2), [date(2024, 5, 5), DAY, date(2023, 1, 1), DAY]):
+        selected = listing.select_by_date(objects, "transactions", dates)
+        assert rows_of(selected.select("path", "file_date")) == [("my_net/transactions/2024-01-02/part.csv", DAY)]
+
+
+def test_coverage_of_a_real_folder_counts_empty_files(spark, bucket):
+    files = {"part.csv": "four", "empty.csv": "", "_SUCCESS": ""}
+    objects = listing.list_files(spark, bucket({f"transactions/{DAY}/{name}": text for name, text in files.items()}))
+    coverage = listing.daily_coverage(objects, "", Period.ending(DAY, 1), ["transactions"])
+    assert rows_of(coverage.select("n_objects", "n_empty", "total_bytes")) == [(3, 2, 4)]
 
 
 def test_an_unknown_layout_is_rejected(table):

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from walletkin.sources.tables import ColumnMapping, as_transactions
+from walletkin.workspace import materialize
 
 # RFC 4180 with a header: quotes are doubled, nothing is trimmed and only an empty field is null.
 CSV_DIALECT = {
@@ -18,14 +19,16 @@ CSV_DIALECT = {
 # Compare every file's header with the schema and stop at a value that does not fit its type.
 CSV_CHECKS = {"enforceSchema": "false", "mode": "FAILFAST"}
 
-MAX_UNSPLIT_BYTES = 256 << 20
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], fields: Sequence[str] = ()) -> DataFrame:
     """Read CSV files that all have the same header, with declared and never inferred types.
 
     The header must name each column of ``types``, in any order; further columns are text.
-    ``fields`` picks and orders the result's columns, and none means all.
+    ``fields`` picks and orders the result's columns, and none means all. Every uncompressed file is
+    split among tasks. In one with line breaks inside quotes, the lines are first joined into records.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     missing = [name for name in dict.fromkeys([*types, *fields]) if name not in header]
@@ -34,8 +37,14 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], fields: S
     # Spark makes up a name for an unnamed column, such as a row index; the check needs it as written.
     written = ["" if name == f"_c{place}" else name for place, name in enumerate(header)]
     schema = StructType([StructField(name, DataType.fromDDL(types.get(name, "string"))) for name in written])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, **CSV_CHECKS)
-    rows = reader.option("multiLine", _must_read_whole_files(spark, path)).csv(path).toDF(*header)
+    rows = spark.read.schema(schema).options(**CSV_DIALECT, **CSV_CHECKS).csv(path)
+    # These are some of the names that Spark's own listing of the files already holds.
+    spanning = spark.read.text(path).where(_has_odd_quotes()).select("_metadata.file_path").distinct().collect()
+    if spanning:
+        is_spanning = F.col("_metadata.file_path").isin([row.file_path for row in spanning])
+        records = _records(spark.read.text(path, lineSep="\n").where(is_spanning))
+        rows = rows.where(~is_spanning).union(_parsed(records, schema))
+    rows = rows.toDF(*header)
     return rows.select(*fields) if fields else rows
 
 
@@ -51,14 +60,40 @@ def read_transactions_csv(
     return as_transactions(read_csv(spark, path, types), mapping)
 
 
-def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether to give each file to one task, which quoted line breaks require.
+def _has_odd_quotes() -> Column:
+    line = F.col("value")
+    return line.contains('"') & ((F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2 == 1)
 
-    That costs nothing for small files. Large ones are split, after a scan has shown that no line
-    ends inside quotes.
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The lines of a text scan as whole records, with their ``file`` and whether each ``is_header``.
+
+    A line with an odd number of quotes opens or closes a record of several lines. Each split counts
+    those lines, so it learns from the splits before it whether it starts inside such a record.
     """
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
-        return True
-    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    origin = "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    lines = lines.selectExpr(*origin, "monotonically_increasing_id() AS serial", "value")
+    lines = materialize(lines.withColumn("odd", _has_odd_quotes().cast("int")))
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("n_odd"), F.min("serial").alias("first"))
+    in_earlier_splits = F.sum("n_odd").over(Window.partitionBy("file").orderBy("split")) - F.col("n_odd")
+    in_own_split = F.sum("odd").over(Window.partitionBy("file", "split").orderBy("serial")) - F.col("odd")
+    placed = lines.join(materialize(splits.withColumn("n_odd", in_earlier_splits)), ["file", "split"]).withColumns(
+        {"odd_before": F.col("n_odd") + in_own_split, "is_header": F.expr("split = 0 AND serial = first")}
+    )
+    record = F.expr("if(odd = 0 AND odd_before % 2 = 0, serial, -1 - odd_before div 2)")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "serial", "value")))["value"], "\n")
+    return placed.groupBy("file", record).agg(
+        F.regexp_replace(joined, r"\r\z", "").alias("value"), F.bool_or("is_header").alias("is_header")
+    )
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The typed rows of ``records``, with the same parser and the same checks as a scan of the files."""
+    value, options = F.col("value"), {**CSV_DIALECT, "mode": "FAILFAST"}
+    names = ",".join(schema.names).replace('"', "").lower()
+    wrong_header = F.col("is_header") & (F.lower(F.replace(value, F.lit('"'))) != names)
+    badly_quoted = value.contains("\n") & ~value.rlike(_WELL_QUOTED)
+    error = F.raise_error(F.concat(F.lit("the header or the quoting is wrong in "), "file"))
+    is_row = F.when(wrong_header | badly_quoted, error).otherwise(~F.col("is_header") & (F.trim(value) != ""))
+    by_position = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(schema)])
+    return records.where(is_row).select(F.from_csv(value, by_position.toDDL(), options).alias("row")).select("row.*")

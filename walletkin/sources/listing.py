@@ -1,41 +1,59 @@
 """Listing a bucket and picking its objects by path or by the date in their path."""
 
-import re
-from collections.abc import Iterator, Sequence
-
+import math
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from datetime import date
+from functools import reduce
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletkin.filesystem import FileSystem
 from walletkin.functions.parsing import iso_date
+from walletkin.operators.joins import MAX_TASKS
 from walletkin.period import Period
-from walletkin.workspace import local_table
+from walletkin.workspace import local_table, materialize_measured
 
 # The folders whose subfolders are days.
 LAYOUTS = ("transactions", "action_receipt_actions")
 
+_ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, updated_at timestamp_ntz"
+_ENTRIES_PER_BATCH = 10_000
+_FOLDERS_PER_TASK = 64
 
-def list_files(spark: SparkSession, root: str, *, hidden_folders: bool = False) -> DataFrame:
-    """``path`` (relative to ``root``), ``size_bytes`` and ``updated_at`` of the files at any depth.
-
-    Like every Spark scan this leaves out empty files and names that start with ``_`` or ``.``,
-    such as markers and checksums. ``hidden_folders`` walks the tree to look inside such folders too.
-    """
-    roots = [root, *(_hidden_folders(FileSystem(spark, root), root) if hidden_folders else [])]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(roots)
-    return files.select(
-        relative_path(spark, root, F.col("_metadata.file_path")).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime")).alias("updated_at"),
-    )
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` (relative to ``root``), ``size_bytes`` and ``updated_at`` of every file at any depth.
 
-def _hidden_folders(files: FileSystem, folder: str) -> Iterator[str]:
-    """The folders that Spark reads only if they are named, with their glob characters escaped."""
-    for name in files.subfolders(folder) if files.has_subfolders(folder) else []:
-        if name.startswith(".") or (name.startswith("_") and "=" not in name):
-            yield re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}")
-        yield from _hidden_folders(files, f"{folder}/{name}")
+    Unlike a Spark scan this includes empty files and names that start with ``_`` or ``.``. Tasks list
+    all folders of one depth in parallel, through Arrow and so with the executors' own credentials.
+    """
+    uri = FileSystem(spark, root).uri_for_tasks(root)
+    columns = {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "updated_at": pa.timestamp("us")}
+    schema = pa.schema(columns)
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        entries = (
+            (folder + entry.base_name, entry.type == fs.FileType.Directory, entry.size, entry.mtime)
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for entry in store.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+        )
+        for rows in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    folders, n_folders, levels = local_table(spark, [("",)], "folder string"), 1, []
+    while n_folders:
+        n_tasks = min(math.ceil(n_folders / _FOLDERS_PER_TASK), MAX_TASKS)
+        listed = folders.repartition(n_tasks, "folder").mapInArrow(list_folders, _ENTRY_SCHEMA)
+        level, found = materialize_measured(listed, n_folders=F.count_if("is_folder"))
+        folders, n_folders = level.where("is_folder").selectExpr("path || '/' AS folder"), found["n_folders"]
+        levels.append(level)
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
 def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
@@ -61,12 +79,18 @@ def with_path_containing(objects: DataFrame, text: str) -> DataFrame:
     return objects.where(F.col("path").contains(text))
 
 
-def select_by_date(objects: DataFrame, layout: str, period: Period) -> DataFrame:
-    """The objects below a folder ``<layout>/<day of the period>``, at any depth, with that ``file_date``."""
-    _check_layout(layout)
-    folders = F.regexp_extract_all("path", F.lit(f"(?<![^/]){layout}/([0-9-]{{10}})(?=/)"))
-    days = F.filter(F.transform(folders, iso_date), period.holds)
-    dated = with_path_containing(objects, f"{layout}/").withColumn("file_date", F.get(days, 0))
+def with_file_date(objects: DataFrame, layouts: Sequence[str], dates: Period | Collection[date]) -> DataFrame:
+    """Add as ``file_date`` the leftmost of ``dates`` that names a folder ``<layout>/<day>`` in the path, or null."""
+    for layout in layouts:
+        _check_layout(layout)
+    folders = F.regexp_extract_all("path", F.lit(f"(?<![^/])(?:{'|'.join(layouts)})/([0-9-]{{10}})(?=/)"))
+    is_wanted = dates.holds if isinstance(dates, Period) else lambda day: day.isin(list(dates))
+    return objects.withColumn("file_date", F.get(F.filter(F.transform(folders, iso_date), is_wanted), 0))
+
+
+def select_by_date(objects: DataFrame, layout: str, dates: Period | Collection[date]) -> DataFrame:
+    """The objects below a folder ``<layout>/<day>``, for a period or any list of days, with that ``file_date``."""
+    dated = with_file_date(with_path_containing(objects, f"{layout}/"), [layout], dates)
     return dated.where(F.col("file_date").isNotNull())
 
 
