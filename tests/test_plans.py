@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from tests import brute_force
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from walletkin import CleaningRules, Period, VersionedTable, roll_up, screen
 from walletkin.operators.edges import in_period
 from walletkin.operators.encoding import decode
+from walletkin.period import distinct_days
 from walletkin.plans.configured_runs import run_configured_cleaning
 from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.dictionaries import MatrixExport, WalletDictionary
@@ -16,7 +17,8 @@ from walletkin.plans.edge_store import EdgeStore, EdgeWindow
 from walletkin.plans.ingest import IngestedExports, run_dated_files_job
 from walletkin.plans.score_store import ScoreStore
 from walletkin.plans.weekly_history import backfill_weeks
-from walletkin.sources.dataset import SCHEMAS
+from walletkin.queries.maintenance import COMPACT_HOURLY_BATCHES_SQL
+from walletkin.sources.dataset import SCHEMAS, load
 
 
 def day(number):
@@ -74,18 +76,29 @@ def test_a_backfill_leaves_untouched_days_alone_and_can_be_repeated(spark, trans
     assert (store.days.read().count(), store.without_date.read().count()) == (3, 1)
 
 
-def test_compacting_a_day_again_replaces_it(spark, table, transactions, root):
+def test_late_transactions_join_their_day_even_after_an_interruption(spark, table, transactions, root, monkeypatch):
     def feed(*calls):
         rows = [(name, night(number), sender, "x", night(9)) for name, number, sender in calls]
         return table(rows, SCHEMAS["tx_feed"])
 
     store = DailyStore(spark, root)
     store.compact(feed(("t1", 1, "a"), ("t2", 2, "a"), ("t3", 2, None), ("t4", 1, None), ("t4", 1, None)))
-    store.compact(feed(("t2", 2, "a"), ("t2", 2, "a"), ("t5", 2, "a")))
     store.add(transactions((1, "late", "x", 5, 9)), "backfill")
-    expected = [(day(1), "a", "x", 1, night(9)), (day(1), "late", "x", 5, night(9)), (day(2), "a", "x", 2, night(9))]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.days, "replace_partitions", lambda *arguments: 1 / 0)
+        store.compact(feed(("t6", 1, "late")))
+    store.compact(feed(("t2", 2, "a"), ("t2", 2, "a"), ("t5", 2, "a")))
+    expected = [(day(1), "a", "x", 1, night(9)), (day(1), "late", "x", 6, night(9)), (day(2), "a", "x", 2, night(9))]
     assert_same_rows(store.days.read(), expected)
-    assert rows_of(store.without_address.read().select("tx_hash")) == [("t4",)]
+    assert_same_rows(store.without_address.read().select("tx_hash"), [("t3",), ("t4",)])
+
+
+def test_compacting_one_delivery_day_at_a_time_loses_nothing(spark, data_dir, root):
+    feed, store = load(spark, data_dir, "tx_feed"), DailyStore(spark, root)
+    deliveries = distinct_days(feed.selectExpr("date(batch_hour) AS delivered"), "delivered")
+    for delivered in [*deliveries, deliveries[0]]:
+        store.compact(feed.where(f"date(batch_hour) = DATE '{delivered}'"))
+    assert_matches_sql(store.days.read().drop("loaded_at"), COMPACT_HOURLY_BATCHES_SQL, data_dir)
 
 
 def test_refreshed_scores_equal_a_full_run_even_after_an_interruption(spark, edges, root, monkeypatch):

@@ -11,23 +11,35 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_tables import ODD_ADDRESSES
-from walletkin import CatalogTable, Connector, DocumentCollection, ScoreLines, VersionedTable, run_similarity_job
+from walletkin import (
+    CatalogTable,
+    Connector,
+    DocumentCollection,
+    PublishedFolder,
+    ScoreLines,
+    VersionedTable,
+    run_similarity_job,
+)
+from walletkin.filesystem import FileSystem
+from walletkin.functions.aggregates import summed_by
 from walletkin.plans.exports import export_edges
+from walletkin.sinks.folder_store import FolderStore
 from walletkin.sinks.folder_tree import write_folder_tree
 from walletkin.sinks.merged import MergedTable
 
 SCORES = "wallet_1 string, wallet_2 string, similarity double"
 TRANSACTIONS = "from_address string, to_address string, tx_count bigint"
 TARGETS = {
-    "parquet": VersionedTable,
+    "parquet": PublishedFolder,
+    "versioned": VersionedTable,
     "documents": DocumentCollection.in_folder,
     "lines": ScoreLines,
     "catalog": lambda spark, root: CatalogTable(spark, "published_scores", root),
 }
 
 
-def current_text(table: VersionedTable) -> list[str]:
-    files = [file for folder in table.paths() for file in Path(urlparse(folder).path).glob("part-*")]
+def current_text(folder: PublishedFolder) -> list[str]:
+    files = Path(urlparse(folder.root).path).rglob("part-*")
     return [line for file in files for line in file.read_text().splitlines()]
 
 
@@ -45,6 +57,63 @@ def test_a_target_is_replaced_whole_or_not_at_all(spark, table, root, kind):
     assert rows_of(target.read()) == []
 
 
+def test_any_reader_finds_only_the_latest_run_at_a_targets_path(spark, table, root):
+    for wallet in ("old", "new"):
+        scores = table([(wallet, "b", 0.5), ("a,b", wallet, 1.0)], SCORES)
+        DocumentCollection.in_folder(spark, f"{root}/json").replace(scores)
+        ScoreLines(spark, f"{root}/text").replace(scores)
+        export = export_edges(table([(wallet, "x", 1)], TRANSACTIONS), f"{root}/csv")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    assert_same_rows(reader.json(f"{root}/json"), [("0.5", "new", "b"), ("1.0", "a,b", "new")])
+    assert rows_of(reader.text(f"{root}/text")) == [("new,b,0.5",)]
+    assert rows_of(reader.csv(f"{root}/csv", header=True)) == [("new", "x", "1")]
+    assert rows_of(reader.csv(export.replaced_folders(), header=True)) == [("old", "x", "1")]
+
+
+def test_a_failed_swap_puts_the_old_files_back(spark, root, monkeypatch):
+    folder, rename = PublishedFolder(spark, root), FileSystem.rename
+    folder.replace(spark.range(2))
+
+    def refusing(files, source, target):
+        if ".staging-" in source:
+            raise OSError("no more quota")
+        rename(files, source, target)
+
+    monkeypatch.setattr(FileSystem, "rename", refusing)
+    with pytest.raises(OSError, match="quota"):
+        folder.replace(spark.range(5))
+    assert folder.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    "layout", ["json", "orc", "parquet PARTITIONED BY (similarity)", "parquet CLUSTERED BY (wallet_1) INTO 2 BUCKETS"]
+)
+def test_a_table_that_cannot_be_repointed_is_refused_and_left_intact(spark, table, root, layout):
+    spark.sql(f"CREATE TABLE existing_scores ({SCORES}) USING {layout} LOCATION '{root}/old'")
+    try:
+        table([("a", "b", 0.5)], SCORES).write.insertInto("existing_scores")
+        target = CatalogTable(spark, "existing_scores", f"{root}/new")
+        with pytest.raises(ValueError, match="cannot replace"):
+            target.replace(table([("c", "d", 1.0)], SCORES))
+        assert rows_of(target.read()) == [("a", "b", 0.5)]
+    finally:
+        spark.sql("DROP TABLE existing_scores")
+
+
+def test_a_connector_replaces_its_own_collection_and_no_other(spark, table, tmp_path):
+    spark.dataSource.register(FolderStore)
+
+    def collection(name, store=tmp_path):
+        return DocumentCollection.in_store(spark, FolderStore.name(), {"store": str(store)}, name)
+
+    for name in ("kept", "emptied"):
+        collection(name).replace(table([("", " é", 0.5)], SCORES))
+    collection("emptied").replace(table([], SCORES))
+    assert (rows_of(collection("kept").read()), rows_of(collection("emptied").read())) == ([("", " é", 0.5)], [])
+    with pytest.raises(Exception, match="cannot be reached"):
+        collection("kept", tmp_path / "missing").replace(table([], SCORES))
+
+
 def test_documents_are_three_strings(spark, table, root):
     collection = DocumentCollection.in_folder(spark, root)
     collection.replace(table([("a", "b", 0.8164965809277259)], SCORES))
@@ -140,6 +209,16 @@ def test_merged_changes_are_folded_into_a_new_base(spark, table, root):
     assert_same_rows(sums.read(), [("all", 5), *[(f"own {step}", 1) for step in range(5)]])
 
 
+def test_only_crowded_partitions_are_folded(spark, table, root):
+    sums = MergedTable(spark, root, summed_by(["day"]), max_changes=2, partition_by="day")
+    sums.merge(table([(1, 1), (2, 1)], "day int, n bigint"))
+    quiet_files = sums.files.read([1]).inputFiles()
+    for _ in range(2):
+        sums.merge(table([(2, 1)], "day int, n bigint"))
+    assert (len(sums.files.paths()), sums.files.read([1]).inputFiles()) == (2, quiet_files)
+    assert_same_rows(sums.read(), [(1, 1), (2, 3)])
+
+
 def test_a_folder_tree_stays_inside_a_new_root(table, root):
     with pytest.raises(Exception, match="leaves the root"):
         write_folder_tree(table([("../outside/a.csv", "text")], "path string, line string"), root)

@@ -1,13 +1,16 @@
 """Streaming jobs under late rows, repeated deliveries, restarts and failures in the middle of a batch."""
 
 from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
-from walletkin import CleaningRules, VersionedTable
+from walletkin import CleaningRules, VersionedTable, roll_up, screen, similarity_matrix
 from walletkin.streaming.activity import ContractPopularity, WalletSessions
 from walletkin.streaming.edges import EdgeRollup, HeavyEdgeAlerts, NewEdges
 from walletkin.streaming.exports import ExportIngest
@@ -121,6 +124,44 @@ def test_scores_follow_the_feed_and_drop_pairs_of_a_new_hub(spark, table, root,
     assert_same_rows(deliver(job()), brute_force.score_rows({"a": set("y"), "c": set("yz"), "d": set("z")}))
 
 
+def test_scores_follow_thresholds_that_pass_untouched_edges(spark, table, root):
+    rows = [("a", "x", 1), ("b", "x", 3), ("c", "x", 1), ("a", "y", 1), ("b", "y", 1), ("c", "z", 1), ("d", "w", 4)]
+    rules = CleaningRules(weight_percentile=60, popularity_percentile=70, blocked={"spam"})
+    job = SimilarityRefresh(spark, root, table(rows, HISTORY), rules)
+    job.prepare()
+    raising = [call(n, *edge) for n in range(4) for edge in ("ay", "cz", "dy")]
+    lowering = [call(9, "e", contract) for contract in [*"pqrstu", "spam", "e"]]
+    seen = [job.scores.notes()["thresholds"]]
+    for number, batch in enumerate([raising, lowering]):
+        job.apply(table(batch, job.schema), f"batch-{number}")
+        rows += [(sender, receiver, 1) for _, _, sender, receiver, _ in batch]
+        screening = screen(roll_up(table(rows, HISTORY)), rules)
+        seen.append(job.scores.notes()["thresholds"])
+        assert seen[-1] == [screening.weight_threshold, screening.popularity_threshold]
+        assert_same_rows(job.read(), rows_of(similarity_matrix(screening.vectors())))
+    assert all(int(first) < int(second) > int(third) for first, second, third in zip(*seen))
+
+
+@pytest.mark.parametrize("kind", [SimilarityRefresh, HeavyEdgeAlerts, NewEdges, WalletSessions, ContractPopularity])
+def test_a_batch_of_one_row_writes_a_few_rows_however_long_the_history(spark, table, root, monkeypatch, kind):
+    earlier = [call(n % 50, f"w{n // 2}", f"c{n // 3}") for n in range(6000)]
+    history = table([(sender, receiver, 1) for _, _, sender, receiver, _ in earlier], HISTORY)
+    settings = {SimilarityRefresh: [history, CleaningRules(99, 99)], HeavyEdgeAlerts: [history, 99], NewEdges: [history]}
+    job = kind(spark, root, *settings.get(kind, []))
+    job.prepare()
+    job.apply(table(earlier, job.schema), "batch-0")
+
+    n_written = []
+
+    def recorded(write):
+        return lambda writer, path: write(writer, path) or n_written.append(dataset(urlparse(path).path).count_rows())
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recorded(getattr(DataFrameWriter, method)))
+    job.apply(table([call(-5, "w7", "c4")], job.schema), "batch-1")
+    assert 0 < sum(n_written) < 100
+
+
 def test_each_request_is_answered_once(spark, table, root, deliver, deliver_and_crash):
     scores = [("a", "a", 1.0), ("a", "c", 0.5), ("a", "b", 0.4999999999999999)]
 

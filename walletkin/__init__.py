@@ -6,6 +6,7 @@ from walletkin.operators.similarity import similarity_matrix, wallet_similarity
 from walletkin.period import Period
 from walletkin.plans.similarity_job import RunReport, run_similarity_job
 from walletkin.session import build_session
+from walletkin.sinks.folder import PublishedFolder
 from walletkin.sinks.targets import CatalogTable, Connector, DocumentCollection, ScoreLines
 from walletkin.sinks.versioned import VersionedTable
 from walletkin.sources.csv_files import read_transactions_csv
@@ -18,6 +19,7 @@ __all__ = [
     "Connector",
     "DocumentCollection",
     "Period",
+    "PublishedFolder",
     "RunReport",
     "ScoreLines",
     "VersionedTable",

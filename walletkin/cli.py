@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from walletkin.operators.cleaning import CleaningRules
 from walletkin.period import Period
+from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.ingest import IngestedExports
+from walletkin.plans.nightly import run_night
 from walletkin.plans.similarity_job import run_similarity_job
 from walletkin.queries import all_queries
 from walletkin.queries.similarity import wallet_similarity
 from walletkin.queries.standard import PERCENTILE, standard_rules
 from walletkin.session import build_session
+from walletkin.sinks.folder import PublishedFolder
 from walletkin.sinks.targets import CatalogTable, Connector, DocumentCollection, ScoreLines, Target
 from walletkin.sinks.versioned import CSV, VersionedTable
 from walletkin.sources.csv_files import read_transactions_csv
-from walletkin.sources.dataset import load
+from walletkin.sources.dataset import SCHEMAS, load
 from walletkin.sources.export_lines import read_lines
 from walletkin.sources.listing import folder_day
 from walletkin.sources.tables import ColumnMapping, read_connector, read_table
@@ -55,6 +58,14 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_score_arguments(commands.add_parser("score", help="score all wallet pairs and replace a target with them"))
 
+    night = commands.add_parser("night", help="add a day's hourly batches to the daily counts, then score and publish")
+    night.set_defaults(command=_night)
+    night.add_argument("feed", help="a folder of Parquet files with single transactions")
+    night.add_argument("store", help="the folder of the daily counts")
+    night.add_argument("--last-day", metavar="DDMMYYYY", required=True, help="the day that has just ended")
+    night.add_argument("--days", type=int, default=30, help="the length of the scored period (default 30)")
+    _add_rules_and_target(night)
+
     ingest = commands.add_parser("ingest", help="validate raw CSV files into a typed table and a quarantine")
     ingest.set_defaults(command=_ingest)
     ingest.add_argument("source", help="a folder of CSV files, at any depth")
@@ -77,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
 
-    folders = commands.add_parser("folders", help="print the folders that hold a target's current files")
+    folders = commands.add_parser("folders", help="print the folders that hold a versioned table's current files")
     folders.set_defaults(command=_folders)
     folders.add_argument("target")
     folders.add_argument("--unused", action="store_true", help="print those of replaced and failed writes instead")
@@ -96,17 +107,21 @@ def _add_score_arguments(score: argparse.ArgumentParser) -> None:
     score.add_argument("--day-column", default=ColumnMapping.day, help="needed only with a period")
     score.add_argument("--last-day", metavar="DDMMYYYY", help="score only the period that ends on this day")
     score.add_argument("--days", type=int, default=30, help="the length of that period (default 30)")
-    score.add_argument("--weight-percentile", type=float, default=99, help="default 99; 0 turns the cut off")
-    score.add_argument("--popularity-percentile", type=float, default=99, help="default 99; 0 turns the cut off")
-    score.add_argument("--block", default="", metavar="ADDRESS,...", help="contracts to leave out")
-    score.add_argument("--target", help="a folder")
-    score.add_argument(
+    _add_rules_and_target(score)
+
+
+def _add_rules_and_target(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--weight-percentile", type=float, default=99, help="default 99; 0 turns the cut off")
+    job.add_argument("--popularity-percentile", type=float, default=99, help="default 99; 0 turns the cut off")
+    job.add_argument("--block", default="", metavar="ADDRESS,...", help="contracts to leave out")
+    job.add_argument("--target", help="a folder")
+    job.add_argument(
         "--target-format",
         default="json",
         help="json (default), lines, csv, parquet, or the connector of a document store, such as mongodb",
     )
-    score.add_argument("--target-table", help="a table name to point at the target, which is then Parquet")
-    score.add_argument("--target-option", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
+    job.add_argument("--target-table", help="a table name to point at the target, which is then Parquet")
+    job.add_argument("--target-option", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
 
 
 def _key_value(text: str) -> tuple[str, str]:
@@ -117,14 +132,24 @@ def _key_value(text: str) -> tuple[str, str]:
 
 
 def _score(options: argparse.Namespace) -> None:
-    blocked = [address for address in options.block.split(",") if address]
-    rules = CleaningRules(options.weight_percentile, options.popularity_percentile, blocked)
+    rules = _rules(options)
     period = None if options.last_day is None else Period.ending(options.last_day, options.days)
     spark = build_session()
     target = _target(spark, options)
     print(json.dumps(asdict(run_similarity_job(_source(spark, options), target, rules, period))))
 
 
+def _night(options: argparse.Namespace) -> None:
+    rules, spark = _rules(options), build_session()
+    feed, store = spark.read.schema(SCHEMAS["tx_feed"]).parquet(options.feed), DailyStore(spark, options.store)
+    print(json.dumps(asdict(run_night(feed, store, _target(spark, options), rules, options.last_day, options.days))))
+
+
+def _rules(options: argparse.Namespace) -> CleaningRules:
+    blocked = [address for address in options.block.split(",") if address]
+    return CleaningRules(options.weight_percentile, options.popularity_percentile, blocked)
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     day = None if options.last_day is None else options.day_column
     mapping = ColumnMapping(options.wallet_column, options.contract_column, options.count_column or None, day)
@@ -145,9 +170,9 @@ def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
         case "lines":
             return ScoreLines(spark, _required(options, "target"))
         case "csv":
-            return VersionedTable(spark, _required(options, "target"), CSV)
+            return PublishedFolder(spark, _required(options, "target"), CSV)
         case "parquet":
-            return VersionedTable(spark, _required(options, "target"))
+            return PublishedFolder(spark, _required(options, "target"))
     return DocumentCollection(Connector(spark, options.target_format, dict(options.target_option)))
 
 
@@ -185,7 +210,7 @@ def _query(options: argparse.Namespace) -> None:
     spark = build_session()
     result = all_queries()[options.name](spark, options.data_dir)
     if options.target:
-        VersionedTable(spark, options.target).replace(result)
+        PublishedFolder(spark, options.target).replace(result)
     else:
         result.show(truncate=60)
 

@@ -1,11 +1,15 @@
 """A transaction store with one folder per day, and the two jobs that fill it."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, with_both_addresses
 from walletkin.period import distinct_days
+from walletkin.sinks.ledger import Ledger
 from walletkin.sinks.versioned import VersionedTable, clustered_by
+from walletkin.workspace import scratch_scope
 
 
 class DailyStore:
@@ -15,18 +19,31 @@ class DailyStore:
         self.days = VersionedTable(spark, f"{root}/days", partition_by="date_")
         self.without_address = VersionedTable(spark, f"{root}/without_address", partition_by="date_")
         self.without_date = VersionedTable(spark, f"{root}/without_date")
+        self._counted = Ledger(spark, f"{root}/counted", key="tx_hash", time="block_time")
 
     def compact(self, feed: DataFrame) -> None:
-        """Count single transactions per day of ``block_time`` and address pair, each hash once.
+        """Add single transactions to the count of their address pair on the day of their ``block_time``.
 
-        Every day that occurs in ``feed`` is replaced, so it must hold all batches of those days.
+        Each hash counts once over all calls, so batches may come late, in any order and again. A day
+        that gains a transaction is written anew, with all that it held before.
         """
-        dated = feed.withColumn("date_", F.to_date("block_time"))
-        days = distinct_days(dated, "date_")
-        counts = with_both_addresses(dated).groupBy("date_", *EDGE_KEY)
-        counts = counts.agg(F.count_distinct("tx_hash").alias("tx_count"), F.max("batch_hour").alias("loaded_at"))
-        self.without_address.replace_partitions(lacking_an_address(dated).distinct(), emptied=days)
-        self.days.replace_partitions(counts, emptied=days)
+        with scratch_scope(feed.sparkSession):
+            if (interrupted := self._counted.latest_token()) is not None:
+                self._count(interrupted)
+            token = f"compaction-{uuid.uuid4().hex}"
+            self._counted.admit(feed, token)
+            self._count(token)
+
+    def _count(self, token: str) -> None:
+        if self.days.has(token):
+            return
+        new = self._counted.admitted(token).withColumnRenamed("day", "date_")
+        self.without_address.append(lacking_an_address(new), token)
+        rows = with_both_addresses(new).selectExpr("date_", *EDGE_KEY, "1L AS tx_count", "batch_hour AS loaded_at")
+        if self.days.exists():
+            rows = rows.unionByName(self.days.read(self._counted.days_of(token)))
+        totals = F.sum("tx_count").alias("tx_count"), F.max("loaded_at").alias("loaded_at")
+        self.days.replace_partitions(rows.groupBy("date_", *EDGE_KEY).agg(*totals), token)
 
     def add(self, rows: DataFrame, token: str) -> None:
         """Add rows to their days, once per ``token``. Days that get no row keep their files."""

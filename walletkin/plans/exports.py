@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators.edges import roll_up
-from walletkin.sinks.versioned import CSV, VersionedTable
+from walletkin.sinks.folder import PublishedFolder
+from walletkin.sinks.versioned import CSV
 
 
-def export_edges(transactions: DataFrame, root: str) -> VersionedTable:
+def export_edges(transactions: DataFrame, root: str) -> PublishedFolder:
     """Replace the CSV export at ``root`` with the rolled-up edges, written so that they read back unchanged.
 
     Edges with an empty address are left out, because an empty field means null.
     """
-    addressed = transactions.where((F.col("from_address") != "") & (F.col("to_address") != ""))
-    export = VersionedTable(transactions.sparkSession, root, CSV)
-    export.replace(roll_up(addressed))
+    edges = roll_up(transactions.where((F.col("from_address") != "") & (F.col("to_address") != "")))
+    export = PublishedFolder(transactions.sparkSession, root, CSV, edges.schema.toDDL())
+    export.replace(edges)
     return export

@@ -1,13 +1,18 @@
 """Whole runs from a source to a target. Each publishes to a new scratch folder and reads that back."""
 
 import uuid
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletkin.filesystem import FileSystem
 from walletkin.operators.cleaning import CleaningRules
 from walletkin.plans.configured_runs import parse_settings, run_configured_cleaning
+from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.ingest import IngestedExports, run_dated_files_job
+from walletkin.plans.nightly import run_night
 from walletkin.plans.similarity_job import run_similarity_job
 from walletkin.plans.weekly_history import backfill_weeks, lasting_pairs
 from walletkin.queries.files import INGEST_CSV_EXPORTS_SQL, PERIOD_DAYS
@@ -22,23 +27,26 @@ from walletkin.queries.standard import (
     run_over,
     standard_rules,
 )
-from walletkin.sinks.targets import CatalogTable, ScoreLines, as_documents
-from walletkin.sinks.versioned import VersionedTable
+from walletkin.sinks.folder import PublishedFolder
+from walletkin.sinks.folder_store import FolderStore
+from walletkin.sinks.targets import CatalogTable, DocumentCollection, ScoreLines, as_documents
 from walletkin.sources.dataset import load
 from walletkin.sources.tables import ColumnMapping, as_transactions, read_table
-from walletkin.workspace import scratch_path
+from walletkin.workspace import materialize, scratch_path
 
+NIGHTS = [date(2022, 12, 19), date(2022, 12, 20), date(2022, 12, 21)]
 RECEIPT_ACTIONS = ColumnMapping(
     wallet="sender_account", contract="receiver_account", count=None, day=None, identity=("receipt_id", "action_index")
 )
 
 
 def warehouse_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a named table of transactions into a named result table."""
+    """Score a named table of transactions and replace a named result table."""
     source, result = (f"walletkin_{role}_{uuid.uuid4().hex}" for role in ("transactions", "scores"))
     load(spark, data_dir, "tx_daily").createTempView(source)
     target = CatalogTable(spark, result, scratch_path(spark, "scores"))
     try:
+        target.replace(spark.sql("SELECT '' AS wallet_1, '' AS wallet_2, 0D AS similarity LIMIT 0"))
         run_similarity_job(read_table(spark, source), target, standard_rules(spark, data_dir))
         return target.read()
     finally:
@@ -53,7 +61,7 @@ WAREHOUSE_SIMILARITY_JOB_SQL = f"WITH {STANDARD_RUN} {SCORES}"
 def custom_source_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the receipt actions, a source with other column names and no count."""
     transactions = as_transactions(load(spark, data_dir, "receipt_actions"), RECEIPT_ACTIONS)
-    target = VersionedTable(spark, scratch_path(spark, "scores"))
+    target = PublishedFolder(spark, scratch_path(spark, "scores"))
     run_similarity_job(transactions, target, CleaningRules(PERCENTILE, PERCENTILE))
     return target.read()
 
@@ -66,7 +74,7 @@ CUSTOM_SOURCE_SIMILARITY_JOB_SQL = f"WITH {run_over(_ACTIONS, 'SELECT NULL::VARC
 
 def windowed_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the standard period alone."""
-    target = VersionedTable(spark, scratch_path(spark, "scores"))
+    target = PublishedFolder(spark, scratch_path(spark, "scores"))
     run_similarity_job(load(spark, data_dir, "tx_daily"), target, standard_rules(spark, data_dir), PERIOD)
     return target.read()
 
@@ -74,10 +82,59 @@ def windowed_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOWED_SIMILARITY_JOB_SQL = f"WITH {run_over(f'FROM tx_daily WHERE date_ {IN_PERIOD}')} {SCORES}"
 
 
+def nightly_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three nights on top of the history, and sum up what the one target folder holds after each."""
+    store, target = DailyStore(spark, scratch_path(spark, "daily")), PublishedFolder(spark, scratch_path(spark, "scores"))
+    store.add(load(spark, data_dir, "tx_daily"), "history")
+    summaries = []
+    for last_day in NIGHTS:
+        run_night(load(spark, data_dir, "tx_feed"), store, target, standard_rules(spark, data_dir), last_day)
+        wallets = spark.read.parquet(target.root).groupBy(F.lit(last_day).alias("last_day"), "wallet_1")
+        totals = F.count("*").alias("n_pairs"), F.sum("similarity").alias("similarity_sum")
+        summaries.append(materialize(wallets.agg(*totals)))
+    return reduce(DataFrame.union, summaries)
+
+
+_COUNTS_OF_NIGHT = """
+FROM (SELECT date_, from_address, to_address, tx_count FROM tx_daily UNION ALL
+      SELECT block_time::DATE, from_address, to_address, 1
+      FROM (SELECT DISTINCT * FROM tx_feed) WHERE batch_hour <= DATE '{0}' + 1)
+WHERE date_ BETWEEN DATE '{0}' - 29 AND DATE '{0}'"""
+NIGHTLY_SIMILARITY_JOB_SQL = " UNION ALL ".join(
+    f"""SELECT DATE '{night}' AS last_day, wallet_1, count(*) AS n_pairs, sum(similarity) AS similarity_sum
+        FROM (WITH {run_over(_COUNTS_OF_NIGHT.format(night))} {SCORES}) GROUP BY wallet_1"""
+    for night in NIGHTS
+)
+
+
+def publish_store_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all scores to two collections of a store, then replace one with those of the standard period."""
+    transactions, rules = load(spark, data_dir, "tx_daily"), standard_rules(spark, data_dir)
+    folder = scratch_path(spark, "store")
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    spark.dataSource.register(FolderStore)
+    options = {"store": files.absolute_path(folder)}
+    names = ["all_time", "current"]
+    collections = {name: DocumentCollection.in_store(spark, FolderStore.name(), options, name) for name in names}
+
+    scores = materialize(wallet_similarity(spark, data_dir))
+    for collection in collections.values():
+        collection.replace(scores)
+    run_similarity_job(transactions, collections["current"], rules, PERIOD)
+    documents = [collections[name].read().select(F.lit(name).alias("collection"), "*") for name in names]
+    return reduce(DataFrame.union, documents)
+
+
+PUBLISH_STORE_COLLECTIONS_SQL = f"""
+SELECT 'all_time' AS collection, * FROM ({WAREHOUSE_SIMILARITY_JOB_SQL})
+UNION ALL SELECT 'current', * FROM ({WINDOWED_SIMILARITY_JOB_SQL})"""
+
+
 def dated_files_similarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the standard period's CSV objects, validate their lines and score them."""
     ingested = IngestedExports(spark, scratch_path(spark, "ingested"))
-    target = VersionedTable(spark, scratch_path(spark, "scores"))
+    target = PublishedFolder(spark, scratch_path(spark, "scores"))
     lines = load(spark, data_dir, "export_lines")
     run_dated_files_job(lines, DAILY_PREFIX, PERIOD, ingested, target, standard_rules(spark, data_dir))
     return target.read()

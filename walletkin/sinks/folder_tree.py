@@ -1,35 +1,62 @@
-"""Text lines laid out in the folders that their paths name."""
+"""Trees of files whose names come from the data, which Spark's own writers cannot make."""
 
-import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.filesystem import FileSystem
 from walletkin.sources.listing import folder_of
+from walletkin.workspace import materialize, scratch_scope
 
+FILE_BYTES = 128 << 20
 
-def write_folder_tree(lines: DataFrame, root: str) -> None:
-    """Write each ``line`` into a text file in the folder of its ``path``, below a new ``root``.
 
-    Spark names partition folders ``column=value``, so tasks write them beside ``root`` and each
-    finished folder is then moved to its place, parents first.
+def write_files(parts: DataFrame, root: str) -> None:
+    """Write a file for each ``path`` below a new ``root``, holding the ``content`` of its rows in any order.
+
+    Tasks write the files in place and in parallel, and a repeated task writes the same files again.
+    A path that leaves the root is an error before anything is written.
     """
-    root = root.rstrip("/")
-    files = FileSystem(lines.sparkSession, root)
+    files = FileSystem(parts.sparkSession, root)
     if files.exists(root):
         raise FileExistsError(root)
-    parts = F.array_remove(F.array_remove(F.split(folder_of(F.col("path")), "/"), ""), ".")
-    escapes = F.raise_error(F.concat(F.lit("this path leaves the root: "), F.col("path")))
-    folder = F.when(F.array_contains(parts, ".."), escapes).otherwise(F.array_join(parts, "/"))
-    placed = lines.select("line", folder.alias("folder")).withColumn("digest", F.sha2("folder", 256))
-
-    staging = f"{root}-staging-{uuid.uuid4().hex}"
-    files.create_scratch(staging)
-    try:
-        placed.select("line", "digest").write.partitionBy("digest").text(f"{staging}/folders", lineSep="\n")
-        for row in placed.select("folder", "digest").distinct().orderBy("folder").toLocalIterator():
-            files.rename(f"{staging}/folders/digest={row.digest}", f"{root}/{row.folder}")
-        files.make_folder(root)
-    finally:
-        files.discard_scratch()
+    uri = files.uri_for_tasks(root)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for path, contents in groupby(rows, itemgetter(0)):
+            store.create_dir(f"{base}/{path}".rpartition("/")[0])
+            with store.open_output_stream(f"{base}/{path}", compression=None, buffer_size=1 << 16) as file:
+                for _, content in contents:
+                    file.write(content or b"")
+        return iter(())
+
+    placed = parts.select(_inside_root(F.col("path")).alias("path"), F.col("content").cast("binary"))
+    written = placed.repartition("path").sortWithinPartitions("path").mapInArrow(write, "path string")
+    written.write.format("noop").mode("append").save()
+    files.make_folder(root)
+
+
+def write_folder_tree(lines: DataFrame, root: str) -> None:
+    """Write each ``line`` into a text file in the folder of its ``path``. A large folder gets several files."""
+    rows = lines.select(
+        _inside_root(folder_of(F.col("path"))).alias("folder"),
+        F.concat("line", F.lit("\n")).alias("content"),
+        F.xxhash64(*lines.columns).alias("hash"),
+    )
+    with scratch_scope(lines.sparkSession):
+        sizes = rows.groupBy("folder").agg(F.ceil(F.sum(F.octet_length("content")) / FILE_BYTES).alias("n_files"))
+        path = F.concat("folder", F.lit("/part-"), F.pmod("hash", "n_files"), F.lit(".txt"))
+        write_files(rows.dropna().join(materialize(sizes), "folder").select(path.alias("path"), "content"), root)
+
+
+def _inside_root(path: Column) -> Column:
+    names = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    escapes = F.raise_error(F.concat(F.lit("this path leaves the root: "), path))
+    return F.when(F.array_contains(names, ".."), escapes).otherwise(F.array_join(names, "/"))

@@ -1,11 +1,13 @@
 """Everything that a job can replace with its scores."""
 
+import json
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletkin.sinks.folder import PublishedFolder
 from walletkin.sinks.versioned import JSON, TEXT, VersionedTable
 from walletkin.workspace import materialize, scratch_scope
 
@@ -35,8 +37,15 @@ class DocumentCollection:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, root: str) -> "DocumentCollection":
-        """A collection kept as JSON files, one document per line."""
-        return cls(VersionedTable(spark, root, JSON))
+        """A collection kept as a folder of JSON files, one document per line."""
+        return cls(PublishedFolder(spark, root, JSON, ", ".join(f"{name} string" for name in SCORE_COLUMNS)))
+
+    @classmethod
+    def in_store(
+        cls, spark: SparkSession, store_format: str, options: Mapping[str, str], name: str
+    ) -> "DocumentCollection":
+        """The collection ``name`` of a document store whose connector takes the option ``collection``."""
+        return cls(Connector(spark, store_format, {**options, "collection": name}))
 
     def replace(self, rows: DataFrame) -> None:
         self.store.replace(as_documents(rows))
@@ -48,32 +57,38 @@ class DocumentCollection:
 class ScoreLines:
     """Headerless text files with one unquoted ``wallet_1,wallet_2,similarity`` line per pair.
 
-    No such line can hold an address with a comma or a line break. Those pairs go to a quarantine
-    folder as JSON, in the same pass and the same commit.
+    No such line can hold an address with a comma or a line break. Those pairs go to the folder
+    ``<root>.quarantine`` as JSON. Neither folder changes until all scores have been computed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.files = VersionedTable(spark, root, TEXT, partition_by="content")
+        self.files = PublishedFolder(spark, root, TEXT)
+        schema = "wallet_1 string, wallet_2 string, similarity double"
+        self._quarantine = PublishedFolder(spark, f"{self.files.root}.quarantine", JSON, schema)
 
     def replace(self, rows: DataFrame) -> None:
         unfit = F.concat("wallet_1", "wallet_2").rlike(r"[,\r\n]")
-        text = F.when(unfit, F.to_json(F.struct(*SCORE_COLUMNS))).otherwise(F.concat_ws(",", *SCORE_COLUMNS))
-        content = F.when(unfit, "quarantine").otherwise("lines")
-        self.files.replace(rows.select(text.alias("value"), content.alias("content")))
+        with scratch_scope(rows.sparkSession):
+            scores = materialize(rows.select(*SCORE_COLUMNS))
+            self._quarantine.replace(scores.where(unfit))
+            self.files.replace(scores.where(~unfit).select(F.concat_ws(",", *SCORE_COLUMNS)))
 
     def read(self) -> DataFrame:
-        fields = self.files.read(["lines"]).select(F.split("value", ",").alias("fields"))
+        fields = self.files.read().select(F.split("value", ",").alias("fields"))
         first, second, score = (F.col("fields")[place] for place in range(3))
         return fields.select(first, second, score.cast("double")).toDF(*SCORE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The pairs that were set aside."""
-        pair = F.from_json("value", "wallet_1 string, wallet_2 string, similarity double")
-        return self.files.read(["quarantine"]).select(pair.alias("pair")).select("pair.*")
+        return self._quarantine.read()
 
 
 class CatalogTable:
-    """A named Parquet table. The files are written first, then the name is pointed at them."""
+    """A named Parquet table. The files are written first, then the name is pointed at them.
+
+    An existing table must be a plain Parquet table with the same columns. Any other would go on
+    serving its old partitions or misread the new files, so it is refused before anything changes.
+    """
 
     def __init__(self, spark: SparkSession, name: str, root: str):
         self._spark = spark
@@ -83,8 +98,8 @@ class CatalogTable:
     def replace(self, rows: DataFrame) -> None:
         catalog = self._spark.catalog
         known = catalog.tableExists(self._name)
-        if known and self.read().dtypes != rows.dtypes:
-            raise ValueError(f"the table {self._name} has other columns: {self.read().dtypes}")
+        if known:
+            self._check_replaceable(rows)
         self.files.replace(rows)
         [location] = self.files.paths()
         if known:
@@ -94,6 +109,16 @@ class CatalogTable:
         else:
             catalog.createTable(self._name, location, "parquet", rows.schema)
 
+    def _check_replaceable(self, rows: DataFrame) -> None:
+        described = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self._name})
+        details = json.loads(described.first()[0])
+        if details.get("provider", "").lower() != "parquet":
+            raise ValueError(f"cannot replace {self._name}: it is not a Parquet table")
+        if details.get("partition_columns") or details.get("bucket_columns"):
+            raise ValueError(f"cannot replace {self._name}: it is partitioned or bucketed")
+        if self.read().dtypes != rows.dtypes:
+            raise ValueError(f"cannot replace {self._name}: it has other columns, {self.read().dtypes}")
+
     def read(self) -> DataFrame:
         return self._spark.read.table(self._name)
 
@@ -107,14 +132,20 @@ class Connector:
 
     def __init__(self, spark: SparkSession, store_format: str, options: Mapping[str, str]):
         if any(name.lower() == "path" for name in options):
-            raise ValueError("publish files through a VersionedTable, which keeps the old ones if a write fails")
+            raise ValueError("publish files through a PublishedFolder, which keeps the old ones if a write fails")
         self._spark = spark
         self._format = store_format
         self._options = dict(options)
 
     def replace(self, rows: DataFrame) -> None:
+        self._activate_session()
         with scratch_scope(self._spark):
             materialize(rows).write.format(self._format).options(**self._options).mode("overwrite").save()
 
     def read(self) -> DataFrame:
+        self._activate_session()
         return self._spark.read.format(self._format).options(**self._options).load()
+
+    def _activate_session(self) -> None:
+        """Spark looks a connector written in Python up in the thread's active session, which a new thread lacks."""
+        self._spark._jvm.SparkSession.setActiveSession(self._spark._jsparkSession)

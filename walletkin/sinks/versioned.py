@@ -98,13 +98,13 @@ class VersionedTable:
     def partitions(self, added_by: str | None = None) -> list[str]:
         """The partition values of the whole table, or of the write with the token ``added_by``."""
         commit = self._required(added_by)
-        return sorted({_partition_of(folder) for folder in (commit.added if added_by else commit.folders)})
+        return sorted({partition_of(folder) for folder in (commit.added if added_by else commit.folders)})
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         commit = self._required()
         wanted = None if partitions is None else {str(value) for value in partitions}
-        return self._scan(commit, [name for name in commit.folders if wanted is None or _partition_of(name) in wanted])
+        return self._scan(commit, [name for name in commit.folders if wanted is None or partition_of(name) in wanted])
 
     def read_added(self, token: str) -> DataFrame:
         """The rows that the write with ``token`` brought."""
@@ -121,8 +121,8 @@ class VersionedTable:
         """Replace the partitions that occur in ``rows`` or ``emptied``; the others keep their files."""
 
         def untouched(old: list[str], added: list[str]) -> list[str]:
-            replaced = {_partition_of(folder) for folder in added} | {str(value) for value in emptied}
-            return [folder for folder in old if _partition_of(folder) not in replaced]
+            replaced = {partition_of(folder) for folder in added} | {str(value) for value in emptied}
+            return [folder for folder in old if partition_of(folder) not in replaced]
 
         self._write(rows, token, {}, untouched)
 
@@ -175,7 +175,8 @@ def clustered_by(rows: DataFrame, column: str | None) -> DataFrame:
     return rows.hint("rebalance", F.col(column)) if column else rows.hint("rebalance")
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The partition value that a folder of a partitioned table holds."""
     return folder.rsplit("=", 1)[1]
 
 

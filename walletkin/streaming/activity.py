@@ -12,9 +12,8 @@ from walletkin.operators.edges import EDGE_KEY, with_both_addresses
 from walletkin.operators.groups import with_group_values
 from walletkin.operators.joins import as_lookup, distinct_keys
 from walletkin.sinks.merged import MergedTable
-from walletkin.sinks.versioned import VersionedTable
 from walletkin.streaming.job import FeedJob
-from walletkin.workspace import materialize_measured
+from walletkin.workspace import materialize, materialize_measured, row_count
 
 _DAY = timedelta(days=1)
 _SESSION = ["wallet", "session_start", "session_end"]
@@ -27,12 +26,12 @@ class ContractPopularity(FeedJob):
         super().__init__(spark, root)
         self._length = length
         self._step = step
-        self.windows = MergedTable(spark, f"{root}/windows", self._combine)
+        self.windows = MergedTable(spark, f"{root}/windows", self._combine, partition_by="day")
 
     @staticmethod
     def _combine(counts: DataFrame) -> DataFrame:
         sums = [total(name).alias(name) for name in ("n_transactions", "n_wallets")]
-        return counts.groupBy("window_start", "to_address").agg(*sums)
+        return counts.groupBy("window_start", "to_address").agg(*sums).withColumn("day", F.to_date("window_start"))
 
     def apply_new(self, transactions: DataFrame, token: str) -> None:
         """A wallet is new to a window if the ledger has no more of its calls there than this batch has."""
@@ -51,36 +50,47 @@ class ContractPopularity(FeedJob):
         self.windows.merge(self._combine(users.where(F.col("n_transactions") > 0)), token)
 
     def read(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("day")
 
 
 class WalletSessions(FeedJob):
     """Groups each wallet's transactions into sessions that end after more than ``gap`` of silence.
 
     ``visits`` has one row per session and contract, in a folder for the day the session ends. A
-    batch rewrites only the days that it can reach, and a late transaction can join two sessions.
+    batch reopens only the sessions of its own wallets that it can reach. It cancels their rows with
+    negative counts and adds the new sessions, so a late transaction can join two of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, root)
         self._gap = gap
-        self.visits = VersionedTable(spark, f"{root}/visits", partition_by="end_day")
+        self.visits = MergedTable(spark, f"{root}/visits", self._combine, partition_by="end_day", sort_by="wallet")
+
+    @staticmethod
+    def _combine(visits: DataFrame) -> DataFrame:
+        net = visits.groupBy(*_SESSION, "to_address").agg(total("n_transactions").alias("n_transactions"))
+        return net.where("n_transactions <> 0").withColumn("end_day", F.to_date("session_end"))
 
     def apply_new(self, transactions: DataFrame, token: str) -> None:
-        if self.visits.has(token):
+        if self.visits.files.has(token):
             return
-        pieces, n_pieces, first_day = self._slot_visits(transactions)
-        reopened = []
-        if self.visits.exists() and n_pieces:
-            reopened = [day for day in self.visits.partitions() if day >= first_day.isoformat()]
-            stored = self.visits.read(reopened).drop("end_day")
-            pieces, n_pieces = pieces.unionByName(stored), n_pieces + stored.count()
-        visits = (
-            pieces.join(as_lookup(self._chain(pieces.select(*_SESSION).distinct()), n_pieces), _SESSION)
-            .groupBy("wallet", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "to_address")
-            .agg(total("n_transactions").alias("n_transactions"))
-        )
-        self.visits.replace_partitions(visits.withColumn("end_day", F.to_date("session_end")), token, emptied=reopened)
+        new, n_new, first_day = self._slot_visits(transactions)
+        has_earlier = self.visits.files.exists() and n_new
+        reopened = materialize(self._within_reach(new, first_day) if has_earlier else new.limit(0))
+        pieces = new.union(reopened)
+        sessions = as_lookup(self._chain(pieces.select(*_SESSION).distinct()), n_new + row_count(reopened))
+        visits = pieces.join(sessions, _SESSION).select("wallet", "start", "end", "to_address", "n_transactions")
+        cancelled = reopened.withColumn("n_transactions", -F.col("n_transactions"))
+        self.visits.merge(self._combine(cancelled.union(visits)), token)
+
+    def _within_reach(self, new: DataFrame, first_day: date) -> DataFrame:
+        """The stored visits that come within ``gap`` of the time over which their wallet's ``new`` ones lie."""
+        gap = F.lit(self._gap)
+        bounds = (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
+        reach = materialize(new.groupBy("wallet").agg(*bounds))
+        days = [day for day in self.visits.files.partitions() if day >= first_day.isoformat()]
+        stored = self.visits.lookup(distinct_keys(reach, "wallet"), days).join(reach, "wallet")
+        return stored.where("session_end >= earliest AND session_start <= latest").select(*new.columns)
 
     def _slot_visits(self, transactions: DataFrame) -> tuple[DataFrame, int, date | None]:
         """The batch as visits, their number, and the first day on which a session that they extend can end.

@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletkin.functions.aggregates import total
+from walletkin.functions.aggregates import named, summed_by, total
 from walletkin.operators.cleaning import drop_self_edges, exceeds
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, roll_up, with_both_addresses
-from walletkin.operators.joins import as_lookup, distinct_keys
+from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.percentiles import check_percentile, materialize_with_percentile
 from walletkin.operators.ranking import top_per_group
 from walletkin.sinks.merged import MergedTable
@@ -60,7 +60,8 @@ class NewEdges(StreamJob):
 
     def prepare(self) -> None:
         if not self._known.exists():
-            self._known.replace(self._history.select(*EDGE_KEY).dropna(subset="from_address").distinct())
+            pairs = self._history.select(*EDGE_KEY).dropna(subset="from_address").distinct()
+            self._known.replace(pairs.orderBy(*EDGE_KEY))
 
     @staticmethod
     def _earliest(uses: DataFrame) -> DataFrame:
@@ -70,9 +71,8 @@ class NewEdges(StreamJob):
     def apply(self, batch: DataFrame, token: str) -> None:
         uses = drop_self_edges(batch).select(*EDGE_KEY, F.col("block_time").alias("first_seen"), "tx_hash")
         uses = materialize(self._earliest(uses))
-        wallets = distinct_keys(uses, "from_address")
-        theirs = self._known.read().join(wallets, "from_address", "left_semi")
-        old_wallets = as_lookup(theirs.selectExpr("from_address", "false AS new_wallet").distinct(), row_count(uses))
+        theirs = materialize(rows_with_keys(self._known.read(), distinct_keys(uses, "from_address")))
+        old_wallets = distinct_keys(theirs, "from_address").withColumn("new_wallet", F.lit(False))
         new = uses.join(theirs, EDGE_KEY, "left_anti").join(old_wallets, "from_address", "left")
         self.first_uses.merge(new.fillna(True, "new_wallet"), token)
 
@@ -92,13 +92,14 @@ class HeavyEdgeAlerts(FeedJob):
         check_percentile(weight_percentile)
         self._history = history
         self._percentile = weight_percentile
-        self._old_edges = VersionedTable(spark, f"{root}/history")
-        self.alerts = MergedTable(spark, f"{root}/alerts", self._combine)
+        self._weights = MergedTable(spark, f"{root}/weights", summed_by(EDGE_KEY), sort_by="from_address")
+        self.alerts = MergedTable(spark, f"{root}/alerts", self._combine, sort_by="from_address")
 
     def prepare(self) -> None:
-        if not self._old_edges.exists():
+        if not self._weights.files.exists():
             edges, threshold = materialize_with_percentile(roll_up(self._history), "interactions_num", self._percentile)
-            self._old_edges.replace(edges, threshold=threshold)
+            weights = "interactions_num AS history_weight", "interactions_num AS final_weight"
+            self._weights.replace(edges.selectExpr(*EDGE_KEY, *weights), threshold=threshold)
 
     @staticmethod
     def _combine(alerts: DataFrame) -> DataFrame:
@@ -108,21 +109,32 @@ class HeavyEdgeAlerts(FeedJob):
         )
 
     def apply_new(self, transactions: DataFrame, token: str) -> None:
-        threshold = self._old_edges.notes()["threshold"]
-        calls = self.ledger.read().select(*EDGE_KEY, "block_time")
-        heavy = materialize(
-            self._old_edges.read()
-            .selectExpr(*EDGE_KEY, "interactions_num AS old", "0 AS live")
-            .union(calls.selectExpr(*EDGE_KEY, "0", "1"))
-            .join(distinct_keys(transactions, *EDGE_KEY), EDGE_KEY, "left_semi")
-            .groupBy(*EDGE_KEY)
-            .agg(F.expr("sum(old) AS history_weight"), F.expr("sum(old + live) AS final_weight"))
-            .where(exceeds("final_weight", threshold))
-        )
-        calls_needed = F.greatest(math.floor(threshold or 0) + 1 - F.col("history_weight"), F.lit(1))
-        earliest = top_per_group(calls.join(heavy, EDGE_KEY), EDGE_KEY, ["block_time"], calls_needed)
+        """Weights are running totals. Past calls are read only for an edge whose alert is new or may move."""
+        threshold = self._weights.files.notes()["threshold"]
+        batch = with_both_addresses(transactions).groupBy(*EDGE_KEY)
+        batch = materialize(batch.agg(F.count("*").alias("n_calls"), F.min("block_time").alias("first_call")))
+        weight_type = self._weights.files.read().schema["final_weight"].dataType
+        gains = {"history_weight": F.lit(0).cast(weight_type), "final_weight": F.col("n_calls").cast(weight_type)}
+        self._weights.merge(batch.select(*EDGE_KEY, *named(gains)), token)
+
+        touched = distinct_keys(batch, *EDGE_KEY)
+        heavy = self._weights.lookup(touched).where(exceeds("final_weight", threshold))
+        alerts = heavy.withColumn("alert_time", F.lit(None).cast("timestamp_ntz"))
+        if self.alerts.files.exists():
+            alerts = self._combine(alerts.unionByName(self.alerts.lookup(touched)))
+        alerts = materialize(alerts)
+        unsettled = alerts.join(batch, EDGE_KEY).where("alert_time IS NULL OR first_call < alert_time")
+        if row_count(edges := distinct_keys(unsettled, *EDGE_KEY)):
+            alerts = self._combine(alerts.unionByName(self._crossings(edges, alerts.drop("alert_time"), threshold)))
+        self.alerts.merge(alerts, token)
+
+    def _crossings(self, edges: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
+        """For each of ``edges``, the time of the call that took it past the threshold."""
+        calls = rows_with_keys(self.ledger.read().select(*EDGE_KEY, "block_time"), edges)
+        calls_needed = F.greatest(math.floor(threshold) + 1 - F.col("history_weight"), F.lit(1))
+        earliest = top_per_group(calls.join(weights, EDGE_KEY), EDGE_KEY, ["block_time"], calls_needed)
         crossing = earliest.where(F.col("rank_no") == calls_needed)
-        self.alerts.merge(crossing.select(*heavy.columns, F.col("block_time").alias("alert_time")), token)
+        return crossing.select(*weights.columns, F.col("block_time").alias("alert_time"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
