@@ -8,9 +8,20 @@ from walletkin.operators.association import association_rules
 from walletkin.operators.cleaning import screen
 from walletkin.operators.edges import roll_up
 from walletkin.operators.recommendations import recommend
-from walletkin.queries.standard import FIRST_TEST_DAY, STANDARD_RUN, run_over, standard_rules, standard_screening
+from walletkin.operators.sensitivity import neighbour_sensitivity
+from walletkin.queries.standard import (
+    FIRST_TEST_DAY,
+    STANDARD_RUN,
+    all_edges,
+    run_over,
+    standard_rules,
+    standard_screening,
+)
 from walletkin.sources.dataset import load
 
+# Weight cuts and popularity cuts to compare with the standard ones, in thousandths.
+TRIAL_CUTS = [(950, 990), (1000, 990), (990, 950), (990, 999)]
+
 TEN_NEIGHBOURS = """
 SELECT wallet_1 AS wallet, wallet_2 AS neighbour,
        row_number() OVER (PARTITION BY wallet_1 ORDER BY round(similarity, 9) DESC, wallet_2)::INT AS rank_no,
@@ -30,6 +41,26 @@ def top_similar_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_SIMILAR_WALLETS_SQL = f"WITH {STANDARD_RUN} {TEN_NEIGHBOURS}"
 
 
+def cleaning_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many wallets would lose, gain or change their ten neighbours under four other pairs of cuts."""
+    return neighbour_sensitivity(all_edges(spark, data_dir), standard_rules(spark, data_dir), TRIAL_CUTS, k=10)
+
+
+def _trial_sql(weight: int, popularity: int) -> str:
+    run = STANDARD_RUN.replace("interactions_num, 0.99::", f"interactions_num, {weight / 1000}::")
+    run = run.replace("n_wallets, 0.99::", f"n_wallets, {popularity / 1000}::")
+    return f"""
+SELECT {weight} AS weight_per_mille, {popularity} AS popularity_per_mille, count(*) FILTER (n_new > 0) AS n_served,
+       count(*) FILTER (n_new = 0) AS n_lost, count(*) FILTER (n_old = 0) AS n_gained,
+       avg(n_both / nullif(n_old, 0)) AS mean_retained
+FROM (WITH served AS ({TOP_SIMILAR_WALLETS_SQL}), tried AS (WITH {run} {TEN_NEIGHBOURS})
+      SELECT count(a.rank_no) AS n_old, count(b.rank_no) AS n_new, count(a.rank_no + b.rank_no) AS n_both
+      FROM served a FULL JOIN tried b USING (wallet, neighbour) GROUP BY wallet)"""
+
+
+CLEANING_SENSITIVITY_SQL = " UNION ALL ".join(_trial_sql(*cuts) for cuts in TRIAL_CUTS)
+
+
 def lookalike_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested list of wallets, the other wallets most like the list as a whole."""
     return lookups.lookalikes(load(spark, data_dir, "lookup_requests"), standard_screening(spark, data_dir).vectors())
