@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletkin.graph.components import connected_components, name_groups
+from walletkin.graph.components import connected_components
 from walletkin.operators.similarity import PAIR_KEY
 from walletkin.workspace import materialize, row_count
 
@@ -38,8 +38,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     links = materialize(links.toDF(*PAIR_KEY))
     if not row_count(links):
         return links.toDF("node", "component_id")
-    components = name_groups(connected_components(links), "component")
-    return materialize(components.select(F.col("wallet").alias("node"), "component_id"))
+    labels = materialize(connected_components(links).toDF("node", "label"))
+    smallest = materialize(labels.groupBy("label").agg(F.min("node").alias("component_id")))
+    return materialize(labels.join(smallest, "label").drop("label"))
 
 
 def tiles(indexed: DataFrame, probes: DataFrame, weight: Column, capacity: int) -> DataFrame:
