@@ -17,7 +17,7 @@ from tests.odd_tables import ODD_ADDRESSES
 from walletkin.operators import joins
 from walletkin.operators.percentiles import SMALL_VALUES, materialize_with_percentile, percentile, quantiles
 from walletkin.operators.ranking import number_rows, top_per_group
-from walletkin.workspace import materialize, row_count, scratch_scope, shared_folder
+from walletkin.workspace import materialize, release, row_count, scratch_scope, shared_folder
 
 
 @given(values=st.lists(st.integers(-(10**12), 10**12), min_size=1), percent=st.floats(0, 100))
@@ -104,3 +104,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(configured) == "hdfs:///shared"
+
+
+def test_a_callers_own_session_splits_skewed_joins_unless_it_says_otherwise(spark):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    plain, opted_out = spark.newSession(), spark.newSession()
+    opted_out.conf.set(setting, "false")
+    for session in (plain, opted_out):
+        materialize(session.range(1))
+    assert (plain.conf.get(setting), opted_out.conf.get(setting)) == ("true", "false")
+
+
+def test_a_released_table_frees_its_files_and_no_others(spark):
+    finished, current = (materialize(spark.range(3)) for _ in range(2))
+    paths = [Path(urlparse(table.inputFiles()[0]).path) for table in (finished, current)]
+    release(finished)
+    assert [path.exists() for path in paths] == [False, True]

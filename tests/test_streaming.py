@@ -146,7 +146,8 @@ def test_scores_follow_thresholds_that_pass_untouched_edges(spark, table, root):
 def test_a_batch_of_one_row_writes_a_few_rows_however_long_the_history(spark, table, root, monkeypatch, kind):
     earlier = [call(n % 50, f"w{n // 2}", f"c{n // 3}") for n in range(6000)]
     history = table([(sender, receiver, 1) for _, _, sender, receiver, _ in earlier], HISTORY)
-    settings = {SimilarityRefresh: [history, CleaningRules(99, 99)], HeavyEdgeAlerts: [history, 99], NewEdges: [history]}
+    rules = CleaningRules(99, 99)
+    settings = {SimilarityRefresh: [history, rules], HeavyEdgeAlerts: [history, 99], NewEdges: [history]}
     job = kind(spark, root, *settings.get(kind, []))
     job.prepare()
     job.apply(table(earlier, job.schema), "batch-0")
