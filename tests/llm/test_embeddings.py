@@ -50,7 +50,8 @@ def test_links_are_found_across_many_shards(clashing, monkeypatch):
 
 
 def test_vectors_that_no_clustering_divides_still_fit_into_shards(table):
-    nodes = table([(0, n, 1, [float(n), 0.0]) for n in range(1, 101)], "space long, node long, copies long, vector array<double>")
+    parallel = [(0, n, 1, [float(n), 0.0]) for n in range(1, 101)]
+    nodes = table(parallel, "space long, node long, copies long, vector array<double>")
     members = shards.overlapping_shards(nodes, shard_size=48, overlap=2).toPandas()
     assert members.groupby("shard").size().max() <= 48
     assert sorted(members[members.shard == members.home].node) == list(range(1, 101))

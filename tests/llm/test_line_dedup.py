@@ -26,7 +26,7 @@ def by_brute_force(texts, max_edits):
         for line_no, line in enumerate(texts[doc_id].split("\n")):
             limit = min(max_edits, len(line) // 5)
             rivals = (other for other in earlier if abs(len(other) - len(line)) <= limit)
-            if line.strip() and line not in earlier and any(plain.levenshtein(line, other) <= limit for other in rivals):
+            if line not in earlier and any(plain.levenshtein(line, other) <= limit for other in rivals):
                 near.append(line_no)
             if line in earlier or line_no in near:
                 removed.append(line_no)
@@ -55,7 +55,8 @@ def test_exactly_the_close_lines_go(documents, monkeypatch, max_edits, tile_char
 
 def test_odd_rows_and_very_long_lines(documents):
     long = plain.prose(random.Random(0), 30_000)
-    rows = [(1, "a\na"), (1, "a\na"), (None, "a\na"), (2, None), (3, ""), (4, long), (5, f"X{long}X\n"), (6, f"{long}YYY")]
+    rows = [(1, "a\na"), (1, "a\na"), (None, "a\na"), (2, None), (3, "")]
+    rows += [(4, long), (5, f"X{long}X\n"), (6, f"{long}YYY")]
     expected = [
         *[(1, "a", [1], [])] * 2,
         (None, "a\na", [], []),

@@ -55,7 +55,8 @@ def test_all_links_are_found_in_split_tiles(table, monkeypatch, planned_for):
 
 
 def test_odd_rows(documents):
-    docs = documents([(5, None), (3, ""), (4, " \n"), (1, "One two"), (1, "One two"), (2, "one\ttwo"), (None, "one two")])
+    wordless = [(5, None), (3, ""), (4, " \n")]
+    docs = documents([*wordless, (1, "One two"), (1, "One two"), (2, "one\ttwo"), (None, "one two")])
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(3,), (1,), (1,), (None,)])

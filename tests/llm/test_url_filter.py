@@ -41,8 +41,8 @@ def test_blocks_reach_aliases_but_not_allowed_ones(clashing, table):
         ("http://a.net/x/2", '<meta http-equiv="Refresh" content="0; URL=\'../1\'">', "block", blocked),
         ("http://good.org/1", '<link rel="canonical" href="//a.net/x/2">', "allow", None),
         ("https://chain.net/9", None, "block", blocked),
-        ("http://b.net", '<link rel="canonical" href="http://never-crawled.com/de/">', "block", "never-crawled.com/de/"),
-        ("http://b.net/", None, "block", "never-crawled.com/de/"),
+        ("http://b.net", '<link rel="canonical" href="http://uncrawled.com/de/">', "block", "uncrawled.com/de/"),
+        ("http://b.net/", None, "block", "uncrawled.com/de/"),
         ("http://a.net/1?other", None, "allow", None),
         ("http://c.net/1", '<!-- <link rel=canonical href="//spam.com/de/1"> -->', "allow", None),
         ("http://c.net/2", '<script>"<link rel=canonical href=//spam.com/de/1>"</script>', "allow", None),

@@ -16,6 +16,7 @@ PAGE = (
     '<!DOCTYPE html><title>Caf&eacute;</title><meta name="a" content=\'b>c\'><script src=x.js>"</p>"</script>'
     '<!-- <p>no</p> --><P>one  <b>tw</b>o<br>1 < 2 &amp; <A HREF="/x?a=1&amp;b=2">three</a>'
 )
+RECORDS = "filename string, record binary"
 TEXT = "Café\none two\n1 < 2 & three"
 
 
@@ -97,12 +98,12 @@ def test_any_markup_is_read(parts):
 def test_odd_rows(clashing):
     long = response(b"<p>word" * 100_000, number=2)
     records = [None, b"", b"junk", response(b"cut")[:-6], response(b"x", **{"WARC-Type": "request"}), long, long]
-    rows = build_derivatives(clashing([(None, record) for record in records], "filename string, record binary")).collect()
+    rows = build_derivatives(clashing([(None, record) for record in records], RECORDS)).collect()
     assert sorted(row.record_type for row in rows) == ["conversion"] * 2 + ["metadata"] * 2 + ["unreadable"] * 4
     assert all((row.problem is None) == (row.record is not None) for row in rows)
     (text,) = {row.record for row in rows if row.record_type == "conversion"}
     assert parse_record(text).body.split() == [b"word"] * 100_000
-    assert build_derivatives(clashing([], "filename string, record binary")).collect() == []
+    assert build_derivatives(clashing([], RECORDS)).collect() == []
 
 
 def test_archives_are_read_and_written_record_by_record(spark, tmp_path):
