@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 ID_BYTES = 4
 MAX_CACHED_WORDS = 1_000_000
@@ -94,6 +95,9 @@ def text_encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    if isinstance(tokenizer.model, BPE):
+        # The model's own cache outlives it, so a worker would grow by a few megabytes with every task.
+        tokenizer.model._resize_cache(0)
     if not by_word:
         return lambda text: _encoded(tokenizer, text)
     ids_of = _WordIds(tokenizer).__getitem__
