@@ -5,7 +5,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -25,7 +25,8 @@ def test_ids_are_those_of_the_tokenizer(tokenizer_dir, name, by_word):
     encode, tokenizer = text_encoder(definition, by_word), Tokenizer.from_str(definition)
 
     @settings(max_examples=300)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=127), max_size=30).map("".join))
+    @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=255), max_size=30).map("".join))
+    @example(" ".join(f"{chr(code)} a{chr(code)}b" for code in range(384)))
     def agrees(text):
         assert encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 

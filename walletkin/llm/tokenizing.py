@@ -1,5 +1,6 @@
 """Documents as pieces of token ids, stored as little-endian unsigned 32-bit integers."""
 
+import codecs
 import json
 import re
 import struct
@@ -35,9 +36,12 @@ _WORD_BY_WORD = {
         ],
     },
 }
-_ASCII_PIECES = re.compile(_PIECES.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode())
-# Printable ASCII without "<", with which special tokens begin.
-_PLAIN_WORD = re.compile(rb"[!-;=-~]+")
+# Printable ASCII without "<", with which special tokens begin, and the accented letters of Latin-1.
+_PLAIN_WORD = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PIECES = re.compile(_PIECES.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
+# How a byte-level model spells each byte: visible ones as themselves, the others in order from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def as_bytes(ids: Sequence[int]) -> bytes:
@@ -109,7 +113,7 @@ def _encoded(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 
 class _WordIds(dict):
-    """The ids of the words seen so far. The pieces of plain ASCII words go straight to the tokenizer's model."""
+    """The ids of the words seen so far. The pieces of plain words go straight to the tokenizer's model."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._tokenize_piece = tokenizer, tokenizer.model.tokenize
@@ -117,11 +121,16 @@ class _WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
-        if not _PLAIN_WORD.fullmatch(word):
+        if word.isalpha() and word.islower():
+            ids = self._of_piece(word.decode())
+        elif not _PLAIN_WORD.fullmatch(text := word.decode(errors="replace")):
             ids = _encoded(self._tokenizer, word)
-        elif (pieces := _ASCII_PIECES.findall(word.lower())) == [word]:
-            ids = as_bytes([token.id for token in self._tokenize_piece(word.decode())])
+        elif (pieces := _PLAIN_PIECES.findall(text.lower()))[0] == text:
+            ids = self._of_piece(codecs.charmap_decode(word, "strict", _SPELLING)[0])
         else:
-            ids = b"".join([self[piece] for piece in pieces])
+            ids = b"".join([self[piece.encode()] for piece in pieces])
         self[word] = ids
         return ids
+
+    def _of_piece(self, spelt: str) -> bytes:
+        return as_bytes([token.id for token in self._tokenize_piece(spelt)])
