@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.comparison import assert_same_rows, connect, rows_of
 from walletkin import CleaningRules
 from walletkin.graph.centrality import centrality
 from walletkin.graph.communities import find_communities
-from walletkin.graph.components import connected_components, name_groups
+from walletkin.graph.components import connected_components, name_groups, similarity_clusters
 from walletkin.graph.core import dense_core
 from walletkin.graph.distances import hops_from
 from walletkin.graph.indirect import recursive_scores
@@ -60,11 +61,22 @@ def test_components_follow_long_chains_and_large_stars(table, either_size):
 
 
 def test_triangles_with_hubs_and_copies(cells, as_if_huge):
-    linked, expected = brute_force.links(SETS, 0.5), []
+    sets = SETS | {f"{name}/{n}": used for i, (name, used) in enumerate(SETS.items()) for n in range(i % 4)}
+    linked, expected = brute_force.links(sets, 0.5), []
     for wallet, others in linked.items():
         closed = [v in linked[u] for u, v in combinations(others, 2)]
         expected.append((wallet, len(others), sum(closed), sum(closed) / max(len(closed), 1)))
-    assert_same_rows(triangle_counts(build_numbered_vectors(cells(SETS)), 0.5), expected)
+    assert_same_rows(triangle_counts(build_numbered_vectors(cells(sets)), 0.5), expected)
+
+
+def test_a_crowd_of_identical_wallets_is_never_paired(cells):
+    # Pairing the crowd would make over a billion links.
+    crowd = 50_000
+    vectors = build_numbered_vectors(cells({f"w{n}": "ab" for n in range(crowd)} | {"near": "abc", "loner": "z"}))
+    triangles = triangle_counts(vectors, 0.5).groupBy("n_links", "n_triangles", "clustering").count()
+    assert_same_rows(triangles, [(crowd, comb(crowd, 2), 1.0, crowd + 1)])
+    clusters = similarity_clusters(vectors, 0.7).groupBy("cluster_id", "cluster_size").count()
+    assert_same_rows(clusters, [("near", crowd + 1, crowd + 1), ("loner", 1, 1)])
 
 
 def test_centrality_is_within_a_percent(spark, odd_dir):

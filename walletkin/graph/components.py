@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators.groups import with_group_values
+from walletkin.operators.identical import without_twins
 from walletkin.operators.joins import as_side
 from walletkin.operators.similarity import PAIR_KEY, both_ways
 from walletkin.operators.threshold_join import strong_links
@@ -51,6 +52,7 @@ def name_groups(labels: DataFrame, kind: str) -> DataFrame:
 
 def similarity_clusters(vectors: NumberedVectors, threshold: float) -> DataFrame:
     """Every wallet with its ``cluster_id`` and ``cluster_size``; one without a link is a cluster of one."""
-    linked = connected_components(strong_links(vectors, threshold))
+    distinct, twins = without_twins(vectors)
+    linked = connected_components(strong_links(distinct, threshold).union(twins))
     labels = vectors.wallets().join(linked, "wallet", "left").withColumn("label", F.coalesce("label", "wallet"))
     return vectors.with_addresses(name_groups(labels, "cluster"), "wallet", "cluster_id")

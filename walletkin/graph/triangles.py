@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.operators.identical import without_twins
 from walletkin.operators.joins import as_side, self_join
-from walletkin.operators.similarity import PAIR_KEY
+from walletkin.operators.similarity import PAIR_KEY, both_ways
 from walletkin.operators.threshold_join import strong_links
 from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, materialize_measured, row_count
@@ -13,24 +14,47 @@ from walletkin.workspace import materialize, materialize_measured, row_count
 def triangle_counts(vectors: NumberedVectors, threshold: float) -> DataFrame:
     """Each linked wallet's ``n_links``, ``n_triangles`` and local ``clustering`` coefficient.
 
-    Every link points to its end with more links, and only links that leave the same wallet are
-    combined. So each triangle is found once, and a wallet with very many links causes next to no
-    work (Suri and Vassilvitskii, WWW 2011).
+    Wallets with the same contracts form one node, and the links and triangles that involve two of them
+    follow from their number. So a script that runs many wallets costs no more than one wallet.
     """
-    links = materialize(strong_links(vectors, threshold))
-    ends = links.select(F.explode(F.array(*PAIR_KEY)).alias("wallet"))
-    degrees = ends.groupBy("wallet").agg(F.count("*").alias("n_links"))
-    degrees, found = materialize_measured(degrees, most="max(n_links)")
+    distinct, twins = without_twins(vectors)
+    members = vectors.wallets().join(twins, "wallet", "left").selectExpr("address", "nvl(leader, wallet) AS wallet")
+    sizes = materialize(members.groupBy("wallet").agg(F.count("*").alias("size")))
+    links = strong_links(distinct, threshold).join(as_side(sizes, 1), "wallet_1").join(as_side(sizes, 2), "wallet_2")
+    links = materialize(links)
+    around = both_ways(links).groupBy(F.col("wallet_1").alias("wallet"))
+    around, found = materialize_measured(
+        around.agg(
+            F.expr("count(*) AS n_nodes"),
+            F.expr("sum(size_2) AS n_others"),
+            F.expr("sum(size_2 * (size_2 - 1) div 2) AS other_twin_pairs"),
+        ),
+        most="max(n_nodes)",
+    )
+    spanning = _across_three_nodes(links, around.select("wallet", "n_nodes"), found["most"])
+    nodes = sizes.join(around, "wallet", "left").join(spanning, "wallet", "left").fillna(0)
+    counts = nodes.selectExpr(
+        "wallet",
+        "size - 1 + n_others AS n_links",
+        "(size - 1) * (size - 2) div 2 + (size - 1) * n_others + other_twin_pairs + n_spanning AS n_triangles",
+    )
+    clustering = "coalesce(try_divide(n_triangles, n_links / 2 * (n_links - 1)), 0) AS clustering"
+    linked = members.join(materialize(counts.where("n_links > 0")), "wallet")
+    return linked.selectExpr("address AS wallet", "n_links", "n_triangles", clustering)
+
 
+def _across_three_nodes(links: DataFrame, degrees: DataFrame, max_degree: int | None) -> DataFrame:
+    """For one ``wallet`` of each node, the number ``n_spanning`` of its triangles with two other nodes.
+
+    Every link points to its end with more links, and only links that leave the same node are
+    combined. So each triangle is found once, and a node with very many links causes next to no
+    work (Suri and Vassilvitskii, WWW 2011).
+    """
     ranked = links.join(as_side(degrees, 1), "wallet_1").join(as_side(degrees, 2), "wallet_2")
-    upward = ranked.selectExpr(
-        "if(n_links_1 <= n_links_2, wallet_1, wallet_2) AS corner",
-        "if(n_links_1 <= n_links_2, wallet_2, wallet_1) AS wallet",
+    upward = both_ways(ranked).where("n_nodes_1 < n_nodes_2 OR (n_nodes_1 = n_nodes_2 AND wallet_1 < wallet_2)")
+    upward = upward.selectExpr("wallet_1 AS corner", "size_1 AS corner_size", "wallet_2 AS wallet", "size_2 AS size")
+    wedges = self_join(upward, ["corner", "corner_size"], row_count(links), max_degree).where("wallet_1 < wallet_2")
+    corners = wedges.join(links.select(*PAIR_KEY), PAIR_KEY, "left_semi").selectExpr(
+        "stack(3, corner, size_1 * size_2, wallet_1, corner_size * size_2, wallet_2, corner_size * size_1)"
     )
-    wedges = self_join(upward, ["corner"], row_count(links), found["most"]).where("wallet_1 < wallet_2")
-    corners = wedges.join(links, PAIR_KEY, "left_semi").select(F.explode(F.array("corner", *PAIR_KEY)).alias("wallet"))
-    counts = corners.groupBy("wallet").agg(F.count("*").alias("n_triangles"))
-
-    clustering = F.expr("try_divide(n_triangles, n_links / 2 * (n_links - 1))")
-    result = degrees.join(counts, "wallet", "left").withColumn("clustering", clustering)
-    return vectors.with_addresses(result.fillna(0), "wallet")
+    return corners.toDF("wallet", "n_pairs").groupBy("wallet").agg(F.sum("n_pairs").alias("n_spanning"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators.joins import as_lookup
+from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, row_count
 
 
@@ -29,6 +30,15 @@ def identical_groups(cells: DataFrame) -> DataFrame:
             return members
 
 
+def without_twins(vectors: NumberedVectors) -> tuple[NumberedVectors, DataFrame]:
+    """The vectors with one wallet for each set of contracts, and each other ``wallet`` with that ``leader``.
+
+    Twins score 1 with each other and alike with everyone else, so their pairs need not be listed.
+    """
+    twins = identical_groups(vectors.rows).where("wallet <> group_id").selectExpr("wallet", "group_id AS leader")
+    return vectors.with_rows(vectors.rows.join(twins, "wallet", "left_anti")), twins
+
+
 def _fingerprint(attempt: int) -> Column:
     """128 bits that do not depend on the order of the contracts."""
     return F.struct(*[F.bit_xor(F.xxhash64(F.lit(2 * attempt + half), "contract")) for half in (0, 1)])
