@@ -18,6 +18,7 @@ from walletkin.operators.incremental import score_changes
 from walletkin.operators.lookups import lookalikes, score_given_pairs
 from walletkin.operators.recommendations import recommend
 from walletkin.operators.reports import score_histogram
+from walletkin.operators.similarity import explained_pairs
 from walletkin.operators.threshold_join import close_pairs
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 
@@ -98,6 +99,12 @@ def test_scores_on_a_bucket_boundary_fall_in_the_lower_bucket(cells):
     assert [row for row in sorted(histogram) if row[1]] == [(10, 1, 2), (20, 1, 1)]
 
 
+def test_strong_pairs_list_exactly_their_shared_contracts(screening):
+    strong = [(u, v) for u, others in brute_force.links(SETS, 0.5).items() for v in others if u < v]
+    expected = [(u, v, SCORES[u, v], sorted(SETS[u] & SETS[v])) for u, v in strong]
+    assert_same_rows(explained_pairs(screening.vectors(), 0.5), expected)
+
+
 def test_given_pairs_tell_unlike_from_unknown(table, screening):
     pairs = list(combinations([*SETS, "unknown"], 2))
     expected = [(u, v, None if v == "unknown" else SCORES.get((u, v), 0.0)) for u, v in pairs]

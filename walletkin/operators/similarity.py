@@ -8,7 +8,7 @@ from walletkin.functions.scores import cosine, reaches
 from walletkin.operators.cleaning import CleaningRules, Screening, screen
 from walletkin.operators.edges import roll_up
 from walletkin.operators.groups import with_group_values
-from walletkin.operators.joins import self_join
+from walletkin.operators.joins import self_join, tiled_join
 from walletkin.operators.vectors import Vectors, build_vectors, incidence
 from walletkin.period import Period
 from walletkin.workspace import materialize, row_count
@@ -67,9 +67,16 @@ def similarity_matrix(vectors: Vectors) -> DataFrame:
 
 
 def explained_pairs(vectors: Vectors, at_least: float) -> DataFrame:
-    """The pairs with a cosine of ``at_least`` or more, and their sorted ``shared_contracts``."""
-    pairs = overlaps(vectors, at_least=at_least, shared=F.collect_list("contract"))
-    return pairs.select(*PAIR_KEY, cosine().alias("similarity"), F.sort_array("shared").alias("shared_contracts"))
+    """The pairs with a cosine of ``at_least`` or more, and their sorted ``shared_contracts``.
+
+    Pairs are chosen by counts alone, so no list is gathered but those of the result.
+    """
+    vectors = vectors.stored()
+    pairs = materialize(cosine_pairs(vectors, at_least=at_least))
+    first, second = (vectors.rows.select(F.col("wallet").alias(side), "contract") for side in PAIR_KEY)
+    offered = tiled_join(pairs, first, ["wallet_1"], vectors.join_bound(row_count(pairs), vectors.max_degree))
+    shared = offered.join(second, ["wallet_2", "contract"], "left_semi")
+    return shared.groupBy(*pairs.columns).agg(F.sort_array(F.collect_list("contract")).alias("shared_contracts"))
 
 
 def jaccard_pairs(vectors: Vectors) -> DataFrame:
