@@ -85,6 +85,14 @@ def test_repeated_interactions_count_for_popularity_but_not_in_a_vector(table):
     assert_same_rows(wallet_similarity(repeated), [(u, v, 1.0) for u in "ab" for v in "ab"])
 
 
+def test_without_a_popularity_cut_contracts_are_counted_only_on_request(transactions, either_size):
+    screening = screen(roll_up(transactions), CleaningRules(blocked=["spam"]))
+    assert set(screening.contracts.inputFiles()) == set(screening.edges.inputFiles())
+    assert_same_rows(screening.allowed_contracts(), [("c1", 3), ("c2", 3), ("c3", 2), ("c4", 1), ("hub", 5), ("w5", 1)])
+    assert_same_rows(screening.kept_contracts(), [("c1",), ("c2",), ("c3",), ("c4",), ("hub",)])
+    assert_same_rows(screening.flagged().groupBy("too_popular").count(), [(False, 17)])
+
+
 def test_fractional_weights_are_cut_too(table):
     edges = table([("a", "x", 0.25), ("b", "x", 0.5), ("c", "x", 0.75)], EDGES.replace("bigint", "double"))
     assert {row[0] for row in rows_of(wallet_similarity(edges, CleaningRules(75)))} == {"a", "b"}

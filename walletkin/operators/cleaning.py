@@ -89,6 +89,7 @@ class Screening:
 
     ``hubs`` lists the contracts above the popularity cut. Removing those few beats keeping the many
     allowed ones, because a list that fits a broadcast drops edges in the scan, before any shuffle.
+    Without that cut, ``contracts`` is not counted until something reads it.
     """
 
     edges: DataFrame
@@ -109,7 +110,7 @@ class Screening:
 
     def allowed_contracts(self) -> DataFrame:
         """The contracts within the popularity cut that are not blocked, with their popularity."""
-        return self._allowed(self.popularity)
+        return self._allowed(materialize(self.contracts)).select("to_address", "n_wallets")
 
     def kept_contracts(self) -> DataFrame:
         """The contracts of the kept edges, found without another pass over the edges."""
@@ -169,9 +170,9 @@ def screen(edges: DataFrame, rules: CleaningRules) -> Screening:
         with_both_addresses(edges), "interactions_num", rules.weight_percentile or None
     )
     passes = F.expr("from_address <> to_address") & ~exceeds("interactions_num", weight_threshold)
-    contracts, popularity_threshold = materialize_with_percentile(
-        contract_popularity(edges, has_passing_edge=F.bool_or(passes)), "n_wallets", rules.popularity_percentile or None
-    )
+    contracts, popularity_threshold = contract_popularity(edges, has_passing_edge=F.bool_or(passes)), None
+    if percent := rules.popularity_percentile:
+        contracts, popularity_threshold = materialize_with_percentile(contracts, "n_wallets", percent)
     hubs = outliers(contracts, "n_wallets", popularity_threshold)
     block_list = rules.block_list(edges.sparkSession)
     return Screening(edges, contracts, hubs, block_list, weight_threshold, popularity_threshold)
