@@ -21,6 +21,18 @@ def test_pruning_keeps_one_neighbour_in_each_direction():
     assert neighbours[0].tolist() == [1, 4, -1]
 
 
+@pytest.mark.parametrize("n_points", [1, 2, 75])
+def test_pruning_equals_dropping_candidates_one_by_one(n_points):
+    points = unit(np.random.default_rng(2).normal(size=(n_points, 4)))
+    distance = np.linalg.norm(points[:, None] - points, axis=2)
+    for point, found in enumerate(robust_prune(points, degree=10, alpha=1.2)):
+        kept = []
+        for candidate in np.argsort(distance[point])[1:]:
+            if all(1.2 * distance[other, candidate] > distance[point, candidate] for other in kept):
+                kept.append(candidate)
+        assert found.tolist() == (kept + [-1] * 10)[:10]
+
+
 def test_the_greedy_search_gets_from_the_medoid_to_its_target():
     points = unit(np.random.default_rng(0).normal(size=(400, 8)))
     neighbours = robust_prune(points, degree=16, alpha=1.2)
@@ -54,7 +66,7 @@ def test_vectors_that_no_clustering_divides_still_fit_into_shards(table):
     nodes = table(parallel, "space long, node long, copies long, vector array<double>")
     members = shards.overlapping_shards(nodes, shard_size=48, overlap=2).toPandas()
     assert members.groupby("shard").size().max() <= 48
-    assert sorted(members[members.shard == members.home].node) == list(range(1, 101))
+    assert sorted(members[members.is_home].node) == list(range(1, 101))
 
 
 def test_odd_vectors(clashing):
@@ -68,6 +80,13 @@ def test_odd_vectors(clashing):
     assert_same_rows(near_vector_groups(clashing(rows, SCHEMA)).drop("audit_recall"), expected)
 
 
+def test_an_id_with_two_vectors_counts_as_one_of_them(clashing):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)]
+    first, again, *others = near_vector_groups(clashing(rows, SCHEMA)).orderBy("vec_id").collect()
+    assert first == again and first.n_links == 1
+    assert sorted((row.n_links, row.kept) for row in others) == [(0, True), (1, False)]
+
+
 def test_an_empty_table(clashing):
     assert near_vector_groups(clashing([], SCHEMA)).collect() == []
 

@@ -35,14 +35,16 @@ def near_vector_groups(
 
     A vector links to nothing if it is null, empty or zero, has a null or non-finite component, or has
     no label, and never to one of another length. A row without an id links to nothing and is kept.
-    Rows that share an id count as one vector and get the same result. No rows give no rows.
+    Rows that share an id count as one vector and get the same result. Identical vectors are told by
+    a 128-bit digest. No rows give no rows.
     """
     if not -1 <= threshold < 1:
         raise ValueError("the threshold must be at least -1 and below 1")
-    usable = materialize(_usable(vectors))
+    usable = _usable(vectors)
+    digests = materialize(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
     # Identical vectors become one node, so that a group of copies costs no more than one vector.
-    nodes = usable.groupBy("space", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = materialize(nodes)
+    groups = materialize(digests.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    nodes = materialize(usable.drop("vec_id").dropDuplicates(["digest"]).join(groups, "digest").drop("digest"))
     truth = _true_link_counts(nodes, threshold, audit_queries)
     for attempt in range(ATTEMPTS):
         tried = replace(settings, overlap=settings.overlap + attempt, degree=settings.degree << attempt)
@@ -52,8 +54,8 @@ def near_vector_groups(
     else:
         raise RuntimeError(f"the search found {recall:.1%} of the audited links, less than {min_recall:.1%}")
 
-    per_node = nodes.join(counts, "node", "left").join(smallest_reachable(links), "node", "left")
-    results = usable.join(per_node, ["space", "vector"]).selectExpr(
+    per_node = groups.join(counts, "node", "left").join(smallest_reachable(links), "node", "left")
+    results = digests.join(per_node, "digest").selectExpr(
         "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS component_id"
     )
     return (
@@ -65,13 +67,16 @@ def near_vector_groups(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One ``vector`` per id that can have links, with a ``space`` that stands for its label and length."""
+    """Each ``vector`` that can have links, a ``space`` for its label and length, and a ``digest`` of both."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & has_direction)
-    placed = F.struct(F.xxhash64("label", F.size("embedding")).alias("space"), F.col("embedding").alias("vector"))
-    one_each = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(placed).alias("placed"))
-    return one_each.select("vec_id", "placed.*")
+    return usable.select(
+        F.col("vec_id").cast("long"),
+        F.xxhash64("label", F.size("embedding")).alias("space"),
+        F.col("embedding").alias("vector"),
+        F.struct(*[F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)]).alias("digest"),
+    )
 
 
 def _true_link_counts(nodes: DataFrame, threshold: float, n_queries: int) -> DataFrame:

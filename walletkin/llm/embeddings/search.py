@@ -3,6 +3,9 @@
 A node's neighbours are the union of those it has in each of its shards. A search starts in the
 query's home shard, and moves on to every shard in which a match, or a close neighbour of a match, is
 at home. Matches are counted only in their home shard, so each counts once and no pair is ever listed.
+
+A member of a shard has two rows, one with its vector and one with its edges. Only the task that holds
+the shard lines them up, so uniting the edges of a node moves no vector.
 """
 
 import math
@@ -25,6 +28,7 @@ _QUERIES_AT_ONCE = 256
 _ROUNDING = 1e-4
 # A search reports, in separate rows, a query's number of links, a link that connects, or a shard to go on to.
 _FINDINGS = ["node", "n_links", "other", "shard", "entry"]
+_EDGE_SCHEMA = "shard long, node long, neighbours array<long>, exits array<struct<shard: long, entry: long>>"
 
 
 @dataclass(frozen=True)
@@ -46,11 +50,11 @@ class GraphSettings:
 
 
 def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """The members of all shards with their united ``neighbours`` and, as ``exits``, the close ones and their homes."""
+    """The members of all shards, and rows with their united ``neighbours`` and the close ones' homes as ``exits``."""
 
-    def build(members: pa.Table) -> pa.Table:
-        members = members.sort_by("node")
-        points, ids, homes = unit_vectors(members["vector"]), members["node"].to_numpy(), members["home"].to_numpy()
+    def build(rows: pa.Table) -> pa.Table:
+        members, placed = _lined_up(rows)
+        points, ids, homes = unit_vectors(members["vector"]), members["node"].to_numpy(), placed["home"].to_numpy()
         neighbours = robust_prune(points, settings.degree, settings.alpha)
         sources, targets = np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0]
         edges = np.eye(len(points), dtype=bool)
@@ -58,49 +62,64 @@ def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) ->
         close = at_least(points, points, edges, threshold - _ROUNDING)
         ends = np.nonzero(close)[1]
         exits = pa.StructArray.from_arrays([homes[ends], ids[ends]], ["shard", "entry"])
-        members = members.append_column("neighbours", as_lists(ids[targets], (neighbours >= 0).sum(axis=1)))
-        return members.append_column("exits", as_lists(exits, close.sum(axis=1)))
-
-    members = overlapping_shards(nodes, settings.shard_size, settings.overlap)
-    columns = [f"{name} {kind}" for name, kind in members.dtypes]
-    schema = ", ".join([*columns, "neighbours array<long>", "exits array<struct<shard: long, entry: long>>"])
-    built = members.groupBy("shard").applyInArrow(build, schema)
-    node = Window.partitionBy("node")
+        return (
+            members.select(["shard", "node"])
+            .append_column("neighbours", as_lists(ids[targets], (neighbours >= 0).sum(axis=1)))
+            .append_column("exits", as_lists(exits, close.sum(axis=1)))
+        )
+
+    members, node = overlapping_shards(nodes, settings.shard_size, settings.overlap), Window.partitionBy("node")
+    homes = members.select("shard", "node", F.max(F.when(F.col("is_home"), F.col("shard"))).over(node).alias("home"))
+    built = members.unionByName(homes, allowMissingColumns=True).groupBy("shard").applyInArrow(build, _EDGE_SCHEMA)
     united = {
         name: F.sort_array(F.array_distinct(F.flatten(F.collect_list(name).over(node))))
         for name in ("neighbours", "exits")
     }
-    return materialize(built.withColumns(united))
+    leaving = F.filter("exits", lambda way: way["shard"] != F.col("shard"))
+    edges = materialize(built.withColumns(united).withColumn("exits", leaving))
+    return members.unionByName(edges, allowMissingColumns=True)
 
 
 def search_all(index: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, DataFrame]:
     """Each ``node`` with its ``n_links``, and enough links ``(node, other)`` to connect all that were found."""
 
-    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-        return _search_shard(queries, members.sort_by("node"), threshold, settings)
-
-    visits = materialize(index.where("shard = home").selectExpr("shard", "node", "node AS entry", "vector"))
-    vectors, visited, findings = visits.select("node", "vector"), visits.select("node", "shard"), None
-    while True:
-        blocks = in_blocks(visits, materialize(visits.groupBy("shard").count()), index)
-        found = materialize(blocks.applyInArrow(search, ", ".join(f"{name} long" for name in _FINDINGS)))
-        findings = found if findings is None else findings.union(found)
-        onward = found.where("shard IS NOT NULL").groupBy("node", "shard").agg(F.min("entry").alias("entry"))
-        visits = materialize(onward.join(visited, ["node", "shard"], "left_anti").join(vectors, "node"))
-        if not row_count(visits):
-            break
-        visited = visited.union(visits.select("node", "shard"))
+    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        return _search_shard(queries, _Shard(*_lined_up(rows)), threshold, settings)
+
+    def search_at_home(rows: pa.Table) -> pa.Table:
+        queries = rows.filter(rows["is_home"]).sort_by("node")
+        return search(queries.append_column("entry", queries["node"]), rows)
+
+    schema, at_home = ", ".join(f"{name} long" for name in _FINDINGS), index.where("is_home")
+    findings = found = materialize(index.groupBy("shard").applyInArrow(search_at_home, schema))
+    visited = at_home.select("node", "shard")
+    while row_count(visits := _next_visits(found, visited)):
+        queries = visits.join(at_home.select("node", "vector"), "node")
+        blocks = in_blocks(queries, materialize(visits.groupBy("shard").count()), index)
+        found = materialize(blocks.applyInArrow(search, schema))
+        findings, visited = findings.union(found), visited.union(visits.select("node", "shard"))
     counts = findings.where("n_links > 0").groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return materialize(counts), findings.where("other IS NOT NULL").select("node", "other")
 
 
+def _next_visits(found: DataFrame, visited: DataFrame) -> DataFrame:
+    """Each ``shard`` that a ``node`` was led to and has not searched yet, with an ``entry``."""
+    onward = found.where("shard IS NOT NULL").groupBy("node", "shard").agg(F.min("entry").alias("entry"))
+    return materialize(onward.join(visited, ["node", "shard"], "left_anti"))
+
+
+def _lined_up(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A shard's rows with a vector and those without, both in the order of their nodes."""
+    rows = rows.sort_by("node")
+    return rows.filter(rows["vector"].is_valid()), rows.filter(rows["vector"].is_null())
+
+
 def _findings(**columns: np.ndarray) -> pa.Table:
     blank = pa.nulls(len(columns["node"]), pa.int64())
     return pa.table({name: columns.get(name, blank) for name in _FINDINGS})
 
 
-def _search_shard(queries: pa.Table, members: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
-    shard = _Shard(members)
+def _search_shard(queries: pa.Table, shard: "_Shard", threshold: float, settings: GraphSettings) -> pa.Table:
     found = [_findings(node=np.empty(0, np.int64))]
     links = np.empty((2, 0), np.int64)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
@@ -118,20 +137,18 @@ def _search_shard(queries: pa.Table, members: pa.Table, threshold: float, settin
 class _Shard:
     """The part of the index that one shard holds."""
 
-    def __init__(self, members: pa.Table):
-        name = members["shard"][0].as_py()
+    def __init__(self, members: pa.Table, edges: pa.Table):
         self.ids, self.copies = members["node"].to_numpy(), members["copies"].to_numpy()
-        self.is_home = members["home"].to_numpy() == name
+        self.is_home = members["is_home"].to_numpy()
         self._points, self._row_of = unit_vectors(members["vector"]), pd.Index(self.ids).get_indexer
         rows = np.arange(len(members))
 
-        neighbours, degrees = flat_values(members["neighbours"])
+        neighbours, degrees = flat_values(edges["neighbours"])
         targets = self._row_of(neighbours.to_numpy())
         self._graph = ShardGraph(self._points, np.repeat(rows, degrees)[targets >= 0], targets[targets >= 0])
 
-        exits, n_exits = flat_values(members["exits"])
+        exits, n_exits = flat_values(edges["exits"])
         exits = np.stack([exits.field("shard").to_numpy(), exits.field("entry").to_numpy(), np.repeat(rows, n_exits)])
-        exits = exits[:, exits[0] != name]
         exits = exits[:, np.argsort(exits[0], kind="stable")]
         self._exits = [exits[:, same_shard] for same_shard in stretches(exits[0])]
 

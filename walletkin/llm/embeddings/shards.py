@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -24,7 +24,7 @@ _MAX_SHARE = 0.9
 
 
 def overlapping_shards(nodes: DataFrame, shard_size: int, overlap: int) -> DataFrame:
-    """Each ``node`` with its ``vector`` and ``copies``, once for every ``shard`` that holds it, and its ``home`` shard.
+    """Each ``node`` with its ``vector`` and ``copies``, once for every ``shard`` that holds it. One ``is_home``.
 
     Every ``space`` starts as one shard. One of more than ``shard_size`` vectors is split by spherical
     k-means, and each vector joins its ``overlap`` nearest clusters, so that near vectors seldom lose
@@ -47,8 +47,7 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, overlap: int) -> DataF
         sample = members.join(too_large, "shard").where(F.pmod(F.xxhash64("shard", "node"), "count") < SAMPLE_ROWS)
         models = materialize(sample.groupBy("shard").applyInArrow(fit, "shard long, centroids binary"))
         members = materialize(in_blocks(members, too_large, models).applyInArrow(assign, schema))
-    home = F.max(F.when(F.col("is_home"), F.col("shard"))).over(Window.partitionBy("node"))
-    return reduce(DataFrame.unionByName, finished, members).withColumn("home", home).drop("is_home")
+    return reduce(DataFrame.unionByName, finished, members)
 
 
 def in_blocks(rows: DataFrame, counts: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
@@ -56,8 +55,13 @@ def in_blocks(rows: DataFrame, counts: DataFrame, shared: DataFrame) -> PandasCo
     blocks = counts.select("shard", F.ceil(F.col("count") / BLOCK_ROWS).alias("n_blocks"))
     left = rows.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
     right = shared.join(blocks, "shard").withColumn("block", F.explode(F.expr("sequence(0, n_blocks - 1)")))
-    left, right = (side.drop("n_blocks").groupBy("shard", "block") for side in (left, right))
-    return left.cogroup(right)
+    return _by_block(left).cogroup(_by_block(right))
+
+
+def _by_block(side: DataFrame) -> GroupedData:
+    """The aliases let Spark tell the sides apart when both come from one table."""
+    columns = [F.col(name).alias(name) for name in side.columns if name != "n_blocks"]
+    return side.select(*columns).groupBy("shard", "block")
 
 
 def _centroids(points: np.ndarray, n_clusters: int, overlap: int) -> np.ndarray:
