@@ -4,6 +4,9 @@ import numpy as np
 
 from walletkin.llm.embeddings.vectors import at_least
 
+# Points are pruned in blocks whose distances stay in the processor's cache.
+_PRUNED_AT_ONCE = 32
+
 
 def robust_prune(points: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     """The out-neighbours of each unit vector, nearest first and padded with -1.
@@ -12,15 +15,19 @@ def robust_prune(points: np.ndarray, degree: int, alpha: float) -> np.ndarray:
     ``alpha`` times closer to that one than to itself, since a search can reach them from there.
     """
     points = points.astype(np.float32)
-    remaining = np.maximum(2 - 2 * points @ points.T, 0)
-    np.fill_diagonal(remaining, 0)
-    detour = alpha**2 * remaining
-    np.fill_diagonal(remaining, np.inf)
-    rows, neighbours = np.arange(len(points)), np.full((len(points), degree), -1)
-    for slot in range(min(degree, len(points) - 1)):
-        nearest = remaining.argmin(axis=1)
-        neighbours[:, slot] = np.where(np.isfinite(remaining[rows, nearest]), nearest, -1)
-        remaining[detour[nearest] <= remaining] = np.inf
+    # Squared distances are scaled to at most a half, so adding 1 drops a candidate without a branch.
+    distances = np.maximum(0.25 - 0.25 * points @ points.T, 0)
+    np.fill_diagonal(distances, 0)
+    detour = alpha**2 * distances
+    np.fill_diagonal(distances, 1)
+    neighbours = np.full((len(points), degree), -1)
+    for start in range(0, len(points), _PRUNED_AT_ONCE):
+        remaining = distances[start : start + _PRUNED_AT_ONCE]
+        rows = np.arange(len(remaining))
+        for slot in range(degree):
+            nearest = remaining.argmin(axis=1)
+            neighbours[start + rows, slot] = np.where(remaining[rows, nearest] < 1, nearest, -1)
+            remaining += detour[nearest] <= remaining
     return neighbours
 
 
