@@ -16,6 +16,7 @@ from walletkin.workspace import materialize, row_count
 # An index that fails its audit is rebuilt, denser and with more overlap, until it has had this many tries.
 ATTEMPTS = 3
 _AUDITED_AT_ONCE = 2048
+_DIGEST = ["digest_high", "digest_low"]
 
 
 def near_vector_groups(
@@ -41,10 +42,10 @@ def near_vector_groups(
     if not -1 <= threshold < 1:
         raise ValueError("the threshold must be at least -1 and below 1")
     usable = _usable(vectors)
-    digests = materialize(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
+    digests = materialize(usable.groupBy("vec_id").agg(F.min(F.struct(_DIGEST)).alias("one")).select("vec_id", "one.*"))
     # Identical vectors become one node, so that a group of copies costs no more than one vector.
-    groups = materialize(digests.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    nodes = materialize(usable.drop("vec_id").dropDuplicates(["digest"]).join(groups, "digest").drop("digest"))
+    groups = materialize(digests.groupBy(_DIGEST).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    nodes = materialize(usable.drop("vec_id").dropDuplicates(_DIGEST).join(groups, _DIGEST).drop(*_DIGEST))
     truth = _true_link_counts(nodes, threshold, audit_queries)
     for attempt in range(ATTEMPTS):
         tried = replace(settings, overlap=settings.overlap + attempt, degree=settings.degree << attempt)
@@ -55,7 +56,7 @@ def near_vector_groups(
         raise RuntimeError(f"the search found {recall:.1%} of the audited links, less than {min_recall:.1%}")
 
     per_node = groups.join(counts, "node", "left").join(smallest_reachable(links), "node", "left")
-    results = digests.join(per_node, "digest").selectExpr(
+    results = digests.join(per_node, _DIGEST).selectExpr(
         "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(component_id, node) AS component_id"
     )
     return (
@@ -67,7 +68,7 @@ def near_vector_groups(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Each ``vector`` that can have links, a ``space`` for its label and length, and a ``digest`` of both."""
+    """Each ``vector`` that can have links, a ``space`` for its label and length, and a digest of both."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & has_direction)
@@ -75,7 +76,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long"),
         F.xxhash64("label", F.size("embedding")).alias("space"),
         F.col("embedding").alias("vector"),
-        F.struct(*[F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)]).alias("digest"),
+        *[F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in _DIGEST],
     )
 
 
