@@ -1,11 +1,32 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import plain
 from walletkin.workspace import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+STAGES = dict(corpus_pipeline.STAGES)
+
+# Made-up rows: nulls in every column, an empty and a very long text, a repeated row, and a tie between two ids.
+ODD_ROWS = [
+    (None, None, None, None, None),
+    (1, None, "x", "s", 0),
+    (2, "", "x", "s", 0),
+    *[(3, "abc dea bcd", "x", None, 11)] * 2,
+    (4, "klm nok lmn", "y", "s", None),
+    (5, "klm nok lmn", None, "s", 11),
+    (6, plain.prose(random.Random(1), 50_000, "abcde"), "x", "s", 0),
+]
+# The names of the stages' results and working columns.
+RESERVED = "score lang_pred fingerprint component_id origin turn block weight budget n_tokens length start ids".split()
+
+
+@pytest.fixture
+def odd_docs(clashing):
+    return clashing(ODD_ROWS, SCHEMA).selectExpr("*", *[f"'mine' AS {name}" for name in RESERVED])
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, clashing):
@@ -33,6 +54,38 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, clashing):
     assert Counter(row.doc_id for row in results["packing"] if row.start == 0) == ids["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [("language_id", [3, 3, 4, 5, 6]), ("exact_dedup", [2, 3, 5, 6]), ("simhash_near_dedup", [None, 1, 3, 3, 4, 6])],
+)
+def test_a_filtering_stage_takes_odd_rows_by_itself(spark, odd_docs, name, kept):
+    result = STAGES[name](spark, odd_docs, "")
+    rows = result.collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept)
+    assert result.dtypes == odd_docs.dtypes and set(rows) <= set(odd_docs.collect())
+
+
+def test_mixing_takes_odd_rows_by_itself(spark, odd_docs):
+    result = corpus_pipeline.mix_sources(spark, odd_docs, "")
+    rows = result.collect()
+    reads = Counter(row.doc_id for row in rows)
+    # The two rows without a source are so few that they are read for the most epochs allowed.
+    assert reads.pop(3) == 2 * 4 and reads[6] == 1 and reads <= Counter([4, 5, 6])
+    assert result.dtypes == odd_docs.dtypes and set(rows) <= set(odd_docs.collect())
+
+
+def test_packing_takes_odd_rows_by_itself(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").orderBy("sequence_id", "offset").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(row[0] for row in ODD_ROWS)
+    assert {piece.doc_id for piece in firsts if piece.doc_tokens == 1} == {None, 1, 2}
+    filled = Counter()
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) == 4096 and filled.total() == sum(piece.doc_tokens for piece in firsts)
+
+
 def test_a_run_over_no_documents(spark, table, tmp_path):
     table([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
