@@ -12,6 +12,7 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_same_rows, connect, rows_of
 from walletkin import CleaningRules
+from walletkin.graph import communities
 from walletkin.graph.centrality import centrality
 from walletkin.graph.communities import find_communities
 from walletkin.graph.components import connected_components, name_groups, similarity_clusters
@@ -114,6 +115,20 @@ def test_two_cliques_with_a_bridge_are_two_communities(cells, as_if_huge):
     assert_same_rows(find_communities(build_numbered_vectors(cells(sets))), expected)
 
 
+def test_communities_go_on_for_as_many_passes_as_gain_something(cells, monkeypatch):
+    # A made-up step that gains for 25 passes and joins the two wallets only in the last of them.
+    steps = iter([*((n, "wallet") for n in range(24)), (24, "0L"), (25, "0L"), (25, "0L")])
+
+    def move(links, members, total_weight):
+        share, label = next(steps)
+        return members.selectExpr("wallet", "strength", f"{label} AS label", f"{share} / 100 AS old_share")
+
+    monkeypatch.setattr(communities, "_move", move)
+    found = find_communities(build_numbered_vectors(cells({"a": "x", "b": "x"})))
+    assert_same_rows(found, [("a", "a", 2), ("b", "a", 2)])
+    assert next(steps, None) is None
+
+
 def test_core_is_what_repeated_peeling_leaves(spark, odd_dir):
     edges, size = connect(odd_dir).sql(CLEAN_INTERACTIONS_SQL).fetchall(), None
     while size != len(edges):
