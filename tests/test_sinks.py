@@ -228,3 +228,42 @@ def test_a_folder_tree_stays_inside_a_new_root(table, root):
     assert list(Path(root).parent.iterdir()) == [Path(root)]
     with pytest.raises(FileExistsError):
         write_folder_tree(lines, root)
+
+
+@pytest.mark.parametrize("n_commits", [1, 2, 3, 1023, 1024, 1500])
+def test_the_latest_commit_is_found_in_few_probes_however_long_the_history(spark, root, monkeypatch, n_commits):
+    VersionedTable(spark, root).append(spark.range(1))
+    # The later commits are made up for the test, as copies of the first.
+    [first] = Path(root, "_commits").glob("*.json")
+    for number in range(2, n_commits + 1):
+        first.with_stem(f"{number:010}").write_text(json.dumps(json.loads(first.read_text()) | {"number": number}))
+    probes, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probes.append(path) or exists(files, path))
+
+    reopened = VersionedTable(spark, root)
+    assert reopened.commit().number == n_commits
+    assert len(probes) <= 2 * n_commits.bit_length() + 1
+    probes.clear()
+    assert not reopened.has("unknown")
+    assert len(probes) == 2
+
+
+@pytest.mark.parametrize("failing_folder", ["_tokens", "_commits"])
+def test_a_write_that_stops_while_committing_counts_once_when_repeated(spark, root, monkeypatch, failing_folder):
+    numbers, rename = VersionedTable(spark, root), FileSystem.rename
+    numbers.append(spark.range(0, 1), "load-0")
+
+    def refusing(files, source, target):
+        if f"/{failing_folder}/" in target:
+            raise OSError("no more quota")
+        rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="quota"):
+        patch.setattr(FileSystem, "rename", refusing)
+        numbers.append(spark.range(1, 2), "load-1")
+    assert numbers.has("load-0") and not numbers.has("load-1")
+
+    for load in (2, 1, 0, 1, 2):
+        VersionedTable(spark, root).append(spark.range(load, load + 1), f"load-{load}")
+    assert sorted(rows_of(numbers.read())) == [(0,), (1,), (2,)]
+    assert [rows_of(numbers.read_added(f"load-{load}")) for load in range(3)] == [[(0,)], [(1,)], [(2,)]]

@@ -34,11 +34,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last path, in name order, that matches a glob pattern."""
-        found = self._hadoop.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def subfolders(self, path: str) -> list[str]:
         """The names of the folders directly inside ``path``."""
         entries = self._hadoop.listStatus(self._path(path))

@@ -4,7 +4,11 @@ Spark's overwrite deletes the old files before it writes the new ones, so a fail
 Here every write goes to a new subfolder and becomes visible when a small commit file names it::
 
     <root>/write_id=<id>/[<partition>=<value>/]part-*
-    <root>/_commits/<number>-<token>.json
+    <root>/_commits/<number>.json
+    <root>/_tokens/<token>.json
+
+Commits are numbered without gaps, and a token's file holds the number of its commit, so both are
+found by name and no lookup lists the history.
 
 Nothing is deleted: readers that have started keep working, and ``unused_folders`` tells the owner
 what may go. A table takes one writer at a time.
@@ -13,6 +17,7 @@ what may go. A table takes one writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -42,13 +47,14 @@ _NUMBER_DIGITS = 10
 
 @dataclass(frozen=True)
 class Commit:
-    """The ``folders`` that make up the table, those just ``added``, and the writer's ``notes``."""
+    """The ``folders`` that make up the table, those just ``added``, and the writer's ``notes`` and ``token``."""
 
     number: int
     schema: dict
     folders: list[str]
     added: list[str]
     notes: dict
+    token: str | None = None
 
 
 class VersionedTable:
@@ -64,6 +70,7 @@ class VersionedTable:
         self._files = FileSystem(spark, root)
         self._format = file_format
         self._partition_by = partition_by
+        self._last_seen = 0
         self.spark = spark
         self.root = self._files.qualified(root)
 
@@ -71,11 +78,14 @@ class VersionedTable:
         """The latest commit, or the one made with ``token``."""
         if token is not None and not re.fullmatch(r"[\w.-]+", token):
             raise ValueError(f"a token may hold only letters, digits, '_', '.' and '-', not {token!r}")
-        name = self._files.last_match(f"{self.root}/_commits/{'?' * _NUMBER_DIGITS}-{token or '*'}.json")
-        return Commit(**json.loads(self._files.read_text(f"{self.root}/_commits/{name}"))) if name else None
+        latest = self._read_commit(number) if (number := self._latest_number()) else None
+        if latest is None or token in (None, latest.token):
+            return latest
+        filed = self._token_path(token)
+        return self._read_commit(int(self._files.read_text(filed))) if self._files.exists(filed) else None
 
     def exists(self) -> bool:
-        return self.commit() is not None
+        return self._latest_number() > 0
 
     def has(self, token: str | None) -> bool:
         """Whether a write with ``token`` was committed."""
@@ -134,18 +144,45 @@ class VersionedTable:
         if self.has(token):
             return
         previous = self.commit() or Commit(0, {}, [], [], {})
-        write_id = f"w{uuid.uuid4().hex}"
-        added = self._write_files(rows, f"write_id={write_id}")
+        added = self._write_files(rows, f"write_id=w{uuid.uuid4().hex}")
         folders = retained(previous.folders, added) + added
         if folders != added and _column_types(StructType.fromJson(previous.schema)) != _column_types(rows.schema):
             raise ValueError(f"the rows in {self.root} have other columns than {rows.dtypes}")
-        commit = Commit(previous.number + 1, rows.schema.jsonValue(), folders, added, previous.notes | notes)
-        pending = f"{self.root}/_commits/{write_id}.pending"
-        numbered = f"{self.root}/_commits/{commit.number:0{_NUMBER_DIGITS}}"
-        self._files.write_text(pending, json.dumps(asdict(commit)))
-        if self._files.last_match(f"{numbered}-*.json"):
-            raise RuntimeError(f"another writer changed {self.root} during this write")
-        self._files.rename(pending, f"{numbered}-{token or write_id}.json")
+        commit = Commit(previous.number + 1, rows.schema.jsonValue(), folders, added, previous.notes | notes, token)
+        # A token is filed only just before its commit stops being the latest, so committing stays a single step.
+        if previous.token is not None and not self._files.exists(self._token_path(previous.token)):
+            self._publish(self._token_path(previous.token), previous.number)
+        try:
+            self._publish(self._commit_path(commit.number), asdict(commit))
+        except FileExistsError as taken:
+            raise RuntimeError(f"another writer changed {self.root} during this write") from taken
+
+    def _publish(self, path: str, content: dict | int) -> None:
+        """Make a new JSON file appear whole."""
+        pending = f"{self.root}/_commits/{uuid.uuid4().hex}.pending"
+        self._files.write_text(pending, json.dumps(content))
+        self._files.rename(pending, path)
+
+    def _latest_number(self) -> int:
+        """Probe in doubling steps from the last commit seen, then bisect. One probe tells that nothing is new."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._commit_path(number))
+
+        taken, step = self._last_seen, 1
+        while not is_free(taken + step):
+            taken, step = taken + step, 2 * step
+        self._last_seen = taken + bisect_left(range(taken + 1, taken + step), True, key=is_free)
+        return self._last_seen
+
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:0{_NUMBER_DIGITS}}.json"
+
+    def _token_path(self, token: str) -> str:
+        return f"{self.root}/_tokens/{token}.json"
 
     def _write_files(self, rows: DataFrame, folder: str) -> list[str]:
         writer = rows.write.format(self._format.name).options(**self._format.options)
