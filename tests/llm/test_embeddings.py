@@ -1,4 +1,8 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
@@ -7,6 +11,7 @@ from walletkin.llm.embeddings import dedup, shards
 from walletkin.llm.embeddings.dedup import near_vector_groups
 from walletkin.llm.embeddings.graph import ShardGraph, robust_prune
 from walletkin.llm.embeddings.search import GraphSettings
+from walletkin.workspace import materialize, release, scratch_path, scratch_scope
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -69,6 +74,22 @@ def test_vectors_that_no_clustering_divides_still_fit_into_shards(table):
     assert sorted(members[members.is_home].node) == list(range(1, 101))
 
 
+def test_only_the_vectors_of_finished_shards_stay_stored(spark, table, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_CLUSTERS", 8)
+    points = np.random.default_rng(3).normal(size=(310, 8)).tolist()
+    # One space fits a shard as it is, and the other is split at least twice.
+    rows = [(int(node < 10), node, 1, point) for node, point in enumerate(points)]
+    with scratch_scope(spark):
+        nodes = materialize(table(rows, "space long, node long, copies long, vector array<double>"))
+        sharded = shards.overlapping_shards(nodes, shard_size=48, overlap=2)
+        release(nodes)
+        members = sharded.toPandas()
+        files = Path(urlparse(scratch_path(spark, "any")).path).parent.rglob("part-*.parquet")
+        stored = sum(pq.read_metadata(file).num_rows for file in files if "vector" in pq.read_schema(file).names)
+    assert stored == len(members) > 2 * len(rows)
+    assert sorted(members[members.is_home].node) == list(range(len(rows)))
+
+
 def test_odd_vectors(clashing):
     nan, inf = float("nan"), float("inf")
     lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, inf], [1.0, 1.0, 0.0], [-1.0, -1.0]]

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.llm.embeddings.search import GraphSettings, build_index, search_all
+from walletkin.llm.embeddings.shards import overlapping_shards
 from walletkin.llm.embeddings.vectors import unit_vectors
 from walletkin.llm.frames import smallest_reachable
-from walletkin.workspace import materialize, row_count
+from walletkin.workspace import materialize, release, row_count
 
 # An index that fails its audit is rebuilt, denser and with more overlap, until it has had this many tries.
 ATTEMPTS = 3
@@ -45,11 +46,14 @@ def near_vector_groups(
     digests = materialize(usable.groupBy("vec_id").agg(F.min(F.struct(_DIGEST)).alias("one")).select("vec_id", "one.*"))
     # Identical vectors become one node, so that a group of copies costs no more than one vector.
     groups = materialize(digests.groupBy(_DIGEST).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    nodes = materialize(usable.drop("vec_id").dropDuplicates(_DIGEST).join(groups, _DIGEST).drop(*_DIGEST))
-    truth = _true_link_counts(nodes, threshold, audit_queries)
+    distinct = usable.drop("vec_id").dropDuplicates(_DIGEST).join(groups, _DIGEST).drop(*_DIGEST)
     for attempt in range(ATTEMPTS):
         tried = replace(settings, overlap=settings.overlap + attempt, degree=settings.degree << attempt)
-        counts, links = search_all(build_index(nodes, threshold, tried), threshold, tried)
+        nodes = materialize(distinct)
+        truth = _true_link_counts(nodes, threshold, audit_queries)
+        members = overlapping_shards(nodes, tried.shard_size, tried.overlap)
+        release(nodes)
+        counts, links = search_all(build_index(members, threshold, tried), threshold, tried)
         if (recall := _recall(counts, truth)) >= min_recall:
             break
     else:

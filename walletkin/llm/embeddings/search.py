@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from walletkin.llm.arrays import as_lists, flat_values, spanning_links, stretches
 from walletkin.llm.embeddings.graph import ShardGraph, robust_prune
-from walletkin.llm.embeddings.shards import MAX_CLUSTERS, in_blocks, overlapping_shards
+from walletkin.llm.embeddings.shards import MAX_CLUSTERS, in_blocks
 from walletkin.llm.embeddings.vectors import at_least, unit_vectors
 from walletkin.workspace import materialize, row_count
 
@@ -49,7 +49,7 @@ class GraphSettings:
             raise ValueError("the overlap is too large for shards to shrink when they are split")
 
 
-def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def build_index(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """The members of all shards, and rows with their united ``neighbours`` and the close ones' homes as ``exits``."""
 
     def build(rows: pa.Table) -> pa.Table:
@@ -68,7 +68,7 @@ def build_index(nodes: DataFrame, threshold: float, settings: GraphSettings) ->
             .append_column("exits", as_lists(exits, close.sum(axis=1)))
         )
 
-    members, node = overlapping_shards(nodes, settings.shard_size, settings.overlap), Window.partitionBy("node")
+    node = Window.partitionBy("node")
     homes = members.select("shard", "node", F.max(F.when(F.col("is_home"), F.col("shard"))).over(node).alias("home"))
     built = members.unionByName(homes, allowMissingColumns=True).groupBy("shard").applyInArrow(build, _EDGE_SCHEMA)
     united = {

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from walletkin.llm.arrays import scrambled
 from walletkin.llm.embeddings.vectors import unit_vectors
-from walletkin.workspace import materialize, row_count
+from walletkin.workspace import materialize, release, row_count
 
 MAX_CLUSTERS = 256
 # Centroids are fitted on about this many vectors of the shard that is being split.
@@ -29,6 +29,8 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, overlap: int) -> DataF
     Every ``space`` starts as one shard. One of more than ``shard_size`` vectors is split by spherical
     k-means, and each vector joins its ``overlap`` nearest clusters, so that near vectors seldom lose
     each other. The home is the shard reached through the nearest cluster each time.
+
+    The result no longer reads ``nodes``, and of the levels in between only the finished shards stay stored.
     """
 
     def fit(sample: pa.Table) -> pa.Table:
@@ -41,13 +43,15 @@ def overlapping_shards(nodes: DataFrame, shard_size: int, overlap: int) -> DataF
         return _assigned(rows.drop_columns("block"), model, overlap)
 
     members = nodes.selectExpr("space AS shard", "true AS is_home", "node", "copies", "vector")
-    schema, finished = ", ".join(f"{name} {kind}" for name, kind in members.dtypes), []
+    schema, finished, superseded = ", ".join(f"{name} {kind}" for name, kind in members.dtypes), [], []
     while row_count(too_large := materialize(members.groupBy("shard").count().where(F.col("count") > shard_size))):
-        finished.append(members.join(too_large, "shard", "left_anti"))
+        finished.append(materialize(members.join(too_large, "shard", "left_anti")))
         sample = members.join(too_large, "shard").where(F.pmod(F.xxhash64("shard", "node"), "count") < SAMPLE_ROWS)
         models = materialize(sample.groupBy("shard").applyInArrow(fit, "shard long, centroids binary"))
         members = materialize(in_blocks(members, too_large, models).applyInArrow(assign, schema))
-    return reduce(DataFrame.unionByName, finished, members)
+        release(models, *superseded)
+        superseded = [members]
+    return reduce(DataFrame.unionByName, finished, materialize(members))
 
 
 def in_blocks(rows: DataFrame, counts: DataFrame, shared: DataFrame) -> PandasCogroupedOps:
