@@ -2,6 +2,7 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import write_odd_tables
 from walletkin.operators import cleaning, joins, percentiles, threshold_join, vectors
@@ -85,6 +86,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, configure):
+    """The physical plan of every table that the test writes, intermediate ones included."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record_and_write(writer, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        start_writing(writer, frame)
+
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_and_write)
+    return plans
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch, configure):
     """Lowers every size limit, so that a few rows take the paths meant for large and skewed data."""

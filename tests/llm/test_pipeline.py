@@ -90,3 +90,10 @@ def test_a_run_over_no_documents(spark, table, tmp_path):
     table([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and {"sequence_id", "offset", "ids"} <= set(packed.columns)
+
+
+def test_removing_near_copies_broadcasts_no_search_keys(spark, documents, written_plans):
+    docs = documents([(1, "one two"), (2, "One two"), (3, "three")])
+    assert sorted(row.doc_id for row in STAGES["simhash_near_dedup"](spark, docs, "").collect()) == [1, 3]
+    assert any("SortMergeJoin [key" in plan for plan in written_plans)
+    assert not any("BroadcastHashJoin [key" in plan for plan in written_plans)

@@ -58,7 +58,8 @@ def tiles(indexed: DataFrame, probes: DataFrame, weight: Column, capacity: int)
         F.ceil(F.sum(F.when(~probing, weight)) / capacity).alias("index_blocks"),
         F.ceil(F.sum(F.when(probing, weight)) / capacity).alias("probe_blocks"),
     )
-    placed = entries.join(materialize(blocks.dropna()), "key").selectExpr(
+    # Spark sizes exploded rows like the table they came from, and would gather them all in the driver to broadcast them.
+    placed = entries.join(materialize(blocks.dropna()).hint("merge"), "key").selectExpr(
         "key",
         "item",
         "probing",
