@@ -68,3 +68,11 @@ def test_the_standard_documents(spark, data_dir, corpus):
     groups = groups_by_brute_force(fingerprints, 4)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in fingerprints.items()]
     assert_same_rows(queries.near_documents(spark, data_dir), expected)
+
+
+def test_probes_are_not_broadcast_however_small_their_fingerprints_look(table, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    groups = simhash.fingerprint_groups(table([(1, 0), (2, 7), (3, -1)], "doc_id long, fingerprint long"), 4)
+    assert_same_rows(groups.drop("fingerprint"), [(1, 1), (2, 1), (3, 3)])
+    [search] = [plan for plan in written_plans if "MapInArrow" in plan]
+    assert "Broadcast" not in search
