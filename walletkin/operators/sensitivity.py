@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators.cleaning import CleaningRules, screen
+from walletkin.operators.edges import EDGE_KEY, with_both_addresses
+from walletkin.operators.encoding import dense_ids
 from walletkin.operators.neighbours import nearest_neighbours
 from walletkin.workspace import local_table, materialize, scratch_scope
 
@@ -25,12 +27,12 @@ def neighbour_sensitivity(
     ``baseline`` rules or only in the trial. ``mean_retained`` is the mean share of a baseline list
     that is also in the wallet's trial list.
     """
-    edges = materialize(edges)
+    edges, baseline = _numbered(edges, baseline)
 
     def lists(rules: CleaningRules) -> DataFrame:
-        return nearest_neighbours(screen(edges, rules).vectors(), k).select("wallet", "neighbour")
+        return materialize(nearest_neighbours(screen(edges, rules).vectors(), k).select("wallet", "neighbour"))
 
-    served, rows = materialize(lists(baseline)), []
+    served, rows = lists(baseline), []
     for weight, popularity in trials:
         with scratch_scope(edges.sparkSession):
             tried = lists(replace(baseline, weight_percentile=weight / 10, popularity_percentile=popularity / 10))
@@ -38,6 +40,16 @@ def neighbour_sensitivity(
     return local_table(edges.sparkSession, rows, _SCHEMA)
 
 
+def _numbered(edges: DataFrame, rules: CleaningRules) -> tuple[DataFrame, CleaningRules]:
+    """The edges and rules with integers that order like their addresses, so that no trial moves an address."""
+    edges = materialize(with_both_addresses(edges))
+    ids = dense_ids(edges.select(F.explode(F.array(*EDGE_KEY)).alias("address")), "address")
+    for name in EDGE_KEY:
+        edges = edges.join(ids.toDF(name, "_id"), name).drop(name).withColumnRenamed("_id", name)
+    blocked = ids.join(rules.block_list(edges.sparkSession).toDF("address"), "address", "left_semi")
+    return materialize(edges), replace(rules, blocked=materialize(blocked.selectExpr("entity_id AS to_address")))
+
+
 def _compared(served: DataFrame, tried: DataFrame) -> tuple:
     both = served.selectExpr("wallet", "neighbour AS old", "NULL AS new").union(
         tried.selectExpr("wallet", "NULL", "neighbour")
