@@ -18,7 +18,7 @@ from walletkin.graph.communities import find_communities
 from walletkin.graph.components import connected_components, name_groups, similarity_clusters
 from walletkin.graph.core import dense_core
 from walletkin.graph.distances import hops_from
-from walletkin.graph.indirect import recursive_scores
+from walletkin.graph.indirect import indirect_neighbours, recursive_scores
 from walletkin.graph.scripted_groups import scripted_groups
 from walletkin.graph.triangles import triangle_counts
 from walletkin.operators.vectors import build_numbered_vectors
@@ -176,6 +176,21 @@ def test_every_wallet_gets_its_true_best_indirect_neighbours(spark, odd_dir):
     assert_same_rows(graph.indirect_similarity(spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_indirect_neighbours_are_exact_in_batches_without_listing_all_scores(cells, monkeypatch, depth):
+    def shallow_scores(vectors, listed_depth, decay):
+        assert listed_depth <= depth - 2
+        return recursive_scores(vectors, listed_depth, decay)
+
+    monkeypatch.setattr("walletkin.graph.indirect.recursive_scores", shallow_scores)
+    monkeypatch.setattr("walletkin.graph.indirect.MIN_BATCH_TERMS", 1)
+    sets = {f"w{n:02}": {f"c{n * step % 41}" for step in (1, 3, 7)[: 1 + n % 3]} for n in range(90)}
+    exact = {(u, v): float(s) for (u, v), s in true_recursive_scores(sets, depth).items() if not sets[u] & sets[v]}
+    best = {u: brute_force.best({v: exact[u, v] for v in others}, 3) for u, others in brute_force.group(exact).items()}
+    expected = [(wallet, *row) for wallet, rows in best.items() for row in rows]
+    assert_same_rows(indirect_neighbours(build_numbered_vectors(cells(sets)), 3, depth), expected)
+
+
 def test_scripts_are_flagged_but_fans_of_the_same_contracts_are_not(table):
     start, loaded = date(2024, 1, 1), datetime(2024, 6, 1)
 
