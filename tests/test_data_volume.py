@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from walletkin import CleaningRules, similarity_matrix
+from walletkin.functions.addresses import AddressPacking
 from walletkin.operators import overlap_counts
+from walletkin.operators.edges import roll_up
+from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
 from walletkin.operators.vectors import build_vectors
 
 SETS = {"a": set("xyz"), "b": set("xy"), "c": set("yz"), "d": set("w")}
+# Made-up addresses: a well-formed one, and spellings that must not be taken for it.
+ADDRESS = "0x" + "6a" * 20
+SPELLINGS = [ADDRESS, ADDRESS.upper(), "0x" + "6A" * 20, ADDRESS + "\n", ADDRESS[:-1], "j" * 20, "", "\x00", "é"]
+TRANSACTIONS = "from_address string, to_address string, tx_count long"
 
 
 def shuffles_pairs(plans) -> bool:
@@ -30,3 +37,19 @@ def test_trials_rank_numbers_and_shuffle_no_pairs(cells, as_if_huge, written_pla
 def test_contracts_with_the_same_hash_stay_apart(cells, as_if_huge, monkeypatch):
     monkeypatch.setattr(overlap_counts, "_hashed", lambda contract: F.xxhash64(contract) % 2)
     assert_same_rows(similarity_matrix(build_vectors(cells(SETS))), brute_force.score_rows(SETS))
+
+
+def test_addresses_are_rolled_up_at_half_their_size_and_survive(table, written_plans, root):
+    rows = table([(address, ADDRESS, 1) for address in [*SPELLINGS, None]] * 2, TRANSACTIONS)
+    assert len(AddressPacking.of(rows, "to_address").pack(rows, "to_address").first().to_address) == 21
+    assert_same_rows(roll_up(rows), [(address, ADDRESS, 2) for address in SPELLINGS])
+    roll_up(rows.repartition(2)).write.parquet(root)
+    assert "unhex" in written_plans[-1].partition("Exchange hashpartitioning")[2]
+
+
+def test_a_lookup_of_many_keys_drops_other_rows_before_the_shuffle(spark, as_if_huge, capsys):
+    rows = spark.range(5000).selectExpr("string(nullif(id, 0)) AS wallet")
+    found = rows_with_keys(rows, distinct_keys(rows.where("wallet IS NULL OR wallet LIKE '%7'"), "wallet"))
+    found.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out.partition("Exchange hashpartitioning(wallet")[2]
+    assert_same_rows(found, [(str(n),) for n in range(7, 5000, 10)])
