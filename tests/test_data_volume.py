@@ -13,6 +13,8 @@ from walletkin.operators.edges import roll_up
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
 from walletkin.operators.vectors import build_vectors
+from walletkin.plans.similarity_job import run_similarity_job
+from walletkin.sinks.folder import PublishedFolder
 
 SETS = {"a": set("xyz"), "b": set("xy"), "c": set("yz"), "d": set("w")}
 # Made-up addresses: a well-formed one, and spellings that must not be taken for it.
@@ -53,3 +55,12 @@ def test_a_lookup_of_many_keys_drops_other_rows_before_the_shuffle(spark, as_if_
     found.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out.partition("Exchange hashpartitioning(wallet")[2]
     assert_same_rows(found, [(str(n),) for n in range(7, 5000, 10)])
+
+
+def test_a_job_keeps_addresses_packed_until_it_publishes(spark, table, written_plans, root):
+    rows = table([(wallet, contract, 1) for wallet in SPELLINGS for contract in "xy"], TRANSACTIONS)
+    target = PublishedFolder(spark, root)
+    report = run_similarity_job(rows, target, CleaningRules(blocked=["y"]))
+    assert "contract:binary" in written_plans[-1]
+    assert report.top_contracts == [("x", len(SPELLINGS)), ("y", len(SPELLINGS))]
+    assert_same_rows(target.read(), [(first, second, 1.0) for first in SPELLINGS for second in SPELLINGS])

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from walletkin.functions.addresses import AddressPacking
 from walletkin.operators.cleaning import CleaningRules, screen
-from walletkin.operators.edges import in_period, roll_up
+from walletkin.operators.edges import EDGE_KEY, in_period, roll_up
 from walletkin.operators.reports import most_popular
-from walletkin.operators.similarity import similarity_matrix
+from walletkin.operators.similarity import PAIR_KEY, similarity_matrix
 from walletkin.period import Period
 from walletkin.sinks.targets import Target
 from walletkin.workspace import scratch_scope
@@ -37,15 +38,18 @@ def run_similarity_job(
     ``transactions`` has ``from_address``, ``to_address``, ``tx_count`` and, if a period is given,
     ``date_``; the modules in ``walletkin.sources`` give any source that shape. A write error is raised.
     """
-    with scratch_scope(transactions.sparkSession):
-        screening = screen(roll_up(in_period(transactions, period)), rules)
+    spark, packing = transactions.sparkSession, AddressPacking.of(transactions, *EDGE_KEY)
+    with scratch_scope(spark):
+        edges = roll_up(packing.pack(in_period(transactions, period), *EDGE_KEY))
+        screening = screen(edges, rules.packed(spark, packing))
         published = Observation()
         counts = F.expr("count(*) AS pairs"), F.expr("count_if(wallet_1 = wallet_2) AS wallets")
-        target.replace(similarity_matrix(screening.vectors()).observe(published, *counts))
+        target.replace(packing.unpack(similarity_matrix(screening.vectors()), *PAIR_KEY).observe(published, *counts))
+        top_contracts = most_popular(packing.unpack(screening.popularity, "to_address"))
         report = RunReport(
             weight_threshold=screening.weight_threshold,
             popularity_threshold=screening.popularity_threshold,
-            top_contracts=[(row.to_address, row.n_wallets) for row in most_popular(screening.popularity).collect()],
+            top_contracts=[(row.to_address, row.n_wallets) for row in top_contracts.collect()],
             n_wallets=published.get["wallets"],
             n_contracts=screening.kept_contracts().count(),
             n_pairs=published.get["pairs"],
