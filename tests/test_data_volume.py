@@ -13,6 +13,7 @@ from walletkin.operators.edges import roll_up
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
 from walletkin.operators.vectors import build_vectors
+from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.similarity_job import run_similarity_job
 from walletkin.sinks.folder import PublishedFolder
 
@@ -64,3 +65,11 @@ def test_a_job_keeps_addresses_packed_until_it_publishes(spark, table, written_p
     assert "contract:binary" in written_plans[-1]
     assert report.top_contracts == [("x", len(SPELLINGS)), ("y", len(SPELLINGS))]
     assert_same_rows(target.read(), [(first, second, 1.0) for first in SPELLINGS for second in SPELLINGS])
+
+
+def test_days_are_shuffled_packed_and_stored_compressed(spark, table, written_plans, root):
+    store, rows = DailyStore(spark, root), [(address, None, 1) for address in SPELLINGS]
+    store.add(table(rows, TRANSACTIONS).selectExpr("*", "DATE '2024-01-01' AS date_"), "history")
+    assert "hex(" in written_plans[-1].partition("Exchange")[0]
+    assert all(name.endswith(".zstd.parquet") for name in store.days.read().inputFiles())
+    assert_same_rows(store.days.read().drop("date_"), rows)

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletkin.functions.addresses import AddressPacking
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, with_both_addresses
 from walletkin.period import distinct_days
 from walletkin.sinks.ledger import Ledger
@@ -53,4 +54,6 @@ class DailyStore:
         dated = rows.where(F.col("date_").isNotNull())
         if self.days.exists():
             dated = self.days.read(distinct_days(dated, "date_")).unionByName(dated)
-        self.days.replace_partitions(clustered_by(dated, "date_"), token)
+        packing = AddressPacking.of(dated, *EDGE_KEY)
+        by_day = clustered_by(packing.pack(dated, *EDGE_KEY), "date_")
+        self.days.replace_partitions(packing.unpack(by_day, *EDGE_KEY), token)
