@@ -12,7 +12,7 @@ from walletkin.operators import overlap_counts
 from walletkin.operators.edges import roll_up
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
-from walletkin.operators.vectors import build_vectors
+from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.similarity_job import run_similarity_job
 from walletkin.sinks.folder import PublishedFolder
@@ -73,3 +73,10 @@ def test_days_are_shuffled_packed_and_stored_compressed(spark, table, written_pl
     assert "hex(" in written_plans[-1].partition("Exchange")[0]
     assert all(name.endswith(".zstd.parquet") for name in store.days.read().inputFiles())
     assert_same_rows(store.days.read().drop("date_"), rows)
+
+
+def test_cells_are_numbered_by_packed_addresses_in_the_order_of_their_text(cells, written_plans):
+    vectors = build_numbered_vectors(cells({address: {"x"} for address in SPELLINGS}))
+    assert "unhex" in written_plans[-1]
+    assert [row.address for row in vectors.wallets().orderBy("wallet").collect()] == sorted(SPELLINGS)
+    assert vectors.n_rows == len(SPELLINGS)
