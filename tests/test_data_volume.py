@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -15,6 +17,7 @@ from walletkin.operators.sensitivity import neighbour_sensitivity
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.similarity_job import run_similarity_job
+from walletkin.sinks import targets
 from walletkin.sinks.folder import PublishedFolder
 
 SETS = {"a": set("xyz"), "b": set("xy"), "c": set("yz"), "d": set("w")}
@@ -24,6 +27,19 @@ SPELLINGS = [ADDRESS, ADDRESS.upper(), "0x" + "6A" * 20, ADDRESS + "\n", ADDRESS
 TRANSACTIONS = "from_address string, to_address string, tx_count long"
 
 
+@pytest.fixture
+def codecs(monkeypatch):
+    """The codec of each intermediate table that the test stores."""
+    used, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path, compression=None):
+        used.append(compression)
+        write(writer, path, compression=compression)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return used
+
+
 def shuffles_pairs(plans) -> bool:
     return any(re.search(r"hashpartitioning\([^)]*wallet_1#\w+, wallet_2#", plan) for plan in plans)
 
@@ -80,3 +96,8 @@ def test_cells_are_numbered_by_packed_addresses_in_the_order_of_their_text(cells
     assert "unhex" in written_plans[-1]
     assert [row.address for row in vectors.wallets().orderBy("wallet").collect()] == sorted(SPELLINGS)
     assert vectors.n_rows == len(SPELLINGS)
+
+
+def test_rows_wait_for_a_connector_compressed(spark, codecs):
+    targets.Connector(spark, "noop", {}).replace(spark.range(3))
+    assert codecs == ["zstd"]

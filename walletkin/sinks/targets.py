@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from walletkin.sinks.folder import PublishedFolder
 from walletkin.sinks.versioned import JSON, TEXT, VersionedTable
-from walletkin.workspace import materialize, scratch_scope
+from walletkin.workspace import ADDRESS_CODEC, materialize, scratch_scope
 
 SCORE_COLUMNS = ["wallet_1", "wallet_2", "similarity"]
 
@@ -140,7 +140,8 @@ class Connector:
     def replace(self, rows: DataFrame) -> None:
         self._activate_session()
         with scratch_scope(self._spark):
-            materialize(rows).write.format(self._format).options(**self._options).mode("overwrite").save()
+            ready = materialize(rows, ADDRESS_CODEC)
+            ready.write.format(self._format).options(**self._options).mode("overwrite").save()
 
     def read(self) -> DataFrame:
         self._activate_session()
