@@ -12,6 +12,7 @@ from walletkin import CleaningRules, similarity_matrix
 from walletkin.functions.addresses import AddressPacking
 from walletkin.operators import overlap_counts
 from walletkin.operators.edges import roll_up
+from walletkin.operators.incremental import score_changes
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
@@ -101,3 +102,9 @@ def test_cells_are_numbered_by_packed_addresses_in_the_order_of_their_text(cells
 def test_rows_wait_for_a_connector_compressed(spark, codecs):
     targets.Connector(spark, "noop", {}).replace(spark.range(3))
     assert codecs == ["zstd"]
+
+
+def test_changes_are_found_on_packed_addresses(cells, written_plans):
+    changes = score_changes(cells({ADDRESS: {"x"}}), cells({"": {"x"}}))
+    assert "contract:binary" in written_plans[-1]
+    assert_same_rows(changes, [(ADDRESS, ADDRESS, "delete", 1.0, None), ("", "", "insert", None, 1.0)])
