@@ -26,6 +26,7 @@ SETS = {"a": set("xyz"), "b": set("xy"), "c": set("yz"), "d": set("w")}
 ADDRESS = "0x" + "6a" * 20
 SPELLINGS = [ADDRESS, ADDRESS.upper(), "0x" + "6A" * 20, ADDRESS + "\n", ADDRESS[:-1], "j" * 20, "", "\x00", "é"]
 TRANSACTIONS = "from_address string, to_address string, tx_count long"
+SCORES = "wallet_1 string, wallet_2 string, similarity double"
 
 
 @pytest.fixture
@@ -108,3 +109,10 @@ def test_changes_are_found_on_packed_addresses(cells, written_plans):
     changes = score_changes(cells({ADDRESS: {"x"}}), cells({"": {"x"}}))
     assert "contract:binary" in written_plans[-1]
     assert_same_rows(changes, [(ADDRESS, ADDRESS, "delete", 1.0, None), ("", "", "insert", None, 1.0)])
+
+
+def test_documents_can_be_published_compressed(spark, table, root):
+    collection = targets.DocumentCollection.in_folder(spark, root, compression="gzip")
+    collection.replace(table([("a", "b", 0.5)], SCORES))
+    assert all(name.endswith(".json.gz") for name in collection.read().inputFiles())
+    assert_same_rows(collection.read(), [("a", "b", 0.5)])

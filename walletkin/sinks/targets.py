@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletkin.sinks.folder import PublishedFolder
-from walletkin.sinks.versioned import JSON, TEXT, VersionedTable
+from walletkin.sinks.versioned import JSON, TEXT, FileFormat, VersionedTable
 from walletkin.workspace import ADDRESS_CODEC, materialize, scratch_scope
 
 SCORE_COLUMNS = ["wallet_1", "wallet_2", "similarity"]
@@ -36,9 +36,10 @@ class DocumentCollection:
         self.store = store
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, root: str) -> "DocumentCollection":
-        """A collection kept as a folder of JSON files, one document per line."""
-        return cls(PublishedFolder(spark, root, JSON, ", ".join(f"{name} string" for name in SCORE_COLUMNS)))
+    def in_folder(cls, spark: SparkSession, root: str, compression: str = "none") -> "DocumentCollection":
+        """A collection kept as a folder of JSON files, one document per line, compressed if a codec is named."""
+        files = FileFormat(JSON.name, {**JSON.options, "compression": compression})
+        return cls(PublishedFolder(spark, root, files, ", ".join(f"{name} string" for name in SCORE_COLUMNS)))
 
     @classmethod
     def in_store(
