@@ -116,3 +116,8 @@ def test_documents_can_be_published_compressed(spark, table, root):
     collection.replace(table([("a", "b", 0.5)], SCORES))
     assert all(name.endswith(".json.gz") for name in collection.read().inputFiles())
     assert_same_rows(collection.read(), [("a", "b", 0.5)])
+
+
+def test_scores_wait_for_their_lines_compressed(spark, table, codecs, root):
+    targets.ScoreLines(spark, root).replace(table([("a", "b", 0.5)], SCORES))
+    assert codecs == ["zstd"]

@@ -70,7 +70,7 @@ class ScoreLines:
     def replace(self, rows: DataFrame) -> None:
         unfit = F.concat("wallet_1", "wallet_2").rlike(r"[,\r\n]")
         with scratch_scope(rows.sparkSession):
-            scores = materialize(rows.select(*SCORE_COLUMNS))
+            scores = materialize(rows.select(*SCORE_COLUMNS), ADDRESS_CODEC)
             self._quarantine.replace(scores.where(unfit))
             self.files.replace(scores.where(~unfit).select(F.concat_ws(",", *SCORE_COLUMNS)))
 
