@@ -151,6 +151,15 @@ def test_each_valid_run_gets_its_own_edges_and_the_others_are_reported(spark, ta
     assert rows_of(VersionedTable(spark, f"{root}/rejected_settings").read()) == [(3, "start_date")]
 
 
+def test_more_runs_are_written_by_more_tasks(spark, table, transactions, root, monkeypatch):
+    monkeypatch.setattr("walletkin.plans.configured_runs.COPIES_PER_TASK", 100)
+    settings = [(run, "01012024", "1", "", "0", "0", "name") for run in range(3)]
+    rows = transactions(*[(1, f"w{n}", "x", 1, 2) for n in range(400)])
+    run_configured_cleaning(table(settings, SCHEMAS["run_settings"]), rows, root)
+    kept = VersionedTable(spark, f"{root}/kept_edges", partition_by="run_id").read([0])
+    assert (len(kept.inputFiles()), kept.count()) == (12, 400)
+
+
 def test_backfilled_weeks_replace_only_their_own_folders(transactions, root):
     backfill_weeks(transactions(*[(n, wallet, "x", 1, 20) for n in (7, 8) for wallet in "ab"]), CleaningRules(), root)
     history = backfill_weeks(transactions((9, "a", "x", 1, 20)), CleaningRules(), root)

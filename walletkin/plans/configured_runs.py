@@ -1,20 +1,26 @@
 """Many cleaning runs at once, described by a table of raw settings."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.functions.addresses import AddressPacking
 from walletkin.functions.aggregates import total
 from walletkin.functions.parsing import day_first_date, decimal_number
 from walletkin.operators.cleaning import drop_self_edges, exceeds
 from walletkin.operators.edges import EDGE_KEY, contract_popularity, roll_up
+from walletkin.operators.joins import MAX_TASKS, MIN_ROWS_PER_TASK
 from walletkin.operators.percentiles import quantiles
 from walletkin.sinks.versioned import VersionedTable
-from walletkin.workspace import materialize, materialize_measured
+from walletkin.workspace import ADDRESS_CODEC, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
+# The edges that one task writes for all runs together, about 150 MB while it sorts them.
+COPIES_PER_TASK = 1_000_000
+
 _PERIOD = ["first_day", "last_day"]
 _MEASURES = {"weight": "interactions_num", "popularity": "n_wallets"}
 
@@ -77,14 +83,16 @@ def run_configured_cleaning(raw_settings: DataFrame, transactions: DataFrame, ro
 
     first, last = (F.date_from_unix_date(F.lit(span[end]).cast("int")) for end in ("first", "last"))
     days = runs.select(*_PERIOD).distinct().withColumn("date_", F.explode(F.sequence(*_PERIOD)))
-    dated = transactions.where(F.col("date_").between(first, last)).join(materialize(days), "date_")
-    edges = materialize(roll_up(dated, _PERIOD))
+    packing = AddressPacking.of(transactions, *EDGE_KEY)
+    dated = packing.pack(transactions.where(F.col("date_").between(first, last)), *EDGE_KEY)
+    dated = dated.join(materialize(days), "date_")
+    edges = materialize(roll_up(dated, _PERIOD), ADDRESS_CODEC)
     popularity = materialize(contract_popularity(edges, _PERIOD))
     thresholds = _thresholds(runs, {"weight": edges, "popularity": popularity})
 
     kept = VersionedTable(spark, f"{root}/kept_edges", partition_by="run_id")
-    kept.replace(_kept_edges(runs, thresholds, edges, popularity))
-    return _summarise(thresholds, popularity, kept.read())
+    kept.replace(_kept_edges(runs, thresholds, edges, popularity, packing))
+    return _summarise(thresholds, popularity, packing.pack(kept.read(), "to_address"))
 
 
 def _thresholds(runs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -101,15 +109,25 @@ def _thresholds(runs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return materialize(cuts.join(found, key, "left").groupBy("run_id", *_PERIOD).agg(*columns))
 
 
-def _kept_edges(runs: DataFrame, thresholds: DataFrame, edges: DataFrame, popularity: DataFrame) -> DataFrame:
+def _kept_edges(
+    runs: DataFrame, thresholds: DataFrame, edges: DataFrame, popularity: DataFrame, packing: AddressPacking
+) -> DataFrame:
+    """Edges are copied for their runs last, in tasks sized by the copies that each must sort to write them."""
     hubs = popularity.join(thresholds, _PERIOD).where(exceeds("n_wallets", F.col("popularity_threshold")))
-    excluded = materialize(hubs.select("run_id", "to_address").union(runs.select("run_id", F.explode("blocked"))))
+    blocked = packing.pack(runs.select("run_id", F.explode("blocked").alias("to_address")), "to_address")
+    excluded = hubs.select("run_id", "to_address").union(blocked)
+    excluded = materialize(excluded.groupBy("to_address").agg(F.collect_set("run_id").alias("excluded_from")))
+    [n_copies] = popularity.join(thresholds, _PERIOD).agg(total("n_wallets")).first()
+    busy_cores = min(edges.sparkSession.sparkContext.defaultParallelism, n_copies / MIN_ROWS_PER_TASK)
+    tasks = min(math.ceil(max(2, busy_cores, n_copies / COPIES_PER_TASK)), MAX_TASKS)
+    spread = drop_self_edges(edges).join(excluded, "to_address", "left").repartitionByRange(tasks, *EDGE_KEY)
     return (
-        drop_self_edges(edges)
+        packing.unpack(spread, *EDGE_KEY)
         .join(thresholds, _PERIOD)
         .where(~exceeds("interactions_num", F.col("weight_threshold")))
-        .join(excluded, ["run_id", "to_address"], "left_anti")
+        .where("array_contains(excluded_from, run_id) IS NOT TRUE")
         .select(*EDGE_KEY, "interactions_num", "run_id")
+        .sortWithinPartitions("run_id", "from_address")
     )
 
 
