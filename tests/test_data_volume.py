@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from walletkin import CleaningRules, similarity_matrix
 from walletkin.functions.addresses import AddressPacking
+from walletkin.graph import scripted_groups
 from walletkin.operators import overlap_counts
 from walletkin.operators.edges import roll_up
 from walletkin.operators.incremental import score_changes
@@ -121,3 +122,10 @@ def test_documents_can_be_published_compressed(spark, table, root):
 def test_scores_wait_for_their_lines_compressed(spark, table, codecs, root):
     targets.ScoreLines(spark, root).replace(table([("a", "b", 0.5)], SCORES))
     assert codecs == ["zstd"]
+
+
+def test_only_the_transactions_of_suspects_are_shuffled(spark, as_if_huge, written_plans):
+    rows = spark.range(900).selectExpr("string(id) AS from_address", "'x' AS to_address", "DATE '2024-01-01' AS date_")
+    suspects = build_vectors(spark.range(300).selectExpr("string(id) AS wallet", "'x' AS contract"))
+    assert scripted_groups._day_vectors(rows, suspects).n_rows == 300
+    assert any("bit_or" in plan for plan in written_plans)

@@ -9,7 +9,7 @@ from walletkin.functions.scores import cosine
 from walletkin.graph.components import connected_components, name_groups
 from walletkin.operators.cleaning import CleaningRules, Screening, drop_contracts, screen
 from walletkin.operators.edges import roll_up
-from walletkin.operators.joins import distinct_keys
+from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.lookups import score_given_pairs
 from walletkin.operators.similarity import PAIR_KEY, both_ways, overlaps
 from walletkin.operators.timing import coinciding_pairs
@@ -75,6 +75,6 @@ def _candidates(vectors: Vectors, min_shared: int, min_similarity: float) -> Dat
 
 def _day_vectors(transactions: DataFrame, suspects: Vectors) -> Vectors:
     dated = incidence(transactions.where(F.col("date_").isNotNull()), ["date_"])
-    theirs = dated.join(suspects.rows, ["wallet", "contract"], "left_semi")
+    theirs = rows_with_keys(dated, distinct_keys(suspects.rows, "wallet", "contract"))
     days = theirs.select("wallet", F.concat_ws(" ", "date_", "contract").alias("contract"))
     return build_vectors(days.distinct())
