@@ -129,3 +129,10 @@ def test_only_the_transactions_of_suspects_are_shuffled(spark, as_if_huge, writt
     suspects = build_vectors(spark.range(300).selectExpr("string(id) AS wallet", "'x' AS contract"))
     assert scripted_groups._day_vectors(rows, suspects).n_rows == 300
     assert any("bit_or" in plan for plan in written_plans)
+
+
+def test_a_large_job_publishes_its_pairs_without_shuffling_them(spark, cells, as_if_huge, written_plans, root):
+    target = PublishedFolder(spark, root)
+    run_similarity_job(cells(SETS).selectExpr("wallet from_address", "contract to_address", "1 tx_count"), target)
+    assert not shuffles_pairs(written_plans)
+    assert_same_rows(target.read(), brute_force.score_rows(SETS))
