@@ -16,6 +16,7 @@ from walletkin.operators.edges import roll_up
 from walletkin.operators.incremental import score_changes
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
+from walletkin.operators.similarity import overlaps
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.similarity_job import run_similarity_job
@@ -136,3 +137,11 @@ def test_a_large_job_publishes_its_pairs_without_shuffling_them(spark, cells, as
     run_similarity_job(cells(SETS).selectExpr("wallet from_address", "contract to_address", "1 tx_count"), target)
     assert not shuffles_pairs(written_plans)
     assert_same_rows(target.read(), brute_force.score_rows(SETS))
+
+
+def test_columns_of_wallets_reach_their_pairs_without_a_shuffle(cells, as_if_huge, capsys):
+    vectors = build_vectors(cells(SETS).withColumn("index", F.ascii("wallet") - ord("a")))
+    pairs = overlaps(vectors, carried=["index"]).select("index_1", "index_2", "n_common")
+    pairs.explain()
+    assert not shuffles_pairs([capsys.readouterr().out])
+    assert_same_rows(pairs, [(0, 1, 2), (0, 2, 2), (1, 2, 1)])

@@ -75,7 +75,7 @@ SCORES_OF_EXPORTED_MATRIX_SQL = f"WITH {STANDARD_RUN} {SCORES}"
 def common_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of contracts that each ordered pair shares, with both wallets' dense ids."""
     indexed = encoding.with_wallet_index(standard_screening(spark, data_dir).vectors())
-    pairs = overlaps(indexed, diagonal=True, index_1=F.max("index_1"), index_2=F.max("index_2"))
+    pairs = overlaps(indexed, diagonal=True, carried=["index"])
     return both_ways(pairs.select(*PAIR_KEY, "index_1", "index_2", "n_common"))
 
 
