@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from walletkin import CleaningRules, similarity_matrix
 from walletkin.functions.addresses import AddressPacking
-from walletkin.graph import scripted_groups
+from walletkin.graph import centrality, scripted_groups
 from walletkin.operators import overlap_counts
 from walletkin.operators.edges import roll_up
 from walletkin.operators.incremental import score_changes
@@ -145,3 +145,17 @@ def test_columns_of_wallets_reach_their_pairs_without_a_shuffle(cells, as_if_hug
     pairs.explain()
     assert not shuffles_pairs([capsys.readouterr().out])
     assert_same_rows(pairs, [(0, 1, 2), (0, 2, 2), (1, 2, 1)])
+
+
+def test_centrality_moves_the_values_of_a_wallet_once(cells, monkeypatch):
+    store, n_values = centrality.materialize_measured, []
+
+    def count_and_store(rows, **measures):
+        stored, measured = store(rows, n_values="count(value)", **measures)
+        n_values.append(measured["n_values"])
+        return stored, measured
+
+    monkeypatch.setattr(centrality, "materialize_measured", count_and_store)
+    values = centrality.centrality(build_numbered_vectors(cells({"a": "xyz", "b": "xyz"})))
+    assert_same_rows(values, [("a", 1.0), ("b", 1.0)])
+    assert set(n_values) == {2}

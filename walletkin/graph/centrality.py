@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.operators.groups import with_group_values
@@ -11,7 +11,7 @@ from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, materialize_measured, release
 
 _PASSES_PER_TEST = 3
-_FIXED = ["wallet", "contract", "degree", "strength"]
+_CELL = ["wallet", "contract", "degree"]
 
 
 def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -27,21 +27,25 @@ def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float
     if not (0 <= damping < 1 and tolerance > 1e-9):
         raise ValueError("damping must be from 0 to below 1, and the tolerance above 1e-9")
     shared = vectors.rows.where("popularity > 1").drop("popularity")
-    rows = _times_similarity(shared, "1", vectors).withColumnRenamed("received", "strength")
-    rows = materialize(rows.select(*_FIXED))
+    rows = _times_similarity(shared.selectExpr("*", "1 / sqrt(degree) AS sent"), vectors, first=F.min("contract"))
+    # A wallet's strength and values travel on its first row alone. Its other rows carry only what it sends.
+    rows = materialize(rows.selectExpr(*_CELL, "received", "if(contract = first, received, NULL) AS strength"))
     # Without damping the values would be proportional to the strengths, which makes a good start.
-    [mean_strength] = rows.select("wallet", "strength").distinct().agg(F.avg("strength")).first()
-    start = f"1 - {damping}D + {damping}D * strength / {mean_strength or 1}D"
-    rows = rows.selectExpr(*_FIXED, f"{start} AS value", f"{start} AS previous")
+    [mean_strength] = rows.agg(F.avg("strength")).first()
+    start = f"(1 - {damping}D + {damping}D * received / {mean_strength or 1}D)"
+    sent = f"{start} / received / sqrt(degree) AS sent"
+    rows = rows.selectExpr(*_CELL, "strength", sent, *_on_first_row(value=start, previous=start))
     # Passes are chained in one job only if each reads its input once.
     can_chain, stored = fits_one_task(max(vectors.max_degree, vectors.max_popularity)), []
     for done, momentum in enumerate(_chebyshev_weights(damping), start=1):
         target = f"(1 - {damping}D + {damping}D * received)"
-        rows = _times_similarity(rows, "value / strength", vectors).selectExpr(
-            *_FIXED,
-            f"{momentum}D * {target} + (1 - {momentum}D) * previous AS value",
-            "value AS previous",
-            f"{target} AS centrality",
+        value = f"({momentum}D * {target} + (1 - {momentum}D) * own_previous)"
+        rows = _times_similarity(rows, vectors, own_strength=F.max("strength"), own_previous=F.max("previous"))
+        rows = rows.selectExpr(
+            *_CELL,
+            "strength",
+            f"{value} / own_strength / sqrt(degree) AS sent",
+            *_on_first_row(value=value, previous="value", centrality=target),
         )
         is_tested = done % _PASSES_PER_TEST == 0
         if is_tested or not can_chain:
@@ -49,7 +53,7 @@ def centrality(vectors: NumberedVectors, damping: float = 0.85, tolerance: float
             release(*stored)
             stored = [rows]
             if is_tested and measured["residual"] <= tolerance * (1 - damping):
-                values = rows.groupBy("wallet").agg(F.max("centrality").alias("centrality"))
+                values = rows.where("strength IS NOT NULL").select("wallet", "centrality")
                 return vectors.with_addresses(values, "wallet")
 
 
@@ -61,12 +65,16 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def _times_similarity(rows: DataFrame, value: str, vectors: NumberedVectors) -> DataFrame:
+def _on_first_row(**values: str) -> list[str]:
+    return [f"if(strength IS NULL, NULL, {value}) AS {name}" for name, value in values.items()]
+
+
+def _times_similarity(rows: DataFrame, vectors: NumberedVectors, **per_wallet: Column) -> DataFrame:
     """Add to each wallet's rows what it ``received``: the sum of ``similarity * value`` over the others.
 
-    The sum passes through the contracts, so it costs one row per edge instead of one per pair.
+    Rows hold ``value / sqrt(degree)`` as ``sent``, and ``per_wallet`` adds further aggregates. The sum
+    passes through the contracts, so it costs one row per edge instead of one per pair.
     """
-    sent = rows.selectExpr("*", f"{value} / sqrt(degree) AS sent")
-    pooled = with_group_values(sent, ["contract"], vectors.max_popularity, pool=F.sum("sent"))
-    received = F.expr("sum((pool - sent) / sqrt(degree))")
-    return with_group_values(pooled, ["wallet"], vectors.max_degree, received=received)
+    pooled = with_group_values(rows, ["contract"], vectors.max_popularity, pool=F.sum("sent"))
+    parts = pooled.selectExpr("*", "(pool - sent) / sqrt(degree) AS part").drop("pool", "sent")
+    return with_group_values(parts, ["wallet"], vectors.max_degree, received=F.sum("part"), **per_wallet)
