@@ -20,6 +20,7 @@ from walletkin.operators.similarity import overlaps
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.similarity_job import run_similarity_job
+from walletkin.plans.weekly_history import lasting_pairs
 from walletkin.sinks import targets
 from walletkin.sinks.folder import PublishedFolder
 
@@ -159,3 +160,10 @@ def test_centrality_moves_the_values_of_a_wallet_once(cells, monkeypatch):
     values = centrality.centrality(build_numbered_vectors(cells({"a": "xyz", "b": "xyz"})))
     assert_same_rows(values, [("a", 1.0), ("b", 1.0)])
     assert set(n_values) == {2}
+
+
+def test_weeks_are_compared_on_packed_addresses(table, capsys):
+    pairs = lasting_pairs(table([(ADDRESS, "b", week / 4, week) for week in (1, 3)], f"{SCORES}, week int"))
+    pairs.explain()
+    assert "hex(" in capsys.readouterr().out.partition("Exchange")[0]
+    assert_same_rows(pairs, [(ADDRESS, "b", 2, 1, 3, 0.5)])

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.functions.addresses import AddressPacking
 from walletkin.operators.cleaning import CleaningRules, separate_vectors
 from walletkin.operators.edges import roll_up
 from walletkin.operators.similarity import PAIR_KEY, cosine_pairs
 from walletkin.sinks.versioned import VersionedTable
-from walletkin.workspace import materialize_measured, scratch_scope
+from walletkin.workspace import ADDRESS_CODEC, materialize_measured, scratch_scope
 
 
 def backfill_weeks(transactions: DataFrame, rules: CleaningRules, root: str) -> VersionedTable:
@@ -19,7 +20,7 @@ def backfill_weeks(transactions: DataFrame, rules: CleaningRules, root: str) ->
     weekly = transactions.where(F.col("date_").isNotNull()).withColumn("week", F.trunc("date_", "week"))
     history = VersionedTable(transactions.sparkSession, root, partition_by="week")
     with scratch_scope(transactions.sparkSession):
-        edges, covered = materialize_measured(roll_up(weekly, ["week"]), weeks=F.collect_set("week"))
+        edges, covered = materialize_measured(roll_up(weekly, ["week"]), ADDRESS_CODEC, weeks=F.collect_set("week"))
         vectors = separate_vectors(edges, ["week"], rules)
         history.replace_partitions(cosine_pairs(vectors), emptied=covered["weeks"])
     return history
@@ -27,10 +28,11 @@ def backfill_weeks(transactions: DataFrame, rules: CleaningRules, root: str) ->
 
 def lasting_pairs(weekly_scores: DataFrame, min_weeks: int = 2) -> DataFrame:
     """The pairs that were scored in at least ``min_weeks`` weeks, with their mean over those weeks."""
-    pairs = weekly_scores.groupBy(*PAIR_KEY).agg(
+    packing = AddressPacking.of(weekly_scores, *PAIR_KEY)
+    pairs = packing.pack(weekly_scores, *PAIR_KEY).groupBy(*PAIR_KEY).agg(
         F.count("*").alias("n_weeks"),
         F.min("week").alias("first_week"),
         F.max("week").alias("last_week"),
         F.avg("similarity").alias("mean_similarity"),
     )
-    return pairs.where(F.col("n_weeks") >= min_weeks)
+    return packing.unpack(pairs.where(F.col("n_weeks") >= min_weeks), *PAIR_KEY)
