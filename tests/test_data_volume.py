@@ -16,7 +16,7 @@ from walletkin.operators.edges import roll_up
 from walletkin.operators.incremental import score_changes
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
-from walletkin.operators.similarity import overlaps
+from walletkin.operators.similarity import overlaps, wallet_similarity
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
 from walletkin.plans.daily_store import DailyStore
 from walletkin.plans.similarity_job import run_similarity_job
@@ -167,3 +167,9 @@ def test_weeks_are_compared_on_packed_addresses(table, capsys):
     pairs.explain()
     assert "hex(" in capsys.readouterr().out.partition("Exchange")[0]
     assert_same_rows(pairs, [(ADDRESS, "b", 2, 1, 3, 0.5)])
+
+
+def test_interactions_are_stored_packed(table, written_plans):
+    rows = table([(ADDRESS, "x", 1)] * 2, TRANSACTIONS).withColumnRenamed("tx_count", "interactions_num")
+    assert_same_rows(wallet_similarity(rows), [(ADDRESS, ADDRESS, 1.0)])
+    assert "contract:binary" in written_plans[-1]
