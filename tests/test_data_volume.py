@@ -13,6 +13,7 @@ from walletkin.functions.addresses import AddressPacking
 from walletkin.graph import centrality, scripted_groups
 from walletkin.operators import overlap_counts
 from walletkin.operators.edges import roll_up
+from walletkin.operators.encoding import decode_scores
 from walletkin.operators.incremental import score_changes
 from walletkin.operators.joins import distinct_keys, rows_with_keys
 from walletkin.operators.sensitivity import neighbour_sensitivity
@@ -173,3 +174,9 @@ def test_interactions_are_stored_packed(table, written_plans):
     rows = table([(ADDRESS, "x", 1)] * 2, TRANSACTIONS).withColumnRenamed("tx_count", "interactions_num")
     assert_same_rows(wallet_similarity(rows), [(ADDRESS, ADDRESS, 1.0)])
     assert "contract:binary" in written_plans[-1]
+
+
+def test_half_of_the_scores_is_enough_to_decode_all(table):
+    wallets = table([(ADDRESS, 0), ("b", 1)], "address string, entity_id long")
+    half = table([(0, 0, 1.0), (0, 1, 0.5)], "wallet_1 long, wallet_2 long, similarity double")
+    assert_same_rows(decode_scores(half, wallets), [(ADDRESS, ADDRESS, 1.0), (ADDRESS, "b", 0.5), ("b", ADDRESS, 0.5)])

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.functions.addresses import AddressPacking
 from walletkin.operators.ranking import number_rows
+from walletkin.operators.similarity import PAIR_KEY, both_ways
 from walletkin.operators.vectors import Vectors
 
 
@@ -30,6 +32,14 @@ def decode(rows: DataFrame, dictionary: DataFrame, **addresses: str) -> DataFram
     return rows
 
 
+def decode_scores(scores: DataFrame, wallets: DataFrame) -> DataFrame:
+    """A symmetric matrix of scores with addresses for its wallets' ids. One half is joined, and then mirrored."""
+    packing = AddressPacking.of(wallets, "address")
+    half = scores.where("wallet_1 <= wallet_2").selectExpr("wallet_1 AS index_1", "wallet_2 AS index_2", "similarity")
+    decoded = decode(half, packing.pack(wallets, "address"), wallet_1="index_1", wallet_2="index_2")
+    return both_ways(packing.unpack(decoded.select(*PAIR_KEY, "similarity"), *PAIR_KEY))
+
+
 def with_wallet_index(vectors: Vectors) -> Vectors:
     """Add each wallet's dense id to its rows as ``index``, so that pairs have both it and the address."""
     vectors = vectors.stored()

@@ -64,9 +64,7 @@ def scores_of_exported_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score an exported matrix on its coordinates and turn the pairs back into addresses."""
     export = _exported_matrix(spark, data_dir)
     scores = similarity_matrix(vectors.build_vectors(export.coordinates.read().toDF("wallet", "contract")))
-    coordinates = scores.toDF("index_1", "index_2", "similarity")
-    decoded = encoding.decode(coordinates, export.wallets(), wallet_1="index_1", wallet_2="index_2")
-    return decoded.select(*PAIR_KEY, "similarity")
+    return encoding.decode_scores(scores, export.wallets())
 
 
 SCORES_OF_EXPORTED_MATRIX_SQL = f"WITH {STANDARD_RUN} {SCORES}"
