@@ -76,3 +76,11 @@ def test_probes_are_not_broadcast_however_small_their_fingerprints_look(table, c
     assert_same_rows(groups.drop("fingerprint"), [(1, 1), (2, 1), (3, 3)])
     [search] = [plan for plan in written_plans if "MapInArrow" in plan]
     assert "Broadcast" not in search
+
+
+def test_documents_get_their_groups_without_a_broadcast(table, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    groups = simhash.fingerprint_groups(table([(1, 0), (2, 7), (3, -1)], "doc_id long, fingerprint long"), 4)
+    assert_same_rows(groups, [(1, 0, 1), (2, 7, 1), (3, -1, 3)])
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out

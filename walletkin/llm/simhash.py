@@ -69,9 +69,10 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """``near_copy_groups`` for rows that already have a ``doc_id`` and a ``fingerprint``."""
     fingerprints = materialize(fingerprints.select("doc_id", "fingerprint"))
     distinct = materialize(fingerprints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    named = distinct.join(smallest_reachable(_links(distinct, max_distance)), "node", "left")
+    # These tables grow with the corpus, and a broadcast would hold them in the driver at many times their stored size.
+    named = distinct.join(smallest_reachable(_links(distinct, max_distance)).hint("merge"), "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "node")).alias("component_id")
-    return fingerprints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", component)
+    return fingerprints.join(named.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
