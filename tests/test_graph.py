@@ -129,6 +129,18 @@ def test_communities_go_on_for_as_many_passes_as_gain_something(cells, monkeypat
     assert next(steps, None) is None
 
 
+@pytest.mark.parametrize("max_moved_share", [0, 1])
+def test_large_graphs_get_the_same_communities_without_reading_links(cells, monkeypatch, request, max_moved_share):
+    sets = {f"w{n}": {f"c{n // 4}", f"d{n // 7}", f"e{n * n % 23}"} for n in range(48)} | {"loner": {"z"}}
+    vectors = build_numbered_vectors(cells(sets))
+    expected = rows_of(find_communities(vectors))
+    monkeypatch.setattr("walletkin.operators.joins.ROWS_PER_TASK", 500)
+    monkeypatch.setattr("walletkin.graph.pulls.MAX_MOVED_SHARE", max_moved_share)
+    plans = request.getfixturevalue("written_plans")
+    assert_same_rows(find_communities(vectors), expected)
+    assert not any("wallet_2:bigint" in plan for plan in plans)
+
+
 def test_core_is_what_repeated_peeling_leaves(spark, odd_dir):
     edges, size = connect(odd_dir).sql(CLEAN_INTERACTIONS_SQL).fetchall(), None
     while size != len(edges):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.graph.components import name_groups
-from walletkin.operators.joins import as_lookup
+from walletkin.graph.pulls import Pulls
+from walletkin.operators.joins import as_lookup, fits_one_task
 from walletkin.operators.similarity import both_ways, cosine_pairs
 from walletkin.operators.vectors import NumberedVectors
 from walletkin.workspace import materialize, materialize_measured, release, row_count
@@ -24,30 +25,48 @@ def find_communities(vectors: NumberedVectors, min_gain: float = 0.001) -> DataF
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive, or the passes might never end")
-    links, graph = materialize_measured(both_ways(cosine_pairs(vectors)), weight=F.sum("similarity"))
-    strengths = links.groupBy(F.col("wallet_1").alias("wallet")).agg(F.sum("similarity").alias("strength"))
     seeds = vectors.rows.groupBy("wallet").agg(F.max(F.struct("popularity", "contract"))["contract"].alias("label"))
-    best = members = materialize(strengths.join(seeds, "wallet"))
-    best_modularity = float("-inf")
-    while graph["rows"]:
-        moved, before = materialize_measured(_move(links, members, graph["weight"]), modularity=F.sum("old_share"))
+    are_few = fits_one_task(vectors.join_bound(vectors.n_rows, vectors.max_popularity))
+    state = _AllLinks(vectors, seeds) if are_few else Pulls(vectors, materialize(seeds))
+    best, best_modularity = state.members, float("-inf")
+    while row_count(state.members):
+        moved, before = materialize_measured(_move(*state.graph(), state.total_weight), modularity=F.sum("old_share"))
         gain = before["modularity"] - best_modularity
         if gain > 0:
-            if best is not members:
+            if best is not state.members:
                 release(best)
-            best, best_modularity = members, before["modularity"]
+            best, best_modularity = state.members, before["modularity"]
         if gain < min_gain:
             break
-        members = moved
+        state.follow(moved)
     logger.info("the communities have a modularity of %.3f", best_modularity)
     return vectors.with_addresses(name_groups(best, "community"), "wallet", "community_id")
 
 
+class _AllLinks:
+    """As ``Pulls``, for a graph so small that weighing all links in every pass is quicker than choosing some."""
+
+    def __init__(self, vectors: NumberedVectors, labels: DataFrame):
+        self._links, graph = materialize_measured(both_ways(cosine_pairs(vectors)), weight=F.sum("similarity"))
+        strengths = self._links.groupBy(F.col("wallet_1").alias("wallet")).agg(F.sum("similarity").alias("strength"))
+        self.members, self.total_weight = materialize(strengths.join(labels, "wallet")), graph["weight"]
+
+    def graph(self) -> tuple[DataFrame, DataFrame]:
+        return self._links, self.members
+
+    def follow(self, moved: DataFrame) -> None:
+        self.members = moved
+
+
 def _move(links: DataFrame, members: DataFrame, total_weight: float) -> DataFrame:
-    """Each wallet's best ``label``, and its ``old_share`` of the modularity before the move."""
+    """Each wallet's best ``label``, and its ``old_share`` of the modularity before the move.
+
+    ``links`` lead from ``wallet_1`` either to a ``wallet_2`` or straight to a community's ``label``.
+    """
     volumes = as_lookup(members.groupBy("label").agg(F.sum("strength").alias("volume")), row_count(members))
-    neighbours = members.selectExpr("wallet AS wallet_2", "label")
-    offers = links.join(neighbours, "wallet_2").selectExpr("wallet_1 AS wallet", "label", "similarity")
+    if "label" not in links.columns:
+        links = links.join(members.selectExpr("wallet AS wallet_2", "label"), "wallet_2")
+    offers = links.selectExpr("wallet_1 AS wallet", "label", "similarity")
     offers = offers.union(members.selectExpr("wallet", "label", "0D"))
     options = (
         offers.groupBy("wallet", "label")
