@@ -1,5 +1,6 @@
 """The learnt models, judged on data that they did not see or by measures that they do not compute."""
 
+import re
 from datetime import date, datetime
 
 import numpy as np
@@ -117,6 +118,17 @@ def test_lists_are_short_only_when_candidates_run_out(table, root):
     assert_same_rows(lists, [("a", 1, "z", False), ("b", 1, "y", True), ("b", 2, "z", False), ("y", 1, "x", False)])
 
 
+def test_candidates_are_screened_and_ranked_in_one_shuffle(table, root, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(DAY, *pair, 1, LOADED) for pair in ("ax", "ay", "bx")] + [(FIRST_TEST_DAY, "b", "y", 1, LOADED)] * 2
+    lists, quality = train_and_recommend(table(rows, SCHEMAS["tx_daily"]), CleaningRules(), FIRST_TEST_DAY, root)
+    assert_same_rows(lists, [("b", 1, "y", True)])
+    assert (quality.n_targets, quality.model_hits, quality.popularity_hits) == (1, 1, 1)
+    rankings = [plan for plan in written_plans if "WindowGroupLimit" in plan]
+    assert len(rankings) == 2
+    assert not any(re.search(r"hashpartitioning\((place#|wallet#\w+, contract#)", plan) for plan in rankings)
+
+
 def test_dot_products_of_embeddings_follow_similarity(spark, data_dir):
     sets, embedded = brute_force.kept_sets(data_dir), dict(rows_of(models.wallet_embeddings(spark, data_dir)))
     vectors, place = np.array([embedded[wallet] for wallet in sets]), {wallet: n for n, wallet in enumerate(sets)}

@@ -17,11 +17,12 @@ from walletkin.functions.scores import best_first
 from walletkin.operators.cleaning import CleaningRules, screen
 from walletkin.operators.edges import roll_up, with_both_addresses
 from walletkin.operators.groups import with_group_values
+from walletkin.operators.joins import Gather, gathering, rows_with_keys, ungathered
 from walletkin.operators.ranking import number_rows, top_per_group
 from walletkin.operators.recommendations import fronts_of_groups, fronts_of_queue, ruled_out
 from walletkin.operators.vectors import NumberedVectors, incidence
 from walletkin.sinks.versioned import VersionedTable
-from walletkin.workspace import local_table, materialize
+from walletkin.workspace import local_table, materialize, materialize_measured, row_count
 
 logger = logging.getLogger(__name__)
 
@@ -35,14 +36,15 @@ class TasteModel:
     mixtures: DataFrame
     tastes: DataFrame
 
-    def predict(self, known: DataFrame, k: int) -> DataFrame:
+    def predict(self, known: DataFrame, k: int, by_wallet: Gather = ungathered) -> DataFrame:
         """The chance, as ``score``, that a wallet's next use goes to a contract that is not ``known``.
 
         Contracts that ``k`` others of the same taste beat are left out, which cannot change the best ``k``.
+        With a ``gathering`` step as ``by_wallet``, the scores can be ranked without another shuffle.
         """
         mixtures, tastes = (table.withColumnRenamed("taste", "group") for table in (self.mixtures, self.tastes))
         fronts = fronts_of_groups(mixtures, tastes, [F.desc("chance"), "contract"], known, k)
-        return fronts.join(known, _CELL, "left_anti").selectExpr(*_CELL, "share * chance AS score")
+        return _unknown(fronts.selectExpr(*_CELL, "share * chance AS score"), "score", known, by_wallet)
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,13 @@ def learn_tastes(vectors: NumberedVectors, passes: int = 3) -> TasteModel:
     """
     cells = vectors.rows
     members = vectors.contracts().selectExpr("contract", "contract AS taste")
+    by_wallet = gathering("wallet", vectors.n_rows, vectors.max_degree)
+    by_contract = gathering("contract", vectors.n_rows, vectors.max_popularity)
     for _ in range(passes):
-        main_tastes = _elected(cells.join(members, "contract"), "wallet", F.sum("popularity"))
-        members = _elected(cells.join(main_tastes, "wallet"), "contract", F.count("*"))
-    mixtures = cells.join(members, "contract").groupBy("wallet", "taste").agg(F.expr("count(*) / max(degree) AS share"))
+        main_tastes = _elected(by_wallet(cells.join(members, "contract")), "wallet", F.sum("popularity"))
+        members = _elected(by_contract(cells.join(main_tastes, "wallet")), "contract", F.count("*"))
+    uses = by_wallet(cells.join(members, "contract"))
+    mixtures = uses.groupBy("wallet", "taste").agg(F.expr("count(*) / max(degree) AS share"))
     contracts = vectors.contracts().join(members, "contract")
     totals = with_group_values(contracts, ["taste"], vectors.n_rows, uses=F.sum("popularity"))
     tastes = totals.selectExpr("taste", "contract", "popularity / uses AS chance")
@@ -92,8 +97,13 @@ def train_and_recommend(
     VersionedTable(spark, f"{root}/tastes").replace(vectors.with_addresses(model.tastes, "contract"))
 
     known = materialize(ruled_out(screening, vectors))
-    popular = materialize(_most_popular_unknown(vectors, known, k))
-    scores = model.predict(known, k).union(popular.select(*_CELL, -F.col("rank_no")))
+    depths = known.groupBy("wallet").agg((F.count("*") + k).alias("depth"))
+    depths, found = materialize_measured(depths, deepest="coalesce(max(depth), 0)")
+    n_candidates = k * (row_count(model.mixtures) + vectors.n_wallets) + 2 * row_count(known)
+    by_wallet = gathering("wallet", n_candidates, (k + 2) * found["deepest"])
+    popular = materialize(_most_popular_unknown(vectors, known, depths, k, by_wallet))
+    fillers = popular.selectExpr(*_CELL, "double(-rank_no) AS score")
+    scores = model.predict(known, k, by_wallet).union(by_wallet(fillers))
     scores = scores.groupBy(*_CELL).agg(F.max("score").alias("score"))
     suggested = materialize(top_per_group(scores, ["wallet"], best_first("score", "contract"), k))
 
@@ -106,14 +116,23 @@ def train_and_recommend(
     return vectors.with_addresses(lists, *_CELL), quality
 
 
-def _most_popular_unknown(vectors: NumberedVectors, known: DataFrame, k: int) -> DataFrame:
+def _most_popular_unknown(
+    vectors: NumberedVectors, known: DataFrame, depths: DataFrame, k: int, by_wallet: Gather
+) -> DataFrame:
     queue = number_rows(vectors.contracts().drop("address"), [F.desc("popularity"), "contract"], "place")
-    depths = known.groupBy("wallet").agg((F.count("*") + k).alias("depth"))
-    fronts = fronts_of_queue(depths, queue.drop("popularity")).join(known, _CELL, "left_anti")
-    return top_per_group(fronts, ["wallet"], ["place"], k)
+    fronts = _unknown(fronts_of_queue(depths, queue.drop("popularity")), "place", known, by_wallet)
+    return top_per_group(fronts, ["wallet"], ["place"], k).drop("place")
+
+
+def _unknown(offers: DataFrame, value: str, known: DataFrame, by_wallet: Gather) -> DataFrame:
+    """The distinct ``offers`` that are not ``known``. Unlike an anti join, this keeps a wallet's rows together."""
+    vetoes = known.select(*_CELL, F.lit(None), F.lit(True))
+    entries = by_wallet(offers.select(*_CELL, value, F.lit(False).alias("is_known")).union(vetoes))
+    merged = entries.groupBy(*_CELL).agg(F.max(value).alias(value), F.bool_or("is_known").alias("is_known"))
+    return merged.where("NOT is_known").drop("is_known")
 
 
 def _count_hits(targets: DataFrame, suggested: DataFrame, popular: DataFrame) -> RecommenderQuality:
-    for name, lists in (("by_model", suggested), ("by_popularity", popular)):
-        targets = targets.join(lists.select(*_CELL, F.col("rank_no").alias(name)), _CELL, "left")
-    return RecommenderQuality(*targets.agg(F.count("*"), F.count("by_model"), F.count("by_popularity")).first())
+    targets = materialize(targets)
+    hits = [rows_with_keys(lists, targets).count() for lists in (suggested, popular)]
+    return RecommenderQuality(row_count(targets), *hits)

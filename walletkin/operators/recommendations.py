@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletkin.functions.scores import best_first
-from walletkin.operators.cleaning import Screening
+from walletkin.operators.cleaning import Screening, exceeds
 from walletkin.operators.joins import tiled_join
 from walletkin.operators.ranking import number_rows, top_per_group
 from walletkin.operators.vectors import NumberedVectors, incidence, is_wide
 from walletkin.workspace import materialize, materialize_measured
 
 _CELL = ["wallet", "contract"]
+# A wallet asks for this many places of a queue with a single row.
+_PAGE_SIZE = 32
 
 
 def recommend(screening: Screening, k: int) -> DataFrame:
@@ -32,9 +34,13 @@ def recommend(screening: Screening, k: int) -> DataFrame:
 
 
 def ruled_out(screening: Screening, vectors: NumberedVectors) -> DataFrame:
-    """What is never suggested to a wallet: itself and the contracts it has any edge to, kept or not."""
+    """What is never suggested to a wallet: itself and the contracts it has any edge to, kept or not.
+
+    Hubs and blocked contracts are no candidates at all, so only the heavy edges remain to be numbered.
+    """
     themselves = vectors.wallets().select(F.col("address").alias("wallet"), F.col("address").alias("contract"))
-    return vectors.with_numbers(incidence(screening.edges).union(themselves))
+    heavy = screening.edges.where(exceeds("interactions_num", screening.weight_threshold))
+    return vectors.rows.select(*_CELL).union(vectors.with_numbers(incidence(heavy).union(themselves)))
 
 
 def _votes(vectors: NumberedVectors) -> DataFrame:
@@ -85,9 +91,12 @@ def fronts_of_groups(
     queue = materialize(number_rows(groups, ["group", *order], "place"))
     ends = materialize(queue.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last")))
     n_known = known.join(groups, "contract").groupBy("wallet", "group").agg(F.count("*").alias("n_known"))
-    places = f"explode(sequence(first, least(last, first + coalesce(n_known, 0) + {k - 1:d}))) AS place"
-    fronts = wanted.join(n_known, ["wallet", "group"], "left").join(ends, "group").selectExpr(*wanted.columns, places)
-    return fronts.join(queue.drop("group"), "place").drop("place")
+    end = f"least(last, first + coalesce(n_known, 0) + {k - 1:d})"
+    pages = f"explode(sequence(first DIV {_PAGE_SIZE}, {end} DIV {_PAGE_SIZE})) AS page"
+    fronts = wanted.join(n_known, ["wallet", "group"], "left").join(ends, "group")
+    fronts = fronts.selectExpr(*wanted.columns, f"{end} AS last", pages)
+    offered = queue.selectExpr("*", f"place DIV {_PAGE_SIZE} AS page")
+    return fronts.join(offered, ["group", "page"]).where("place <= last").drop("place", "page", "last")
 
 
 def fronts_of_queue(depths: DataFrame, queue: DataFrame) -> DataFrame:
