@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from walletkin import CleaningRules, similarity_matrix
+from walletkin import CleaningRules, screen, similarity_matrix
 from walletkin.functions.addresses import AddressPacking
 from walletkin.graph import centrality, scripted_groups
 from walletkin.operators import overlap_counts
@@ -16,6 +16,7 @@ from walletkin.operators.edges import roll_up
 from walletkin.operators.encoding import decode_scores
 from walletkin.operators.incremental import score_changes
 from walletkin.operators.joins import distinct_keys, rows_with_keys
+from walletkin.operators.recommendations import recommend
 from walletkin.operators.sensitivity import neighbour_sensitivity
 from walletkin.operators.similarity import overlaps, wallet_similarity
 from walletkin.operators.vectors import build_numbered_vectors, build_vectors
@@ -180,3 +181,11 @@ def test_half_of_the_scores_is_enough_to_decode_all(table):
     wallets = table([(ADDRESS, 0), ("b", 1)], "address string, entity_id long")
     half = table([(0, 0, 1.0), (0, 1, 0.5)], "wallet_1 long, wallet_2 long, similarity double")
     assert_same_rows(decode_scores(half, wallets), [(ADDRESS, ADDRESS, 1.0), (ADDRESS, "b", 0.5), ("b", ADDRESS, 0.5)])
+
+
+def test_votes_travel_as_lists_and_heavy_edges_still_veto(spark, table, written_plans, root):
+    rows = [(wallet, contract, 1) for wallet, used in SETS.items() for contract in used] + [("c", "x", 99)]
+    recommend(screen(roll_up(table(rows, TRANSACTIONS)), CleaningRules(weight_percentile=50)), k=2).write.parquet(root)
+    assert_same_rows(spark.read.parquet(root), [("b", "z", 1, 2 / 6**0.5 + 1 / 2)])
+    by_vote = r"hashpartitioning\((wallet#\w+, contract#|contract_1#\w+, contract_2#)"
+    assert not any(re.search(by_vote, plan) for plan in written_plans)

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletkin.functions.aggregates import total
 from walletkin.functions.scores import best_first
 from walletkin.operators.cleaning import Screening, exceeds
-from walletkin.operators.joins import tiled_join
+from walletkin.operators.joins import Gather, gathering, tiled_join
 from walletkin.operators.ranking import number_rows, top_per_group
 from walletkin.operators.vectors import NumberedVectors, incidence, is_wide
 from walletkin.workspace import materialize, materialize_measured
 
+# The ties of a contract are split into one list for every so many of its wallets, which bounds a list's length.
+WALLETS_PER_LIST = 32
+
 _CELL = ["wallet", "contract"]
 # A wallet asks for this many places of a queue with a single row.
 _PAGE_SIZE = 32
@@ -26,11 +30,14 @@ def recommend(screening: Screening, k: int) -> DataFrame:
     """
     vectors = screening.numbered_vectors()
     known = ruled_out(screening, vectors)
+    ballots, by_wallet = _ballots(vectors)
     # A veto is a vote that no others can outweigh, which saves joining the scores to the edges.
-    votes = _votes(vectors).union(known.select(*_CELL, F.lit(float("-inf"))))
+    ballots = ballots.union(known.select("wallet", F.lit(1), F.array("contract"), F.array(F.lit(float("-inf")))))
+    votes = by_wallet(ballots).selectExpr("wallet", "degree", "inline(arrays_zip(contracts, ties)) AS (contract, tie)")
+    votes = votes.selectExpr(*_CELL, "tie / sqrt(degree) AS score")
     scores = _tally_with_wide_wallets(votes, vectors, known, k) if vectors.has_wide_wallets else _tally(votes)
     best = top_per_group(scores.where("score > 0"), ["wallet"], best_first("score", "contract"), k)
-    return vectors.with_addresses(best.select(*_CELL, "rank_no", "score"), *_CELL)
+    return vectors.with_addresses(materialize(best.select(*_CELL, "rank_no", "score")), *_CELL)
 
 
 def ruled_out(screening: Screening, vectors: NumberedVectors) -> DataFrame:
@@ -43,14 +50,30 @@ def ruled_out(screening: Screening, vectors: NumberedVectors) -> DataFrame:
     return vectors.rows.select(*_CELL).union(vectors.with_numbers(incidence(heavy).union(themselves)))
 
 
-def _votes(vectors: NumberedVectors) -> DataFrame:
-    """The parts of the scores that come from all wallets but the wide ones."""
-    uses = vectors.with_rows(vectors.rows.where(~is_wide()).drop("popularity")).co_uses()
-    ties = uses.where("contract_1 <> contract_2").groupBy("contract_1", "contract_2")
-    ties = materialize(ties.agg(F.expr("sum(1 / sqrt(degree)) AS tie")))
+def _ballots(vectors: NumberedVectors) -> tuple[DataFrame, Gather]:
+    """The parts of the scores that come from all wallets but the wide ones, and a step that gathers them by wallet.
+
+    A ballot gives a ``wallet`` of some ``degree`` the ``contracts`` and ``ties`` of one of its own
+    contracts. Sorted lists take far less room in a shuffle than a row for each vote.
+    """
+    uses = vectors.with_rows(vectors.rows.where(~is_wide())).co_uses().where("contract_1 <> contract_2")
+    uses = uses.selectExpr("contract_1", "popularity_1", "contract_2", "degree")
+    [n_uses] = vectors.wallets().agg(total(F.expr("degree * degree"), ~is_wide())).first()
+    uses = gathering("contract_1", n_uses, vectors.max_popularity * vectors.max_degree)(uses)
+    ties = uses.groupBy("contract_1", "popularity_1", "contract_2").agg(F.expr("sum(1 / sqrt(degree)) AS tie"))
+    n_lists = f"ceil(popularity_1 / {WALLETS_PER_LIST})"
+    lists = ties.groupBy("contract_1", "popularity_1", F.expr(f"pmod(xxhash64(contract_2), {n_lists})"))
+    lists = lists.agg(F.expr("sort_array(collect_list(struct(tie, contract_2))) AS list"))
+    lists, votes = materialize_measured(
+        lists.selectExpr("contract_1", "popularity_1", "list.contract_2 AS contracts", "list.tie AS ties"),
+        ballots="coalesce(sum(popularity_1), 1)",
+        in_all="coalesce(sum(size(ties) * popularity_1), 0)",
+        per_edge=f"coalesce(max(size(ties) * {n_lists}), 0)",
+    )
     own = vectors.rows.selectExpr("wallet", "degree", "contract AS contract_1")
-    reached = tiled_join(own, ties, ["contract_1"])
-    return reached.selectExpr("wallet", "contract_2 AS contract", "tie / sqrt(degree) AS score")
+    ballots = tiled_join(own, lists, ["contract_1"], row_cost=max(votes["in_all"] / votes["ballots"], 1))
+    by_wallet = gathering("wallet", votes["in_all"] + vectors.n_rows, votes["per_edge"] * vectors.max_degree)
+    return ballots.select("wallet", "degree", "contracts", "ties"), by_wallet
 
 
 def _tally(votes: DataFrame) -> DataFrame:
