@@ -94,6 +94,30 @@ def test_a_late_transaction_moves_an_alert_earlier(spark, table, root, deliver,
     assert_same_rows(deliver(job()), [("a", "x", 1, 4, at(10)), ("c", "x", 9, 10, at(40))])
 
 
+def test_the_history_is_written_once_even_if_the_job_stops_before_its_threshold(
+    spark, table, root, deliver, monkeypatch, written_plans
+):
+    def job():
+        return HeavyEdgeAlerts(spark, root, table([("a", "x", 1), ("b", "x", 2), ("c", "x", 9)], HISTORY), 50)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "append", lambda *_, **__: 1 / 0)
+        job().prepare()
+    job().prepare()
+    assert len([plan for plan in written_plans if "<empty>" not in plan]) == 1
+    assert rows_of(deliver(job(), call(10), call(20))) == [("a", "x", 1, 3, at(20))]
+
+
+def test_a_batch_is_shuffled_once_on_its_way_into_the_ledger(spark, table, root, as_if_huge, written_plans):
+    job = EdgeRollup(spark, root)
+    job.ledger.admit(table([call(1)], job.schema), "batch-0")
+    written_plans.clear()
+    admitted = job.ledger.admit(table([call(1), call(2), call(2)], job.schema), "batch-1")
+    assert_same_rows(admitted.drop("day"), [call(2)])
+    # One shuffle is the batch's, and one that of the keys seen before.
+    assert sum(plan.count("Exchange hashpartitioning(tx_hash") for plan in written_plans) == 2
+
+
 def test_without_history_there_are_no_alerts(spark, table, root, deliver):
     assert rows_of(deliver(HeavyEdgeAlerts(spark, root, table([], HISTORY), 99), call(1), call(2))) == []
 

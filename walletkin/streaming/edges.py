@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from walletkin.functions.aggregates import named, summed_by, total
 from walletkin.operators.cleaning import drop_self_edges, exceeds
 from walletkin.operators.edges import EDGE_KEY, lacking_an_address, roll_up, with_both_addresses
-from walletkin.operators.joins import distinct_keys, rows_with_keys
-from walletkin.operators.percentiles import check_percentile, materialize_with_percentile
+from walletkin.operators.joins import distinct_keys, possible_matches, rows_with_keys
+from walletkin.operators.percentiles import check_percentile, percentile
 from walletkin.operators.ranking import top_per_group
 from walletkin.sinks.merged import MergedTable
 from walletkin.sinks.versioned import VersionedTable
 from walletkin.sources.dataset import SCHEMAS
 from walletkin.streaming.job import FeedJob, StreamJob
-from walletkin.workspace import materialize, row_count
+from walletkin.workspace import ADDRESS_CODEC, materialize, row_count, stored_columns
 
 
 class EdgeRollup(FeedJob):
@@ -96,10 +96,15 @@ class HeavyEdgeAlerts(FeedJob):
         self.alerts = MergedTable(spark, f"{root}/alerts", self._combine, sort_by="from_address")
 
     def prepare(self) -> None:
-        if not self._weights.files.exists():
-            edges, threshold = materialize_with_percentile(roll_up(self._history), "interactions_num", self._percentile)
+        stored = self._weights.files
+        if not stored.exists():
             weights = "interactions_num AS history_weight", "interactions_num AS final_weight"
-            self._weights.replace(edges.selectExpr(*EDGE_KEY, *weights), threshold=threshold)
+            self._weights.replace(roll_up(self._history).selectExpr(*EDGE_KEY, *weights))
+        # The threshold follows in a commit of its own, so that the history is written only once.
+        if "threshold" not in stored.notes():
+            history, percent = stored.read(), self._percentile
+            threshold = None if percent is None else percentile(history, "history_weight", percent)
+            stored.append(history.limit(0), threshold=threshold)
 
     @staticmethod
     def _combine(alerts: DataFrame) -> DataFrame:
@@ -111,19 +116,20 @@ class HeavyEdgeAlerts(FeedJob):
     def apply_new(self, transactions: DataFrame, token: str) -> None:
         """Weights are running totals. Past calls are read only for an edge whose alert is new or may move."""
         threshold = self._weights.files.notes()["threshold"]
-        batch = with_both_addresses(transactions).groupBy(*EDGE_KEY)
-        batch = materialize(batch.agg(F.count("*").alias("n_calls"), F.min("block_time").alias("first_call")))
+        batch = roll_up(transactions.withColumn("tx_count", F.lit(1)), first_call=F.min("block_time"))
+        batch = materialize(batch.withColumnRenamed("interactions_num", "n_calls"), ADDRESS_CODEC)
         weight_type = self._weights.files.read().schema["final_weight"].dataType
         gains = {"history_weight": F.lit(0).cast(weight_type), "final_weight": F.col("n_calls").cast(weight_type)}
         self._weights.merge(batch.select(*EDGE_KEY, *named(gains)), token)
 
-        touched = distinct_keys(batch, *EDGE_KEY)
+        touched = stored_columns(batch, *EDGE_KEY)
         heavy = self._weights.lookup(touched).where(exceeds("final_weight", threshold))
         alerts = heavy.withColumn("alert_time", F.lit(None).cast("timestamp_ntz"))
         if self.alerts.files.exists():
             alerts = self._combine(alerts.unionByName(self.alerts.lookup(touched)))
         alerts = materialize(alerts)
-        unsettled = alerts.join(batch, EDGE_KEY).where("alert_time IS NULL OR first_call < alert_time")
+        their_calls = possible_matches(batch, stored_columns(alerts, *EDGE_KEY))
+        unsettled = alerts.join(their_calls, EDGE_KEY).where("alert_time IS NULL OR first_call < alert_time")
         if row_count(edges := distinct_keys(unsettled, *EDGE_KEY)):
             alerts = self._combine(alerts.unionByName(self._crossings(edges, alerts.drop("alert_time"), threshold)))
         self.alerts.merge(alerts, token)
