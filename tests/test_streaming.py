@@ -179,7 +179,11 @@ def test_a_batch_of_one_row_writes_a_few_rows_however_long_the_history(spark, ta
     n_written = []
 
     def recorded(write):
-        return lambda writer, path: write(writer, path) or n_written.append(dataset(urlparse(path).path).count_rows())
+        def write_and_count(writer, path, **options):
+            write(writer, path, **options)
+            n_written.append(dataset(urlparse(path).path).count_rows())
+
+        return write_and_count
 
     for method in ("save", "parquet"):
         monkeypatch.setattr(DataFrameWriter, method, recorded(getattr(DataFrameWriter, method)))
